@@ -8,26 +8,6 @@ from pyspark.sql import functions as F
 # The zone in which landing folders are dated and prime time is reported.
 HOME_ZONE = "America/Chicago"
 
-_UTC_TO_THE_SECOND = r"^\d\d\d\d-\d\d-\d\dT\d\d:\d\d:\d\dZ\z"
-_ISO_8601 = (
-    r"^\p{IsWhite_Space}*"
-    r"(\d{4}-\d\d-\d\d(?:[T ]\d\d(?::\d\d(?::\d\d(?:[.,]\d+)?)?)?)?)"
-    r"(Z|[+-]\d\d(?::?\d\d)?)?"
-    r"\p{IsWhite_Space}*\z"
-)
-
-
-def parse_instant(text: Column) -> Column:
-    """Read an ISO 8601 date with optional time, fraction and offset; anything else gives null.
-
-    A bare cast would accept '2024' and '10:30', and would read text without an offset in the
-    session's zone rather than in UTC. Nearly all values have one shape, which takes a short cut.
-    """
-    local = F.translate(F.regexp_extract(text, _ISO_8601, 1), ",", ".").try_cast("timestamp_ntz")
-    offset = F.regexp_replace(F.regexp_extract(text, _ISO_8601, 2), "^$", "Z")
-    spelled_out = F.concat(local.cast("string"), offset)
-    return F.when(text.rlike(_UTC_TO_THE_SECOND), text).otherwise(spelled_out).try_cast("timestamp")
-
 
 def micros(span: timedelta) -> int:
     """Return the length of a span in microseconds."""

@@ -9,7 +9,7 @@ the equations that remain, one per game, are solved by preconditioned conjugate
 stay in DataFrames throughout; only a few dot products are collected per step.
 """
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtide.operators.games import plays
@@ -60,22 +60,20 @@ def _solve(pairs: DataFrame, games: DataFrame, tolerance: float) -> DataFrame:
     """Take conjugate gradient steps until no game's effect is due a change above `tolerance`."""
     residual, direction = F.col("residual"), F.col("direction")
     image, diagonal = F.col("image"), F.col("diagonal")
-    measures = {
-        "largest_change": F.max(F.abs(residual / diagonal)),
-        "residual_norm": F.sum(residual * residual / diagonal),
-        "image_norm": F.sum(image * image / diagonal),
-        "overlap": F.sum(residual * image / diagonal),
-        "curvature": F.sum(direction * image),
-    }
-    observed = [measure.alias(name) for name, measure in measures.items()]
+    measures = [
+        F.max(F.abs(residual / diagonal)).alias("largest_change"),
+        F.sum(residual * residual / diagonal).alias("residual_norm"),
+        F.sum(image * image / diagonal).alias("image_norm"),
+        F.sum(residual * image / diagonal).alias("overlap"),
+        F.sum(direction * image).alias("curvature"),
+    ]
     few_games = fits_broadcast(games)
     if games.isEmpty():
         return games
 
     while True:
-        observation = Observation()
-        games = checkpointed(_with_image(pairs, games, few_games).observe(observation, *observed))
-        sums = observation.get
+        games = checkpointed(_with_image(pairs, games, few_games))
+        sums = games.select(*measures).first()
         if sums["largest_change"] <= tolerance:
             return games
         step = sums["residual_norm"] / sums["curvature"]

@@ -2,12 +2,12 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtide.functions.instants import elapsed
+from viewtide.models.linear import fit_linear_score
 from viewtide.periods import as_utc
 from viewtide.sources.storage import checkpointed
 
@@ -26,12 +26,12 @@ def predict_broadcast_peak(silver: DataFrame, cutoff: datetime) -> DataFrame:
     learning = checkpointed(
         past.select("features", (F.col("log_peak") - F.log1p("first_viewers")).alias("label"))
     )
-    new = broadcasts.where(F.col("log_peak").isNull())
     if learning.where(F.col("label") > 0).isEmpty():
-        new = new.withColumn("prediction", F.lit(0.0))
+        growth = F.lit(0.0)
     else:
-        new = LinearRegression(solver="normal", regParam=1e-3).fit(learning).transform(new)
-    peak = F.greatest(F.expm1(F.log1p("first_viewers") + F.col("prediction")), "first_viewers")
+        growth = fit_linear_score(LinearRegression(solver="normal", regParam=1e-3), learning)
+    peak = F.greatest(F.expm1(F.log1p("first_viewers") + growth), "first_viewers")
+    new = broadcasts.where(F.col("log_peak").isNull())
     return new.select("stream_id", "first_viewers", peak.alias("predicted_peak"))
 
 
@@ -72,4 +72,4 @@ def _with_features(broadcasts: DataFrame) -> DataFrame:
     from_record = [F.lit(1.0), headroom, F.greatest(headroom, F.lit(0.0)), *own]
     features = F.array(*own, *(trust * feature for feature in from_record))
     joined = broadcasts.join(records, "user_id", "left")
-    return joined.withColumn("features", array_to_vector(features))
+    return joined.withColumn("features", features)

@@ -3,10 +3,10 @@
 from datetime import date, datetime, timedelta
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewtide.models.linear import fit_linear_score
 from viewtide.operators.cleaning import with_poll_date
 from viewtide.operators.filters import before
 from viewtide.periods import as_utc
@@ -30,12 +30,12 @@ def predict_streamer_return(
     rehearsal = _habits(active_days, today - timedelta(days=horizon_days), horizon_days)
     learning = checkpointed(rehearsal.select("features", "label"))
     asked, returned = learning.select(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    streamers = _habits(active_days, today, horizon_days)
     if 0 < returned < asked:
-        streamers = LogisticRegression(regParam=0.01).fit(learning).transform(streamers)
-        chance = vector_to_array(F.col("probability"))[1]
+        log_odds = fit_linear_score(LogisticRegression(regParam=0.01, tol=1e-4), learning)
+        chance = 1 / (1 + F.exp(-log_odds))
     else:
         chance = F.lit((returned + 1) / (asked + 2))
+    streamers = _habits(active_days, today, horizon_days)
     return streamers.select("user_id", "active_days", chance.alias("return_probability"))
 
 
@@ -59,5 +59,4 @@ def _habits(active_days: DataFrame, today: date, horizon_days: int) -> DataFrame
         features.alias("features"),
         F.max((age <= 0).cast("double")).alias("label"),
     )
-    known = habits.where(F.col("active_days") > 0)
-    return known.withColumn("features", array_to_vector(F.col("features")))
+    return habits.where(F.col("active_days") > 0)

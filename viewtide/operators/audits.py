@@ -5,7 +5,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewtide.functions.instants import floor_to, parse_instant, shift, utc_date
+from viewtide.functions.instants import floor_to, shift, utc_date
+from viewtide.functions.iso8601 import is_instant
 from viewtide.functions.measures import POLL_INTERVAL, hours_watched, sum_or_zero
 from viewtide.functions.text import is_filled
 from viewtide.operators.cleaning import ingest_cutoff
@@ -53,7 +54,7 @@ def intake_ledger(landed: DataFrame, refresh_runs: DataFrame) -> DataFrame:
     runs = _successful_runs(refresh_runs)
     taken = _with_next_runs(landed, runs, run_no=F.col("landed_at"))
     per_poll = taken.groupBy("run_no", "timestamp").agg(
-        F.count("*").alias("rows"), F.count(parse_instant(F.col("started_at"))).alias("valid")
+        F.count("*").alias("rows"), F.count(F.when(is_instant("started_at"), 1)).alias("valid")
     )
     admitted = F.col("timestamp") >= ingest_cutoff(F.col("run_at"))
     fed_silver = admitted & (F.col("valid") > 0)

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtide import schemas
-from viewtide.functions.instants import floor_to, parse_instant, shift, utc_date
+from viewtide.functions.instants import floor_to, shift, utc_date
+from viewtide.functions.iso8601 import is_instant, parse_instant
 from viewtide.functions.text import is_filled
 from viewtide.periods import as_utc
 
@@ -32,7 +33,7 @@ def silver_expectations() -> Rules:
     return {
         "valid_timestamp": has_timestamp,
         "valid_user_id": has_timestamp,
-        "valid_started_at_timestamp": parse_instant(F.col("started_at")).isNotNull(),
+        "valid_started_at_timestamp": is_instant("started_at"),
     }
 
 
@@ -42,7 +43,7 @@ def strict_rules() -> Rules:
         "no_timestamp": F.col("timestamp").isNotNull(),
         "no_stream_id": is_filled("stream_id"),
         "no_user_id": is_filled("user_id"),
-        "bad_started_at": parse_instant(F.col("started_at")).isNotNull(),
+        "bad_started_at": is_instant("started_at"),
         "bad_viewer_count": F.col("viewer_count") >= 0,
     }
 
@@ -77,7 +78,7 @@ def failing(rows: DataFrame, rules: Rules) -> DataFrame:
 def clean(rows: DataFrame, rules: Rules | None = None) -> DataFrame:
     """Drop the rows that fail an expectation and turn `started_at` into an instant."""
     valid = passing(rows, silver_expectations() if rules is None else rules)
-    return valid.withColumn("started_at", parse_instant(F.col("started_at")))
+    return valid.withColumn("started_at", parse_instant("started_at"))
 
 
 def to_silver(bronze: DataFrame, rules: Rules | None = None) -> DataFrame:

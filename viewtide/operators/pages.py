@@ -106,10 +106,7 @@ def flatten_pages(pages: DataFrame, fields: schemas.Columns = schemas.API_RECORD
     as text in the map `other_fields`, so nothing is lost when the API grows a field.
     """
     record = F.col("record")
-    records = _with_parsed_page(pages, "map<string, string>").select(
-        *PAGE_KEY, F.posexplode("page.data").alias("index", "record")
-    )
-    return records.select(
+    return _records(pages, "map<string, string>").select(
         *PAGE_KEY,
         (F.col("index") + 1).alias("record_no"),
         *(_from_text(record[name], data_type).alias(name) for name, data_type in fields.items()),
@@ -125,9 +122,7 @@ def stamp_snapshots(records: DataFrame) -> DataFrame:
 
 def field_usage(pages: DataFrame) -> DataFrame:
     """Count the records of distinct pages by field name and JSON type, with first and last poll."""
-    records = _with_parsed_page(pages, "map<string, variant>").select(
-        "poll_ts", F.explode("page.data").alias("record")
-    )
+    records = _records(pages, "map<string, variant>")
     fields = records.select("poll_ts", F.explode("record").alias("field_name", "value"))
     types = F.create_map(
         *(F.lit(text) for entry in _JSON_TYPE_BY_FIRST_CHARACTER.items() for text in entry)
@@ -149,6 +144,12 @@ def _from_text(text: Column, data_type: str) -> Column:
     return F.from_json(text, data_type) if is_nested else text.try_cast(data_type)
 
 
+def _records(pages: DataFrame, record_type: str) -> DataFrame:
+    # An inner explode would make Spark add a filter for empty pages, which parses each body again.
+    elements = F.posexplode_outer("page.data").alias("index", "record")
+    return _with_parsed_page(pages, record_type).select(*PAGE_KEY, elements).dropna(subset="index")
+
+
 def _with_parsed_page(pages: DataFrame, record_type: str) -> DataFrame:
     """Add `page`: the body as a struct, or null unless the body is exactly one JSON object.
 

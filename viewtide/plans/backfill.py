@@ -9,8 +9,8 @@ from viewtide.sources.tables import GOLD, SILVER
 from viewtide.sources.warehouse import Warehouse
 
 
-def backfill(warehouse: Warehouse, landed: DataFrame, rules: Rules | None = None) -> None:
-    """Build silver and gold from landed rows of any age and layout.
+def backfill(warehouse: Warehouse, landed: DataFrame, rules: Rules | None = None) -> DataFrame:
+    """Build silver and gold from landed rows of any age and layout, and return the stored gold.
 
     The dates that the rows cover are replaced, so they must be given whole; other dates stay as
     they are. A warehouse that `refresh` maintains is refused: its readers go by the stream's own
@@ -27,3 +27,4 @@ def backfill(warehouse: Warehouse, landed: DataFrame, rules: Rules | None = None
         warehouse.replace_partitions(GOLD, with_poll_date(game_metrics(silver)))
 
     run_together(warehouse.spark, [write_silver, write_gold])
+    return warehouse.read(GOLD)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtide.functions.measures import POLL_MINUTES
-from viewtide.operators.cleaning import Rules
+from viewtide.operators.cleaning import INGEST_DAYS, Rules
 from viewtide.periods import as_utc
 from viewtide.plans.views import refresh_views
 from viewtide.session import run_together
@@ -24,16 +24,18 @@ def refresh(
     *,
     views: Collection[Table] = tables.VIEWS,
     rules: Rules | None = None,
+    ingest_days: int = INGEST_DAYS,
     poll_minutes: int = POLL_MINUTES,
     files_per_batch: int | None = None,
 ) -> None:
     """Bring bronze, silver, gold and the views up to date, as of one clock (by default, now).
 
     The work is that of the new files plus one week of history. Running it again changes nothing,
-    and a refresh that was stopped at any point is completed by the next one.
+    and a refresh that was stopped at any point is completed by the next one. Rows that are more than
+    `ingest_days` dates old on arrival are discarded; raise it to load history on the first run.
     """
     as_of = as_utc(as_of)
-    layers.refresh_bronze(warehouse, landing_dir, as_of, files_per_batch)
+    layers.refresh_bronze(warehouse, landing_dir, as_of, ingest_days, files_per_batch)
     layers.refresh_silver(warehouse, rules)
     summaries = [layers.refresh_gold]
     if tables.UNIQUE_STREAMERS in views or warehouse.has_data(tables.SEEN_NAMES):

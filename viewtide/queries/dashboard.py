@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtide import schemas
-from viewtide.operators import filters, leaderboards, series, totals
+from viewtide.operators import leaderboards, series, totals
 from viewtide.periods import Period
 from viewtide.plans.backfill import backfill
 from viewtide.plans.dashboard import Dashboard, Timescale
 from viewtide.plans.views import refresh_views, store_views
-from viewtide.queries.inputs import AS_OF, SNAPSHOTS, read_clean
+from viewtide.queries.inputs import AS_OF, SNAPSHOTS, read_latest, read_recent
 from viewtide.sources import tables
 from viewtide.sources.datasets import read_table
 from viewtide.sources.warehouse import Warehouse
@@ -36,25 +36,25 @@ def dashboard_load(
 
 def headline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the three headline cards, with the current totals as display text."""
-    latest = totals.latest_metrics(totals.game_metrics(read_clean(spark, data_dir)))
+    latest = totals.platform_totals(totals.game_metrics(read_latest(spark, data_dir)))
     return totals.headline_cards(latest).select("title", "content")
 
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show who is live now: every clean row of the newest poll."""
-    return filters.latest_snapshot(read_clean(spark, data_dir)).select(*schemas.SILVER)
+    return read_latest(spark, data_dir).select(*schemas.SILVER)
 
 
 def viewer_series(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Return the total audience at each poll of the last week."""
-    return series.viewer_series(read_clean(spark, data_dir), as_of)
+    return series.viewer_series(read_recent(spark, data_dir, as_of), as_of)
 
 
 def viewer_series_streamer(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Return the audience of the week's most watched streamer at each poll of the last week."""
-    return series.leading_streamer_series(read_clean(spark, data_dir), as_of)
+    return series.leading_streamer_series(read_recent(spark, data_dir, as_of), as_of)
 
 
 def requested_streamer_series(
@@ -62,13 +62,13 @@ def requested_streamer_series(
 ) -> DataFrame:
     """Return the last week's audience series for every name that visitors asked for."""
     terms = series.requested_terms(read_table(spark, data_dir, "dashboard_requests"), "series")
-    return series.series_for_terms(read_clean(spark, data_dir), terms, as_of)
+    return series.series_for_terms(read_recent(spark, data_dir, as_of), terms, as_of)
 
 
 def search_streamers(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Answer every typed search prefix from the week's 1000 most watched streamers."""
     terms = series.requested_terms(read_table(spark, data_dir, "dashboard_requests"), "search")
-    week = filters.trailing(read_clean(spark, data_dir), Period.WEEK, as_of)
+    week = read_recent(spark, data_dir, as_of)
     return leaderboards.search_streamers(leaderboards.streamer_totals(week), terms)
 
 
@@ -77,7 +77,8 @@ def game_leaders(
 ) -> DataFrame:
     """Return the 100 most watched games of each period, from the stored leaderboards."""
     warehouse = Warehouse(spark, out_dir)
-    store_views(warehouse, tables.TOP_GAMES.values(), read_clean(spark, data_dir), as_of)
+    week = read_recent(spark, data_dir, as_of)
+    store_views(warehouse, tables.TOP_GAMES.values(), week, as_of)
     return _for_each_period(Dashboard(warehouse).top_games, leaderboards.GAMES)
 
 
@@ -86,18 +87,21 @@ def streamer_leaders(
 ) -> DataFrame:
     """Return the 1000 most watched streamers of each period, from the stored leaderboards."""
     warehouse = Warehouse(spark, out_dir)
-    store_views(warehouse, tables.TOP_STREAMERS.values(), read_clean(spark, data_dir), as_of)
+    week = read_recent(spark, data_dir, as_of)
+    store_views(warehouse, tables.TOP_STREAMERS.values(), week, as_of)
     return _for_each_period(Dashboard(warehouse).top_streamers, leaderboards.STREAMERS)
 
 
 def game_share(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Split each period's hours watched into the eight leading games and the rest."""
-    return leaderboards.shares_by_period(read_clean(spark, data_dir), leaderboards.GAMES, as_of)
+    week = read_recent(spark, data_dir, as_of)
+    return leaderboards.shares_by_period(week, leaderboards.GAMES, as_of)
 
 
 def streamer_share(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Split each period's hours watched into the eight leading streamers and the rest."""
-    return leaderboards.shares_by_period(read_clean(spark, data_dir), leaderboards.STREAMERS, as_of)
+    week = read_recent(spark, data_dir, as_of)
+    return leaderboards.shares_by_period(week, leaderboards.STREAMERS, as_of)
 
 
 def _for_each_period(

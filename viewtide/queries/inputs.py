@@ -3,8 +3,11 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from viewtide.operators.cleaning import clean
+from viewtide.operators.filters import latest_snapshot, trailing
+from viewtide.periods import Period
 from viewtide.sources.datasets import read_table, stream_table
 
 # Defaults are fixed, not taken from the present, so that a query over recorded data is repeatable.
@@ -19,6 +22,24 @@ def read_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean(read_table(spark, data_dir, SNAPSHOTS))
 
 
+def read_recent(
+    spark: SparkSession, data_dir: str, as_of: datetime, period: Period = Period.WEEK
+) -> DataFrame:
+    """Read the clean snapshots of a period, without validating the older ones."""
+    return clean(trailing(read_table(spark, data_dir, SNAPSHOTS), period, as_of))
+
+
+def read_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the clean snapshots of the newest poll that has any.
+
+    That is nearly always the newest poll of all, which can be found without validating history.
+    """
+    landed = read_table(spark, data_dir, SNAPSHOTS)
+    newest = landed.select(F.unix_micros(F.max("timestamp"))).first()[0]
+    rows = clean(landed.where(F.col("timestamp") == F.timestamp_micros(F.lit(newest))))
+    return latest_snapshot(clean(landed)) if rows.isEmpty() else rows
+
+
 def stream_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the rows of `read_clean` as a stream."""
     return clean(stream_table(spark, data_dir, SNAPSHOTS))

@@ -84,9 +84,8 @@ def backfill_game_metrics(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Rebuild silver and gold for all history, from both file layouts, and return gold."""
-    warehouse = Warehouse(spark, out_dir)
-    backfill(warehouse, union_snapshot_batches(spark, data_dir))
-    return warehouse.read(tables.GOLD).select(*schemas.GOLD)
+    gold = backfill(Warehouse(spark, out_dir), union_snapshot_batches(spark, data_dir))
+    return gold.select(*schemas.GOLD)
 
 
 def pages_to_top_games(

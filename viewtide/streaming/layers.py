@@ -21,11 +21,16 @@ add_game_metrics = sinks.adding("total_streamers", "total_viewer_count", "total_
 
 
 def refresh_bronze(
-    warehouse: Warehouse, landing_dir: str, as_of: datetime, files_per_batch: int | None = None
+    warehouse: Warehouse,
+    landing_dir: str,
+    as_of: datetime,
+    ingest_days: int = cleaning.INGEST_DAYS,
+    files_per_batch: int | None = None,
 ) -> None:
     """Append newly landed rows to bronze, except those that are too old at `as_of`."""
     landed = stream_landed(warehouse.spark, landing_dir, schemas.BRONZE, files_per_batch)
-    sinks.append_stream(with_poll_date(cleaning.to_bronze(landed, as_of)), warehouse, BRONZE)
+    recent = cleaning.to_bronze(landed, as_of, ingest_days)
+    sinks.append_stream(with_poll_date(recent), warehouse, BRONZE)
 
 
 def refresh_silver(warehouse: Warehouse, rules: Rules | None = None) -> None:
