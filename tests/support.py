@@ -1,13 +1,15 @@
 """Building small tables, and comparing Spark's results with expected ones."""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Hashable, Iterable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from viewtide import schemas
@@ -112,6 +114,20 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
         assert all(map(_same_value, got, wanted)), f"{got} != {wanted}"
 
 
+def run_selected(
+    request: pytest.FixtureRequest, parameter: str, run: Callable
+) -> dict[Hashable, Future]:
+    """Call `run` on each value that a parameter takes in this module's selected tests.
+
+    Jobs on small data leave most cores idle, so running them side by side saves minutes.
+    """
+    tests = (test for test in request.session.items if test.module is request.module)
+    given = (test.callspec.params for test in tests if hasattr(test, "callspec"))
+    values = dict.fromkeys(params[parameter] for params in given if parameter in params)
+    with ThreadPoolExecutor(6) as pool:
+        return {value: pool.submit(run, value) for value in values}
+
+
 def data_files(folder: Path | str) -> dict[Path, int]:
     """Return the Parquet files under a folder, with the times at which they were written."""
     return {file: file.stat().st_mtime_ns for file in Path(folder).rglob("*.parquet")}

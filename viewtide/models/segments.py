@@ -18,8 +18,9 @@ def cluster_streamers(silver: DataFrame, segments: int = SEGMENTS, seed: int = 0
     if streamers.isEmpty():
         return streamers.withColumn("segment", F.lit(0))
     points = streamers.withColumn("features", _standardized_traits(streamers))
-    k_means = KMeans(k=segments, seed=seed, maxIter=100, tol=0.02, predictionCol="segment")
-    return k_means.fit(points).transform(points).drop("features")
+    # The block solver fails when there are fewer distinct points than segments.
+    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.02, solver="row").fit(points)
+    return model.transform(points).drop("features").withColumnRenamed("prediction", "segment")
 
 
 def streamer_traits(silver: DataFrame) -> DataFrame:
