@@ -15,10 +15,11 @@ def test_land_refresh_dashboard_and_compact(spark, awkward_dir, tmp_path, capsys
     main(["land", f"{awkward_dir}/api_pages.parquet", landing], spark)
     main(["refresh", landing, warehouse, *CLOCK], spark)
     main(["dashboard", warehouse, "--timescale", "Week", *CLOCK, "--output", page], spark)
+    main(["reconcile", warehouse], spark)
     main(["compact", landing, warehouse], spark)
 
     printed = capsys.readouterr().out
-    assert all(word in printed for word in ("failed", "top_games_week", "last_landed_at"))
+    assert all(word in printed for word in ("failed", "top_games_week", "true", "last_landed_at"))
     games = [row[1:] for row in rows_of(pq.read_table(page)) if row[0] == "games"]
     expected = run_sql(awkward_dir, plain_sql("pages_to_top_games")).drop_columns("game_id")
     assert sorted(games) == sorted(rows_of(expected))

@@ -19,7 +19,7 @@ from tests.support import (
 )
 from viewtide import Period, backfill, refresh
 from viewtide.operators.cleaning import strict_rules
-from viewtide.plans.refresh import dataset_report
+from viewtide.plans.refresh import dataset_report, reconcile
 from viewtide.sources import tables
 from viewtide.streaming import layers
 
@@ -75,6 +75,16 @@ def test_refresh_stopped_between_datasets_is_completed_by_the_next(warehouse, la
     assert rows_of(warehouse.read(tables.LATEST_METRICS)) == [(60, 4, 3)]
 
 
+def test_reconciliation_finds_the_dates_with_lost_or_waiting_rows(warehouse, landing):
+    refresh(warehouse, str(landing), golden.AS_OF, views=[])
+    for file in data_files(f"{warehouse.path(tables.GOLD)}/poll_date=2024-01-25"):
+        file.unlink()
+    write_file(landing / "late.parquet", [golden.LATECOMER])
+    layers.refresh_bronze(warehouse, str(landing), golden.AS_OF)
+    verdicts = sorted_rows(reconcile(warehouse).select(F.day("poll_date"), "consistent"))
+    assert verdicts == [(23, True), (25, False), (30, False)]
+
+
 def test_rules_cutoff_and_poll_interval_can_be_changed(warehouse, landing):
     week = tables.PERIOD_METRICS[Period.WEEK]
     options = {"rules": strict_rules(), "ingest_days": 365, "poll_minutes": 60}

@@ -62,12 +62,18 @@ def test_batch_from_the_past_is_refused(warehouse):
     assert sorted_rows(warehouse.read(COUNTS)) == MERGED
 
 
+def test_table_whose_progress_is_lost_is_refused(spark, warehouse):
+    warehouse.replace(COUNTS, batch_of(spark, FIRST))
+    with pytest.raises(ValueError, match="no progress"):
+        merge(warehouse, 0, FIRST)
+
+
 def test_only_unseen_keys_are_appended_and_earlier_files_stay(spark, warehouse):
-    sinks.append_unseen(warehouse, SEEN, batch_of(spark, FIRST), 0, ["key", "day"])
+    sinks.append_unseen(warehouse, SEEN, batch_of(spark, FIRST), 0, ["day", "key"])
     first_files = data_files(warehouse.path(SEEN))
     for _ in range(2):
         rows = batch_of(spark, [*SECOND, ("new", 5, MONDAY)])
-        sinks.append_unseen(warehouse, SEEN, rows, 1, ["key", "day"])
+        sinks.append_unseen(warehouse, SEEN, rows, 1, ["day", "key"])
     stored = sorted_rows(warehouse.read(SEEN))
     assert [row for row in stored if row[-1] == 1] == [("new", 5, MONDAY, 1)]
     assert first_files.items() < data_files(warehouse.path(SEEN)).items()

@@ -21,10 +21,11 @@ from tests.support import (
     write_file,
 )
 from viewtide.queries.catalog import QUERIES
+from viewtide.queries.inputs import stream_clean
 from viewtide.queries.sql import plain_sql, with_common_tables
 from viewtide.streaming.compaction import HISTORY, compact_landing
-from viewtide.streaming.names import NAME_HISTORY, merge_names
-from viewtide.streaming.sessions import SESSIONS, merge_sessions
+from viewtide.streaming.names import NAME_HISTORY, merge_names, update_name_history
+from viewtide.streaming.sessions import SESSIONS, merge_sessions, read_sessions
 
 EXACT_JOBS = [
     "gold_game_metrics",
@@ -78,7 +79,7 @@ def test_late_row_joins_two_sessions_across_midnight(spark, warehouse):
     def merge(batch_id, *sightings):
         rows = [snapshot(stream_id=stream, timestamp=utc(at)) for stream, at in sightings]
         merge_sessions(warehouse, frame(spark, rows), batch_id)
-        return [row[1:5] for row in sorted_rows(warehouse.read(SESSIONS))]
+        return [row[1:5] for row in sorted_rows(read_sessions(warehouse))]
 
     apart = [("old", "2024-03-01"), ("a", "2024-03-05 23:20"), ("b", "2024-03-06 00:40")]
     assert len(merge(0, *apart)) == 3
@@ -98,7 +99,8 @@ def test_late_name_splits_a_period_and_loads_can_be_repeated(spark, warehouse):
     days = [utc("2024-03-01") + timedelta(days=number) for number in range(5)]
     steady = frame(spark, [snapshot(timestamp=days[number]) for number in (0, 1, 3, 4)])
     late = frame(spark, [snapshot(timestamp=days[2], user_name="ann")])
-    for load_no, rows in [(0, steady), (1, late), (1, late), (2, late), (3, frame(spark, []))]:
+    nothing = frame(spark, [])
+    for load_no, rows in [(0, steady), (1, late), (1, late), (0, steady), (2, late), (3, nothing)]:
         merge_names(warehouse, rows, load_no)
     assert sorted_rows(warehouse.read(NAME_HISTORY)) == [
         ("u1", 1, "Ann", days[0], days[2]),
@@ -107,6 +109,15 @@ def test_late_name_splits_a_period_and_loads_can_be_repeated(spark, warehouse):
     ]
 
 
+def test_name_history_from_a_stream_equals_one_from_all_rows(spark, warehouse, tmp_path):
+    rows = awkward_tables()["stream_snapshots"]
+    for part in range(3):
+        data_dir = write_dataset(tmp_path / "in", {"stream_snapshots": rows[part::3]}, part)
+        update_name_history(warehouse, stream_clean(spark, data_dir))
+    expected = run_sql(data_dir, plain_sql("streamer_name_history"))
+    assert_same_table(warehouse.read(NAME_HISTORY), expected)
+
+
 def test_compaction_keeps_every_row_and_leaves_other_files_alone(spark, warehouse, tmp_path):
     landing = tmp_path / "landing"
     rows = awkward_tables()["stream_snapshots"]

@@ -15,7 +15,7 @@ from viewtide.periods import Period
 from viewtide.plans.backfill import backfill
 from viewtide.plans.dashboard import Dashboard
 from viewtide.plans.land import land_polls
-from viewtide.plans.refresh import dataset_report, refresh
+from viewtide.plans.refresh import dataset_report, reconcile, refresh
 from viewtide.queries.catalog import QUERIES
 from viewtide.schemas import API_PAGE, BRONZE
 from viewtide.session import build_session
@@ -54,6 +54,11 @@ def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     return dataset_report(warehouse)
 
 
+def _reconcile(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Check that bronze, silver and gold agree; dates where they do not come first."""
+    return reconcile(Warehouse(spark, args.warehouse)).orderBy("consistent", F.desc("poll_date"))
+
+
 def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rebuild silver and gold in one batch, from landed files of any age and layout."""
     landed = union_batches({folder: read_landed(spark, folder, BRONZE) for folder in args.landing})
@@ -114,6 +119,8 @@ def _parser() -> ArgumentParser:
     )
     options.add_argument("--files-per-batch", **batching)
 
+    command("reconcile", _reconcile, "warehouse")
+
     options = command("backfill", _backfill)
     options.add_argument("landing", nargs="+", help="folders of landed files")
     options.add_argument("warehouse", help="the warehouse folder")

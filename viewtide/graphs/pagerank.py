@@ -1,12 +1,12 @@
 """Weighted PageRank by block Jacobi iteration.
 
-When dead ends jump uniformly, PageRank is proportional to the solution of
+A node's score is what flows in along its edges, plus an equal part of all that jumps:
 
-    visits(node) = 1 + damping * sum of share(edge) * visits(source) over the node's incoming edges.
+    score(node) = sum of share(edge) * score(source) + mean of jump_rate(other) * score(other)
 
 Nodes are hashed into blocks with a bounded number of incoming edges. In each sweep, a task solves
-one block's equations with the other blocks' values held fixed, and a shuffle then exchanges the
-values. This never takes more sweeps than power iteration, and far fewer when blocks are few.
+one block's equations with everything outside the block held fixed, and a shuffle then exchanges the
+scores. The more edges stay within a block, the fewer sweeps it takes.
 """
 
 from math import ceil, log
@@ -29,50 +29,50 @@ def pagerank(
     tolerance: float = TOLERANCE,
     edges_per_block: int = EDGES_PER_BLOCK,
 ) -> DataFrame:
-    """Return each `node` with its `score`. Scores sum to 1; their errors to about `tolerance`."""
+    """Return each `node` with its `score`. Scores sum to 1, their errors to about `tolerance`."""
     flows = checkpointed(_flows(checkpointed(edges), damping))
     blocks = max(1, ceil(flows.count() / edges_per_block))
-    enough_steps = ceil(log(tolerance) / log(damping))
+    steps = ceil(log(tolerance) / log(damping))
 
-    visits = checkpointed(_sweep(flows.withColumn("visits", F.lit(1.0)), blocks, enough_steps))
-    while blocks > 1 and _relative_change(visits) > tolerance * (1 - damping):
-        known = flows.join(visits.select(F.col("node").alias("source"), "visits"), "source")
-        visits = checkpointed(_sweep(known, blocks, enough_steps))
-
-    total = visits.select(F.sum("visits")).scalar()
-    return visits.select("node", (F.col("visits") / total).alias("score"))
+    scored_flows, jumps = flows.withColumn("score", F.lit(1.0)), 1 - damping
+    while True:
+        scores = checkpointed(_sweep(scored_flows, jumps, blocks, steps))
+        total, change, jumps = scores.select(
+            F.sum("score"), F.sum("change"), F.avg(F.col("score") * F.col("jump_rate"))
+        ).first()
+        if blocks == 1 or change <= total * tolerance * (1 - damping):
+            return scores.select("node", (F.col("score") / total).alias("score"))
+        scored_flows = flows.join(scores.select(F.col("node").alias("source"), "score"), "source")
 
 
 def _flows(edges: DataFrame, damping: float) -> DataFrame:
     """Give each edge its damped share of its source, and each node an idle edge to itself.
 
-    The idle edge puts the node in a block even if nothing leads to it, and brings its last value.
+    The idle edge puts the node in a block even if nothing leads to it. It also brings along the
+    node's last score and its jump rate, which is 1 for a dead end.
     """
-    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
+    ends = edges.select("source", "weight").union(edges.select("target", F.lit(0)))
+    nodes = ends.groupBy("source").agg(F.sum("weight").alias("outgoing"))
     share = F.col("weight") / F.col("outgoing") * damping
-    real = edges.join(outgoing, "source").select("source", "target", share.alias("share"))
-    nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    return real.union(nodes.select("node", "node", F.lit(0.0)))
+    jump_rate = F.when(F.col("outgoing") > 0, 1 - damping).otherwise(1.0)
+    real = edges.join(nodes, "source").select("source", "target", share, F.lit(0.0))
+    idle = nodes.select("source", "source", F.lit(0.0), jump_rate)
+    return real.union(idle).toDF("source", "target", "share", "jump_rate")
 
 
-def _sweep(flows: DataFrame, blocks: int, steps: int) -> DataFrame:
+def _sweep(flows: DataFrame, jumps: float, blocks: int, steps: int) -> DataFrame:
     def solve(block: pd.DataFrame) -> pd.DataFrame:
-        target, nodes = pd.factorize(block["target"])
-        source = nodes.get_indexer(block["source"])
-        share, known = block["share"].to_numpy(), block["visits"].to_numpy()
-        inner = source >= 0
-        fixed = 1 + np.bincount(target[~inner], (share * known)[~inner], len(nodes))
-        before = np.empty(len(nodes))
-        before[source[inner]] = known[inner]
+        nodes = block[block["jump_rate"] > 0].set_index("target")
+        source, target = (nodes.index.get_indexer(block[end]) for end in ("source", "target"))
+        share, inner = block["share"].to_numpy(), source >= 0
+        fixed = jumps + np.bincount(target[~inner], (share * block["score"])[~inner], len(nodes))
         source, target, share = source[inner], target[inner], share[inner]
-        visits = before
+        scores = nodes["score"].to_numpy()
         for _ in range(steps):
-            visits = fixed + np.bincount(target, share * visits[source], len(nodes))
-        return pd.DataFrame({"node": nodes, "visits": visits, "change": np.abs(visits - before)})
+            scores = fixed + np.bincount(target, share * scores[source], len(nodes))
+        solved = nodes.assign(node=nodes.index, score=scores, change=abs(scores - nodes["score"]))
+        return solved[["node", "score", "change", "jump_rate"]]
 
     blocked = flows.withColumn("block", F.pmod(F.xxhash64("target"), F.lit(blocks)))
-    return blocked.groupBy("block").applyInPandas(solve, "node string, visits double, change double")
-
-
-def _relative_change(visits: DataFrame) -> float:
-    return visits.select(F.sum("change") / F.sum("visits")).first()[0]
+    columns = "node string, score double, change double, jump_rate double"
+    return blocked.groupBy("block").applyInPandas(solve, columns)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtide.functions.instants import elapsed, floor_to, shift, utc_date
+from viewtide.functions.measures import POLL_HOURS
 from viewtide.operators.filters import before
 from viewtide.periods import as_utc
 from viewtide.sources.storage import checkpointed
@@ -22,8 +23,8 @@ def forecast_language_audience(silver: DataFrame, day_start: datetime) -> DataFr
 
     An hour's forecast is a weighted mean of the same time on earlier days, taken on a log scale so
     that one big event does not dominate. Recent days weigh more, as do days of the same type
-    (weekday or weekend), and the neighbouring hours smooth it a little. Past hours are measured by
-    their mean audience per poll, so missed and doubled polls are not taken for changes in viewing.
+    (weekday or weekend), and the neighbouring hours smooth it a little. Past hours are scaled to
+    the usual number of polls, so missed and doubled polls are not taken for changes in viewing.
     """
     start = F.lit(as_utc(day_start))
     audiences = checkpointed(
@@ -39,7 +40,7 @@ def forecast_language_audience(silver: DataFrame, day_start: datetime) -> DataFr
         .agg(F.sum("viewers").alias("viewers"))
         .join(weights, "past_hour")
         .groupBy("language", "hour_no")
-        .agg(F.sum(F.log1p(F.col("viewers") / F.col("polls")) * F.col("weight")).alias("level"))
+        .agg(F.sum(F.log1p(F.col("viewers") * F.col("scale")) * F.col("weight")).alias("level"))
         .join(totals, "hour_no")
     )
     languages = audiences.select("language").dropna().distinct()
@@ -53,7 +54,10 @@ def forecast_language_audience(silver: DataFrame, day_start: datetime) -> DataFr
 
 
 def _hour_weights(audiences: DataFrame, start: Column) -> DataFrame:
-    """Tell how much each polled hour of the past counts for each `hour_no` of the forecast."""
+    """Tell how much each polled hour of the past counts for each `hour_no` of the forecast.
+
+    `scale` turns the past hour's viewer sum into hours watched.
+    """
     polled = audiences.groupBy("past_hour").agg(F.count_distinct("timestamp").alias("polls"))
     hour_no = F.pmod(elapsed(start, "past_hour", _HOUR).cast("int") + F.col("offset"), F.lit(24))
     same_type = _is_weekend(F.col("past_hour")) == _is_weekend(shift(start, _HOUR, hour_no))
@@ -64,7 +68,13 @@ def _hour_weights(audiences: DataFrame, start: Column) -> DataFrame:
         * F.when(F.col("offset") == 0, 1.0).otherwise(NEIGHBOUR_HOUR_WEIGHT)
     )
     lent = polled.withColumn("offset", F.explode(F.lit([-1, 0, 1])))
-    return lent.select("past_hour", "polls", hour_no.alias("hour_no"), weight.alias("weight"))
+    usual_polls = polled.select(F.percentile_approx("polls", 0.5)).scalar()
+    return lent.select(
+        "past_hour",
+        (usual_polls / F.col("polls") * POLL_HOURS).alias("scale"),
+        hour_no.alias("hour_no"),
+        weight.alias("weight"),
+    )
 
 
 def _is_weekend(instant: Column) -> Column:

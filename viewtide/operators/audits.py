@@ -1,13 +1,14 @@
 """Checking the poller and the refresh schedule against the rows that landed."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewtide.functions.instants import floor_to, shift, utc_date
+from viewtide.functions.instants import elapsed, floor_to, shift, utc_date
 from viewtide.functions.iso8601 import is_instant
-from viewtide.functions.measures import POLL_INTERVAL, hours_watched, sum_or_zero
+from viewtide.functions.measures import POLL_INTERVAL, hours_watched, ratio, sum_or_zero
 from viewtide.functions.text import is_filled
 from viewtide.operators.cleaning import ingest_cutoff
 from viewtide.operators.ordering import timeline, top_rows
@@ -15,6 +16,7 @@ from viewtide.periods import Period
 from viewtide.sources.storage import broadcast_if_small, checkpointed
 
 LATE_AFTER = timedelta(minutes=15)
+WAIT_MINUTES = (15, 60, 6 * 60, 24 * 60, 7 * 24 * 60)
 
 _DAY = timedelta(days=1)
 _TICK = timedelta(microseconds=1)
@@ -45,6 +47,27 @@ def poll_coverage(landed: DataFrame, poll_log: DataFrame) -> DataFrame:
     return slots.fillna(0).withColumn("status", status)
 
 
+def landing_delays(clean: DataFrame, wait_minutes: Sequence[int] = WAIT_MINUTES) -> DataFrame:
+    """Tell for each waiting time how many rows and hours had not landed that long after their poll.
+
+    This is what a refresh schedule, an ingest cutoff or a watermark of that length would miss.
+    """
+    delayed = clean.withColumn("delay", elapsed("timestamp", "landed_at", timedelta(minutes=1)))
+
+    def missing_after(wait: int) -> Column:
+        missing = F.col("delay") > wait
+        viewers = sum_or_zero(F.when(missing, F.col("viewer_count")))
+        return F.struct(
+            F.lit(wait).alias("wait_minutes"),
+            F.count_if(missing).alias("missing_rows"),
+            ratio(F.count_if(missing), F.count("*")).alias("missing_share"),
+            hours_watched(viewers).alias("missing_hours"),
+        )
+
+    waits = delayed.agg(F.array(*map(missing_after, wait_minutes)).alias("waits"))
+    return waits.select(F.inline("waits"))
+
+
 def intake_ledger(landed: DataFrame, refresh_runs: DataFrame) -> DataFrame:
     """Account for each successful refresh: the rows it took, and how many reached each layer.
 

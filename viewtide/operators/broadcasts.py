@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from viewtide.functions.instants import elapsed
-from viewtide.functions.measures import time_of_peak
+from viewtide.functions.measures import POLL_INTERVAL, POLL_MINUTES, ratio, time_of_peak
 from viewtide.functions.text import is_filled
 from viewtide.operators.ordering import timeline
 
@@ -24,9 +24,31 @@ def along_stream() -> WindowSpec:
 
 
 def audience_curves(silver: DataFrame) -> DataFrame:
-    """Return each stream's `viewers` at each poll: the largest of its usable counts there."""
+    """Return each stream's largest usable count, as `viewers`, and earliest start at each poll."""
     usable = silver.where(F.col("stream_id").isNotNull() & (F.col("viewer_count") >= 0))
-    return usable.groupBy("stream_id", "timestamp").agg(F.max("viewer_count").alias("viewers"))
+    return usable.groupBy("stream_id", "timestamp").agg(
+        F.max("viewer_count").alias("viewers"), F.min("started_at").alias("started_at")
+    )
+
+
+def audience_build_up(silver: DataFrame) -> DataFrame:
+    """Average the audience by the time since the broadcast began, in steps of one poll interval.
+
+    Large channels stay on for longer, which inflates `avg_viewers` late in a broadcast. The share
+    of each broadcast's own peak does not depend on its size.
+    """
+    broadcast = Window.partitionBy("stream_id")
+    steps = F.floor(elapsed(F.min("started_at").over(broadcast), "timestamp", POLL_INTERVAL))
+    placed = audience_curves(silver).select(
+        "viewers",
+        (F.greatest(steps, F.lit(0)) * POLL_MINUTES).alias("minutes_live"),
+        ratio(F.col("viewers"), F.max("viewers").over(broadcast)).alias("share_of_peak"),
+    )
+    return placed.groupBy("minutes_live").agg(
+        F.count("*").alias("observations"),
+        F.avg("viewers").alias("avg_viewers"),
+        F.avg("share_of_peak").alias("avg_share_of_peak"),
+    )
 
 
 def broadcast_summaries(silver: DataFrame) -> DataFrame:
@@ -118,6 +140,7 @@ def viewer_spikes(
         audience_curves(silver)
         .withColumn("baseline", F.when(third.isNotNull(), median))
         .where((viewers >= baseline * factor) & (viewers >= baseline + margin))
+        .drop("started_at")
     )
 
 

@@ -151,12 +151,20 @@ def shares_by_period(silver: DataFrame, subject: Subject, as_of: datetime) -> Da
     return share_of_hours(board, totals, subject, per=["period"])
 
 
-def search_streamers(board: DataFrame, terms: DataFrame) -> DataFrame:
-    """Match each `term` to the leading streamers whose names start with it, ignoring case.
+def search_streamers(board: DataFrame, term: str | None) -> DataFrame:
+    """Return, best first, the leading streamers whose names start with `term`, ignoring case.
 
-    The empty term matches everyone. Names are filed under their first few characters, which turns
-    the prefix test into an equi-join. That index has at most four rows for each entry of the grid,
-    so it is safe to broadcast.
+    No character is a wildcard. No term, or an empty one, matches everyone.
+    """
+    found = leaders(board, STREAMERS).select("position", "user_name").orderBy("position")
+    return found.where(F.lower("user_name").startswith(F.lower(F.lit(term)))) if term else found
+
+
+def search_for_terms(board: DataFrame, terms: DataFrame) -> DataFrame:
+    """Answer `search_streamers` for each `term` of a table.
+
+    Names are filed under their first few characters, which turns the search into an equi-join. That
+    index has at most four rows for each of the grid's 1000 entries, so it is safe to broadcast.
     """
     name, term = F.lower(F.coalesce("user_name", F.lit(""))), F.lower("term")
     keys = (F.substring(name, 1, length) for length in range(_SEARCH_KEY_LENGTH + 1))

@@ -31,19 +31,22 @@ def name_sightings(rows: DataFrame) -> DataFrame:
 
 
 def name_versions(sightings: DataFrame) -> DataFrame:
-    """Collapse sightings into numbered periods under one name. The current one has no end."""
-    in_time = Window.partitionBy("user_id").orderBy("timestamp")
-    renamed = ~F.col("user_name").eqNullSafe(F.lag("user_name").over(in_time))
-    return (
-        sightings.withColumn("renamed", renamed)
-        .where("renamed")
-        .select(
-            "user_id",
-            F.row_number().over(in_time).alias("version"),
-            "user_name",
-            F.col("timestamp").alias("valid_from"),
-            F.lead("timestamp").over(in_time).alias("valid_to"),
-        )
+    """Collapse sightings into numbered periods under one name. The current one has no end.
+
+    Sightings from several loads may repeat a poll; the smallest name then counts.
+    """
+    in_time = Window.partitionBy("user_id").orderBy("timestamp", "user_name")
+
+    def where_changed(rows: DataFrame, column: str) -> DataFrame:
+        unchanged = F.col(column).eqNullSafe(F.lag(column).over(in_time))
+        return rows.withColumn("changed", ~unchanged).where("changed")
+
+    return where_changed(where_changed(sightings, "timestamp"), "user_name").select(
+        "user_id",
+        F.row_number().over(in_time).alias("version"),
+        "user_name",
+        F.col("timestamp").alias("valid_from"),
+        F.lead("timestamp").over(in_time).alias("valid_to"),
     )
 
 

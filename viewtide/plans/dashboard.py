@@ -80,9 +80,7 @@ class Dashboard:
 
     def search_streamers(self, term: str | None = None) -> DataFrame:
         """Return those of the week's top streamers whose names start with `term`, best first."""
-        typed = self._warehouse.spark.range(1).select(F.lit(term or "").alias("term"))
-        found = leaderboards.search_streamers(self._view(tables.TOP_STREAMERS, Period.WEEK), typed)
-        return found.drop("term").orderBy("position")
+        return leaderboards.search_streamers(self._view(tables.TOP_STREAMERS, Period.WEEK), term)
 
     def opening_page(self, timescale: Timescale = "Hour") -> DataFrame:
         """Return all six panels at once, as rows of `panel`, `position`, `name` and `value`."""

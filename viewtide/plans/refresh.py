@@ -56,3 +56,38 @@ def dataset_report(warehouse: Warehouse) -> DataFrame:
         )
 
     return reduce(DataFrame.unionByName, map(describe, tables.DATASETS))
+
+
+def reconcile(warehouse: Warehouse) -> DataFrame:
+    """Check, date by date, that the stored layers agree with each other.
+
+    A date is `consistent` if all its bronze rows were judged, the failed expectations account for
+    the rows that silver lacks, and gold holds silver's viewers.
+    """
+    outcomes = (
+        warehouse.read(tables.EXPECTATION_COUNTS)
+        .groupBy("poll_date")
+        .agg(
+            F.max(F.col("passed") + F.col("failed")).alias("judged_rows"),
+            F.sum("failed").alias("failures"),
+            F.max("failed").alias("most_failures"),
+        )
+    )
+    bronze, silver, gold = (
+        warehouse.read(table).groupBy("poll_date")
+        for table in (tables.BRONZE, tables.SILVER, tables.GOLD)
+    )
+    layer_totals = [
+        bronze.agg(F.count("*").alias("bronze_rows")),
+        outcomes,
+        silver.agg(F.count("*").alias("silver_rows"), F.sum("viewer_count").alias("silver_viewers")),
+        gold.agg(F.sum("total_viewer_count").alias("gold_viewers")),
+    ]
+    dates = reduce(lambda left, right: left.join(right, "poll_date", "full"), layer_totals)
+    dropped = F.col("bronze_rows") - F.col("silver_rows")
+    consistent = (
+        (F.col("judged_rows") == F.col("bronze_rows"))
+        & dropped.between(F.col("most_failures"), F.col("failures"))
+        & (F.col("gold_viewers") == F.col("silver_viewers"))
+    )
+    return dates.fillna(0).withColumn("consistent", consistent).drop("most_failures")

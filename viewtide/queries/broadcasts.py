@@ -21,6 +21,11 @@ def game_switch_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return broadcasts.switch_flows(read_clean(spark, data_dir))
 
 
+def audience_build_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how audiences build up after a broadcast begins, quarter hour by quarter hour."""
+    return broadcasts.audience_build_up(read_clean(spark, data_dir))
+
+
 def viewer_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag sudden jumps in a broadcast's audience against its own recent level."""
     return broadcasts.viewer_spikes(read_clean(spark, data_dir))

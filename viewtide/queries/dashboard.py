@@ -69,7 +69,7 @@ def search_streamers(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
     """Answer every typed search prefix from the week's 1000 most watched streamers."""
     terms = series.requested_terms(read_table(spark, data_dir, "dashboard_requests"), "search")
     week = read_recent(spark, data_dir, as_of)
-    return leaderboards.search_streamers(leaderboards.streamer_totals(week), terms)
+    return leaderboards.search_for_terms(leaderboards.streamer_totals(week), terms)
 
 
 def game_leaders(

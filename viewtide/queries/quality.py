@@ -39,6 +39,11 @@ def poll_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.poll_coverage(landed, read_table(spark, data_dir, "poll_log"))
 
 
+def landing_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much is still missing a quarter hour, an hour, a day and a week after a poll."""
+    return audits.landing_delays(read_clean(spark, data_dir))
+
+
 def refresh_intake_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for what each refresh took in, discarded as too old, dropped and revised."""
     landed = read_table(spark, data_dir, SNAPSHOTS)

@@ -11,7 +11,7 @@ from viewtide.periods import Period, as_utc
 from viewtide.plans.backfill import backfill
 from viewtide.plans.dashboard import Dashboard
 from viewtide.plans.land import land_polls
-from viewtide.plans.refresh import dataset_report, refresh
+from viewtide.plans.refresh import dataset_report, reconcile, refresh
 from viewtide.queries.ingest import union_snapshot_batches
 from viewtide.queries.inputs import AS_OF, SNAPSHOTS
 from viewtide.sources import tables
@@ -60,6 +60,15 @@ def refresh_all_datasets(
     return dataset_report(warehouse)
 
 
+def reconcile_layers(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, out_dir: str | None = None
+) -> DataFrame:
+    """Refresh bronze, silver and gold, then check date by date that no row was lost or doubled."""
+    warehouse = Warehouse(spark, out_dir)
+    refresh(warehouse, table_path(data_dir, SNAPSHOTS), as_of, views=[])
+    return reconcile(warehouse)
+
+
 def refresh_without_new_data(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, out_dir: str | None = None
 ) -> DataFrame:

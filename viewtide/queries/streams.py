@@ -61,7 +61,7 @@ def stream_streamer_sessions(
     """Keep streamers' on-air sessions, bridging reconnects and a missed poll."""
     warehouse = Warehouse(spark, out_dir)
     sessions.update_sessions(warehouse, stream_clean(spark, data_dir))
-    return warehouse.read(sessions.SESSIONS).drop("end_date")
+    return sessions.read_sessions(warehouse)
 
 
 def stream_streamer_profiles(

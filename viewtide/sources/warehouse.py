@@ -1,6 +1,5 @@
 """A folder of Parquet tables."""
 
-from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,13 +85,6 @@ class Warehouse:
             rows = rows.hint("rebalance", *table.partition_names)
         self._overwrite(table, rows, "dynamic")
 
-    def empty_partitions(self, table: Table, values: Iterable[object]) -> None:
-        """Replace the named partitions of a table with one partition column by empty ones."""
-        (partition,) = table.partition_names
-        for value in values:
-            nothing = self.spark.createDataFrame([], ddl(table.columns)).limit(0)
-            nothing.write.parquet(f"{self.path(table)}/{partition}={value}", mode="overwrite")
-
     def register(self, *tables: Table) -> None:
         """Make tables, as they are now, available to `spark.sql` under their names."""
         for table in tables:

@@ -1,19 +1,20 @@
 """A history of each streamer's names, kept up to date load by load."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtide.functions.instants import utc_date
 from viewtide.operators.cleaning import with_poll_date
 from viewtide.operators.streamers import name_sightings, name_versions
-from viewtide.sources.storage import checkpointed
 from viewtide.sources.warehouse import POLL_DATE, Table, Warehouse
 from viewtide.streaming import sinks
 
 NAME_SIGHTINGS = Table(
     "name_sightings",
     {"user_id": "string", "timestamp": "timestamp", "user_name": "string"},
-    POLL_DATE,
+    {**POLL_DATE, "load_no": "bigint"},
 )
 NAME_HISTORY = Table(
     "name_history",
@@ -27,27 +28,34 @@ NAME_HISTORY = Table(
 )
 
 
+def update_name_history(warehouse: Warehouse, silver: DataFrame) -> None:
+    """Merge what has arrived on a stream of clean rows, taking each batch as a load."""
+    rows = silver.select(*NAME_SIGHTINGS.columns)
+    sinks.for_each_batch(rows, warehouse, NAME_HISTORY, partial(merge_names, warehouse))
+
+
 def merge_names(warehouse: Warehouse, silver: DataFrame, load_no: int) -> None:
-    """Merge a load of clean rows into the history. Loads are numbered upward from 0.
+    """Merge a load of clean rows into the history. Merging a load again changes nothing.
+
+    Loads are numbered upward, and one that failed must be repeated before the next.
 
     A late row can split a period in two, and where the old name resumes cannot be told from the
-    periods alone, so single sightings are stored as well. Periods that began before the load's
-    first date still begin there; only the sightings from that date on are read again. Merging the
-    same rows a second time, under the same number or a later one, changes nothing.
+    periods alone, so single sightings are kept as well. Periods that began before the load's first
+    date still begin there; only the sightings from that date on are read again.
     """
-    arrived = checkpointed(_dated_sightings(silver))
-    first_date = F.lit(arrived.select(F.min("poll_date")).first()[0])
-    sinks.merge_batch(warehouse, NAME_SIGHTINGS, arrived, load_no, _dated_sightings)
+    if load_no < sinks.newest_batch(warehouse, NAME_HISTORY):
+        return
+    arrived = with_poll_date(name_sightings(silver)).withColumn("load_no", F.lit(load_no))
+    warehouse.replace_partitions(NAME_SIGHTINGS, arrived)
+
+    stored = warehouse.read(NAME_SIGHTINGS)
+    dates = stored.where(F.col("load_no") == load_no).select(F.min("poll_date"))
+    first_date = F.lit(dates.first()[0])
+    sightings = stored.where(F.col("poll_date") >= first_date).select(*NAME_SIGHTINGS.columns)
 
-    reread = warehouse.read(NAME_SIGHTINGS).where(F.col("poll_date") >= first_date)
-    sightings = reread.drop("poll_date")
     settled = first_date.isNull() | (utc_date("valid_from") < first_date)
     earlier = sinks.rows_before_batch(warehouse, NAME_HISTORY, load_no, settled)
     if earlier is not None:
         starts = earlier.select("user_id", F.col("valid_from").alias("timestamp"), "user_name")
         sightings = sightings.unionByName(starts)
     warehouse.replace(NAME_HISTORY, name_versions(sightings))
-
-
-def _dated_sightings(rows: DataFrame) -> DataFrame:
-    return with_poll_date(name_sightings(rows))

@@ -23,7 +23,7 @@ def append_observations(warehouse: Warehouse, silver: DataFrame) -> None:
     def write(batch: DataFrame, batch_id: int) -> None:
         chosen = batch.groupBy(*_KEY).agg(F.max(F.struct(*_VALUES)).alias("chosen"))
         rows = with_poll_date(chosen.select(*_KEY, "chosen.*"))
-        sinks.append_unseen(warehouse, OBSERVATIONS, rows, batch_id, list(_KEY))
+        sinks.append_unseen(warehouse, OBSERVATIONS, rows, batch_id, ["timestamp", "stream_id"])
 
     known = silver.where(F.col("stream_id").isNotNull()).select(*OBSERVATIONS.columns)
     sinks.for_each_batch(known, warehouse, OBSERVATIONS, write)

@@ -44,6 +44,11 @@ def update_sessions(warehouse: Warehouse, silver: DataFrame, gap: timedelta = SE
     sinks.for_each_batch(rows, warehouse, SESSIONS, write)
 
 
+def read_sessions(warehouse: Warehouse) -> DataFrame:
+    """Return the stored sessions, those still open included."""
+    return warehouse.read(SESSIONS).dropna(subset="user_id").drop("end_date")
+
+
 def merge_sessions(
     warehouse: Warehouse, batch: DataFrame, batch_id: int, gap: timedelta = SESSION_GAP
 ) -> None:
@@ -58,6 +63,12 @@ def merge_sessions(
         spans = spans.unionByName(stored.drop("end_date"))
 
     broadcasts = checkpointed(_stitch(spans, gap).withColumn("end_date", utc_date("last_seen")))
+    if stored is not None:
+        # A partition is replaced only if it receives a row. Should all of a date's sessions now end
+        # later, the date gets one blank row, which readers skip.
+        had_rows, has_rows = (rows.select("end_date").distinct() for rows in (stored, broadcasts))
+        broadcasts = broadcasts.unionByName(had_rows.subtract(has_rows), allowMissingColumns=True)
+
     sessions = broadcasts.groupBy(*_SPAN, "end_date").agg(
         F.sum("observations").alias("observations"),
         F.count("stream_id").alias("broadcasts"),
@@ -69,12 +80,6 @@ def merge_sessions(
     ]
     run_together(warehouse.spark, writes)
 
-    if stored is not None:
-        # A date all of whose sessions now end later has received nothing to replace its rows.
-        had_rows, has_rows = (sinks.partition_values(t, "end_date") for t in (stored, broadcasts))
-        for table in (SESSION_BROADCASTS, SESSIONS):
-            warehouse.empty_partitions(table, had_rows - has_rows)
-
 
 def _broadcast_spans(rows: DataFrame, gap: timedelta) -> DataFrame:
     """Reduce rows to each broadcast's unbroken spans, usually one."""

@@ -9,7 +9,6 @@ ends in the same table, wherever the first attempt stopped.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -91,21 +90,26 @@ def rows_before_batch(
     Later attempts find the mark and start from the same copy, so it does not matter how much of the
     table a failed attempt had rewritten.
     """
-    saved = replace(
-        table, name=f"_progress/{table.name}/before", columns=table.all_columns, partitions=None
-    )
-    names = storage.list_names(warehouse.spark, warehouse.path(saved))
-    marks = (name.removeprefix(_BATCH_MARKER) for name in names if name.startswith(_BATCH_MARKER))
-    newest_batch = max(map(int, marks), default=-1)
-    if batch_id < newest_batch:
-        raise ValueError(f"{table.name} is at batch {newest_batch}, so {batch_id} is out of order")
-    if batch_id > newest_batch:
+    saved = _saved_copy(table)
+    newest = newest_batch(warehouse, table)
+    if batch_id < newest:
+        raise ValueError(f"{table.name} is at batch {newest}, so batch {batch_id} is out of order")
+    if batch_id > newest:
         if warehouse.has_data(table):
+            if batch_id == 0:
+                raise ValueError(f"{table.name} has rows but no progress; they would count twice")
             warehouse.replace(saved, warehouse.read(table).where(wanted))
         storage.make_marker(warehouse.spark, f"{warehouse.path(saved)}/{_BATCH_MARKER}{batch_id}")
     return warehouse.read(saved) if warehouse.has_data(saved) else None
 
 
+def newest_batch(warehouse: Warehouse, table: Table) -> int:
+    """Return the id of the last batch that has begun to merge into a table, or -1."""
+    names = storage.list_names(warehouse.spark, warehouse.path(_saved_copy(table)))
+    marks = (name.removeprefix(_BATCH_MARKER) for name in names if name.startswith(_BATCH_MARKER))
+    return max(map(int, marks), default=-1)
+
+
 def append_unseen(
     warehouse: Warehouse, table: Table, rows: DataFrame, batch_id: int, key: Sequence[str]
 ) -> None:
@@ -113,12 +117,18 @@ def append_unseen(
 
     The table's innermost partition is `batch_id`. A batch writes only to its own partitions, so
     rows of finished batches are never touched and a second attempt takes the place of the first.
+
+    A key of several columns should start with its coarsest, such as the poll. Stored rows are
+    narrowed by that column before they are shuffled, so that a few late rows cost little.
     """
     if warehouse.has_data(table):
         rows = storage.checkpointed(rows)
         earlier = warehouse.read(table).where(F.col("batch_id") < batch_id)
         for partition in table.partition_names[:-1]:
             earlier = earlier.where(same_partitions(rows, partition))
+        if len(key) > 1:
+            groups = storage.broadcast_if_small(rows.select(key[0]).distinct().toDF("group"))
+            earlier = earlier.join(groups, F.col(key[0]).eqNullSafe(groups["group"]), "left_semi")
         same_key = [rows[name].eqNullSafe(earlier[name]) for name in key]
         rows = rows.join(earlier, same_key, "left_anti")
     warehouse.replace_partitions(table, rows.withColumn("batch_id", F.lit(batch_id)))
@@ -140,6 +150,10 @@ def same_partitions(rows: DataFrame, partition: str) -> Column:
     return in_partitions(partition, partition_values(rows, partition))
 
 
+def _saved_copy(table: Table) -> Table:
+    return Table(f"_progress/{table.name}/before", table.all_columns)
+
+
 def _drain(writer: DataStreamWriter, warehouse: Warehouse, table: Table) -> None:
     progress = f"{warehouse.root}/_progress/{table.name}/stream"
     query = writer.option("checkpointLocation", progress).trigger(availableNow=True).start()
