@@ -29,6 +29,7 @@ NAMES = ["Ann", "ann", "Ann ", "Änne", "andy", "A_n", "A%", "O'Neil", "Bo", "
 GAMES = {"1": "Chess", "10": "Go", "9": "Go", "2": "Other", "": "", None: None} | {
     str(number): f"Game {number}" for number in range(20, 30)
 }
+VIEWER_COUNTS = [None, -2, -1, 0, 2, 6, 10, 900]
 TAGS = [None, [], ["Fun", " fun ", None], ["", "Ünï"], ["chill", "FUN"], ["a b", "\ttab"]]
 TITLES = [None, "", "Go go GO!", 'day 2\t"ranked"', "çà et là 🎮", "!!!", "word " * 500 + "end"]
 DELAYS = [*[timedelta(minutes=4)] * 12, *(timedelta(hours=h) for h in (0.25, 0.3, 7, 100, 220, -2))]
@@ -53,7 +54,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
             )
         ],
         "game_catalog": [
-            {"game_id": "1", "genres": ["Board", "Board", "Mind"], "released_on": date(2024, 3, 12)},
+            {"game_id": "1", "genres": ["Mind", "Board", "Mind"], "released_on": date(2024, 3, 12)},
             {"game_id": "10", "genres": [None, "Board"], "released_on": date(2023, 12, 13)},
             {"game_id": "9", "genres": [], "released_on": date(2023, 12, 12)},
             {"game_id": "2", "genres": None, "released_on": None},
@@ -93,15 +94,16 @@ def _snapshot(random: Random, polls: list[datetime]) -> dict:
     user_id = skewed("7", [*map(str, range(5, 45)), "", None])
     game_id = skewed("1", list(GAMES))
     login_no = int(user_id or 0) + (random.random() < 0.04)
+    usual_name = NAMES[login_no % len(NAMES)]
     return {
         "stream_id": skewed("100", [*map(str, range(85, 125)), "", None]),
         "user_id": user_id,
         "user_login": random.choice([f"login{login_no}"] * 8 + ["", None]),
-        "user_name": random.choice(NAMES) if random.random() < 0.3 else NAMES[login_no % len(NAMES)],
+        "user_name": random.choice(NAMES) if random.random() < 0.3 else usual_name,
         "game_id": game_id,
         "game_name": random.choice([GAMES[game_id]] * 9 + ["Renamed", None]),
         "title": random.choice(TITLES),
-        "viewer_count": None if game_id == "29" else random.choice([None, -2, -1, 0, 2, 6, 10, 900]),
+        "viewer_count": None if game_id == "29" else random.choice(VIEWER_COUNTS),
         "started_at": random.choice(START_TEXTS),
         "language": random.choice(["en", "en", "EN", "de", "", None]),
         "tags": random.choice(TAGS),
@@ -129,7 +131,8 @@ def _pages(random: Random) -> list[dict]:
         return json.dumps(body, ensure_ascii=random.random() < 0.5)
 
     # These bodies are corrupted on purpose.
-    broken = [None, "", "<html>", "[]", "null", page(cursor="c")[:-9], page() + "}", page() + page()]
+    broken = [None, "", "<html>", "[]", "null", page(cursor="c")[:-9]]
+    broken += [page() + "}", page() + page()]
     broken += [json.dumps({"data": records(), "pagination": value}) for value in (None, "c", [])]
     broken += [json.dumps({"data": records()}), "{'data': []}"]
     empty = ["{}", '{"data": null}', '{"data": "x"}', '{"data": {"id": "1"}, "pagination": {}}']

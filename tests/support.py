@@ -143,7 +143,8 @@ def forget_last_commits(warehouse_root: Path | str) -> None:
 
 def _with_utc_times(result: DataFrame | pa.Table) -> pa.Table:
     table = result.toArrow() if isinstance(result, DataFrame) else result
-    types = (ARROW_TYPES["timestamp"] if pa.types.is_timestamp(t) else t for t in table.schema.types)
+    in_utc = ARROW_TYPES["timestamp"]
+    types = (in_utc if pa.types.is_timestamp(kind) else kind for kind in table.schema.types)
     return table.cast(pa.schema(zip(table.column_names, types, strict=True)))
 
 

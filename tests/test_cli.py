@@ -25,6 +25,14 @@ def test_land_refresh_dashboard_and_compact(spark, awkward_dir, tmp_path, capsys
     assert sorted(games) == sorted(rows_of(expected))
 
 
+def test_assemble_in_another_zone(spark, awkward_dir, tmp_path):
+    folders = [f"{awkward_dir}/api_pages.parquet", f"{tmp_path}/landing", f"{tmp_path}/tables"]
+    main(["assemble", *folders, "--zone", "Asia/Tokyo", "--output", str(tmp_path / "polls")], spark)
+    expected = run_sql(awkward_dir, plain_sql("stream_poll_assembly"))
+    assert_same_table(pq.read_table(tmp_path / "polls"), expected)
+    assert (tmp_path / "landing/year=2024/month=3/day=13").is_dir()
+
+
 def test_backfill_reads_both_layouts(spark, awkward_dir, tmp_path):
     layouts = [f"{awkward_dir}/{name}_snapshots.parquet" for name in ("stream", "archived")]
     main(["backfill", *layouts, str(tmp_path)], spark)

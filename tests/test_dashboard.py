@@ -73,7 +73,7 @@ def test_grids_have_headings_and_are_in_order(dashboard):
 
 @pytest.mark.parametrize(
     ("streamer", "viewers"),
-    [(None, [40, 6, 10, 60]), ("", [40, 6, 10, 60]), ("Ann", [10, 20]), ("ann", []), ("' OR '", [])],
+    [(None, [40, 6, 10, 60]), ("", [40, 6, 10, 60]), ("Ann", [10, 20]), ("ann", []), ("'--", [])],
 )
 def test_series_of_everyone_or_an_exact_name(dashboard, streamer, viewers):
     assert [total for *_, total in rows_of(dashboard.viewer_series(streamer))] == viewers

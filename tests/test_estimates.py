@@ -7,9 +7,10 @@ from math import ceil, floor
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import frame, rows_of, run_sql, snapshot
-from viewtide.operators import similarity
+from tests.support import frame, rows_of, run_sql, snapshot, utc
+from viewtide.operators import similarity, sketches
 from viewtide.queries import estimates
 from viewtide.queries.sql import with_common_tables
 
@@ -53,7 +54,8 @@ def test_game_reach(spark, data_dir):
 def test_rolling_streamers(spark, data_dir):
     statement = """
         WITH active AS (
-            SELECT DISTINCT timestamp::DATE AS day, language, user_id FROM clean WHERE user_id NOT NULL
+            SELECT DISTINCT timestamp::DATE AS day, language, user_id
+            FROM clean WHERE user_id NOT NULL
         )
         SELECT
             cell.day, cell.language,
@@ -93,9 +95,22 @@ def test_frequent_title_words(spark, data_dir):
         assert all(abs(reported[word] - counts[word]) <= margin for word in reported)
 
 
+def test_frequent_words_stand_out_from_a_tail_too_long_to_track(spark):
+    number = F.col("id")
+    title = (
+        F.when(number % 200 == 0, "frequent")
+        .when(number % 500 == 1, "rare")
+        .otherwise(number.cast("string"))
+    )
+    rows = spark.range(200_000).withColumns({"title": title, "timestamp": F.lit(utc("2024-03-01"))})
+    ((_, word, occurrences),) = rows_of(sketches.frequent_title_words(rows))
+    assert (word, occurrences) == ("frequent", pytest.approx(1000, abs=500))
+
+
 def test_similar_games(spark, data_dir):
     statement = """
-        SELECT game_id, list(user_id) FROM clean WHERE game_id <> '' AND user_id NOT NULL GROUP BY ALL"""
+        SELECT game_id, list(user_id)
+        FROM clean WHERE game_id <> '' AND user_id NOT NULL GROUP BY ALL"""
     streamers_of = {game: set(streamers) for game, streamers in exact(data_dir, statement)}
     found = rows_of(estimates.approx_similar_games(spark, data_dir))
     assert sorted(found) == similar_pairs(streamers_of)

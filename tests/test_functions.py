@@ -102,8 +102,8 @@ def test_words_are_runs_of_letters_and_digits_in_any_script(spark):
 
 
 def test_tags_are_trimmed_lowered_and_distinct(spark):
-    found = evaluate(spark, distinct_tags("x"), "array<string>", [[" Fun", "fun ", None, " "], None])
-    assert found == [["fun"], None]
+    tags = [[" Fun", "fun ", None, " "], None]
+    assert evaluate(spark, distinct_tags("x"), "array<string>", tags) == [["fun"], None]
 
 
 def test_timescales_are_parsed_in_any_case():

@@ -59,7 +59,7 @@ def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
 
 def test_pagerank_over_several_blocks_with_a_hub_and_dead_ends(spark):
     random = Random(4)
-    edges = [(node, random.choice([0, *random.sample(range(40), 2)]), node) for node in range(1, 30)]
+    edges = [(n, random.choice([0, *random.sample(range(40), 2)]), n) for n in range(1, 30)]
     edges += [(0, 1, 2), (0, 2, 5), (3, 3, 1)]
     scores = pagerank(edge_table(spark, edges), damping=0.5, tolerance=1e-6, edges_per_block=20)
     assert dict(rows_of(scores)) == pytest.approx(walk_shares(edges, 0.5), abs=1e-6)

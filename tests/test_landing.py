@@ -8,9 +8,9 @@ import pytest
 
 from tests.support import data_files, forget_last_commits, frame, sorted_rows, utc, write_file
 from viewtide import land_polls
-from viewtide.plans import land
-from viewtide.schemas import API_PAGE
-from viewtide.sources.landing import read_landed, stream_landed
+from viewtide.schemas import API_PAGE, SNAPSHOT
+from viewtide.sources.files import read_files, stream_files
+from viewtide.sources.landing import LandingFolder
 from viewtide.streaming.assembly import POLL_STATES, assemble_polls
 
 POLL = utc("2024-03-05 13:00:09.25")
@@ -32,7 +32,7 @@ def land_pages(spark, landing, pages):
 
 
 def landed_ids(spark, landing):
-    return [id_ for (id_,) in sorted_rows(read_landed(spark, str(landing)).select("stream_id"))]
+    return [stream_id for stream_id, *_ in sorted_rows(read_files(spark, str(landing), SNAPSHOT))]
 
 
 def test_poll_lands_as_gzip_in_a_dated_folder_with_all_its_fields(spark, landing):
@@ -74,20 +74,23 @@ def test_polls_with_the_same_local_time_keep_their_own_folders(spark, landing):
     assert landed_ids(spark, landing) == ["a", "a"]
 
 
-def test_long_poll_is_written_by_several_tasks(spark, landing, monkeypatch):
-    monkeypatch.setattr(land, "PAGES_PER_FILE", 2)
+def test_long_poll_is_written_in_several_files_and_needs_them_all(spark, landing, monkeypatch):
+    monkeypatch.setattr("viewtide.sources.landing.PAGES_PER_FILE", 2)
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     pages = [page(number, f"s{number}", cursor="c") for number in range(1, 20)] + [page(20)]
     assert land_pages(session, landing, pages) == [("landed", 200, 19)]
     assert len(data_files(landing)) > 1
 
+    next(iter(data_files(landing))).unlink()
+    assert land_pages(session, landing, pages) == [("landed", 200, 19)]
+
 
 def test_stream_holds_a_poll_back_until_its_chain_is_whole(spark, warehouse, landing, tmp_path):
     def deliver(name, pages):
         write_file(tmp_path / "pages" / f"{name}.parquet", pages, API_PAGE)
-        arriving = stream_landed(spark, str(tmp_path / "pages"), API_PAGE)
-        assemble_polls(warehouse, arriving, str(landing))
+        arriving = stream_files(spark, str(tmp_path / "pages"), API_PAGE)
+        assemble_polls(warehouse, arriving, LandingFolder(str(landing)))
         return [row[1:4] for row in sorted_rows(warehouse.read(POLL_STATES))]
 
     # This body is corrupted on purpose.

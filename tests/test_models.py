@@ -79,7 +79,8 @@ def test_forecast_sees_through_missed_and_doubled_polls(spark):
 
 def test_predicted_peaks_beat_the_first_count(spark, sample_dir):
     statement = """
-        SELECT stream_id, first(viewer_count ORDER BY timestamp, viewer_count DESC), max(viewer_count)
+        SELECT
+            stream_id, first(viewer_count ORDER BY timestamp, viewer_count DESC), max(viewer_count)
         FROM clean WHERE stream_id NOT NULL AND viewer_count >= 0
         GROUP BY ALL HAVING min(timestamp) >= DATE '2024-03-10'"""
     streams, firsts, actual = zip(*sorted(exact(sample_dir, statement)), strict=True)
@@ -91,7 +92,10 @@ def test_predicted_peaks_beat_the_first_count(spark, sample_dir):
 
 def test_return_chances_rank_well_and_are_calibrated(spark, sample_dir):
     statement = """
-        SELECT user_id, count(DISTINCT day) FILTER (day < '2024-03-10') AS days, max(day) >= '2024-03-10'
+        SELECT
+            user_id,
+            count(DISTINCT day) FILTER (day < '2024-03-10') AS days,
+            max(day) >= '2024-03-10'
         FROM (SELECT user_id, timestamp::DATE AS day FROM clean WHERE user_id NOT NULL)
         GROUP BY user_id HAVING days > 0"""
     truth = sorted(exact(sample_dir, statement))
@@ -155,7 +159,7 @@ def checked_suggestions(spark, data_dir, played):
         lists[user].append(entry)
     known = set().union(*played.values())
     for user, games in played.items():
-        positions, suggested, scores = ([entry[field] for entry in lists[user]] for field in range(3))
+        positions, suggested, scores = ([entry[n] for entry in lists[user]] for n in range(3))
         assert positions == list(range(1, min(10, len(known - games)) + 1))
         assert len(set(suggested) & (known - games)) == len(positions)
         assert scores == sorted(scores, reverse=True)
@@ -204,7 +208,9 @@ def test_genres_from_titles_beat_the_most_common_genre(spark, sample_dir):
     assert right >= max(genres.values()) + 0.15 * genres.total()
 
 
-@pytest.mark.parametrize(("labelled", "genres"), [(True, ["Board", "Shooter"]), (False, [None] * 2)])
+@pytest.mark.parametrize(
+    ("labelled", "genres"), [(True, ["Board", "Shooter"]), (False, [None, None])]
+)
 def test_genre_depends_on_the_whole_title_and_not_on_its_game(spark, tmp_path, labelled, genres):
     early = LEARN_UNTIL - POLL
     rows = [snapshot(timestamp=early, game_id="1", title=f"Gambit {n}") for n in range(4)]
@@ -227,8 +233,8 @@ def test_genre_depends_on_the_whole_title_and_not_on_its_game(spark, tmp_path, l
 )
 def test_later_rows_do_not_affect_predictions(spark, tmp_path, model):
     past = [*awkward_tables()["stream_snapshots"], snapshot(stream_id="new", user_id="7")]
-    later = {"timestamp": utc("2024-03-14"), "viewer_count": 10**6, "language": "xx", "game_id": "x"}
-    future = [row | later for row in past[-200:]]
+    unheard_of = {"viewer_count": 10**6, "language": "xx", "game_id": "x"}
+    future = [row | unheard_of | {"timestamp": utc("2024-03-14")} for row in past[-200:]]
     without = model(spark, write_dataset(tmp_path / "past", {"stream_snapshots": past})).toArrow()
     with_future = model(spark, write_dataset(tmp_path / "all", {"stream_snapshots": past + future}))
     assert without.num_rows > 0

@@ -100,7 +100,8 @@ def test_backfill_replaces_only_the_dates_it_covers(spark, warehouse):
     gold = backfill(warehouse, frame(spark, [snapshot(timestamp=second, viewer_count=3)]))
     expected = [(first, 10), (second, 3)]
     assert sorted_rows(gold.select("timestamp", "total_viewer_count")) == expected
-    assert sorted_rows(warehouse.read(tables.SILVER).select("timestamp", "viewer_count")) == expected
+    silver = warehouse.read(tables.SILVER)
+    assert sorted_rows(silver.select("timestamp", "viewer_count")) == expected
 
 
 def test_backfill_refuses_a_refreshed_warehouse(spark, warehouse, landing):

@@ -19,8 +19,10 @@ from viewtide.plans.refresh import dataset_report, reconcile, refresh
 from viewtide.queries.catalog import QUERIES
 from viewtide.schemas import API_PAGE, BRONZE
 from viewtide.session import build_session
-from viewtide.sources.landing import read_landed
+from viewtide.sources.files import read_files, stream_files
+from viewtide.sources.landing import LandingFolder
 from viewtide.sources.warehouse import Warehouse
+from viewtide.streaming.assembly import POLL_STATES, assemble_polls
 from viewtide.streaming.compaction import compact_landing, history_summary
 
 
@@ -36,10 +38,18 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _land(spark: SparkSession, args: Namespace) -> DataFrame:
     """Land the polls in stored API pages."""
-    polls = land_polls(read_landed(spark, args.pages, API_PAGE), args.landing, args.zone)
+    polls = land_polls(read_files(spark, args.pages, API_PAGE), args.landing, args.zone)
     return polls.orderBy(F.desc("poll_ts"))
 
 
+def _assemble(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Take in only new page files, and land each poll as soon as all its pages have come."""
+    warehouse = Warehouse(spark, args.warehouse)
+    pages = stream_files(spark, args.pages, API_PAGE, args.files_per_batch)
+    assemble_polls(warehouse, pages, LandingFolder(args.landing, args.zone))
+    return warehouse.read(POLL_STATES).drop("poll_date").orderBy(F.desc("poll_ts"))
+
+
 def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     """Take in newly landed files and renew all tables and views."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -61,7 +71,7 @@ def _reconcile(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rebuild silver and gold in one batch, from landed files of any age and layout."""
-    landed = union_batches({folder: read_landed(spark, folder, BRONZE) for folder in args.landing})
+    landed = union_batches({folder: read_files(spark, folder, BRONZE) for folder in args.landing})
     gold = backfill(Warehouse(spark, args.warehouse), landed)
     polls = gold.groupBy("poll_date").agg(F.count_distinct("timestamp").alias("polls"))
     return polls.orderBy(F.desc("poll_date"))
@@ -105,9 +115,14 @@ def _parser() -> ArgumentParser:
 
     instant = {"type": datetime.fromisoformat, "metavar": "ISO_TIME"}
     batching = {"type": int, "help": "work through a backlog in steps of this many files"}
+    zoning = {"default": HOME_ZONE, "help": "the zone in which folders are dated"}
 
     options = command("land", _land, "pages", "landing")
-    options.add_argument("--zone", default=HOME_ZONE, help="the zone in which folders are dated")
+    options.add_argument("--zone", **zoning)
+
+    options = command("assemble", _assemble, "pages", "landing", "warehouse")
+    options.add_argument("--zone", **zoning)
+    options.add_argument("--files-per-batch", **batching)
 
     options = command("refresh", _refresh, "landing", "warehouse")
     options.add_argument("--as-of", **instant, help="the clock, by default now")

@@ -18,7 +18,7 @@ MIN_GAIN = 0.03
 def communities(
     edges: DataFrame, moves_per_level: int = MOVES_PER_LEVEL, min_gain: float = MIN_GAIN
 ) -> DataFrame:
-    """Return each `node` with its `community`, named after its smallest node, and that one's `size`.
+    """Return each `node` with its `community`, named after the smallest member, and its `size`.
 
     Direction is ignored. Levels are added until one gains less than `min_gain` in modularity. A
     level that loses is not used, and the result is never worse than one community for all.

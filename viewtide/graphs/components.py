@@ -44,5 +44,5 @@ def _smallest_parents(links: DataFrame) -> DataFrame:
 def _are_stars(links: DataFrame) -> bool:
     """Tell whether every node that has a parent takes part in no other link."""
     ends = links.select(F.posexplode(F.array("parent", "node")).alias("is_child", "end"))
-    roles = ends.groupBy("end").agg(F.max("is_child").alias("is_child"), F.count("*").alias("links"))
-    return roles.where((F.col("is_child") == 1) & (F.col("links") > 1)).isEmpty()
+    is_tangled = (F.max("is_child") == 1) & (F.count("*") > 1)
+    return ends.groupBy("end").agg(is_tangled.alias("is_tangled")).where("is_tangled").isEmpty()

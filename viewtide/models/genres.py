@@ -33,8 +33,9 @@ def classify_title_genre(clean: DataFrame, catalog: DataFrame, cutoff: datetime)
     titles = uses.groupBy("title").agg(F.max("is_early").alias("is_early")).where("not is_early")
     # Words refer to their title by a digest, since a title can be thousands of characters long.
     titles = titles.select("title", F.unhex(F.sha2("title", 256)).alias("digest"))
+    clues = F.array_append(_title_words(), _PRIOR_WORD)
     predictions = (
-        titles.select("digest", F.explode(F.array_append(_title_words(), _PRIOR_WORD)).alias("word"))
+        titles.select("digest", F.explode(clues).alias("word"))
         .join(evidence, "word")
         .groupBy("digest", "genre")
         .agg(F.sum("evidence").alias("score"))

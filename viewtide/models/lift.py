@@ -19,7 +19,7 @@ TOLERANCE = 1e-8
 
 
 def game_audience_lift(silver: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
-    """Return each game's number of streamers and its `lift`: the factor on a streamer's audience."""
+    """Return each game's number of streamers and its `lift`, the factor on their audience."""
     pairs = checkpointed(
         plays(silver)
         .where(F.col("viewer_count") >= 0)

@@ -1,6 +1,6 @@
 """Games that a streamer might try next, learned from what other streamers went on to play."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from viewtide.operators.games import plays
@@ -29,12 +29,15 @@ def recommend_games(history: DataFrame, suggestions: int = SUGGESTIONS) -> DataF
     played = checkpointed(
         plays(history).groupBy("user_id", "game_id").agg(F.min("timestamp").alias("taken_up"))
     )
-    related = broadcast_if_small(_related_games(played))
-    by_relation = played.join(related, "game_id").select("user_id", "related_id", "points")
-    known = played.select("user_id", "game_id", F.lit(None).cast("long").alias("points"))
+    known = F.array(_offer("game_id", F.lit(None)))
+    offers = F.flatten(F.array_compact(F.array(known, "related", "popular")))
+    # The first window groups rows by streamer. All that follows keeps to that grouping, so the
+    # offers, which are many times as numerous as the games played, are never shuffled.
     scores = (
-        known.union(by_relation)
-        .union(_by_popularity(played, suggestions))
+        played.withColumn("game_no", F.row_number().over(_career()))
+        .join(broadcast_if_small(_related_games(played)), "game_id", "left")
+        .join(broadcast_if_small(_popular_games(played, suggestions)), "game_no", "left")
+        .select("user_id", F.inline(offers))
         .groupBy("user_id", "game_id")
         .agg((F.sum("points") / _POINTS).alias("score"), F.max(F.isnull("points")).alias("played"))
         .where(~F.col("played"))
@@ -43,11 +46,14 @@ def recommend_games(history: DataFrame, suggestions: int = SUGGESTIONS) -> DataF
     return best.select("user_id", "position", "game_id", "score")
 
 
+def _career() -> WindowSpec:
+    return Window.partitionBy("user_id").orderBy("taken_up", "game_id")
+
+
 def _related_games(played: DataFrame) -> DataFrame:
     """Relate games that streamers take up close together. Links grow linearly with games played."""
-    career = Window.partitionBy("user_id").orderBy("taken_up", "game_id")
     steps = (step for step in range(-_LINK_REACH, _LINK_REACH + 1) if step)
-    nearby = F.array(*(F.lead("game_id", step).over(career) for step in steps))
+    nearby = F.array(*(F.lead("game_id", step).over(_career()) for step in steps))
     links = (
         played.select("game_id", nearby.alias("nearby"))
         .select("game_id", F.explode("nearby").alias("related_id"))
@@ -57,22 +63,27 @@ def _related_games(played: DataFrame) -> DataFrame:
     )
     totals = links.groupBy("game_id").agg(F.sum("links").alias("all_links"))
     closest = top_rows(links, RELATED_GAMES, [F.desc("links"), "related_id"], per=["game_id"])
-    share = F.col("links") / (F.col("all_links") + _PRIOR_LINKS)
-    return closest.join(totals, "game_id").select("game_id", "related_id", _points(share))
+    offer = _offer("related_id", F.col("links") / (F.col("all_links") + _PRIOR_LINKS))
+    per_game = closest.join(totals, "game_id").groupBy("game_id")
+    return per_game.agg(F.collect_list(offer).alias("related"))
 
 
-def _by_popularity(played: DataFrame, suggestions: int) -> DataFrame:
-    """Offer each streamer so many top games that `suggestions` of them must be new to them."""
+def _popular_games(played: DataFrame, suggestions: int) -> DataFrame:
+    """Hand out the most popular games by `game_no`, the count of games a streamer has played.
+
+    The first game played brings a full list and one to spare, and each further game one more. So
+    however many of the offers a streamer knows already, a full list is left.
+    """
     streamers = played.groupBy("user_id").agg(F.count("*").alias("games"))
     most_games, all_plays = streamers.select(F.max("games"), F.sum("games")).first()
     popularity = played.groupBy("game_id").agg(F.count("*").alias("streamers"))
-    share = F.col("streamers") / (all_plays or 1) * _POPULARITY_WEIGHT
     chart = top_rows(popularity, suggestions + (most_games or 0), [F.desc("streamers"), "game_id"])
-    offers = broadcast_if_small(chart.select("position", "game_id", _points(share)))
-    positions = F.explode(F.sequence(F.lit(1), F.col("games") + suggestions))
-    wanted = streamers.withColumn("position", positions)
-    return wanted.join(offers, "position").select("user_id", "game_id", "points")
+    offer = _offer("game_id", F.col("streamers") / F.lit(all_plays) * _POPULARITY_WEIGHT)
+    game_no = F.greatest(F.col("position") - suggestions, F.lit(1)).alias("game_no")
+    return chart.groupBy(game_no).agg(F.collect_list(offer).alias("popular"))
 
 
-def _points(score: Column) -> Column:
-    return (score * _POINTS).cast("long").alias("points")
+def _offer(game_column: str, score: Column) -> Column:
+    """Pair a game with its points. No points mean that the streamer has played it."""
+    points = (score * _POINTS).cast("long")
+    return F.struct(F.col(game_column).alias("game_id"), points.alias("points"))

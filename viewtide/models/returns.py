@@ -21,7 +21,7 @@ def predict_streamer_return(
     """Estimate from the rows before `cutoff`, a UTC midnight, who is live in the days after it.
 
     A logistic regression learns from the same question asked one horizon earlier, whose answers
-    are known. If history is too short to show both answers, everyone gets the smoothed overall rate.
+    are known. If history is too short to show both answers, all get the smoothed overall rate.
     """
     history = with_poll_date(before(silver, cutoff).where(F.col("user_id").isNotNull()))
     active_days = checkpointed(history.select("user_id", "poll_date").distinct())

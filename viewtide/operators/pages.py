@@ -94,20 +94,20 @@ def page_verdicts(pages: DataFrame) -> DataFrame:
 
 
 def walked_pages(pages: DataFrame, polls: DataFrame) -> DataFrame:
-    """Keep one copy of each page that belongs to the snapshot of a complete poll in `polls`."""
-    walked = pages.join(polls.select("poll_ts", "pages"), "poll_ts").where(_is_walked())
-    return walked.select(*schemas.API_PAGE).dropDuplicates(PAGE_KEY)
+    """Join to each of the walked `polls` one copy of every page that belongs to its snapshot."""
+    walked = pages.select(*schemas.API_PAGE).join(polls, "poll_ts").where(_is_walked())
+    return walked.drop("pages").dropDuplicates(PAGE_KEY)
 
 
 def flatten_pages(pages: DataFrame, fields: schemas.Columns = schemas.API_RECORD) -> DataFrame:
-    """Unpack distinct pages into one row per record, with its page and its `record_no` there.
+    """Replace the body of each distinct page by one row per record, numbered in `record_no`.
 
     `fields` become columns, null where they are absent or of an unusable type. All others are kept
     as text in the map `other_fields`, so nothing is lost when the API grows a field.
     """
     record = F.col("record")
     return _records(pages, "map<string, string>").select(
-        *PAGE_KEY,
+        *pages.drop("body").columns,
         (F.col("index") + 1).alias("record_no"),
         *(_from_text(record[name], data_type).alias(name) for name, data_type in fields.items()),
         F.map_filter(record, lambda name, _: ~name.isin(*fields)).alias("other_fields"),
@@ -147,7 +147,7 @@ def _from_text(text: Column, data_type: str) -> Column:
 def _records(pages: DataFrame, record_type: str) -> DataFrame:
     # An inner explode would make Spark add a filter for empty pages, which parses each body again.
     elements = F.posexplode_outer("page.data").alias("index", "record")
-    return _with_parsed_page(pages, record_type).select(*PAGE_KEY, elements).dropna(subset="index")
+    return _with_parsed_page(pages, record_type).select("*", elements).dropna(subset="index")
 
 
 def _with_parsed_page(pages: DataFrame, record_type: str) -> DataFrame:

@@ -8,18 +8,18 @@ Comparing all games, or all games of each streamer, would be quadratic. Instead:
 2. If a pair must share at least m sketched streamers, the smaller game can leave out its m - 1 most
    widespread ones and still meet its partner (prefix filtering). Streamers who play everything
    therefore produce no candidates.
-3. Candidates are measured exactly, on the full sets.
+3. Pairs whose sketches really share m streamers are measured exactly, on the full sets.
 """
 
 from fractions import Fraction
 from math import ceil
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtide.operators.games import plays
 from viewtide.operators.ordering import top_rows
-from viewtide.sources.storage import checkpointed
+from viewtide.sources.storage import broadcast_if_small, checkpointed
 
 MIN_SIMILARITY = Fraction(1, 5)
 MIN_STREAMERS = 5
@@ -38,7 +38,9 @@ def similar_games(
     Both measures are exact and no pair below the threshold is returned.
     """
     members = checkpointed(plays(silver).select("game_id", "user_id").distinct())
-    candidates = _candidates(_sketches(members, min_similarity, min_streamers), min_similarity)
+    sketches = _sketches(members, min_similarity, min_streamers)
+    pairs = _pairs_with_a_rare_streamer(sketches, min_similarity)
+    candidates = broadcast_if_small(_with_enough_matches(pairs, sketches, min_similarity))
     overlaps = (
         members.toDF("small", "user_id")
         .join(candidates, "small")
@@ -66,18 +68,23 @@ def _sketches(members: DataFrame, min_similarity: Fraction, min_streamers: int)
     return checkpointed(eligible.select("game_id", "size", "user_id"))
 
 
-def _candidates(sketches: DataFrame, min_similarity: Fraction) -> DataFrame:
-    """Pair each game with the larger games, of fitting size, that have one of its rare streamers."""
+def _matches_needed(both_sizes: Column, min_similarity: Fraction) -> Column:
+    """Return m: how many sketched streamers two similar games of this joint size must share."""
     part, whole = min_similarity.as_integer_ratio()
-    least_overlap = F.ceil(F.col("size") * (2 * part) / (whole + part))
+    return F.least(F.ceil(both_sizes * part / (whole + part)), F.lit(_REQUIRED_MATCHES))
+
+
+def _pairs_with_a_rare_streamer(sketches: DataFrame, min_similarity: Fraction) -> DataFrame:
+    """Pair each game with the larger games of fitting size that have one of its rare streamers."""
     spread = sketches.groupBy("user_id").agg(F.count("*").alias("games"))
     most_widespread = Window.partitionBy("game_id").orderBy(F.desc("games"), "user_id")
     rare = (
         sketches.join(spread, "user_id")
         .withColumn("place", F.row_number().over(most_widespread))
-        .where(F.col("place") >= F.least(least_overlap, F.lit(_REQUIRED_MATCHES)))
+        .where(F.col("place") >= _matches_needed(F.col("size") * 2, min_similarity))
         .select(F.col("game_id").alias("small"), F.col("size").alias("small_size"), "user_id")
     )
+    part, whole = min_similarity.as_integer_ratio()
     small_size, large_size = F.col("small_size"), F.col("large_size")
     tied = (small_size == large_size) & (F.col("small") < F.col("large"))
     return (
@@ -86,3 +93,18 @@ def _candidates(sketches: DataFrame, min_similarity: Fraction) -> DataFrame:
         .drop("user_id")
         .distinct()
     )
+
+
+def _with_enough_matches(
+    pairs: DataFrame, sketches: DataFrame, min_similarity: Fraction
+) -> DataFrame:
+    """Keep the pairs whose sketches share m streamers. A sketch is short enough to be an array."""
+    lists = sketches.groupBy("game_id").agg(F.collect_list("user_id"))
+    matches = F.size(F.array_intersect("small_sketch", "large_sketch"))
+    needed = _matches_needed(F.col("small_size") + F.col("large_size"), min_similarity)
+    return (
+        pairs.join(lists.toDF("small", "small_sketch"), "small")
+        .join(lists.toDF("large", "large_sketch"), "large")
+        .where(matches >= needed)
+        .select(*pairs.columns)
+    )

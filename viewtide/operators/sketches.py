@@ -83,6 +83,6 @@ def frequent_title_words(clean: DataFrame, share: float = FREQUENT_WORD_SHARE) -
 
 
 def _distinct_sketch(column: str) -> Column:
-    """Aggregate a sketch of a column's values. It would skip empty text, so that is hashed first."""
+    """Aggregate a sketch of a column's values. They are hashed, or it would skip empty text."""
     value = F.when(F.col(column).isNotNull(), F.xxhash64(column))
     return F.hll_sketch_agg(value, _REGISTER_BITS)

@@ -4,53 +4,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtide.functions.instants import HOME_ZONE
-from viewtide.operators import pages as paging
-from viewtide.sources import landing, storage
-
-# A poll is written in runs of this many pages, so a long poll is shared among tasks.
-PAGES_PER_FILE = 2000
+from viewtide.operators.pages import page_links, walk_polls
+from viewtide.sources.landing import LandingFolder
+from viewtide.sources.storage import checkpointed
 
 
 def land_polls(pages: DataFrame, landing_dir: str, zone: str = HOME_ZONE) -> DataFrame:
     """Land every sound poll in `pages` that has not landed yet, and report on all of them.
 
-    `outcome` is 'failed' for a poll with a broken or missing page, of which nothing is landed;
-    'empty' for one without records; 'skipped' for one that was there already; otherwise 'landed'.
+    `outcome` is 'skipped' for a poll that was there already; 'failed' for one with a broken or
+    missing page, of which nothing is landed; 'empty' for one without records; otherwise 'landed'.
     `status_code` is 500 for a failure and 200 for the rest. `landed_rows` is counted in the folder.
     """
-    polls = paging.walk_polls(paging.page_links(pages))
-    outcomes = land_complete_polls(pages, polls, landing_dir, zone)
-    counts = landing.landed_row_counts(outcomes, landing_dir, zone)
-    return outcomes.join(counts, "poll_ts", "left").select(
-        "poll_ts",
-        "outcome",
-        F.when(F.col("outcome") == "failed", 500).otherwise(200).alias("status_code"),
-        F.coalesce("landed_rows", F.lit(0)).alias("landed_rows"),
+    landing = LandingFolder(landing_dir, zone)
+    walked = land_missing_polls(pages, landing)
+    outcome = (
+        F.when(F.col("state").isNull(), "skipped")
+        .when(F.col("state") != "complete", "failed")
+        .when(F.col("records") == 0, "empty")
+        .otherwise("landed")
+    )
+    return (
+        pages.select("poll_ts")
+        .distinct()
+        .join(walked, "poll_ts", "left")
+        .join(landing.landed_polls(pages), "poll_ts", "left")
+        .select(
+            "poll_ts",
+            outcome.alias("outcome"),
+            F.when(outcome == "failed", 500).otherwise(200).alias("status_code"),
+            F.coalesce("landed_rows", F.lit(0)).alias("landed_rows"),
+        )
     )
 
 
-def land_complete_polls(
-    pages: DataFrame, polls: DataFrame, landing_dir: str, zone: str = HOME_ZONE
-) -> DataFrame:
-    """Write the records of the complete ones among the walked `polls`; add each poll's `outcome`.
+def land_missing_polls(pages: DataFrame, landing: LandingFolder) -> DataFrame:
+    """Walk the polls that have not landed, write the complete ones, and return every walk.
 
-    A poll counts as landed only if its folder holds as many rows as its pages have records. Its
-    files are then left alone, since a refresh would take rewritten files for new ones. A poll that
-    was cut short in writing is written again.
+    The pages of polls that have landed are not parsed again.
     """
-    polls = storage.checkpointed(polls)
-    outcome = (
-        F.when(F.col("state") != "complete", "failed")
-        .when(F.col("records") == 0, "empty")
-        .when(F.col("landed_rows") >= F.col("records"), "skipped")
-        .otherwise("landed")
-    )
-    counted = polls.join(landing.landed_row_counts(polls, landing_dir, zone), "poll_ts", "left")
-    outcomes = storage.checkpointed(counted.select(*polls.columns, outcome.alias("outcome")))
-
-    due = storage.broadcast_if_small(outcomes.where(F.col("outcome") == "landed"))
-    file_no = F.floor(F.col("page_no") / PAGES_PER_FILE)
-    due_pages = paging.walked_pages(pages, due).repartition("poll_ts", file_no)
-    snapshots = paging.stamp_snapshots(paging.flatten_pages(due_pages))
-    landing.write_snapshots(snapshots, landing_dir, zone)
-    return outcomes
+    missing = landing.not_landed(pages)
+    polls = checkpointed(walk_polls(page_links(missing)))
+    landing.write(missing, polls)
+    return polls

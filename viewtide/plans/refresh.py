@@ -31,7 +31,7 @@ def refresh(
     """Bring bronze, silver, gold and the views up to date, as of one clock (by default, now).
 
     The work is that of the new files plus one week of history. Running it again changes nothing,
-    and a refresh that was stopped at any point is completed by the next one. Rows that are more than
+    and a refresh that was stopped at any point is completed by the next one. Rows more than
     `ingest_days` dates old on arrival are discarded; raise it to load history on the first run.
     """
     as_of = as_utc(as_of)
@@ -80,7 +80,9 @@ def reconcile(warehouse: Warehouse) -> DataFrame:
     layer_totals = [
         bronze.agg(F.count("*").alias("bronze_rows")),
         outcomes,
-        silver.agg(F.count("*").alias("silver_rows"), F.sum("viewer_count").alias("silver_viewers")),
+        silver.agg(
+            F.count("*").alias("silver_rows"), F.sum("viewer_count").alias("silver_viewers")
+        ),
         gold.agg(F.sum("total_viewer_count").alias("gold_viewers")),
     ]
     dates = reduce(lambda left, right: left.join(right, "poll_date", "full"), layer_totals)

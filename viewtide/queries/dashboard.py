@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +14,10 @@ from viewtide.plans.backfill import backfill
 from viewtide.plans.dashboard import Dashboard, Timescale
 from viewtide.plans.views import refresh_views, store_views
 from viewtide.queries.inputs import AS_OF, SNAPSHOTS, read_latest, read_recent
+from viewtide.session import run_together
 from viewtide.sources import tables
 from viewtide.sources.datasets import read_table
-from viewtide.sources.warehouse import Warehouse
+from viewtide.sources.warehouse import Table, Warehouse
 
 
 def dashboard_load(
@@ -76,20 +77,16 @@ def game_leaders(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, out_dir: str | None = None
 ) -> DataFrame:
     """Return the 100 most watched games of each period, from the stored leaderboards."""
-    warehouse = Warehouse(spark, out_dir)
-    week = read_recent(spark, data_dir, as_of)
-    store_views(warehouse, tables.TOP_GAMES.values(), week, as_of)
-    return _for_each_period(Dashboard(warehouse).top_games, leaderboards.GAMES)
+    dashboard = _with_boards(tables.TOP_GAMES, Warehouse(spark, out_dir), data_dir, as_of)
+    return _for_each_period(dashboard.top_games, leaderboards.GAMES)
 
 
 def streamer_leaders(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, out_dir: str | None = None
 ) -> DataFrame:
     """Return the 1000 most watched streamers of each period, from the stored leaderboards."""
-    warehouse = Warehouse(spark, out_dir)
-    week = read_recent(spark, data_dir, as_of)
-    store_views(warehouse, tables.TOP_STREAMERS.values(), week, as_of)
-    return _for_each_period(Dashboard(warehouse).top_streamers, leaderboards.STREAMERS)
+    dashboard = _with_boards(tables.TOP_STREAMERS, Warehouse(spark, out_dir), data_dir, as_of)
+    return _for_each_period(dashboard.top_streamers, leaderboards.STREAMERS)
 
 
 def game_share(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -104,6 +101,17 @@ def streamer_share(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
     return leaderboards.shares_by_period(week, leaderboards.STREAMERS, as_of)
 
 
+def _with_boards(
+    boards: dict[Period, Table], warehouse: Warehouse, data_dir: str, as_of: datetime
+) -> Dashboard:
+    def store(period: Period) -> None:
+        rows = read_recent(warehouse.spark, data_dir, as_of, period)
+        store_views(warehouse, [boards[period]], rows, as_of)
+
+    run_together(warehouse.spark, (partial(store, period) for period in Period))
+    return Dashboard(warehouse)
+
+
 def _for_each_period(
     leaders: Callable[[Period], DataFrame], subject: leaderboards.Subject
 ) -> DataFrame:

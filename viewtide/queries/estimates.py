@@ -8,7 +8,9 @@ from viewtide.operators import similarity, sketches
 from viewtide.queries.inputs import AS_OF, read_clean
 from viewtide.sources.warehouse import POLL_DATE, Table, Warehouse
 
-STREAMER_SKETCHES = Table("streamer_sketches", {"language": "string", "sketch": "binary"}, POLL_DATE)
+STREAMER_SKETCHES = Table(
+    "streamer_sketches", {"language": "string", "sketch": "binary"}, POLL_DATE
+)
 
 
 def approx_game_reach(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

@@ -5,12 +5,14 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewtide import schemas
 from viewtide.operators import cleaning, pages
 from viewtide.periods import as_utc
-from viewtide.plans.land import land_polls
+from viewtide.plans.land import land_missing_polls, land_polls
 from viewtide.queries.inputs import SNAPSHOTS
 from viewtide.sources.datasets import read_table, stream_table
-from viewtide.sources.landing import landing_key, read_landed
+from viewtide.sources.files import read_files
+from viewtide.sources.landing import LandingFolder, landing_key
 from viewtide.sources.warehouse import Warehouse
 from viewtide.streaming.assembly import POLL_STATES, assemble_polls
 
@@ -38,8 +40,8 @@ def land_poll_snapshots(
 ) -> DataFrame:
     """Land each sound poll as gzip Parquet in dated folders, and return the landed rows."""
     landing_dir = Warehouse(spark, out_dir).landing_dir
-    land_polls(read_table(spark, data_dir, "api_pages"), landing_dir)
-    landed = read_landed(spark, landing_dir)
+    land_missing_polls(read_table(spark, data_dir, "api_pages"), LandingFolder(landing_dir))
+    landed = read_files(spark, landing_dir, schemas.SNAPSHOT)
     fields = landed.drop("timestamp", "tags", "landed_at").columns
     return landed.select(landing_key("timestamp").alias("landing_key"), "timestamp", *fields)
 
@@ -53,7 +55,8 @@ def land_polls_resume(
     """Land the polls before `stopped_at`, then the missing ones, and report on the second run."""
     landing_dir = Warehouse(spark, out_dir).landing_dir
     stored = read_table(spark, data_dir, "api_pages")
-    land_polls(stored.where(F.col("poll_ts") < as_utc(stopped_at)), landing_dir)
+    early = stored.where(F.col("poll_ts") < as_utc(stopped_at))
+    land_missing_polls(early, LandingFolder(landing_dir))
     return land_polls(stored, landing_dir)
 
 
@@ -62,7 +65,8 @@ def stream_poll_assembly(
 ) -> DataFrame:
     """Assemble polls from a stream of pages, and tell which are complete, failed or pending."""
     warehouse = Warehouse(spark, out_dir)
-    assemble_polls(warehouse, stream_table(spark, data_dir, "api_pages"), warehouse.landing_dir)
+    arriving = stream_table(spark, data_dir, "api_pages")
+    assemble_polls(warehouse, arriving, LandingFolder(warehouse.landing_dir))
     return warehouse.read(POLL_STATES).drop("poll_date")
 
 

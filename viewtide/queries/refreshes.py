@@ -10,12 +10,13 @@ from viewtide import schemas
 from viewtide.periods import Period, as_utc
 from viewtide.plans.backfill import backfill
 from viewtide.plans.dashboard import Dashboard
-from viewtide.plans.land import land_polls
+from viewtide.plans.land import land_missing_polls
 from viewtide.plans.refresh import dataset_report, reconcile, refresh
 from viewtide.queries.ingest import union_snapshot_batches
 from viewtide.queries.inputs import AS_OF, SNAPSHOTS
 from viewtide.sources import tables
 from viewtide.sources.datasets import read_table, table_path
+from viewtide.sources.landing import LandingFolder
 from viewtide.sources.storage import checkpointed
 from viewtide.sources.warehouse import Warehouse
 from viewtide.streaming import layers
@@ -102,7 +103,8 @@ def pages_to_top_games(
 ) -> DataFrame:
     """Go the whole way from API pages through landing and refresh to the week's top 100 games."""
     warehouse = Warehouse(spark, out_dir)
-    land_polls(read_table(spark, data_dir, "api_pages"), warehouse.landing_dir)
-    refresh(warehouse, warehouse.landing_dir, as_of, views=[tables.TOP_GAMES[Period.WEEK]])
+    landing = LandingFolder(warehouse.landing_dir)
+    land_missing_polls(read_table(spark, data_dir, "api_pages"), landing)
+    refresh(warehouse, landing.path, as_of, views=[tables.TOP_GAMES[Period.WEEK]])
     leaders = Dashboard(warehouse).top_games(Period.WEEK)
     return leaders.select("position", "game_id", "game_name", "hours_watched")

@@ -24,11 +24,11 @@ parsed_pages AS (
 sized_pages AS (
     SELECT
         *,
-        CASE WHEN page IS NOT NULL THEN coalesce(json_array_length(page, '$.data'), 0) END AS records
+        if(page IS NULL, NULL, coalesce(json_array_length(page, '$.data'), 0)) AS records
     FROM parsed_pages
 ),
 
--- Every page number from 1 to one past the stored pages, with what it does to a walk that reaches it.
+-- Every page number from 1 to one past the stored pages, and how it ends a walk, if it does.
 page_endings AS (
     SELECT
         poll_ts,
@@ -40,7 +40,9 @@ page_endings AS (
             WHEN json_type(page, '$.pagination') IS DISTINCT FROM 'OBJECT' THEN 'failed'
             WHEN coalesce(json_extract_string(page, '$.pagination.cursor'), '') = '' THEN 'complete'
         END AS ending
-    FROM (SELECT poll_ts, unnest(range(1, count(*) + 2)) AS page_no FROM sized_pages GROUP BY poll_ts)
+    FROM (
+        SELECT poll_ts, unnest(range(1, count(*) + 2)) AS page_no FROM sized_pages GROUP BY poll_ts
+    )
     LEFT JOIN sized_pages AS stored USING (poll_ts, page_no)
 ),
 
@@ -83,8 +85,11 @@ page_records AS (
 all_rows AS NOT MATERIALIZED (
     SELECT
         *,
-        CASE WHEN regexp_full_match(start_text, '\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?)?')
-            THEN CASE WHEN regexp_matches(start_text, ':.*[Z+-]')
+        CASE WHEN regexp_full_match(
+            start_text,
+            '\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?)?'
+        ) THEN
+            CASE WHEN regexp_matches(start_text, ':.*[Z+-]')
                 THEN make_timestamp(epoch_us(try_cast(start_text AS TIMESTAMPTZ)))
                 ELSE try_cast(start_text AS TIMESTAMP)
             END
@@ -98,10 +103,15 @@ all_rows AS NOT MATERIALIZED (
             )
             FROM stream_snapshots
             UNION ALL BY NAME
-            SELECT 'archived' AS layout, * REPLACE (make_timestamp(epoch_us(timestamp)) AS timestamp)
+            SELECT 'archived' AS layout, * REPLACE (
+                make_timestamp(epoch_us(timestamp)) AS timestamp
+            )
             FROM archived_snapshots
             UNION ALL BY NAME
-            SELECT 'paged' AS layout, poll_ts AS timestamp, game_id, game_name, viewer_count, started_at
+            SELECT
+                'paged' AS layout,
+                poll_ts AS timestamp,
+                game_id, game_name, viewer_count, started_at
             FROM page_records
             WHERE walked
         )
@@ -126,8 +136,9 @@ game_boards AS (
         round(sum(viewers) * 0.25)::BIGINT AS hours_watched,
         max(viewers)::BIGINT AS max_viewer_count,
         max(streamers) AS max_streamers_count,
-        row_number() OVER (PARTITION BY period ORDER BY hours_watched DESC, game_id, game_name)::INTEGER
-            AS position
+        row_number() OVER (
+            PARTITION BY period ORDER BY hours_watched DESC, game_id, game_name
+        )::INTEGER AS position
     FROM (
         SELECT period, game_id, game_name, sum(viewer_count) AS viewers, count(user_id) AS streamers
         FROM period_rows
@@ -143,8 +154,9 @@ streamer_boards AS (
         user_name,
         round(sum(viewer_count) * 0.25)::BIGINT AS hours_watched,
         max(viewer_count) AS max_viewers,
-        row_number() OVER (PARTITION BY period ORDER BY hours_watched DESC, user_id, user_name)::INTEGER
-            AS position
+        row_number() OVER (
+            PARTITION BY period ORDER BY hours_watched DESC, user_id, user_name
+        )::INTEGER AS position
     FROM period_rows
     GROUP BY period, user_id, user_name
 ),
@@ -183,8 +195,9 @@ share_slices AS (
         (count(position) + 1)::INTEGER,
         'Other',
         (hours_watched - coalesce(sum(value), 0))::BIGINT
-    FROM (SELECT *, unnest(['game', 'streamer']) AS subject FROM platform_totals WHERE period <> 'latest')
+    FROM (SELECT *, unnest(['game', 'streamer']) AS subject FROM platform_totals)
     LEFT JOIN leading_slices USING (subject, period)
+    WHERE period <> 'latest'
     GROUP BY subject, period, hours_watched
 ),
 

@@ -10,7 +10,9 @@ numbered AS (
     SELECT
         *,
         coalesce(viewer_count, 0) AS viewers,
-        row_number() OVER (PARTITION BY game_id, timestamp, stream_id ORDER BY viewers DESC) AS copy_no
+        row_number() OVER (
+            PARTITION BY game_id, timestamp, stream_id ORDER BY viewers DESC
+        ) AS copy_no
     FROM clean
 )
 SELECT

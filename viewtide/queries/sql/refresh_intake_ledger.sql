@@ -5,7 +5,10 @@ taken AS (
         timestamp,
         timestamp::DATE >= run_at::DATE - 7 AS in_bronze,
         in_bronze AND started IS NOT NULL AS in_silver
-    FROM (SELECT *, (SELECT min(run_no) FROM good_runs WHERE run_at >= landed_at) AS run_no FROM landed)
+    FROM (
+        SELECT *, (SELECT min(run_no) FROM good_runs WHERE run_at >= landed_at) AS run_no
+        FROM landed
+    )
     JOIN good_runs USING (run_no)
 ),
 first_fed AS (SELECT timestamp, min(run_no) AS first_run FROM taken WHERE in_silver GROUP BY ALL)

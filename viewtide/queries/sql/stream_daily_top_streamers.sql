@@ -1,8 +1,9 @@
 SELECT
     poll_date,
     language,
-    row_number() OVER (PARTITION BY poll_date, language ORDER BY hours_watched DESC, user_id)::INTEGER
-        AS position,
+    row_number() OVER (
+        PARTITION BY poll_date, language ORDER BY hours_watched DESC, user_id
+    )::INTEGER AS position,
     user_id,
     hours_watched
 FROM (

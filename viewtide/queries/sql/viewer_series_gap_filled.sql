@@ -1,6 +1,9 @@
 WITH
 polled AS (
-    SELECT time_bucket(INTERVAL 15 MINUTE, timestamp) AS slot, count(*) AS polls, avg(audience) AS mean
+    SELECT
+        time_bucket(INTERVAL 15 MINUTE, timestamp) AS slot,
+        count(*) AS polls,
+        avg(audience) AS mean
     FROM (SELECT timestamp, sum(coalesce(viewer_count, 0)) AS audience FROM clean GROUP BY ALL)
     GROUP BY ALL
 ),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from viewtide import schemas
-from viewtide.sources.landing import read_landed, stream_landed
+from viewtide.sources.files import read_files, stream_files
 
 INPUT_TABLES = {
     "stream_snapshots": schemas.SNAPSHOT,
@@ -23,9 +23,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared columns."""
-    return read_landed(spark, table_path(data_dir, name), INPUT_TABLES[name])
+    return read_files(spark, table_path(data_dir, name), INPUT_TABLES[name])
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table as a stream of its files."""
-    return stream_landed(spark, table_path(data_dir, name), INPUT_TABLES[name])
+    return stream_files(spark, table_path(data_dir, name), INPUT_TABLES[name])

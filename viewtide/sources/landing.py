@@ -6,14 +6,17 @@ The name ends in the poll's microseconds since the epoch, because local time alo
 summer time ends.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewtide import schemas
 from viewtide.functions.instants import HOME_ZONE, wall_clock
-from viewtide.sources import storage
+from viewtide.operators.pages import flatten_pages, stamp_snapshots, walked_pages
+from viewtide.sources.storage import broadcast_if_small, list_names
 
-_DATE_FOLDERS = {"year": F.year, "month": F.month, "day": F.day}
+# A poll is written in runs of this many pages, so a long poll is shared among tasks.
+PAGES_PER_FILE = 2000
 
 
 def landing_key(instant: Column | str, zone: str = HOME_ZONE) -> Column:
@@ -21,61 +24,67 @@ def landing_key(instant: Column | str, zone: str = HOME_ZONE) -> Column:
     return F.concat_ws("/", *_date_folders(instant, zone).values(), _local_name(instant, zone))
 
 
-def write_snapshots(snapshots: DataFrame, landing_dir: str, zone: str = HOME_ZONE) -> None:
-    """Write each poll to its own folder, in place of any earlier attempt at the same poll.
+@dataclass(frozen=True)
+class LandingFolder:
+    """Writes polls under `path`, and knows which ones are there.
 
-    Spark writes to a hidden staging folder and moves each poll's folder in with one rename.
+    Every row carries its poll's number of rows in `poll_rows`. A poll has landed only if that many
+    rows can be read, so one that was cut short in writing is never taken for whole.
     """
-    poll = F.concat_ws("_", _local_name("timestamp", zone), F.unix_micros("timestamp"))
-    folders = {**_date_folders("timestamp", zone), "poll": poll}
-    writer = snapshots.withColumns(folders).write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(landing_dir, mode="overwrite", partitionBy=list(folders), compression="gzip")
-
-
-def landed_row_counts(polls: DataFrame, landing_dir: str, zone: str = HOME_ZONE) -> DataFrame:
-    """Count the readable rows of each poll that has landed on the dates of `polls`.
 
-    Only those dates' folders are listed, however long the history is.
-    """
-    spark = polls.sparkSession
-    day_folders = []
-    if storage.list_names(spark, landing_dir):
-        folder = F.format_string("year=%d/month=%d/day=%d", *_date_folders("poll_ts", zone).values())
-        wanted = (f"{landing_dir}/{day}" for (day,) in polls.select(folder).distinct().collect())
-        day_folders = [day for day in wanted if storage.list_names(spark, day)]
-    reader = spark.read.schema("timestamp timestamp")
-    rows = reader.options(recursiveFileLookup=True, ignoreCorruptFiles=True).parquet(*day_folders)
-    return rows.groupBy(F.col("timestamp").alias("poll_ts")).agg(F.count("*").alias("landed_rows"))
-
-
-def read_landed(
-    spark: SparkSession, path: str, columns: schemas.Columns = schemas.SNAPSHOT
-) -> DataFrame:
-    """Read all Parquet files at `path`, however deeply their folders are nested."""
-    return spark.read.schema(schemas.ddl(columns)).parquet(path, recursiveFileLookup=True)
-
-
-def stream_landed(
-    spark: SparkSession,
-    path: str,
-    columns: schemas.Columns = schemas.SNAPSHOT,
-    files_per_batch: int | None = None,
-) -> DataFrame:
-    """Read the Parquet files at `path` as a stream that takes each file once.
-
-    `files_per_batch` cuts a large backlog into steps, so that a failure loses only the last one.
-    """
-    reader = spark.readStream.schema(schemas.ddl(columns))
-    # By default Spark skips files that are a week older than the newest one, and a file that is
-    # moved in late keeps its old modification time.
-    reader = reader.options(recursiveFileLookup=True, maxFileAge="36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    path: str
+    zone: str = HOME_ZONE
+
+    def landed_polls(self, polls: DataFrame) -> DataFrame:
+        """Return `poll_ts` and `landed_rows` of the whole polls on the dates that `polls` have.
+
+        Only those dates' folders are listed, however long the history is.
+        """
+        spark = polls.sparkSession
+        date = _date_folders("poll_ts", self.zone).values()
+        days = polls.select(F.format_string("year=%d/month=%d/day=%d", *date)).distinct().collect()
+        folders = [f"{self.path}/{day}" for (day,) in days]
+        reader = spark.read.schema("timestamp timestamp, poll_rows bigint")
+        reader = reader.options(recursiveFileLookup=True, ignoreCorruptFiles=True)
+        return (
+            reader.parquet(*(folder for folder in folders if list_names(spark, folder)))
+            .groupBy(F.col("timestamp").alias("poll_ts"), "poll_rows")
+            .agg(F.count("*").alias("landed_rows"))
+            .where(F.col("landed_rows") == F.col("poll_rows"))
+            .drop("poll_rows")
+        )
+
+    def not_landed(self, rows: DataFrame) -> DataFrame:
+        """Keep the rows whose `poll_ts` names a poll that has not landed."""
+        if not list_names(rows.sparkSession, self.path):
+            return rows
+        return rows.join(broadcast_if_small(self.landed_polls(rows)), "poll_ts", "left_anti")
+
+    def write(self, pages: DataFrame, polls: DataFrame) -> None:
+        """Write the records of the complete ones among the walked `polls`.
+
+        Spark writes to a hidden staging folder, then renames each poll's folder into the place of
+        any earlier attempt. Pass only polls that have not landed: a refresh would take rewritten
+        files for new ones.
+        """
+        sizes = polls.where(F.col("records") > 0).select(
+            "poll_ts", "pages", F.col("records").alias("poll_rows")
+        )
+        name = F.concat_ws("_", _local_name("poll_ts", self.zone), F.unix_micros("poll_ts"))
+        folders = {**_date_folders("poll_ts", self.zone), "poll": name}
+        filed = (
+            walked_pages(pages, broadcast_if_small(sizes))
+            .withColumns(folders)
+            .repartition("poll_ts", F.floor(F.col("page_no") / PAGES_PER_FILE))
+        )
+        writer = stamp_snapshots(flatten_pages(filed)).write.partitionBy(*folders)
+        writer = writer.options(partitionOverwriteMode="dynamic", compression="gzip")
+        writer.parquet(self.path, mode="overwrite")
 
 
 def _date_folders(instant: Column | str, zone: str) -> dict[str, Column]:
-    return {name: part(wall_clock(instant, zone)) for name, part in _DATE_FOLDERS.items()}
+    clock = wall_clock(instant, zone)
+    return {"year": F.year(clock), "month": F.month(clock), "day": F.day(clock)}
 
 
 def _local_name(instant: Column | str, zone: str) -> Column:

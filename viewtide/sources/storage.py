@@ -7,7 +7,7 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 _BYTES_PER_FIELD = 16
 
 
@@ -55,7 +55,7 @@ def written(rows: DataFrame) -> DataFrame:
 
 
 def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Compute a lookup table of flat columns, and mark it for broadcast if it measures small.
+    """Compute a lookup table, and mark it for broadcast if it measures small.
 
     Spark cannot tell beforehand how small an aggregate will be, so it shuffles the other side of
     the join before it finds out. Measuring first saves that shuffle. A table over the limit is
@@ -66,9 +66,9 @@ def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES
 
 
 def fits_broadcast(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
-    """Measure a table of flat columns, and tell whether it is small enough to broadcast."""
-    texts = [name for name, data_type in rows.dtypes if data_type == "string"]
-    row_bytes = F.octet_length(F.concat_ws("", *texts)) + _BYTES_PER_FIELD * len(rows.columns)
+    """Measure a table, by the length of its values as text, and tell if it may be broadcast."""
+    as_text = F.struct(*rows.columns).cast("string")
+    row_bytes = F.octet_length(as_text) + _BYTES_PER_FIELD * len(rows.columns)
     return (rows.select(F.sum(row_bytes)).first()[0] or 0) <= limit_bytes
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from viewtide import schemas
 from viewtide.operators.cleaning import with_poll_date
 from viewtide.operators.pages import PAGE_KEY, walk_polls, with_links
-from viewtide.plans.land import land_complete_polls
+from viewtide.sources.landing import LandingFolder
+from viewtide.sources.storage import checkpointed
 from viewtide.sources.warehouse import POLL_DATE, Table, Warehouse
 from viewtide.streaming import sinks
 
@@ -22,7 +23,7 @@ POLL_STATES = Table(
 )
 
 
-def assemble_polls(warehouse: Warehouse, pages: DataFrame, landing_dir: str) -> None:
+def assemble_polls(warehouse: Warehouse, pages: DataFrame, landing: LandingFolder) -> None:
     """Take in a stream of pages, and land each poll's records once, when its chain is complete.
 
     Pages wait in a table, together with their link in the chain. A pending poll can therefore be of
@@ -35,7 +36,8 @@ def assemble_polls(warehouse: Warehouse, pages: DataFrame, landing_dir: str) ->
         received = warehouse.read(RECEIVED_PAGES)
         new = received.where(F.col("batch_id") == batch_id)
         at_hand = received.where(sinks.same_partitions(new, "poll_date"))
-        polls = land_complete_polls(at_hand, walk_polls(at_hand), landing_dir)
+        polls = checkpointed(walk_polls(at_hand))
+        landing.write(at_hand, landing.not_landed(polls))
         warehouse.replace_partitions(POLL_STATES, with_poll_date(polls, "poll_ts"))
 
     sinks.for_each_batch(pages, warehouse, POLL_STATES, write)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from viewtide import schemas
 from viewtide.operators.cleaning import with_poll_date
-from viewtide.sources.landing import stream_landed
+from viewtide.sources.files import stream_files
 from viewtide.sources.warehouse import POLL_DATE, Table, Warehouse
 from viewtide.streaming import sinks
 
@@ -21,7 +21,7 @@ def compact_landing(
 
     Only dates that receive rows are rewritten. The landed files stay as they are.
     """
-    landed = stream_landed(warehouse.spark, landing_dir, HISTORY.columns, files_per_batch)
+    landed = stream_files(warehouse.spark, landing_dir, HISTORY.columns, files_per_batch)
     sinks.for_each_batch(with_poll_date(landed), warehouse, HISTORY, partial(_fold_in, warehouse))
 
 

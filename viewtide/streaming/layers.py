@@ -12,7 +12,7 @@ from viewtide import schemas
 from viewtide.operators import cleaning, totals
 from viewtide.operators.cleaning import Rules, with_poll_date
 from viewtide.session import run_together
-from viewtide.sources.landing import stream_landed
+from viewtide.sources.files import stream_files
 from viewtide.sources.tables import BRONZE, EXPECTATION_COUNTS, GOLD, SEEN_NAMES, SILVER
 from viewtide.sources.warehouse import Warehouse
 from viewtide.streaming import sinks
@@ -28,7 +28,7 @@ def refresh_bronze(
     files_per_batch: int | None = None,
 ) -> None:
     """Append newly landed rows to bronze, except those that are too old at `as_of`."""
-    landed = stream_landed(warehouse.spark, landing_dir, schemas.BRONZE, files_per_batch)
+    landed = stream_files(warehouse.spark, landing_dir, schemas.BRONZE, files_per_batch)
     recent = cleaning.to_bronze(landed, as_of, ingest_days)
     sinks.append_stream(with_poll_date(recent), warehouse, BRONZE)
 

@@ -25,7 +25,7 @@ _BATCH_MARKER = "_batch_"
 def append_stream(rows: DataFrame, warehouse: Warehouse, table: Table) -> None:
     """Append the rows that have arrived to a table, then stop."""
     if warehouse.has_data(table) and not warehouse.is_stream_sink(table):
-        raise ValueError(f"{warehouse.path(table)} holds rows that a stream would hide from readers")
+        raise ValueError(f"{warehouse.path(table)} holds rows that a stream would hide")
     writer = rows.select(*table.all_columns).writeStream.partitionBy(*table.partition_names)
     _drain(writer.format("parquet").option("path", warehouse.path(table)), warehouse, table)
 
