@@ -35,10 +35,12 @@ def test_assemble_in_another_zone(spark, awkward_dir, tmp_path):
 
 def test_backfill_reads_both_layouts(spark, awkward_dir, tmp_path):
     layouts = [f"{awkward_dir}/{name}_snapshots.parquet" for name in ("stream", "archived")]
-    main(["backfill", *layouts, str(tmp_path)], spark)
+    main(["backfill", *layouts, str(tmp_path), *CLOCK], spark)
     gold = spark.read.parquet(str(tmp_path / "gold_game_metrics"))
     expected = run_sql(awkward_dir, plain_sql("backfill_game_metrics"))
     assert_same_table(gold.select(*expected.column_names), expected)
+    board = spark.read.parquet(str(tmp_path / "top_games_week"))
+    assert_same_table(board, run_sql(awkward_dir, plain_sql("top_games", period="week")))
 
 
 def test_query_takes_a_clock(spark, awkward_dir, tmp_path):

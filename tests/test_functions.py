@@ -32,6 +32,7 @@ NOT_INSTANTS = [
     "2024",
     "2024-03",
     "2024-3-8",
+    "2024-03-08-10",
     "15:30:45",
     "T15:30:45Z",
     "2023-02-29T10:00:00Z",

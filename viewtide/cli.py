@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from viewtide.functions.instants import HOME_ZONE
 from viewtide.functions.measures import POLL_MINUTES
 from viewtide.operators.cleaning import INGEST_DAYS, union_batches
-from viewtide.periods import Period
+from viewtide.periods import Period, as_utc
 from viewtide.plans.backfill import backfill
 from viewtide.plans.dashboard import Dashboard
 from viewtide.plans.land import land_polls
 from viewtide.plans.refresh import dataset_report, reconcile, refresh
+from viewtide.plans.views import refresh_views
 from viewtide.queries.catalog import QUERIES
 from viewtide.schemas import API_PAGE, BRONZE
 from viewtide.session import build_session
@@ -70,9 +71,11 @@ def _reconcile(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Rebuild silver and gold in one batch, from landed files of any age and layout."""
+    """Rebuild silver, gold and the views in one batch, from landed files of any age and layout."""
     landed = union_batches({folder: read_files(spark, folder, BRONZE) for folder in args.landing})
-    gold = backfill(Warehouse(spark, args.warehouse), landed)
+    warehouse = Warehouse(spark, args.warehouse)
+    gold = backfill(warehouse, landed)
+    refresh_views(warehouse, as_utc(args.as_of))
     polls = gold.groupBy("poll_date").agg(F.count_distinct("timestamp").alias("polls"))
     return polls.orderBy(F.desc("poll_date"))
 
@@ -139,6 +142,7 @@ def _parser() -> ArgumentParser:
     options = command("backfill", _backfill)
     options.add_argument("landing", nargs="+", help="folders of landed files")
     options.add_argument("warehouse", help="the warehouse folder")
+    options.add_argument("--as-of", **instant, help="the clock, by default now")
 
     options = command("compact", _compact, "landing", "warehouse")
     options.add_argument("--files-per-batch", **batching)

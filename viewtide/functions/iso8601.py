@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 _USUAL_SHAPE = r"^\d\d\d\d-\d\d-\d\dT(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\dZ\z"
 _ANY_SHAPE = (
     r"^\p{IsWhite_Space}*"
-    r"(\d{4}-\d\d-\d\d(?:[T ]\d\d(?::\d\d(?::\d\d(?:[.,]\d+)?)?)?)?)"
+    r"(\d{4}-\d\d-\d\d(?![Z+-])(?:[T ]\d\d(?::\d\d(?::\d\d(?:[.,]\d+)?)?)?)?)"
     r"(Z|[+-]\d\d(?::?\d\d)?)?"
     r"\p{IsWhite_Space}*\z"
 )

@@ -12,7 +12,7 @@ from viewtide.functions.measures import sum_or_zero
 from viewtide.sources.storage import written
 
 MOVES_PER_LEVEL = 2
-MIN_GAIN = 0.03
+MIN_GAIN = 0.05
 
 
 def communities(
@@ -20,8 +20,8 @@ def communities(
 ) -> DataFrame:
     """Return each `node` with its `community`, named after the smallest member, and its `size`.
 
-    Direction is ignored. Levels are added until one gains less than `min_gain` in modularity. A
-    level that loses is not used, and the result is never worse than one community for all.
+    Direction is ignored. Levels are added until one raises modularity by less than the fraction
+    `min_gain`. A level that loses is not used, and the result is never worse than one community.
     """
     both_ways = F.array(
         F.struct("source", "target"),
@@ -32,7 +32,7 @@ def communities(
     labels = _singletons(graph).select("node", "community")
 
     modularity, gain = -1.0, 1.0
-    while total and gain >= min_gain:
+    while total and gain >= min_gain * modularity:
         members = _singletons(graph)
         for _ in range(moves_per_level):
             members = written(_move(graph, members, total))

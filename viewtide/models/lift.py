@@ -9,6 +9,8 @@ the equations that remain, one per game, are solved by preconditioned conjugate
 stay in DataFrames throughout; only a few dot products are collected per step.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -58,40 +60,43 @@ def _initial_state(pairs: DataFrame) -> DataFrame:
 
 def _solve(pairs: DataFrame, games: DataFrame, tolerance: float) -> DataFrame:
     """Take conjugate gradient steps until no game's effect is due a change above `tolerance`."""
-    residual, direction = F.col("residual"), F.col("direction")
-    image, diagonal = F.col("image"), F.col("diagonal")
-    measures = [
-        F.max(F.abs(residual / diagonal)).alias("largest_change"),
-        F.sum(residual * residual / diagonal).alias("residual_norm"),
-        F.sum(image * image / diagonal).alias("image_norm"),
-        F.sum(residual * image / diagonal).alias("overlap"),
-        F.sum(direction * image).alias("curvature"),
-    ]
-    few_games = fits_broadcast(games)
-    if games.isEmpty():
-        return games
-
+    with_image = _equations(pairs, games)
     while True:
-        games = checkpointed(_with_image(pairs, games, few_games))
-        sums = games.select(*measures).first()
-        if sums["largest_change"] <= tolerance:
+        games = checkpointed(with_image(games))
+        largest_change, residual_norm, image_norm, overlap, curvature = games.selectExpr(
+            "max(abs(residual / diagonal))",
+            "sum(residual * residual / diagonal)",
+            "sum(image * image / diagonal)",
+            "sum(residual * image / diagonal)",
+            "sum(direction * image)",
+        ).first()
+        if not curvature:
             return games
-        step = sums["residual_norm"] / sums["curvature"]
-        turn = 1 + step * (step * sums["image_norm"] - 2 * sums["overlap"]) / sums["residual_norm"]
-        new_residual = residual - image * step
-        advanced = {
-            "effect": F.col("effect") + direction * step,
-            "residual": new_residual,
-            "direction": new_residual / diagonal + direction * turn,
-        }
-        games = games.withColumns(advanced).drop("image")
-
-
-def _with_image(pairs: DataFrame, games: DataFrame, few_games: bool) -> DataFrame:
-    """Add `image`: the left-hand side of each game's equation, evaluated at `direction`."""
-    directions = games.select("game_id", "direction")
-    spread = pairs.join(F.broadcast(directions) if few_games else directions, "game_id")
-    terms = spread.select("game_id", _left_by_streamer(F.col("direction")).alias("image"))
-    penalty = games.withColumn("image", F.col("direction"))
-    sums = (F.sum(name).alias(name) for name in penalty.columns if name != "game_id")
-    return penalty.unionByName(terms, allowMissingColumns=True).groupBy("game_id").agg(*sums)
+        step = residual_norm / curvature
+        turn = 1 + step * (step * image_norm - 2 * overlap) / residual_norm
+        games = games.withColumns({"step": F.lit(step), "turn": F.lit(turn)}).selectExpr(
+            "game_id",
+            "streamers",
+            "diagonal",
+            "effect + step * direction AS effect",
+            "residual - step * image AS residual",
+            "(residual - step * image) / diagonal + turn * direction AS direction",
+        )
+        if largest_change <= tolerance:
+            return games
+
+
+def _equations(pairs: DataFrame, games: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Return a step that adds `image`: the left side of each game's equation at `direction`."""
+    few_games = fits_broadcast(games.select("game_id", "direction"))
+    term = _left_by_streamer(F.col("direction")).alias("image")
+    sums = [F.sum(name).alias(name) for name in [*games.columns, "image"] if name != "game_id"]
+
+    def with_image(state: DataFrame) -> DataFrame:
+        directions = state.select("game_id", "direction")
+        spread = pairs.join(F.broadcast(directions) if few_games else directions, "game_id")
+        penalty = state.selectExpr("*", "direction AS image")
+        terms = penalty.unionByName(spread.select("game_id", term), allowMissingColumns=True)
+        return terms.groupBy("game_id").agg(*sums)
+
+    return with_image

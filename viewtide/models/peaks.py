@@ -12,24 +12,27 @@ from viewtide.periods import as_utc
 from viewtide.sources.storage import checkpointed
 
 # Audiences build up after the start. The model blends these speeds to fit how fast.
-_WARM_UP_TIMES = (timedelta(minutes=10), timedelta(minutes=40))
+_WARM_UP_MINUTES = (10, 40)
+_FULLY_WARM_MINUTES = 180
 
 
 def predict_broadcast_peak(silver: DataFrame, cutoff: datetime) -> DataFrame:
     """Learn from the rows before `cutoff`, and predict for the broadcasts first seen from then on.
 
     A linear model predicts the growth from the first count to the peak, on a log scale. It goes by
-    how long the broadcast has been live and by how the streamer's other broadcasts peaked.
+    how long the broadcast has been live and by how the streamer's other broadcasts peaked. It never
+    predicts more growth than it has seen.
     """
     broadcasts = _with_features(checkpointed(_first_sightings(silver, as_utc(cutoff))))
     past = broadcasts.where(F.col("log_peak").isNotNull())
     learning = checkpointed(
         past.select("features", (F.col("log_peak") - F.log1p("first_viewers")).alias("label"))
     )
-    if learning.where(F.col("label") > 0).isEmpty():
-        growth = F.lit(0.0)
-    else:
-        growth = fit_linear_score(LinearRegression(solver="normal", regParam=1e-3), learning)
+    most_growth = learning.select(F.max("label")).first()[0]
+    growth = F.lit(0.0)
+    if most_growth:
+        model = LinearRegression(solver="normal", regParam=1e-4, standardization=False)
+        growth = F.least(fit_linear_score(model, learning), F.lit(most_growth))
     peak = F.greatest(F.expm1(F.log1p("first_viewers") + growth), "first_viewers")
     new = broadcasts.where(F.col("log_peak").isNull())
     return new.select("stream_id", "first_viewers", peak.alias("predicted_peak"))
@@ -64,10 +67,9 @@ def _with_features(broadcasts: DataFrame) -> DataFrame:
     usual = F.try_divide(F.col("peak_sum") - F.coalesce("log_peak", F.lit(0.0)), others)
     headroom = F.coalesce(usual - first, F.lit(0.0))
     trust = others / (others + 0.5)
-    coldness = [
-        F.exp(-F.greatest(elapsed("started_at", "timestamp", warm_up), F.lit(0.0)))
-        for warm_up in _WARM_UP_TIMES
-    ]
+    minutes_live = elapsed("started_at", "timestamp", timedelta(minutes=1))
+    age = F.least(F.greatest(minutes_live, F.lit(0.0)), F.lit(_FULLY_WARM_MINUTES))
+    coldness = [F.exp(-age / minutes) for minutes in _WARM_UP_MINUTES]
     own = [first, F.exp(-first), *coldness]
     from_record = [F.lit(1.0), headroom, F.greatest(headroom, F.lit(0.0)), *own]
     features = F.array(*own, *(trust * feature for feature in from_record))
