@@ -50,6 +50,15 @@ def results(request, spark, datasets) -> dict[tuple[str, str], Future]:
     return run_selected(request, "case", run)
 
 
+@pytest.fixture(scope="module")
+def sql_results(request, datasets) -> dict[tuple[str, str], Future]:
+    def run(case: tuple[str, str]) -> pa.Table | None:
+        name, dataset = case
+        return None if name in WITHOUT_SQL else run_sql(datasets[dataset], statement_for(name))
+
+    return run_selected(request, "case", run)
+
+
 def statement_for(name: str) -> str:
     family, _, period = name.rpartition("_")
     if family in ("top_games", "top_streamers", "period_metrics"):
@@ -58,9 +67,9 @@ def statement_for(name: str) -> str:
 
 
 @pytest.mark.parametrize("case", CASES, ids="-".join)
-def test_query_matches_sql(case, results, datasets):
-    name, dataset = case
-    expected = run_sql(datasets[dataset], statement_for(name))
+def test_query_matches_sql(case, results, sql_results):
+    _, dataset = case
+    expected = sql_results[case].result()
     assert dataset == "empty" or expected.num_rows > 0
     assert_same_table(results[case].result(), expected)
 

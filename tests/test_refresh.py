@@ -112,6 +112,6 @@ def test_backfill_refuses_a_refreshed_warehouse(spark, warehouse, landing):
 
 def test_refresh_refuses_a_backfilled_warehouse(spark, warehouse, landing):
     backfill(warehouse, frame(spark, golden.ROWS))
-    with pytest.raises(ValueError, match="would hide"):
+    with pytest.raises(ValueError, match="no record of a stream's progress"):
         refresh(warehouse, str(landing), golden.AS_OF)
     assert warehouse.read(tables.SILVER).count() == 9

@@ -4,7 +4,8 @@ from datetime import date
 
 import pytest
 
-from tests.support import data_files, frame, sorted_rows
+from tests.support import assert_same_table, data_files, frame, sorted_rows, write_file
+from viewtide.sources.files import stream_files
 from viewtide.sources.warehouse import Table
 from viewtide.streaming import sinks
 
@@ -62,10 +63,13 @@ def test_batch_from_the_past_is_refused(warehouse):
     assert sorted_rows(warehouse.read(COUNTS)) == MERGED
 
 
-def test_table_whose_progress_is_lost_is_refused(spark, warehouse):
+def test_table_whose_progress_is_lost_is_refused(spark, warehouse, tmp_path):
     warehouse.replace(COUNTS, batch_of(spark, FIRST))
-    with pytest.raises(ValueError, match="no progress"):
-        merge(warehouse, 0, FIRST)
+    write_file(tmp_path / "in/rows.parquet", [{"key": "a", "total": 1}], COUNTS.all_columns)
+    rows = stream_files(spark, str(tmp_path / "in"), COUNTS.all_columns)
+    with pytest.raises(ValueError, match="no record of a stream's progress"):
+        sinks.merge_stream(rows, warehouse, COUNTS, sinks.adding("total"), sinks.adding("total"))
+    assert_same_table(warehouse.read(COUNTS), batch_of(spark, FIRST))
 
 
 def test_only_unseen_keys_are_appended_and_earlier_files_stay(spark, warehouse):

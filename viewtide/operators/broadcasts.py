@@ -54,14 +54,13 @@ def audience_build_up(silver: DataFrame) -> DataFrame:
 def broadcast_summaries(silver: DataFrame) -> DataFrame:
     """Return one row per broadcast: streamer, duration, peak and mean audience, number of games.
 
-    One scan groups each stream's rows two ways: by poll, and by who played what.
+    One scan groups each stream's rows three ways: by poll, by user and by game. A group's other two
+    keys are null, so counting a key afterwards counts its distinct values.
     """
+    keys = ["timestamp", "user_id", "game_id"]
     groups = (
         silver.where(F.col("stream_id").isNotNull())
-        .groupingSets(
-            [["stream_id", "timestamp"], ["stream_id", "user_id", "game_id"]],
-            *("stream_id", "timestamp", "user_id", "game_id"),
-        )
+        .groupingSets([["stream_id", key] for key in keys], "stream_id", *keys)
         .agg(F.max("viewer_count").alias("viewers"), F.min("started_at").alias("started_at"))
     )
     viewers = F.when(F.col("timestamp").isNotNull(), F.col("viewers"))
@@ -75,7 +74,7 @@ def broadcast_summaries(silver: DataFrame) -> DataFrame:
         F.max(viewers).alias("peak_viewers"),
         F.avg(viewers).alias("avg_viewers"),
         time_of_peak(viewers).alias("peak_at"),
-        F.count_distinct(F.when(is_filled("game_id"), F.col("game_id"))).alias("games"),
+        F.count_if(is_filled("game_id")).alias("games"),
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtide.functions.instants import utc_date
-from viewtide.sources.storage import checkpointed
+from viewtide.sources.storage import broadcast_if_small, checkpointed
 
 
 def with_dense_ranks(rows: DataFrame, ranks: Mapping[str, str]) -> DataFrame:
@@ -16,13 +16,14 @@ def with_dense_ranks(rows: DataFrame, ranks: Mapping[str, str]) -> DataFrame:
     distinct values are sorted, then joined back. There are few of them at any scale: integers whose
     sizes add up to T take at most 2√T + 1 different values.
     """
-    ranked = rows = checkpointed(rows)
+    rows = checkpointed(rows)
+    values = rows.unpivot([], list(ranks.values()), "measure", "_value").distinct()
+    place = F.row_number().over(Window.partitionBy("measure").orderBy(F.desc("_value")))
+    places = broadcast_if_small(values.withColumn("place", place))
     for rank, measure in ranks.items():
-        values = rows.select(F.col(measure).alias("_value")).distinct()
-        places = values.withColumn(rank, F.row_number().over(Window.orderBy(F.desc("_value"))))
-        ranked = ranked.join(places, F.col(measure).eqNullSafe(F.col("_value")), "left")
-        ranked = ranked.drop("_value")
-    return ranked
+        own = places.where(F.col("measure") == measure).select("_value", F.col("place").alias(rank))
+        rows = rows.join(own, F.col(measure).eqNullSafe(F.col("_value")), "left").drop("_value")
+    return rows
 
 
 def top_rows(

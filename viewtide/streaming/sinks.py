@@ -24,8 +24,6 @@ _BATCH_MARKER = "_batch_"
 
 def append_stream(rows: DataFrame, warehouse: Warehouse, table: Table) -> None:
     """Append the rows that have arrived to a table, then stop."""
-    if warehouse.has_data(table) and not warehouse.is_stream_sink(table):
-        raise ValueError(f"{warehouse.path(table)} holds rows that a stream would hide")
     writer = rows.select(*table.all_columns).writeStream.partitionBy(*table.partition_names)
     _drain(writer.format("parquet").option("path", warehouse.path(table)), warehouse, table)
 
@@ -96,8 +94,6 @@ def rows_before_batch(
         raise ValueError(f"{table.name} is at batch {newest}, so batch {batch_id} is out of order")
     if batch_id > newest:
         if warehouse.has_data(table):
-            if batch_id == 0:
-                raise ValueError(f"{table.name} has rows but no progress; they would count twice")
             warehouse.replace(saved, warehouse.read(table).where(wanted))
         storage.make_marker(warehouse.spark, f"{warehouse.path(saved)}/{_BATCH_MARKER}{batch_id}")
     return warehouse.read(saved) if warehouse.has_data(saved) else None
@@ -156,6 +152,9 @@ def _saved_copy(table: Table) -> Table:
 
 def _drain(writer: DataStreamWriter, warehouse: Warehouse, table: Table) -> None:
     progress = f"{warehouse.root}/_progress/{table.name}/stream"
+    if warehouse.has_data(table) and not storage.list_names(warehouse.spark, progress):
+        # Starting from the first file again would double these rows or hide them.
+        raise ValueError(f"{warehouse.path(table)} has rows, but no record of a stream's progress")
     query = writer.option("checkpointLocation", progress).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
