@@ -57,12 +57,21 @@ def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     assert sorted(rows_of(connected_components(edge_table(spark, edges)))) == expected
 
 
-def test_pagerank_over_several_blocks_with_a_hub_and_dead_ends(spark):
+def test_pagerank_with_a_hub_dead_ends_and_too_many_edges_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("viewtide.sources.storage.fits_broadcast", lambda *_: False)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     random = Random(4)
     edges = [(n, random.choice([0, *random.sample(range(40), 2)]), n) for n in range(1, 30)]
     edges += [(0, 1, 2), (0, 2, 5), (3, 3, 1)]
-    scores = pagerank(edge_table(spark, edges), damping=0.5, tolerance=1e-6, edges_per_block=20)
-    assert dict(rows_of(scores)) == pytest.approx(walk_shares(edges, 0.5), abs=1e-6)
+    scores = pagerank(edge_table(session, edges), damping=0.5)
+    assert dict(rows_of(scores)) == pytest.approx(walk_shares(edges, 0.5), rel=1e-8)
+
+
+def test_pagerank_converges_when_a_hub_drains_into_a_chain(spark):
+    edges = [(leaf, 30, 1) for leaf in range(100, 900)] + [(n + 1, n, 1) for n in range(30)]
+    scores = pagerank(edge_table(spark, edges))
+    assert dict(rows_of(scores)) == pytest.approx(walk_shares(edges, 0.85), rel=1e-8)
 
 
 @pytest.mark.parametrize("dataset", ["sample_dir", "awkward_dir"])

@@ -195,6 +195,17 @@ def test_a_related_game_comes_before_a_more_popular_one(spark):
     assert [row[2] for row in sorted(rows_of(found)) if row[0] == "0"] == ["sequel", "hit"]
 
 
+def test_short_lists_are_the_start_of_a_ranking_of_all_games(spark):
+    random = Random(9)
+    rows = [
+        snapshot(user_id=str(user), game_id=str(int(random.expovariate(1 / 20))))
+        for user in range(60)
+        for _ in range(random.randint(1, 5))
+    ]
+    short, full = (recommendations.recommend_games(frame(spark, rows), size) for size in (5, 500))
+    assert_same_table(short, full.where("position <= 5"))
+
+
 def test_genres_from_titles_beat_the_most_common_genre(spark, sample_dir):
     statement = """
         SELECT title, min(genres[1]) FROM clean LEFT JOIN game_catalog USING (game_id)

@@ -1,78 +1,94 @@
-"""Weighted PageRank by block Jacobi iteration.
+"""Weighted PageRank, solved as a linear system with joins.
 
-A node's score is what flows in along its edges, plus an equal part of all that jumps:
+When dead ends jump uniformly, PageRank is proportional to the solution of
 
-    score(node) = sum of share(edge) * score(source) + mean of jump_rate(other) * score(other)
+    visits(node) = 1 + sum of share(edge) * visits(source) over the node's incoming edges.
 
-Nodes are hashed into blocks with a bounded number of incoming edges. In each sweep, a task solves
-one block's equations with everything outside the block held fixed, and a shuffle then exchanges the
-scores. The more edges stay within a block, the fewer sweeps it takes.
+Each cycle pushes the equations' `residual` along the edges several times. Adding one of these waves
+to `visits` takes it out of the residual and puts the next wave in its place. Power iteration adds
+each wave once. The least-squares blend of them (GMRES) usually needs half as many cycles, but can
+stall, so each cycle takes whichever of the two leaves less. Only sums over nodes are collected.
 """
 
-from math import ceil, log
+from itertools import combinations_with_replacement, pairwise
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewtide.sources.storage import checkpointed
+from viewtide.sources.storage import broadcast_if_small, checkpointed
 
 DAMPING = 0.85
-TOLERANCE = 1e-10
-EDGES_PER_BLOCK = 1_000_000
-
-
-def pagerank(
-    edges: DataFrame,
-    damping: float = DAMPING,
-    tolerance: float = TOLERANCE,
-    edges_per_block: int = EDGES_PER_BLOCK,
-) -> DataFrame:
-    """Return each `node` with its `score`. Scores sum to 1, their errors to about `tolerance`."""
-    flows = checkpointed(_flows(checkpointed(edges), damping))
-    blocks = max(1, ceil(flows.count() / edges_per_block))
-    steps = ceil(log(tolerance) / log(damping))
-
-    scored_flows, jumps = flows.withColumn("score", F.lit(1.0)), 1 - damping
+TOLERANCE = 1e-8
+
+_PUSHES = 9
+_WAVES = ["residual", *(f"wave_{number}" for number in range(1, _PUSHES + 1))]
+# Column j tells what adding wave j takes out of the residual, in amounts of each wave.
+_EFFECTS = np.eye(_PUSHES + 1, _PUSHES) - np.eye(_PUSHES + 1, _PUSHES, -1)
+
+
+def pagerank(edges: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
+    """Return each `node` with its `score`. Scores sum to 1; `tolerance` is their relative error."""
+    flows = broadcast_if_small(_flows(checkpointed(edges), damping))
+    nodes = flows.where("is_idle").selectExpr("source AS node", "0D AS visits", "1D AS residual")
     while True:
-        scores = checkpointed(_sweep(scored_flows, jumps, blocks, steps))
-        total, change, jumps = scores.select(
-            F.sum("score"), F.sum("change"), F.avg(F.col("score") * F.col("jump_rate"))
-        ).first()
-        if blocks == 1 or change <= total * tolerance * (1 - damping):
-            return scores.select("node", (F.col("score") / total).alias("score"))
-        scored_flows = flows.join(scores.select(F.col("node").alias("source"), "score"), "source")
+        waves = checkpointed(_with_waves(nodes, flows))
+        blend, largest_residual = _better_blend(waves)
+        nodes = waves.selectExpr(
+            "node", f"visits + {_mix(blend)} AS visits", f"{_left_by(blend)} AS residual"
+        )
+        if largest_residual <= tolerance:
+            total = nodes.select(F.sum("visits")).scalar()
+            return nodes.select("node", (F.col("visits") / total).alias("score"))
 
 
 def _flows(edges: DataFrame, damping: float) -> DataFrame:
     """Give each edge its damped share of its source, and each node an idle edge to itself.
 
-    The idle edge puts the node in a block even if nothing leads to it. It also brings along the
-    node's last score and its jump rate, which is 1 for a dead end.
+    The idle edge carries a node's own columns through a push, which saves joining them back.
     """
     ends = edges.select("source", "weight").union(edges.select("target", F.lit(0)))
     nodes = ends.groupBy("source").agg(F.sum("weight").alias("outgoing"))
     share = F.col("weight") / F.col("outgoing") * damping
-    jump_rate = F.when(F.col("outgoing") > 0, 1 - damping).otherwise(1.0)
-    real = edges.join(nodes, "source").select("source", "target", share, F.lit(0.0))
-    idle = nodes.select("source", "source", F.lit(0.0), jump_rate)
-    return real.union(idle).toDF("source", "target", "share", "jump_rate")
-
-
-def _sweep(flows: DataFrame, jumps: float, blocks: int, steps: int) -> DataFrame:
-    def solve(block: pd.DataFrame) -> pd.DataFrame:
-        nodes = block[block["jump_rate"] > 0].set_index("target")
-        source, target = (nodes.index.get_indexer(block[end]) for end in ("source", "target"))
-        share, inner = block["share"].to_numpy(), source >= 0
-        fixed = jumps + np.bincount(target[~inner], (share * block["score"])[~inner], len(nodes))
-        source, target, share = source[inner], target[inner], share[inner]
-        scores = nodes["score"].to_numpy()
-        for _ in range(steps):
-            scores = fixed + np.bincount(target, share * scores[source], len(nodes))
-        solved = nodes.assign(node=nodes.index, score=scores, change=abs(scores - nodes["score"]))
-        return solved[["node", "score", "change", "jump_rate"]]
-
-    blocked = flows.withColumn("block", F.pmod(F.xxhash64("target"), F.lit(blocks)))
-    columns = "node string, score double, change double, jump_rate double"
-    return blocked.groupBy("block").applyInPandas(solve, columns)
+    real = edges.join(nodes, "source").select("source", "target", share, F.lit(False))
+    idle = nodes.select("source", "source", F.lit(0.0), F.lit(True))
+    return real.union(idle).toDF("source", "target", "share", "is_idle")
+
+
+def _with_waves(nodes: DataFrame, flows: DataFrame) -> DataFrame:
+    """Add each wave: what the nodes receive when the wave before it flows along the edges."""
+    kept = [F.expr("sum(visits) FILTER (WHERE is_idle) AS visits")]
+    for sent, received in pairwise(_WAVES):
+        kept.append(F.expr(f"sum({sent}) FILTER (WHERE is_idle) AS {sent}"))
+        arrivals = nodes.join(flows, F.expr("node = source")).groupBy(F.expr("target AS node"))
+        nodes = arrivals.agg(*kept, F.expr(f"sum(share * {sent}) AS {received}"))
+    return nodes
+
+
+def _better_blend(waves: DataFrame) -> tuple[np.ndarray, float]:
+    """Return the amounts of the waves to add, and the largest residual that a node is left with."""
+    plain, fitted = np.ones(_PUSHES), _least_squares_blend(waves)
+    sizes = (f"abs({_left_by(blend)})" for blend in (plain, fitted))
+    norms = (f"struct(coalesce(sum({size}), 0), coalesce(max({size}), 0))" for size in sizes)
+    (plain_sum, plain_max), (fitted_sum, fitted_max) = waves.selectExpr(*norms).first()
+    return (fitted, fitted_max) if fitted_sum < plain_sum else (plain, plain_max)
+
+
+def _least_squares_blend(waves: DataFrame) -> np.ndarray:
+    """Return the amounts of the waves that leave the smallest sum of squared residuals."""
+    pairs = combinations_with_replacement(_WAVES, 2)
+    products = waves.selectExpr(*(f"coalesce(sum({one} * {other}), 0)" for one, other in pairs))
+    upper = np.zeros((len(_WAVES), len(_WAVES)))
+    upper[np.triu_indices_from(upper)] = products.first()
+    gram = upper + np.triu(upper, 1).T
+    return np.linalg.lstsq(_EFFECTS.T @ gram @ _EFFECTS, _EFFECTS.T @ gram[0], rcond=1e-13)[0]
+
+
+def _left_by(blend: np.ndarray) -> str:
+    """Return SQL for the residual that remains once a blend has been added."""
+    return f"residual - ({_mix(_EFFECTS @ blend)})"
+
+
+def _mix(amounts: np.ndarray) -> str:
+    """Return SQL for the sum of the first waves, in the given amounts."""
+    return " + ".join(f"{amount:.17e} * {wave}" for amount, wave in zip(amounts, _WAVES))

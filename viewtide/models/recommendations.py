@@ -10,36 +10,45 @@ from viewtide.sources.storage import broadcast_if_small, checkpointed
 SUGGESTIONS = 10
 RELATED_GAMES = 20
 
-# A game is linked to this many games that the same streamer took up next.
+# A game is linked to this many games that the same streamer took up before it, and after it.
 _LINK_REACH = 3
 # A game needs about this many links before it is trusted more than plain popularity.
 _PRIOR_LINKS = 10
 _POPULARITY_WEIGHT = 0.5
 # Scores are summed in whole points, so that ties do not depend on the order of addition.
-_POINTS = 10**9
+_POINTS = 10**12
 
 
 def recommend_games(history: DataFrame, suggestions: int = SUGGESTIONS) -> DataFrame:
     """Suggest to each streamer the best games they have not played, or all if there are fewer.
 
-    The model is a sparse table of each game's most related games. A suggestion's score adds up its
-    relation to everything the streamer has played, plus a little for popularity. Each streamer is
-    offered as many popular games as it takes to fill their list, so no list comes up short.
+    This is a nearest-neighbour model of games. A game's score is its relation to everything the
+    streamer has played, plus a little for popularity. The lists are exactly the best of all games,
+    although few are scored: a game with no relation can get onto a list only by popularity, so it
+    is enough to offer the related games and a list's worth of unplayed popular ones.
     """
     played = checkpointed(
         plays(history).groupBy("user_id", "game_id").agg(F.min("timestamp").alias("taken_up"))
     )
-    known = F.array(_offer("game_id", F.lit(None)))
+    careers = played.groupBy("user_id").agg(F.count("*").alias("games"))
+    most_games, all_plays = careers.select(F.max("games"), F.sum("games")).first()
+    share = F.count("*") / F.lit(all_plays) * _POPULARITY_WEIGHT
+    games = checkpointed(played.groupBy("game_id").agg(_points(share).alias("popularity")))
+
+    related = broadcast_if_small(_related_games(played, games))
+    popular = broadcast_if_small(_popular_games(games, suggestions, most_games or 0))
+    known = F.array(_offer("game_id", relation=F.lit(None), popularity=F.lit(0)))
     offers = F.flatten(F.array_compact(F.array(known, "related", "popular")))
+    score = (F.sum("relation") + F.max("popularity")) / _POINTS
     # The first window groups rows by streamer. All that follows keeps to that grouping, so the
-    # offers, which are many times as numerous as the games played, are never shuffled.
+    # offers, which are many times as numerous as the games played, need no shuffle.
     scores = (
         played.withColumn("game_no", F.row_number().over(_career()))
-        .join(broadcast_if_small(_related_games(played)), "game_id", "left")
-        .join(broadcast_if_small(_popular_games(played, suggestions)), "game_no", "left")
+        .join(related, "game_id", "left")
+        .join(popular, "game_no", "left")
         .select("user_id", F.inline(offers))
         .groupBy("user_id", "game_id")
-        .agg((F.sum("points") / _POINTS).alias("score"), F.max(F.isnull("points")).alias("played"))
+        .agg(score.alias("score"), F.max(F.isnull("relation")).alias("played"))
         .where(~F.col("played"))
     )
     best = top_rows(scores, suggestions, [F.desc("score"), "game_id"], per=["user_id"])
@@ -50,7 +59,7 @@ def _career() -> WindowSpec:
     return Window.partitionBy("user_id").orderBy("taken_up", "game_id")
 
 
-def _related_games(played: DataFrame) -> DataFrame:
+def _related_games(played: DataFrame, games: DataFrame) -> DataFrame:
     """Relate games that streamers take up close together. Links grow linearly with games played."""
     steps = (step for step in range(-_LINK_REACH, _LINK_REACH + 1) if step)
     nearby = F.array(*(F.lead("game_id", step).over(_career()) for step in steps))
@@ -62,28 +71,36 @@ def _related_games(played: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("links"))
     )
     totals = links.groupBy("game_id").agg(F.sum("links").alias("all_links"))
-    closest = top_rows(links, RELATED_GAMES, [F.desc("links"), "related_id"], per=["game_id"])
-    offer = _offer("related_id", F.col("links") / (F.col("all_links") + _PRIOR_LINKS))
-    per_game = closest.join(totals, "game_id").groupBy("game_id")
-    return per_game.agg(F.collect_list(offer).alias("related"))
+    relation = _points(F.col("links") / (F.col("all_links") + _PRIOR_LINKS))
+    return (
+        top_rows(links, RELATED_GAMES, [F.desc("links"), "related_id"], per=["game_id"])
+        .join(totals, "game_id")
+        .join(games.withColumnRenamed("game_id", "related_id"), "related_id")
+        .groupBy("game_id")
+        .agg(F.collect_list(_offer("related_id", relation, F.col("popularity"))).alias("related"))
+    )
 
 
-def _popular_games(played: DataFrame, suggestions: int) -> DataFrame:
+def _popular_games(games: DataFrame, suggestions: int, most_games: int) -> DataFrame:
     """Hand out the most popular games by `game_no`, the count of games a streamer has played.
 
     The first game played brings a full list and one to spare, and each further game one more. So
     however many of the offers a streamer knows already, a full list is left.
     """
-    streamers = played.groupBy("user_id").agg(F.count("*").alias("games"))
-    most_games, all_plays = streamers.select(F.max("games"), F.sum("games")).first()
-    popularity = played.groupBy("game_id").agg(F.count("*").alias("streamers"))
-    chart = top_rows(popularity, suggestions + (most_games or 0), [F.desc("streamers"), "game_id"])
-    offer = _offer("game_id", F.col("streamers") / F.lit(all_plays) * _POPULARITY_WEIGHT)
+    chart = top_rows(games, suggestions + most_games, [F.desc("popularity"), "game_id"])
+    offer = _offer("game_id", F.lit(0), F.col("popularity"))
     game_no = F.greatest(F.col("position") - suggestions, F.lit(1)).alias("game_no")
     return chart.groupBy(game_no).agg(F.collect_list(offer).alias("popular"))
 
 
-def _offer(game_column: str, score: Column) -> Column:
-    """Pair a game with its points. No points mean that the streamer has played it."""
-    points = (score * _POINTS).cast("long")
-    return F.struct(F.col(game_column).alias("game_id"), points.alias("points"))
+def _offer(game_column: str, relation: Column, popularity: Column) -> Column:
+    """Pair a game with its points. A null relation means that the streamer has played it."""
+    return F.struct(
+        F.col(game_column).alias("game_id"),
+        relation.cast("long").alias("relation"),
+        popularity.cast("long").alias("popularity"),
+    )
+
+
+def _points(score: Column) -> Column:
+    return (score * _POINTS).cast("long")

@@ -7,6 +7,7 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from viewtide import schemas
 from viewtide.operators import cleaning, totals
@@ -35,15 +36,19 @@ def refresh_bronze(
 
 def refresh_silver(warehouse: Warehouse, rules: Rules | None = None) -> None:
     """Append the new bronze rows that meet the expectations, and count passes and failures."""
+    rules = cleaning.silver_expectations() if rules is None else rules
     bronze = warehouse.read_appended(BRONZE)
 
     def append_survivors() -> None:
         sinks.append_stream(with_poll_date(cleaning.to_silver(bronze, rules)), warehouse, SILVER)
 
     def record_outcomes() -> None:
-        count = partial(cleaning.expectation_counts, rules=rules)
+        met = F.struct(*(rule.alias(name) for name, rule in rules.items()))
+        judged = bronze.select("timestamp", met.alias("met"))
+        outcomes = {name: F.col("met")[name] for name in rules}
+        count = partial(cleaning.expectation_counts, rules=outcomes)
         add = sinks.adding("passed", "failed")
-        sinks.merge_stream(bronze, warehouse, EXPECTATION_COUNTS, count, add)
+        sinks.merge_stream(judged, warehouse, EXPECTATION_COUNTS, count, add)
 
     run_together(warehouse.spark, [append_survivors, record_outcomes])
 
