@@ -22,6 +22,7 @@ from viewtide.operators.cleaning import strict_rules
 from viewtide.plans.refresh import dataset_report, reconcile
 from viewtide.sources import tables
 from viewtide.streaming import layers
+from viewtide.streaming.profiles import PROFILES, update_profiles
 
 
 @pytest.fixture
@@ -75,6 +76,15 @@ def test_refresh_stopped_between_datasets_is_completed_by_the_next(warehouse, la
     assert rows_of(warehouse.read(tables.LATEST_METRICS)) == [(60, 4, 3)]
 
 
+def test_incremental_jobs_can_follow_the_stored_silver_table(warehouse, landing):
+    for name in ("first.parquet", "second.parquet"):
+        write_file(landing / name, [golden.LATECOMER])
+        refresh(warehouse, str(landing), golden.AS_OF, views=[])
+        update_profiles(warehouse, warehouse.read_appended(tables.SILVER))
+    profiles = warehouse.read(PROFILES).select("user_name", "observations")
+    assert dict(rows_of(profiles)) == {"Ann": 3, "andy": 2, "Bo": 2, "Flo": 1}
+
+
 def test_reconciliation_finds_the_dates_with_lost_or_waiting_rows(warehouse, landing):
     refresh(warehouse, str(landing), golden.AS_OF, views=[])
     for file in data_files(f"{warehouse.path(tables.GOLD)}/poll_date=2024-01-25"):

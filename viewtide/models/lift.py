@@ -28,7 +28,13 @@ def game_audience_lift(silver: DataFrame, tolerance: float = TOLERANCE) -> DataF
         .groupBy("user_id", "game_id")
         .agg(F.avg(F.log1p("viewer_count")).alias("level"))
     )
-    games = _solve(pairs, _initial_state(pairs), tolerance)
+    # Every step groups the pairs by streamer. Cached that way, they are shuffled only once.
+    by_streamer = pairs.repartition(max(pairs.rdd.getNumPartitions(), 1), "user_id")
+    by_streamer = by_streamer.sortWithinPartitions("user_id").persist()
+    try:
+        games = _solve(by_streamer, _initial_state(by_streamer), tolerance)
+    finally:
+        by_streamer.unpersist()
     return games.select("game_id", "streamers", F.exp("effect").alias("lift"))
 
 

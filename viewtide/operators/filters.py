@@ -17,8 +17,11 @@ def since(rows: DataFrame, start: datetime) -> DataFrame:
 
 
 def before(rows: DataFrame, end: datetime) -> DataFrame:
-    """Keep the rows earlier than `end`."""
-    return rows.where(F.col("timestamp") < as_utc(end))
+    """Keep the rows earlier than `end`, skipping later partitions of a stored table."""
+    end = as_utc(end)
+    if "poll_date" in rows.columns:
+        rows = rows.where(F.col("poll_date") <= end.date())
+    return rows.where(F.col("timestamp") < end)
 
 
 def trailing(rows: DataFrame, period: Period, as_of: datetime) -> DataFrame:

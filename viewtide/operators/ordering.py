@@ -41,7 +41,7 @@ def top_rows(
 def timeline(
     events: DataFrame, at: str, *tie_breakers: str, running: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """Put events such as polls or refreshes in time order.
+    """Put events such as polls or refreshes in time order, which must leave no ties.
 
     Adds `position`, from 1; `previous` and `next`, the neighbouring events as structs; and a
     running total for each entry of `running`, which maps new names to non-null amounts. Each day is

@@ -7,22 +7,32 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # These settings make jobs faster or tidier. No result depends on them.
-SESSION_SETTINGS = {
+STARTUP_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # The default, INT96, has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a hot join key even when an aggregation on the same key follows.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
 }
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session with the recommended settings, overridden by `settings`."""
-    builder = SparkSession.builder.appName("viewtide")
-    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    """Return a session with the recommended settings, overridden by `settings`.
+
+    The SQL defaults also give way to whatever the cluster or `spark-submit` has set.
+    """
+    settings = {**STARTUP_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.appName("viewtide").config(map=settings).getOrCreate()
+    submitted = spark.sparkContext.getConf()
+    for name, value in SQL_DEFAULTS.items():
+        if name not in settings and not submitted.contains(name):
+            spark.conf.set(name, value)
+    return spark
 
 
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], object]]) -> None:
