@@ -8,7 +8,7 @@ minimum and a join; no node's neighbours are ever gathered in one place.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewtide.sources.storage import written
+from viewtide.sources.storage import broadcast_if_small, written
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -38,7 +38,8 @@ def _join_parents(links: DataFrame) -> DataFrame:
 
 
 def _smallest_parents(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("parent").alias("smallest"))
+    """Compute the minima first: Spark cannot split a hot key in a join with a running aggregate."""
+    return broadcast_if_small(links.groupBy("node").agg(F.min("parent").alias("smallest")))
 
 
 def _are_stars(links: DataFrame) -> bool:

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -92,6 +93,19 @@ def make_marker(spark: SparkSession, file: str) -> None:
     file_system.createNewFile(path)
 
 
+def write_bytes(spark: SparkSession, file: str, content: bytes) -> None:
+    """Create a small file, which must not exist yet."""
+    file_system, path = _locate(spark, file)
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(content)
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """Return a location in full, with its file system, as Spark spells the files in it."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
