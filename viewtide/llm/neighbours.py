@@ -1,0 +1,42 @@
+"""Pairing each row with the next one by id, without sorting the table in one task."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from viewtide.llm.columns import hash_share
+
+_RANGES_PER_PARTITION = 16
+
+
+def with_next_value(rows: DataFrame, id_col: str, value_col: str) -> DataFrame:
+    """Return the id, the value, and as `next` the value of the next higher id, or of the lowest.
+
+    Ids must be different integers. A few of them, about 16 per shuffle partition, cut the table
+    into ranges. The first row of each range is also lent to the end of the range before, so one
+    shuffle is enough, however the ids are spread.
+    """
+    pairs = rows.select(F.col(id_col).alias("id"), F.col(value_col).alias("value"))
+    count, lowest = pairs.select(F.count("id"), F.coalesce(F.min("id"), F.lit(0))).first()
+    wanted = _RANGES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    opens_range = (hash_share("id") * count < wanted) | (F.col("id") == lowest)
+    firsts = sorted({lowest, *(row.id for row in pairs.where(opens_range).select("id").collect())})
+
+    is_lent = F.explode(F.when(opens_range, F.lit([0, 1])).otherwise(F.lit([0])))
+    placed = pairs.withColumn("is_lent", is_lent).withColumn(
+        "range", F.pmod(_last_not_above(firsts, F.col("id")) - F.col("is_lent"), F.lit(len(firsts)))
+    )
+    following = F.lead("value").over(Window.partitionBy("range").orderBy("is_lent", "id"))
+    paired = placed.withColumn("next", following).where(F.col("is_lent") == 0)
+    return paired.select(F.col("id").alias(id_col), F.col("value").alias(value_col), "next")
+
+
+def _last_not_above(ascending: list[int], value: Column) -> Column:
+    """Find by binary search the position of the last number that is at most the value."""
+    numbers = F.split(F.lit(",".join(map(str, ascending))), ",").cast("array<bigint>")
+    strides = [2**power for power in reversed(range(len(ascending).bit_length()))]
+
+    def advance(position: Column, stride: Column) -> Column:
+        ahead = position + stride
+        return F.when(F.get(numbers, ahead) <= value, ahead).otherwise(position)
+
+    return F.aggregate(F.lit(strides), F.lit(0), advance)
