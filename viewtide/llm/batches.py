@@ -47,7 +47,8 @@ def with_computed(
             computed = compute(*piece.select(given).columns)
             yield pa.record_batch([*piece.select(kept).columns, *computed], names=schema.names)
 
-    return map_batches(rows, process, schema)
+    # Columns are handed over by position, since `mapInArrow` trips over dots in their names.
+    return map_batches(rows.toDF(*(f"_{index}" for index in range(len(names)))), process, schema)
 
 
 def map_batches(

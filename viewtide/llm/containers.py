@@ -38,6 +38,7 @@ _INCIDENTAL = re.compile(r"(?:has|is|no|with|tag|category)[-_]|(?:active|even|od
 # Numbers that tell one page from another. Those of grid columns tell elements apart, and stay.
 _SERIAL = re.compile(r"(?<!col)(?<!col-..)[-_]\d+|\d{3,}")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_OVERLONG_NUMBER = re.compile(r"&#[0-9]{100,};?")
 
 _PATH_CHARS = 400
 _SHARE_PASSED_UP = 0.75
@@ -84,7 +85,7 @@ class Page(HTMLParser):
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._link_chars = 0
-        self.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
+        self.feed(_parsable(html))
         self.close()
         self._close_through("")
         self._pass_totals_up()
@@ -201,6 +202,12 @@ class Page(HTMLParser):
                 outer.links += container.links
 
 
+def _parsable(html: str) -> str:
+    """Respell what Python's parser gives up on as what browsers take it for."""
+    comments_marked = html.removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<! [")
+    return _OVERLONG_NUMBER.sub("\N{REPLACEMENT CHARACTER}", comments_marked)
+
+
 def _names(attributes: dict[str, str | None]) -> list[str]:
     """Return an element's classes, id and role, without what varies from page to page."""
     given = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")).split()

@@ -71,10 +71,8 @@ def extract_main_text(
 
 def _extract(html: str | None, winning_paths: str | None) -> tuple[str, str | None]:
     page = Page(html or "")
-    paths = [path for path in (winning_paths or "").split() if page.at(path)]
-    if not paths and (best := page.best()):
-        paths = [best.path]
-    for path in paths:
-        if text := page.text_in(page.at(path)):
-            return text, path
-    return "", None
+    best = page.best()
+    present = (path for path in (winning_paths or "").split() if page.at(path))
+    path = next(present, best and best.path)
+    text = page.text_in(page.at(path)) if path else ""
+    return text, path if text else None

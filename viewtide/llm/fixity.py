@@ -139,12 +139,12 @@ def _findings(suspects: DataFrame, replicas: Sequence[str]) -> DataFrame:
         F.min("uri").alias("uri"), F.sort_array(F.collect_list(copy)).alias("copies")
     )
     own = F.get(F.filter("copies", lambda other: other["replica"] == F.col("replica")), 0)
-    accepted = _of_majority("digest")
+    accepted, in_place = _of_majority("digest"), _of_majority("offset")
     status = (
         F.when(own.isNull(), "missing")
         .when(accepted.isNull(), "disputed")
         .when(own["digest"] != accepted["digest"], "altered")
-        .when(~own["offset"].eqNullSafe(_of_majority("offset")["offset"]), "moved")
+        .when(~own["offset"].eqNullSafe(in_place["offset"]), "moved")
     )
     shown = F.coalesce(own, accepted, F.get("copies", 0))
     judged = records.withColumn("replica", _each_of(replicas)).select(
@@ -155,7 +155,7 @@ def _findings(suspects: DataFrame, replicas: Sequence[str]) -> DataFrame:
         shown["length"].alias("length"),
         "record_id",
         "uri",
-        accepted["replica"].alias("repair_from"),
+        F.when(status == "moved", in_place).otherwise(accepted)["replica"].alias("repair_from"),
     )
 
     damage = suspects.where(F.col("n_damaged") > 0).select(

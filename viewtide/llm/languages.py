@@ -104,7 +104,10 @@ def learn_languages(
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """Add each whole text's `lang_pred`, and as `score` that language's share of the evidence.
+    """Add each whole text's `lang_pred`, and a `score` from 0 to 1.
+
+    The score is the language's share of the evidence, times the share of the text's bytes that the
+    language uses at all. It is low for very short texts and for those in an unknown script.
 
     A text that is null or has no letter gets `und` and 0, as does every text if the model has no
     language. A tie goes to the language that sorts first, with a score of at most a half. Every
@@ -153,15 +156,20 @@ def _identify(texts: pa.Array, model: LanguageModel) -> tuple[pa.Array, np.ndarr
     if not model:
         return pa.repeat(UNDETERMINED, len(texts)), np.zeros(len(texts))
     texts = texts.cast(pa.large_string()).fill_null("")
-    costs = _normalised_phrases(texts, list(model.values()))
-    scores = 1 / np.exp(costs.min(axis=0) - costs).sum(axis=0)
-    winners = pa.array(list(model)).take(costs.argmin(axis=0))
+    costs, known_shares = _cross_parse(texts, [model[language] for language in sorted(model)])
+    best = costs.argmin(axis=0)
+    evidence = 1 / np.exp(costs.min(axis=0) - costs).sum(axis=0)
+    scores = evidence * known_shares[best, np.arange(len(best))]
+    winners = pa.array(sorted(model)).take(best)
     has_letter = pc.match_substring_regex(texts, _LETTER)
     return pc.if_else(has_letter, winners, UNDETERMINED), np.where(has_letter, scores, 0.0)
 
 
-def _normalised_phrases(texts: pa.Array, automata: list[Automaton]) -> np.ndarray:
-    """Return a row per language. Phrases are shorter in a short training text, so count less."""
+def _cross_parse(texts: pa.Array, automata: list[Automaton]) -> tuple[np.ndarray, np.ndarray]:
+    """Return normalised phrases and the share of known bytes, by language and text.
+
+    A short training text has only short phrases to offer, so each of them counts for less.
+    """
     letters, lengths = _letters(texts)
     block_counts = -(-lengths // BLOCK_BYTES)
     owners = np.repeat(np.arange(len(texts)), block_counts)
@@ -171,11 +179,12 @@ def _normalised_phrases(texts: pa.Array, automata: list[Automaton]) -> np.ndarra
     blocks = np.ascontiguousarray(blocks.T)
 
     phrase_bits = np.log2([automaton.text_bytes + 2 for automaton in automata])
-    costs = []
+    costs, known_shares = [], []
     for automaton, weight in zip(automata, phrase_bits / phrase_bits.max(), strict=True):
         matched, unseen = automaton.count_phrases(blocks)
         costs.append(np.bincount(owners, weight * matched + _UNSEEN_COST * unseen, len(texts)))
-    return np.array(costs)
+        known_shares.append(1 - np.bincount(owners, unseen, len(texts)) / np.maximum(lengths, 1))
+    return np.array(costs), np.array(known_shares)
 
 
 def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
