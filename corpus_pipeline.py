@@ -18,7 +18,7 @@ from viewtide.sources.storage import written
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
-# A language is accepted if there is more evidence for it than for all others together.
+# Above this, a language knows most of the text and has more evidence than all others together.
 MIN_LANGUAGE_SCORE = 0.5
 
 
