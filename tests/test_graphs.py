@@ -102,3 +102,22 @@ def test_game_communities_are_more_modular_than_genres(spark, request, dataset):
         members = [game for game in scene_of if scene_of[game] == scene]
         assert (scene, size) == (min(members), len(members))
     assert modularity(edges, scene_of.get) >= max(0, modularity(edges, genre_of.get))
+
+
+def test_no_two_communities_would_gain_by_joining(spark):
+    random = Random(2)
+    edges = [(n, (n + random.randint(1, 4)) % 120, random.randint(1, 3)) for n in [*range(120)] * 2]
+    found = {int(node): group for node, group, _ in rows_of(communities(edge_table(spark, edges)))}
+    reached = modularity(edges, found.get)
+    for kept, absorbed in combinations(set(found.values()), 2):
+        joined = {node: kept if group == absorbed else group for node, group in found.items()}
+        assert modularity(edges, joined.get) <= reached + 1e-12
+
+
+def test_pagerank_raises_instead_of_looping_or_stopping_early(spark, monkeypatch):
+    edges = edge_table(spark, [(number, number + 1, 1) for number in range(60)])
+    with pytest.raises(ArithmeticError, match="not finite"):
+        pagerank(edges.selectExpr("source", "target", "double('NaN') AS weight"))
+    monkeypatch.setattr("viewtide.graphs.pagerank.MAX_CYCLES", 1)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        pagerank(edges)

@@ -1,27 +1,25 @@
 """Communities by a parallel form of the Louvain method.
 
 See Blondel et al., "Fast unfolding of communities in large networks" (2008). At each level all
-nodes move at once to the neighbouring community that raises modularity most; the communities then
-become the nodes of the next level.
+nodes move at once to the neighbouring community that raises modularity most, again and again for as
+long as that raises it; the communities then become the nodes of the next level.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtide.functions.measures import sum_or_zero
-from viewtide.sources.storage import written
+from viewtide.sources.storage import broadcast_if_small, written
 
-MOVES_PER_LEVEL = 2
-MIN_GAIN = 0.05
+# Sums of fractions differ by up to this much from run to run, so a smaller rise is no rise.
+_NOISE = 1e-12
 
 
-def communities(
-    edges: DataFrame, moves_per_level: int = MOVES_PER_LEVEL, min_gain: float = MIN_GAIN
-) -> DataFrame:
+def communities(edges: DataFrame) -> DataFrame:
     """Return each `node` with its `community`, named after the smallest member, and its `size`.
 
-    Direction is ignored. Levels are added until one raises modularity by less than the fraction
-    `min_gain`. A level that loses is not used, and the result is never worse than one community.
+    Direction is ignored. Moves and levels go on until modularity stops rising, and the result is
+    never worse than one community.
     """
     both_ways = F.array(
         F.struct("source", "target"),
@@ -31,17 +29,13 @@ def communities(
     total = graph.select(sum_or_zero("weight")).first()[0]
     labels = _singletons(graph).select("node", "community")
 
-    modularity, gain = -1.0, 1.0
-    while total and gain >= min_gain * modularity:
-        members = _singletons(graph)
-        for _ in range(moves_per_level):
-            members = written(_move(graph, members, total))
-        parents = members.select("node", "community")
-        graph = written(_merge_edges(_rename(_rename(graph, "source", parents), "target", parents)))
-        gain = _modularity(graph, total) - modularity
-        if gain <= 0:
+    modularity = 0.0
+    while total:
+        parents, modularity = _settle(graph, total)
+        if parents is None:
             break
-        labels, modularity = _rename(labels, "community", parents), modularity + gain
+        graph = written(_merge_edges(_rename(_rename(graph, "source", parents), "target", parents)))
+        labels = _rename(labels, "community", parents)
 
     if modularity < 0:
         labels = labels.withColumn("community", F.lit(""))
@@ -54,45 +48,65 @@ def _singletons(graph: DataFrame) -> DataFrame:
     return degrees.withColumn("community", F.col("node"))
 
 
-def _move(graph: DataFrame, members: DataFrame, total: int) -> DataFrame:
-    """Move every node to its best community.
+def _settle(graph: DataFrame, total: int) -> tuple[DataFrame | None, float]:
+    """Move nodes while modularity rises. Return their communities, if any moved, and its value."""
+    choices = written(_choices(graph, _singletons(graph), total))
+    parents, modularity = None, _modularity(choices)
+    while True:
+        choices = written(_choices(graph, choices.select("node", "degree", "community"), total))
+        reached = _modularity(choices)
+        if not reached > modularity + _NOISE:
+            return parents, modularity
+        parents, modularity = choices.select("node", "home"), reached
+
+
+def _choices(graph: DataFrame, members: DataFrame, total: int) -> DataFrame:
+    """Return each node's present `home`, its `share` of the modularity and its best `community`.
 
     A node that is alone only joins a heavier community. Otherwise two nodes that prefer each other
-    would swap places for ever.
+    would swap places for ever. Both ends are joined to the edges before anything is grouped, so
+    the edges of a hub can be split among tasks.
     """
     volumes = members.groupBy("community").agg(F.sum("degree").alias("volume"))
-    placed = members.join(volumes, "community").select(
-        "node", "degree", F.struct("volume", "community").alias("home")
+    placed = broadcast_if_small(
+        members.join(volumes, "community").select("node", "degree", F.struct("volume", "community"))
     )
-    neighbours = placed.select(F.col("node").alias("target"), F.col("home").alias("option"))
+    is_loop = F.col("node") == F.col("target")
     options = (
-        graph.where(F.col("source") != F.col("target"))
-        .join(neighbours, "target")
-        .groupBy(F.col("source").alias("node"), "option")
-        .agg(F.sum("weight").alias("weight"))
+        graph.withColumnRenamed("source", "node")
+        .join(placed.toDF("node", "degree", "home"), "node")
+        .join(placed.toDF("target", "target_degree", "option"), "target")
+        .groupBy("node", "degree", "home", "option")
+        .agg(
+            F.sum("weight").alias("with_loops"),
+            sum_or_zero(F.when(~is_loop, F.col("weight"))).alias("weight"),
+        )
     )
     degree, home, option = F.col("degree"), F.col("home"), F.col("option")
+
+    def at_home(weight: str) -> Column:
+        return sum_or_zero(F.when(option == home, F.col(weight)))
+
     pull = F.col("weight") - degree / total * option["volume"]
-    weight_at_home = sum_or_zero(F.when(option == home, F.col("weight")))
-    choices = (
-        placed.join(options, "node", "left")
-        .groupBy("node", "degree", "home")
-        .agg(
-            F.max(F.when(option != home, F.struct(pull.alias("pull"), option))).alias("best"),
-            (weight_at_home - degree / total * (home["volume"] - degree)).alias("home_pull"),
-        )
+    choices = options.groupBy("node", "degree", "home").agg(
+        F.max(F.when(option != home, F.struct(pull.alias("pull"), option))).alias("best"),
+        (at_home("weight") - degree / total * (home["volume"] - degree)).alias("home_pull"),
+        ((at_home("with_loops") - degree / total * home["volume"]) / total).alias("share"),
     )
     may_leave = (home["volume"] > degree) | (F.col("best.option") > home)
     moves = may_leave & (F.col("best.pull") > F.col("home_pull"))
     destination = F.when(moves, F.col("best.option")).otherwise(home)
-    return choices.select("node", "degree", destination["community"].alias("community"))
+    return choices.select(
+        "node",
+        "degree",
+        "share",
+        home["community"].alias("home"),
+        destination["community"].alias("community"),
+    )
 
 
-def _modularity(graph: DataFrame, total: int) -> float:
-    """Return the modularity of a graph whose nodes are the communities."""
-    inner = sum_or_zero(F.when(F.col("source") == F.col("target"), F.col("weight")))
-    terms = graph.groupBy("source").agg((inner / total - (F.sum("weight") / total) ** 2).alias("q"))
-    return terms.select(F.sum("q")).first()[0]
+def _modularity(choices: DataFrame) -> float:
+    return choices.select(F.sum("share")).first()[0]
 
 
 def _rename(rows: DataFrame, column: str, new_names: DataFrame) -> DataFrame:

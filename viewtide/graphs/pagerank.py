@@ -20,6 +20,7 @@ from viewtide.sources.storage import broadcast_if_small, checkpointed
 
 DAMPING = 0.85
 TOLERANCE = 1e-8
+MAX_CYCLES = 500
 
 _PUSHES = 9
 _WAVES = ["residual", *(f"wave_{number}" for number in range(1, _PUSHES + 1))]
@@ -31,7 +32,7 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tolerance: float = TOLE
     """Return each `node` with its `score`. Scores sum to 1; `tolerance` is their relative error."""
     flows = broadcast_if_small(_flows(checkpointed(edges), damping))
     nodes = flows.where("is_idle").selectExpr("source AS node", "0D AS visits", "1D AS residual")
-    while True:
+    for _ in range(MAX_CYCLES):
         waves = checkpointed(_with_waves(nodes, flows))
         blend, largest_residual = _better_blend(waves)
         nodes = waves.selectExpr(
@@ -40,6 +41,7 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tolerance: float = TOLE
         if largest_residual <= tolerance:
             total = nodes.select(F.sum("visits")).scalar()
             return nodes.select("node", (F.col("visits") / total).alias("score"))
+    raise ArithmeticError(f"PageRank did not converge in {MAX_CYCLES} cycles")
 
 
 def _flows(edges: DataFrame, damping: float) -> DataFrame:
@@ -80,6 +82,8 @@ def _least_squares_blend(waves: DataFrame) -> np.ndarray:
     products = waves.selectExpr(*(f"coalesce(sum({one} * {other}), 0)" for one, other in pairs))
     upper = np.zeros((len(_WAVES), len(_WAVES)))
     upper[np.triu_indices_from(upper)] = products.first()
+    if not np.isfinite(upper).all():
+        raise ArithmeticError("PageRank met a weight that is not finite")
     gram = upper + np.triu(upper, 1).T
     return np.linalg.lstsq(_EFFECTS.T @ gram @ _EFFECTS, _EFFECTS.T @ gram[0], rcond=1e-13)[0]
 

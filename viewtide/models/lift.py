@@ -10,6 +10,7 @@ stay in DataFrames throughout; only a few dot products are collected per step.
 """
 
 from collections.abc import Callable
+from math import isfinite
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from viewtide.operators.games import plays
 from viewtide.sources.storage import checkpointed, fits_broadcast
 
 TOLERANCE = 1e-8
+MAX_STEPS = 1000
 
 
 def game_audience_lift(silver: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
@@ -67,7 +69,7 @@ def _initial_state(pairs: DataFrame) -> DataFrame:
 def _solve(pairs: DataFrame, games: DataFrame, tolerance: float) -> DataFrame:
     """Take conjugate gradient steps until no game's effect is due a change above `tolerance`."""
     with_image = _equations(pairs, games)
-    while True:
+    for _ in range(MAX_STEPS):
         games = checkpointed(with_image(games))
         largest_change, residual_norm, image_norm, overlap, curvature = games.selectExpr(
             "max(abs(residual / diagonal))",
@@ -79,6 +81,8 @@ def _solve(pairs: DataFrame, games: DataFrame, tolerance: float) -> DataFrame:
         if not curvature:
             return games
         step = residual_norm / curvature
+        if not isfinite(step):
+            raise ArithmeticError("The lift model met a value that is not finite")
         turn = 1 + step * (step * image_norm - 2 * overlap) / residual_norm
         games = games.withColumns({"step": F.lit(step), "turn": F.lit(turn)}).selectExpr(
             "game_id",
@@ -90,6 +94,7 @@ def _solve(pairs: DataFrame, games: DataFrame, tolerance: float) -> DataFrame:
         )
         if largest_change <= tolerance:
             return games
+    raise ArithmeticError(f"The lift model did not converge in {MAX_STEPS} steps")
 
 
 def _equations(pairs: DataFrame, games: DataFrame) -> Callable[[DataFrame], DataFrame]:

@@ -1,6 +1,13 @@
-"""Games that a streamer might try next, learned from what other streamers went on to play."""
+"""Games that a streamer might try next, learned from what all streamers play.
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+The model is a matrix factorization for implicit feedback (Hu, Koren and Volinsky, 2008), fitted on
+every pair of streamer and game. No pairs of games are formed, so none has to be left out.
+"""
+
+from functools import reduce
+
+from pyspark.ml.recommendation import ALS, ALSModel
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtide.operators.games import plays
@@ -8,99 +15,61 @@ from viewtide.operators.ordering import top_rows
 from viewtide.sources.storage import broadcast_if_small, checkpointed
 
 SUGGESTIONS = 10
-RELATED_GAMES = 20
-
-# A game is linked to this many games that the same streamer took up before it, and after it.
-_LINK_REACH = 3
-# A game needs about this many links before it is trusted more than plain popularity.
-_PRIOR_LINKS = 10
-_POPULARITY_WEIGHT = 0.5
-# Scores are summed in whole points, so that ties do not depend on the order of addition.
-_POINTS = 10**12
 
-
-def recommend_games(history: DataFrame, suggestions: int = SUGGESTIONS) -> DataFrame:
+# Everyone is taken to play a game with this number. It gives all streamers one taste in common, so
+# that popularity decides where nothing else is known.
+_COMMON_GAME = 0
+_NUMBERING_GROUPS = 1024
+
+
+def recommend_games(
+    history: DataFrame,
+    suggestions: int = SUGGESTIONS,
+    *,
+    factors: int = 16,
+    confidence: float = 10.0,
+    penalty: float = 2.0,
+    sweeps: int = 10,
+) -> DataFrame:
     """Suggest to each streamer the best games they have not played, or all if there are fewer.
 
-    This is a nearest-neighbour model of games. A game's score is its relation to everything the
-    streamer has played, plus a little for popularity. The lists are exactly the best of all games,
-    although few are scored: a game with no relation can get onto a list only by popularity, so it
-    is enough to offer the related games and a list's worth of unplayed popular ones.
+    The options are the rank, alpha, regularization and iterations of MLlib's ALS.
     """
-    played = checkpointed(
-        plays(history).groupBy("user_id", "game_id").agg(F.min("timestamp").alias("taken_up"))
-    )
-    careers = played.groupBy("user_id").agg(F.count("*").alias("games"))
-    most_games, all_plays = careers.select(F.max("games"), F.sum("games")).first()
-    share = F.count("*") / F.lit(all_plays) * _POPULARITY_WEIGHT
-    games = checkpointed(played.groupBy("game_id").agg(_points(share).alias("popularity")))
-
-    related = broadcast_if_small(_related_games(played, games))
-    popular = broadcast_if_small(_popular_games(games, suggestions, most_games or 0))
-    known = F.array(_offer("game_id", relation=F.lit(None), popularity=F.lit(0)))
-    offers = F.flatten(F.array_compact(F.array(known, "related", "popular")))
-    score = (F.sum("relation") + F.max("popularity")) / _POINTS
-    # The first window groups rows by streamer. All that follows keeps to that grouping, so the
-    # offers, which are many times as numerous as the games played, need no shuffle.
-    scores = (
-        played.withColumn("game_no", F.row_number().over(_career()))
-        .join(related, "game_id", "left")
-        .join(popular, "game_no", "left")
-        .select("user_id", F.inline(offers))
-        .groupBy("user_id", "game_id")
-        .agg(score.alias("score"), F.max(F.isnull("relation")).alias("played"))
-        .where(~F.col("played"))
+    played = checkpointed(plays(history).select("user_id", "game_id").distinct())
+    if played.isEmpty():
+        return played.selectExpr("user_id", "1 AS position", "game_id", "0D AS score")
+    streamers = checkpointed(_numbered(played, "user_id", "user"))
+    games = broadcast_if_small(_numbered(played, "game_id", "item").drop("count"))
+    pairs = played.join(games, "game_id").join(streamers, "user_id").select("user", "item")
+    pairs = checkpointed(pairs.union(streamers.select("user", F.lit(_COMMON_GAME))))
+
+    learner = ALS(
+        rank=factors, alpha=confidence, regParam=penalty, maxIter=sweeps, implicitPrefs=True, seed=0
     )
-    best = top_rows(scores, suggestions, [F.desc("score"), "game_id"], per=["user_id"])
-    return best.select("user_id", "position", "game_id", "score")
+    blocks = max(streamers.rdd.getNumPartitions(), 1)
+    model = learner.setNumBlocks(blocks).fit(pairs.withColumn("rating", F.lit(1.0)))
 
+    unplayed = _offers(model, streamers, suggestions).join(pairs, ["user", "item"], "left_anti")
+    named = unplayed.join(games, "item").join(streamers, "user")
+    best = top_rows(named, suggestions, [F.desc("rating"), "game_id"], per=["user_id"])
+    return best.selectExpr("user_id", "position", "game_id", "double(rating) AS score")
 
-def _career() -> WindowSpec:
-    return Window.partitionBy("user_id").orderBy("taken_up", "game_id")
 
-
-def _related_games(played: DataFrame, games: DataFrame) -> DataFrame:
-    """Relate games that streamers take up close together. Links grow linearly with games played."""
-    steps = (step for step in range(-_LINK_REACH, _LINK_REACH + 1) if step)
-    nearby = F.array(*(F.lead("game_id", step).over(_career()) for step in steps))
-    links = (
-        played.select("game_id", nearby.alias("nearby"))
-        .select("game_id", F.explode("nearby").alias("related_id"))
-        .dropna()
-        .groupBy("game_id", "related_id")
-        .agg(F.count("*").alias("links"))
-    )
-    totals = links.groupBy("game_id").agg(F.sum("links").alias("all_links"))
-    relation = _points(F.col("links") / (F.col("all_links") + _PRIOR_LINKS))
-    return (
-        top_rows(links, RELATED_GAMES, [F.desc("links"), "related_id"], per=["game_id"])
-        .join(totals, "game_id")
-        .join(games.withColumnRenamed("game_id", "related_id"), "related_id")
-        .groupBy("game_id")
-        .agg(F.collect_list(_offer("related_id", relation, F.col("popularity"))).alias("related"))
-    )
+def _numbered(played: DataFrame, key: str, number: str) -> DataFrame:
+    """Give each key its `count` of rows and a positive integer, without sorting all in one task."""
+    group = F.pmod(F.hash(key), F.lit(_NUMBERING_GROUPS))
+    place = F.row_number().over(Window.partitionBy(group).orderBy(key))
+    return played.groupBy(key).count().withColumn(number, place * _NUMBERING_GROUPS + group)
 
 
-def _popular_games(games: DataFrame, suggestions: int, most_games: int) -> DataFrame:
-    """Hand out the most popular games by `game_no`, the count of games a streamer has played.
+def _offers(model: ALSModel, streamers: DataFrame, suggestions: int) -> DataFrame:
+    """Score all games, and keep so many for each streamer that a full list of new ones is left.
 
-    The first game played brings a full list and one to spare, and each further game one more. So
-    however many of the offers a streamer knows already, a full list is left.
+    Streamers are served in a few bands, so that one who plays everything lengthens no other list.
     """
-    chart = top_rows(games, suggestions + most_games, [F.desc("popularity"), "game_id"])
-    offer = _offer("game_id", F.lit(0), F.col("popularity"))
-    game_no = F.greatest(F.col("position") - suggestions, F.lit(1)).alias("game_no")
-    return chart.groupBy(game_no).agg(F.collect_list(offer).alias("popular"))
-
-
-def _offer(game_column: str, relation: Column, popularity: Column) -> Column:
-    """Pair a game with its points. A null relation means that the streamer has played it."""
-    return F.struct(
-        F.col(game_column).alias("game_id"),
-        relation.cast("long").alias("relation"),
-        popularity.cast("long").alias("popularity"),
+    digits = F.length(F.col("count").cast("string"))
+    lists = (
+        model.recommendForUserSubset(streamers.where(digits == band), suggestions + 10**band)
+        for (band,) in streamers.select(digits).distinct().collect()
     )
-
-
-def _points(score: Column) -> Column:
-    return (score * _POINTS).cast("long")
+    return reduce(DataFrame.union, lists).select("user", F.inline("recommendations"))

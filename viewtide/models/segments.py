@@ -9,17 +9,23 @@ from viewtide.operators.cleaning import with_poll_date
 from viewtide.sources.storage import checkpointed
 
 SEGMENTS = 6
+MAX_STEPS = 2000
 TRAITS = ("avg_viewers", "polls", "active_days", "games")
 
 
 def cluster_streamers(silver: DataFrame, segments: int = SEGMENTS, seed: int = 0) -> DataFrame:
-    """Return each streamer's traits and `segment`, by k-means on the standardized log traits."""
+    """Return each streamer's traits and `segment`, by k-means on the standardized log traits.
+
+    Raises ArithmeticError if the centres have not settled after `MAX_STEPS`.
+    """
     streamers = checkpointed(streamer_traits(silver))
     if streamers.isEmpty():
         return streamers.withColumn("segment", F.lit(0))
     points = streamers.withColumn("features", _standardized_traits(streamers))
     # The block solver fails when there are fewer distinct points than segments.
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.02, solver="row").fit(points)
+    model = KMeans(k=segments, seed=seed, maxIter=MAX_STEPS, solver="row").fit(points)
+    if model.summary.numIter >= MAX_STEPS:
+        raise ArithmeticError(f"K-means did not converge in {MAX_STEPS} steps")
     return model.transform(points).drop("features").withColumnRenamed("prediction", "segment")
 
 
