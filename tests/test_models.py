@@ -195,6 +195,27 @@ def test_a_related_game_comes_before_a_more_popular_one(spark):
     assert [row[2] for row in sorted(rows_of(found)) if row[0] == "0"] == ["sequel", "hit"]
 
 
+def test_every_related_game_can_be_recommended(spark):
+    scene, others = ([f"{kind} {number}" for number in range(30)] for kind in ("scene", "other"))
+    careers = [scene[:22], *[scene] * 5, *[others] * 9]
+    rows = [
+        snapshot(user_id=str(user), game_id=game)
+        for user, games in enumerate(careers)
+        for game in games
+    ]
+    found = recommendations.recommend_games(frame(spark, rows), suggestions=8)
+    assert {row[2] for row in rows_of(found) if row[0] == "0"} == set(scene[22:])
+
+
+@pytest.mark.parametrize(
+    ("module", "query"), [("segments", "cluster_streamers"), ("lift", "game_audience_lift")]
+)
+def test_fit_that_does_not_converge_is_an_error(spark, awkward_dir, monkeypatch, module, query):
+    monkeypatch.setattr(f"viewtide.models.{module}.MAX_STEPS", 1)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        getattr(models, query)(spark, awkward_dir)
+
+
 def test_short_lists_are_the_start_of_a_ranking_of_all_games(spark):
     random = Random(9)
     rows = [
@@ -280,6 +301,29 @@ def test_bought_audiences_are_flagged_and_earned_ones_are_not(spark):
     assert {name for name, _, flagged in found if flagged} == {"flat", "switched on and off"}
 
 
+def test_audiences_planted_in_real_broadcasts_are_found(spark, sample_dir):
+    statement = """
+        SELECT list(viewers ORDER BY timestamp) FROM (
+            SELECT stream_id, timestamp, max(viewer_count) AS viewers
+            FROM clean WHERE stream_id NOT NULL AND viewer_count >= 0 GROUP BY ALL
+        ) GROUP BY stream_id HAVING count(*) >= 12"""
+    # The bought viewers are made up for the test: their share in each third of a broadcast.
+    plans = {"steady": [1, 1, 1], "switched": [0, 1, 0], "batches": [1, 2, 3], "back": [1, 0, 1]}
+    rows = [
+        snapshot(
+            stream_id=f"{name} {number}",
+            timestamp=LEARN_UNTIL + POLL * step,
+            viewer_count=viewers + plan[3 * step // len(curve)] * (100 + 6 * max(curve)),
+        )
+        for number, (curve,) in enumerate(exact(sample_dir, statement))
+        for name, plan in plans.items()
+        for step, viewers in enumerate(curve)
+    ]
+    found = rows_of(inflation.score_broadcasts(frame(spark, rows)).select("stream_id", "flagged"))
+    recall = {name: np.mean([flag for own, flag in found if name in own]) for name in plans}
+    assert min(recall.values()) >= 0.9, recall
+
+
 def test_few_ordinary_broadcasts_are_flagged(spark, sample_dir):
     flags = rows_of(models.detect_inflated_audiences(spark, sample_dir).select("flagged"))
     assert np.mean(flags) < 0.005

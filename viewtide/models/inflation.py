@@ -4,6 +4,8 @@ A real audience wobbles from poll to poll, and after a raid it drifts away again
 switched on, stay at a set number and are switched off. Each of these leaves its own sign.
 """
 
+from math import log
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,24 +15,30 @@ from viewtide.operators.broadcasts import SPIKE_FACTOR, SPIKE_MARGIN, along_stre
 FLAG_SCORE = 0.6
 
 # Below this audience, equal counts in a row are common by chance.
-_MIN_FLAT_VIEWERS = 50
-_FLAT_CHANGE = 0.01
-# Flatness is shrunk as if this many lively steps had been seen too, so short curves score low.
-_PRIOR_STEPS = 3
+_MIN_FLAT_VIEWERS = 20
+# A real audience changes by about this share per poll, on top of the chance coming and going of
+# single viewers. A step is flat, or else lively, if it is within so many such deviations.
+_USUAL_CHANGE = 0.15
+_FLAT_DEVIATIONS = 0.35
+_LIVELY_DEVIATIONS = 2.5
+# Log-odds of a bought audience: before any sign, and what each sign adds. About 30% of a real
+# audience's steps are flat, and 80% of a bought one's.
+_PRIOR_ODDS = -6.0
+_FLAT_ODDS = log(0.8 / 0.3)
+_LIVELY_ODDS = log(0.2 / 0.7)
+_EVENT_ODDS = 3.0
 # A leap has held if, this many polls later, this share of the audience is still there.
 _HOLD_POLLS = 3
 _HOLD_SHARE = 0.9
-# How far one held leap, or one collapse, moves the score towards 1.
-_EVENT_WEIGHT = 0.4
 
 
 def score_broadcasts(silver: DataFrame, flag_score: float = FLAG_SCORE) -> DataFrame:
     """Score every broadcast from 0 to 1, and give the signs behind the score.
 
-    `flatness` is the share of steps at which a sizeable audience barely changed. `held_leaps`
-    counts sudden rises that did not fade; the opening polls do not count, as every audience grows
-    then. `collapses` counts sudden falls that did not recover. `hours_watched` is what is at stake.
-    A high score is a reason to look at a broadcast, not proof.
+    `flatness` is the share of steps at which a sizeable audience changed far less than usual for
+    its size. `held_leaps` counts sudden rises that did not fade; the opening polls do not count, as
+    every audience grows then. `collapses` counts sudden falls that did not recover. `hours_watched`
+    is what is at stake. A high score is a reason to look at a broadcast, not proof.
     """
 
     def viewers_at(offset: int) -> Column:
@@ -38,27 +46,35 @@ def score_broadcasts(silver: DataFrame, flag_score: float = FLAG_SCORE) -> DataF
 
     viewers, previous = F.col("viewers"), viewers_at(-1)
     sizeable = (viewers >= _MIN_FLAT_VIEWERS) & (previous >= _MIN_FLAT_VIEWERS)
+    deviation = F.sqrt(previous + (previous * _USUAL_CHANGE) ** 2)
     leaps = viewers_at(-3).isNotNull() & _towers_over(viewers, F.greatest(previous, viewers_at(-2)))
     falls = _towers_over(previous, viewers) & _towers_over(viewers_at(-2), viewers_at(1))
     steps = audience_curves(silver).withColumns(
         {
             "sizeable": sizeable,
-            "flat": sizeable & (F.abs(viewers - previous) <= previous * _FLAT_CHANGE),
+            "flat": sizeable & (F.abs(viewers - previous) <= deviation * _FLAT_DEVIATIONS),
+            "lively": sizeable & (F.abs(viewers - previous) <= deviation * _LIVELY_DEVIATIONS),
             "held_leap": leaps & (viewers_at(_HOLD_POLLS) >= viewers * _HOLD_SHARE),
             "collapse": falls,
         }
     )
+    step_odds = F.when(F.col("flat"), _FLAT_ODDS).when(F.col("lively"), _LIVELY_ODDS).otherwise(0)
+    steps = steps.withColumn("so_far", F.sum(step_odds).over(along_stream()))
+    steps = steps.withColumn("lowest", F.least(F.min("so_far").over(along_stream()), F.lit(0)))
+    flat, judged = F.count_if("flat"), F.count_if("sizeable")
+    events = F.count_if("held_leap") + F.count_if("collapse")
+    # Viewers may be bought for only part of a broadcast, so its flattest stretch is what counts.
+    odds = _PRIOR_ODDS + F.max(F.col("so_far") - F.col("lowest")) + events * _EVENT_ODDS
     signs = steps.groupBy("stream_id").agg(
         F.count("*").alias("polls"),
         F.max("viewers").alias("peak_viewers"),
         hours_watched(F.sum("viewers")).alias("hours_watched"),
-        (F.count_if("flat") / (F.count_if("sizeable") + _PRIOR_STEPS)).alias("flatness"),
+        (flat / F.greatest(judged, F.lit(1))).alias("flatness"),
         F.count_if("held_leap").alias("held_leaps"),
         F.count_if("collapse").alias("collapses"),
+        (1 / (1 + F.exp(-odds))).alias("score"),
     )
-    events = F.col("held_leaps") + F.col("collapses")
-    score = 1 - (1 - F.col("flatness")) * F.pow(1 - _EVENT_WEIGHT, events)
-    return signs.withColumns({"score": score, "flagged": score >= flag_score})
+    return signs.withColumn("flagged", F.col("score") >= flag_score)
 
 
 def _towers_over(high: Column, low: Column) -> Column:
