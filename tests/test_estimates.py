@@ -131,3 +131,14 @@ def test_similar_games_beyond_the_sketch_size_and_with_streamers_who_play_everyt
     expected = similar_pairs(streamers_of)
     assert any(shared > 160 for _, _, shared, _ in expected)
     assert sorted(rows_of(similarity.similar_games(frame(spark, rows)))) == expected
+
+
+@pytest.mark.parametrize(("games", "size", "everywhere"), [(1000, 100, 12), (200, 600, 190)])
+def test_streamers_who_play_everything_make_no_candidates(spark, games, size, everywhere):
+    seat = f"id % {size}"
+    members = spark.range(games * size).selectExpr(
+        f"string(id div {size}) AS game_id",
+        f"string(if({seat} < {everywhere} OR id < 2 * {size}, {seat}, id)) AS user_id",
+    )
+    candidates = similarity.candidate_pairs(members, similarity.MIN_SIMILARITY, 5)
+    assert rows_of(candidates) == [("0", size, "1", size)]

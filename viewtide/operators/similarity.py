@@ -2,13 +2,12 @@
 
 Comparing all games, or all games of each streamer, would be quadratic. Instead:
 
-1. Each game is represented by the streamers with the smallest hashes, a bottom-k sketch. All games
-   use the same hash, so similar games share many sketched streamers. From here on, finding
-   candidates costs the same however many streamers there are.
-2. If a pair must share at least m sketched streamers, the smaller game can leave out its m - 1 most
-   widespread ones and still meet its partner (prefix filtering). Streamers who play everything
-   therefore produce no candidates.
-3. Pairs whose sketches really share m streamers are measured exactly, on the full sets.
+1. If a pair must share m streamers, each game can leave out its m - 1 most widespread ones and
+   still meet its partner (prefix filtering). m grows with the games' sizes, so streamers who play
+   everything bring two games together only if they are enough to make them similar.
+2. Each game is represented by the streamers with the smallest hashes, a bottom-k sketch. Pairs
+   whose sketches share too few are dropped. That is exact for games that fit their sketches.
+3. The remaining pairs are measured exactly, on the full sets.
 """
 
 from fractions import Fraction
@@ -24,10 +23,10 @@ from viewtide.sources.storage import broadcast_if_small, checkpointed
 MIN_SIMILARITY = Fraction(1, 5)
 MIN_STREAMERS = 5
 
-# Sketches are sized so that a pair at the threshold is expected to share 32 streamers in them.
-# It shares fewer than 12, and may be missed, less than twice in 100,000 times.
+# Sketches are sized so that a pair at the threshold is expected to share at least 32 streamers in
+# them. It is missed if it falls four standard deviations short: a few times in 100,000.
 _EXPECTED_MATCHES = 32
-_REQUIRED_MATCHES = 12
+_DEVIATIONS = 4
 
 
 def similar_games(
@@ -38,9 +37,7 @@ def similar_games(
     Both measures are exact and no pair below the threshold is returned.
     """
     members = checkpointed(plays(silver).select("game_id", "user_id").distinct())
-    sketches = _sketches(members, min_similarity, min_streamers)
-    pairs = _pairs_with_a_rare_streamer(sketches, min_similarity)
-    candidates = broadcast_if_small(_with_enough_matches(pairs, sketches, min_similarity))
+    candidates = broadcast_if_small(candidate_pairs(members, min_similarity, min_streamers))
     overlaps = (
         members.toDF("small", "user_id")
         .join(candidates, "small")
@@ -59,52 +56,62 @@ def similar_games(
     )
 
 
-def _sketches(members: DataFrame, min_similarity: Fraction, min_streamers: int) -> DataFrame:
-    """Return the sketched streamers of each game that is large enough, with the game's `size`."""
+def candidate_pairs(members: DataFrame, min_similarity: Fraction, min_streamers: int) -> DataFrame:
+    """Return the `small` and `large` games worth measuring, from distinct game and user ids."""
+    pairs = _pairs_with_a_rare_streamer(members, min_similarity, min_streamers)
     length = ceil(_EXPECTED_MATCHES / min_similarity)
     sketched = top_rows(members, length, [F.xxhash64("user_id"), "user_id"], per=["game_id"])
-    sizes = members.groupBy("game_id").agg(F.count("*").alias("size"))
-    eligible = sketched.join(sizes.where(F.col("size") >= min_streamers), "game_id")
-    return checkpointed(eligible.select("game_id", "size", "user_id"))
+    sketches = checkpointed(sketched.groupBy("game_id").agg(F.collect_list("user_id")))
 
+    sampled = F.least(length / F.col("large_size"), F.lit(1.0))
+    expected = _overlap_needed(F.col("small_size") + F.col("large_size"), min_similarity) * sampled
+    matches = F.size(F.array_intersect("small_sketch", "large_sketch"))
+    return (
+        pairs.join(sketches.toDF("small", "small_sketch"), "small")
+        .join(sketches.toDF("large", "large_sketch"), "large")
+        .where(matches >= F.floor(expected - _DEVIATIONS * F.sqrt(expected * (1 - sampled))))
+        .select(*pairs.columns)
+    )
 
-def _matches_needed(both_sizes: Column, min_similarity: Fraction) -> Column:
-    """Return m: how many sketched streamers two similar games of this joint size must share."""
+
+def _overlap_needed(both_sizes: Column, min_similarity: Fraction) -> Column:
+    """Return m: how many streamers two similar games of this joint size must share."""
     part, whole = min_similarity.as_integer_ratio()
-    return F.least(F.ceil(both_sizes * part / (whole + part)), F.lit(_REQUIRED_MATCHES))
-
-
-def _pairs_with_a_rare_streamer(sketches: DataFrame, min_similarity: Fraction) -> DataFrame:
-    """Pair each game with the larger games of fitting size that have one of its rare streamers."""
-    spread = sketches.groupBy("user_id").agg(F.count("*").alias("games"))
-    most_widespread = Window.partitionBy("game_id").orderBy(F.desc("games"), "user_id")
-    rare = (
-        sketches.join(spread, "user_id")
-        .withColumn("place", F.row_number().over(most_widespread))
-        .where(F.col("place") >= _matches_needed(F.col("size") * 2, min_similarity))
-        .select(F.col("game_id").alias("small"), F.col("size").alias("small_size"), "user_id")
-    )
+    return F.ceil(both_sizes * part / (whole + part))
+
+
+def _pairs_with_a_rare_streamer(
+    members: DataFrame, min_similarity: Fraction, min_streamers: int
+) -> DataFrame:
+    """Pair the games that share a streamer who could be the rarest of enough shared ones."""
     part, whole = min_similarity.as_integer_ratio()
+    size, place = F.col("size"), F.col("place")
+    placed = _with_places(members).where((size >= min_streamers) & (place * whole >= size * part))
+    rare = checkpointed(placed.select("game_id", "size", "place", "user_id"))
+    rarer = rare.where(place >= _overlap_needed(size * 2, min_similarity))
+
     small_size, large_size = F.col("small_size"), F.col("large_size")
     tied = (small_size == large_size) & (F.col("small") < F.col("large"))
+    needed = _overlap_needed(small_size + large_size, min_similarity)
     return (
-        rare.join(sketches.toDF("large", "large_size", "user_id"), "user_id")
-        .where(((small_size < large_size) | tied) & (small_size * whole >= large_size * part))
-        .drop("user_id")
+        rarer.toDF("small", "small_size", "small_place", "user_id")
+        .join(rare.toDF("large", "large_size", "large_place", "user_id"), "user_id")
+        .where((small_size < large_size) | tied)
+        .where(F.least("small_place", "large_place") >= needed)
+        .select("small", "small_size", "large", "large_size")
         .distinct()
     )
 
 
-def _with_enough_matches(
-    pairs: DataFrame, sketches: DataFrame, min_similarity: Fraction
-) -> DataFrame:
-    """Keep the pairs whose sketches share m streamers. A sketch is short enough to be an array."""
-    lists = sketches.groupBy("game_id").agg(F.collect_list("user_id"))
-    matches = F.size(F.array_intersect("small_sketch", "large_sketch"))
-    needed = _matches_needed(F.col("small_size") + F.col("large_size"), min_similarity)
-    return (
-        pairs.join(lists.toDF("small", "small_sketch"), "small")
-        .join(lists.toDF("large", "large_sketch"), "large")
-        .where(matches >= needed)
-        .select(*pairs.columns)
+def _with_places(members: DataFrame) -> DataFrame:
+    """Add the game's `size`, and as `place` how many of its streamers play at least as many games.
+
+    Streamers with equally many games form one tier, and only a game's tiers are sorted.
+    """
+    spread = members.join(members.groupBy("user_id").agg(F.count("*").alias("games")), "user_id")
+    game, tier_size = Window.partitionBy("game_id"), F.count("*")
+    tiers = spread.groupBy("game_id", "games").agg(
+        F.sum(tier_size).over(game).alias("size"),
+        F.sum(tier_size).over(game.orderBy(F.desc("games"))).alias("place"),
     )
+    return spread.join(broadcast_if_small(tiers), ["game_id", "games"])
