@@ -32,7 +32,7 @@ JSON_TYPES = {
 
 @pytest.fixture(scope="module")
 def bodies():
-    """One body cut at every place, and with typos in many. The damage is made up for the test."""
+    """One body cut at every place, with tails and with typos. The damage is made up."""
     random = Random(8)
 
     def with_typo(text):
@@ -41,7 +41,10 @@ def bodies():
         return text[:place] + typo + text[place + random.randint(0, 3) :]
 
     cuts = [SOUND_BODY[:length] for length in range(len(SOUND_BODY) + 1)]
-    return cuts + [with_typo(SOUND_BODY) for _ in range(4000)]
+    tails = ["]}", "]} <html>502</html>", '],"x":[1', f'],"bodies":[{SOUND_BODY}', ",{}", " \n"]
+    tails += [',{"seal": "0"}]}', f'],"bodies":[{{}},{SOUND_BODY}']
+    extended = [SOUND_BODY + tail for tail in tails]
+    return cuts + extended + [with_typo(SOUND_BODY) for _ in range(4000)]
 
 
 @pytest.fixture(scope="module")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_table, run_selected, run_sql
 from viewtide.functions.instants import shift
 from viewtide.operators import broadcasts, cleaning, streamers
+from viewtide.operators.skew import salted_join
 from viewtide.queries.catalog import QUERIES
 from viewtide.queries.inputs import AS_OF
 from viewtide.queries.sql import plain_sql
@@ -103,3 +104,14 @@ def test_a_hot_key_is_reduced_to_one_row_per_poll_before_any_window(spark, capsy
     assert "partial_" in plan.rpartition("Exchange")[2]
     assert "Window" not in plan
     assert reduced.count() == 4
+
+
+def test_salted_join_spreads_a_hot_key_in_a_session_without_skew_handling(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = session.range(8000).withColumn("key", F.lit(0).cast("long"))
+    joined = salted_join(storage.checkpointed(rows), session.range(1).toDF("key"), "key", "id")
+    sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 8000
+    assert max(sizes) < 2500

@@ -4,10 +4,13 @@ A poll is answered in numbered pages of JSON, `{"data": [...], "pagination": {"c
 Its chain starts at page 1 and goes on while pages have both records and a cursor.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtide import schemas
+from viewtide.operators.skew import salted_join
 from viewtide.sources.storage import checkpointed
 
 PAGE_KEY = ["poll_ts", "page_no"]
@@ -63,7 +66,7 @@ def walk_polls(links: DataFrame) -> DataFrame:
     stops = links.groupBy("poll_ts").agg(stop.alias("stop"))
     reached = numbered & (F.col("page_no") <= F.col("stop"))
     chains = (
-        links.join(stops, "poll_ts")
+        salted_join(links, stops, "poll_ts", spread_by="page_no")
         .groupBy("poll_ts", "stop")
         .agg(
             F.count_if(reached).alias("reached"),
@@ -102,31 +105,39 @@ def walked_pages(pages: DataFrame, polls: DataFrame) -> DataFrame:
 def flatten_pages(pages: DataFrame, fields: schemas.Columns = schemas.API_RECORD) -> DataFrame:
     """Replace the body of each distinct page by one row per record, numbered in `record_no`.
 
-    `fields` become columns, null where they are absent or of an unusable type. All others are kept
-    as text in the map `other_fields`, so nothing is lost when the API grows a field.
+    `fields` become columns, null where they are absent or cannot be converted. All other fields,
+    and the values that are not of their declared type, are kept as text in the map `other_fields`,
+    so nothing is lost when the API changes. Only that map needs a second reading of the page.
     """
-    record = F.col("record")
-    return _records(pages, "map<string, string>").select(
+    record, typed_record = F.col("record"), F.get("typed.data", F.col("index"))
+    declared = _literal_map(fields)
+
+    def needs_keeping(name: Column, text: Column) -> Column:
+        found = F.lower(F.schema_of_variant(typed_record[name]))
+        is_blank_array = (found == "array<void>") & declared[name].startswith("array")
+        fits = F.coalesce((found == declared[name]) | is_blank_array, F.lit(False))
+        return declared[name].isNull() | (text.isNotNull() & ~fits)
+
+    typed = _with_parsed_page(pages, "map<string, variant>").withColumnRenamed("page", "typed")
+    return _records(typed, "map<string, string>").select(
         *pages.drop("body").columns,
         (F.col("index") + 1).alias("record_no"),
         *(_from_text(record[name], data_type).alias(name) for name, data_type in fields.items()),
-        F.map_filter(record, lambda name, _: ~name.isin(*fields)).alias("other_fields"),
+        F.map_filter(record, needs_keeping).alias("other_fields"),
     )
 
 
 def stamp_snapshots(records: DataFrame) -> DataFrame:
     """Turn unpacked records into snapshot rows, which carry the instant of their poll."""
     renamed = records.withColumnsRenamed({"id": "stream_id", "poll_ts": "timestamp"})
-    return renamed.drop("page_no", "record_no")
+    return renamed.drop("record_no")
 
 
 def field_usage(pages: DataFrame) -> DataFrame:
     """Count the records of distinct pages by field name and JSON type, with first and last poll."""
     records = _records(pages, "map<string, variant>")
     fields = records.select("poll_ts", F.explode("record").alias("field_name", "value"))
-    types = F.create_map(
-        *(F.lit(text) for entry in _JSON_TYPE_BY_FIRST_CHARACTER.items() for text in entry)
-    )
+    types = _literal_map(_JSON_TYPE_BY_FIRST_CHARACTER)
     json_type = F.coalesce(types[F.substring(F.to_json("value"), 1, 1)], F.lit("number"))
     return fields.groupBy("field_name", json_type.alias("json_type")).agg(
         F.count("*").alias("records"),
@@ -135,6 +146,21 @@ def field_usage(pages: DataFrame) -> DataFrame:
     )
 
 
+def undeclared_values(landed: DataFrame) -> DataFrame:
+    """List as text each non-null value of landed rows that a snapshot's columns cannot hold."""
+    kept = F.col("other_fields")
+    extras = F.create_map(F.lit("type"), "type", F.lit("tag_ids"), F.to_json("tag_ids"))
+    well_typed = F.map_filter(extras, lambda name, _: kept[name].isNull())
+    entries = F.concat(F.map_entries(well_typed), F.coalesce(F.map_entries(kept), F.array()))
+    stream_id = F.when(kept["id"].isNull(), F.col("stream_id"))
+    values = landed.select("timestamp", stream_id, F.inline(entries))
+    return values.toDF("timestamp", "stream_id", "field_name", "value").dropna(subset="value")
+
+
+def _literal_map(entries: Mapping[str, str]) -> Column:
+    return F.create_map(*(F.lit(text) for entry in entries.items() for text in entry))
+
+
 def _is_walked() -> Column:
     return F.col("page_no").between(1, F.col("pages"))
 
@@ -154,17 +180,23 @@ def _with_parsed_page(pages: DataFrame, record_type: str) -> DataFrame:
     """Add `page`: the body as a struct, or null unless the body is exactly one JSON object.
 
     Spark's parsers ignore whatever follows the first value, so the body is put inside an array,
-    where that is an error. The fast parser cannot tell bad JSON from a value of an unexpected type,
-    so the few bodies that it rejects get a second reading as a variant.
+    where that is an error. It lies between two seals that bear its own hash, so it cannot close the
+    array unnoticed. The fast parser cannot tell bad JSON from a value of an unexpected type, so the
+    few bodies that it rejects get a second reading as a variant.
     """
-    bodies = f"array<struct<data: array<{record_type}>, pagination: struct<cursor: string>>>"
-    wrapped = F.concat(F.lit('{"bodies": ['), "body", F.lit("]}"))
+    fields = f"data: array<{record_type}>, pagination: struct<cursor: string>, seal: string"
+    bodies = f"array<struct<{fields}>>"
+    own_hash = F.xxhash64("body").cast("string")
+    seal = F.concat(F.lit('{"seal": "'), own_hash, F.lit('"}'))
+    wrapped = F.concat(F.lit('{"bodies": ['), F.concat_ws(",", seal, "body", seal), F.lit("]}"))
+    first_seal, last_seal = (F.get("parsed", place)["seal"] for place in (0, 2))
+    is_sealed = (F.array_size("parsed") == 3) & (first_seal == own_hash) & (last_seal == own_hash)
     first_reading = F.from_json(wrapped, f"bodies {bodies}, misfit string", _STRICT_JSON)
     second_reading = F.try_variant_get(F.try_parse_json(wrapped), "$.bodies", bodies)
     found = F.when(F.isnull("parsed.misfit"), F.col("parsed.bodies")).otherwise(second_reading)
     return (
         pages.withColumn("parsed", first_reading)
         .withColumn("parsed", found)
-        .withColumn("page", F.when(F.array_size("parsed") == 1, F.get("parsed", 0)))
+        .withColumn("page", F.when(is_sealed, F.get("parsed", 1)))
         .drop("parsed")
     )

@@ -58,6 +58,17 @@ API_RECORD = {
     "is_mature": "boolean",
 }
 
+# Landing notes each row's page, and how many rows its poll has. Other writers' files lack both.
+PROVENANCE = {"page_no": "int", "poll_rows": "bigint"}
+
+LANDED = {
+    **SNAPSHOT,
+    "type": "string",
+    "tag_ids": "array<string>",
+    "other_fields": "map<string,string>",
+    **PROVENANCE,
+}
+
 DASHBOARD_REQUEST = {
     "request_id": "bigint",
     "requested_at": "timestamp",
