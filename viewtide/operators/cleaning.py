@@ -58,10 +58,15 @@ def ingest_cutoff(clock: Column, days: int = INGEST_DAYS) -> Column:
     return shift(floor_to(clock, timedelta(days=1)), timedelta(days=-days))
 
 
-def to_bronze(landed: DataFrame, as_of: datetime, days: int = INGEST_DAYS) -> DataFrame:
+def to_bronze(
+    landed: DataFrame,
+    as_of: datetime,
+    days: int = INGEST_DAYS,
+    columns: schemas.Columns = schemas.BRONZE,
+) -> DataFrame:
     """Keep the declared columns of the landed rows that are not too old on arrival."""
     cutoff = ingest_cutoff(F.lit(as_utc(as_of)), days)
-    return landed.where(F.col("timestamp") >= cutoff).select(*schemas.BRONZE)
+    return landed.where(F.col("timestamp") >= cutoff).select(*columns)
 
 
 def passing(rows: DataFrame, rules: Rules) -> DataFrame:

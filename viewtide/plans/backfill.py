@@ -4,27 +4,22 @@ from pyspark.sql import DataFrame
 
 from viewtide.operators.cleaning import Rules, to_silver, with_poll_date
 from viewtide.operators.totals import game_metrics
-from viewtide.session import run_together
 from viewtide.sources.tables import GOLD, SILVER
 from viewtide.sources.warehouse import Warehouse
+from viewtide.streaming.sinks import in_partitions, partition_values
 
 
 def backfill(warehouse: Warehouse, landed: DataFrame, rules: Rules | None = None) -> DataFrame:
     """Build silver and gold from landed rows of any age and layout, and return the stored gold.
 
-    The dates that the rows cover are replaced, so they must be given whole; other dates stay as
-    they are. A warehouse that `refresh` maintains is refused: its readers go by the stream's own
-    list of files, and would not see the new ones.
+    The dates that the rows cover are replaced, even if none of their rows is valid, so they must be
+    given whole; other dates stay as they are. A warehouse that `refresh` maintains is refused: its
+    readers go by the stream's own list of files, and would not see the new ones.
     """
     if warehouse.is_stream_sink(SILVER):
         raise ValueError(f"{warehouse.root} is kept by refresh: backfill into another folder")
-    silver = with_poll_date(to_silver(landed, rules))
-
-    def write_silver() -> None:
-        warehouse.replace_partitions(SILVER, silver, regroup=False)
-
-    def write_gold() -> None:
-        warehouse.replace_partitions(GOLD, with_poll_date(game_metrics(silver)))
-
-    run_together(warehouse.spark, [write_silver, write_gold])
+    dates = partition_values(with_poll_date(landed), "poll_date") - {None}
+    warehouse.replace_dates(SILVER, with_poll_date(to_silver(landed, rules)), dates)
+    stored = warehouse.read(SILVER).where(in_partitions("poll_date", dates))
+    warehouse.replace_dates(GOLD, with_poll_date(game_metrics(stored)), dates)
     return warehouse.read(GOLD)

@@ -62,7 +62,8 @@ def reconcile(warehouse: Warehouse) -> DataFrame:
     """Check, date by date, that the stored layers agree with each other.
 
     A date is `consistent` if all its bronze rows were judged, the failed expectations account for
-    the rows that silver lacks, and gold holds silver's viewers.
+    the rows that silver lacks, gold holds silver's viewers, and it has no `miscounted_polls`, which
+    have more or fewer rows in bronze than landing wrote for them.
     """
     outcomes = (
         warehouse.read(tables.EXPECTATION_COUNTS)
@@ -73,12 +74,13 @@ def reconcile(warehouse: Warehouse) -> DataFrame:
             F.max("failed").alias("most_failures"),
         )
     )
-    bronze, silver, gold = (
-        warehouse.read(table).groupBy("poll_date")
-        for table in (tables.BRONZE, tables.SILVER, tables.GOLD)
+    polls = warehouse.read(tables.BRONZE).groupBy("poll_date", "timestamp", "poll_rows").count()
+    miscounted = F.count_if(F.col("count") != F.col("poll_rows")).alias("miscounted_polls")
+    silver, gold = (
+        warehouse.read(table).groupBy("poll_date") for table in (tables.SILVER, tables.GOLD)
     )
     layer_totals = [
-        bronze.agg(F.count("*").alias("bronze_rows")),
+        polls.groupBy("poll_date").agg(F.sum("count").alias("bronze_rows"), miscounted),
         outcomes,
         silver.agg(
             F.count("*").alias("silver_rows"), F.sum("viewer_count").alias("silver_viewers")
@@ -89,6 +91,7 @@ def reconcile(warehouse: Warehouse) -> DataFrame:
     dropped = F.col("bronze_rows") - F.col("silver_rows")
     consistent = (
         (F.col("judged_rows") == F.col("bronze_rows"))
+        & (F.col("miscounted_polls") == 0)
         & dropped.between(F.col("most_failures"), F.col("failures"))
         & (F.col("gold_viewers") == F.col("silver_viewers"))
     )

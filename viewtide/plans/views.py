@@ -23,8 +23,16 @@ def refresh_views(
     """Replace views from the stored tables. Periods move with the clock, even without new rows."""
     silver = warehouse.read(tables.SILVER)
     names = warehouse.read(tables.SEEN_NAMES) if warehouse.has_data(tables.SEEN_NAMES) else silver
-    gold = warehouse.read(tables.GOLD)
-    store_views(warehouse, views, silver, as_of, gold=gold, names=names, poll_minutes=poll_minutes)
+    store_views(
+        warehouse,
+        views,
+        silver,
+        as_of,
+        gold=warehouse.read(tables.GOLD),
+        newest_gold=warehouse.read_last_date(tables.GOLD),
+        names=names,
+        poll_minutes=poll_minutes,
+    )
 
 
 def store_views(
@@ -34,17 +42,20 @@ def store_views(
     as_of: datetime,
     *,
     gold: DataFrame | None = None,
+    newest_gold: DataFrame | None = None,
     names: DataFrame | None = None,
     poll_minutes: int = POLL_MINUTES,
 ) -> None:
     """Compute views side by side, all under one clock, and replace the stored ones.
 
-    `gold` and `names` are summaries of `silver`. Where they are at hand, they save reading it.
+    `gold` and `names` are summaries of `silver`, and `newest_gold` is a part of gold that holds its
+    newest poll. Where they are at hand, they save reading history.
     """
     gold = totals.game_metrics(silver) if gold is None else gold
+    newest_gold = gold if newest_gold is None else newest_gold
     names = silver if names is None else names
     definitions = {
-        tables.LATEST_METRICS: partial(totals.latest_metrics, gold),
+        tables.LATEST_METRICS: partial(totals.latest_metrics, newest_gold),
         tables.UNIQUE_STREAMERS: partial(totals.unique_streamers, names),
     }
     for period in Period:

@@ -1,6 +1,7 @@
 SELECT
     timestamp::DATE AS poll_date,
     count(*) AS bronze_rows,
+    0::BIGINT AS miscounted_polls,
     count(*) AS judged_rows,
     count(*) - count(started) AS failures,
     count(started) AS silver_rows,

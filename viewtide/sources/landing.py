@@ -6,18 +6,24 @@ The name ends in the poll's microseconds since the epoch, because local time alo
 summer time ends.
 """
 
+import re
+from collections.abc import Iterator
 from dataclasses import dataclass
+from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtide.functions.instants import HOME_ZONE, wall_clock
 from viewtide.operators.pages import flatten_pages, stamp_snapshots, walked_pages
-from viewtide.sources.storage import broadcast_if_small, list_names
+from viewtide.sources.storage import broadcast_if_small, list_names, visible_names
 
 # A poll is written in runs of this many pages, so a long poll is shared among tasks.
 PAGES_PER_FILE = 2000
 
+_PAGE = ["timestamp", "page_no"]
+_PATTERN_SYNTAX = re.compile(r"[\\*\[\]{},]")
+
 
 def landing_key(instant: Column | str, zone: str = HOME_ZONE) -> Column:
     """Name a poll by its local date and time, such as '2024/3/5/2024-03-05_07-00-09'."""
@@ -64,8 +70,7 @@ class LandingFolder:
         """Write the records of the complete ones among the walked `polls`.
 
         Spark writes to a hidden staging folder, then renames each poll's folder into the place of
-        any earlier attempt. Pass only polls that have not landed: a refresh would take rewritten
-        files for new ones.
+        any earlier attempt. Rows note the time in `landed_at`. No page is split between files.
         """
         sizes = polls.where(F.col("records") > 0).select(
             "poll_ts", "pages", F.col("records").alias("poll_rows")
@@ -77,9 +82,45 @@ class LandingFolder:
             .withColumns(folders)
             .repartition("poll_ts", F.floor(F.col("page_no") / PAGES_PER_FILE))
         )
-        writer = stamp_snapshots(flatten_pages(filed)).write.partitionBy(*folders)
-        writer = writer.options(partitionOverwriteMode="dynamic", compression="gzip")
-        writer.parquet(self.path, mode="overwrite")
+        rows = stamp_snapshots(flatten_pages(filed)).withColumn("landed_at", F.current_timestamp())
+        writer = rows.write.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=0)
+        writer.parquet(self.path, mode="overwrite", partitionBy=list(folders), compression="gzip")
+
+
+def without_taken_pages(landed: DataFrame, taken: DataFrame) -> DataFrame:
+    """Drop the landed rows of the pages that the `taken` rows came from.
+
+    A damaged poll is landed again under new file names, so a reader may meet a page twice. Rows
+    are not compared by value, since repeats count, and rows that name no page always stay.
+    """
+    pages = broadcast_if_small(taken.select(*_PAGE).dropna().distinct())
+    return landed.join(pages, _PAGE, "left_anti")
+
+
+def files_since(spark: SparkSession, landing_dir: str, first_date: date) -> str:
+    """Return a path pattern for the landing folder without the days before a UTC date.
+
+    Only the first date's year and month are looked into. Whatever is not in a dated folder stays.
+    """
+    # In any zone, a poll's local date is at most one day behind.
+    oldest = first_date - timedelta(days=1)
+
+    def recent(folder: str, levels: list[str]) -> Iterator[str]:
+        level, *finer = levels
+        for name in sorted(visible_names(spark, f"{landing_dir}/{folder}")):
+            number = re.fullmatch(rf"{level}=(\d+)", name)
+            age = getattr(oldest, level) - int(number[1]) if number else -1
+            if age == 0 and finer:
+                yield from recent(f"{folder}{name}/", finer)
+            elif age <= 0:
+                yield folder + _PATTERN_SYNTAX.sub("?", name)
+
+    if not any(name.startswith("year=") for name in list_names(spark, landing_dir)):
+        return landing_dir
+    # Naming the oldest day, whether it exists or not, keeps the pattern from being empty.
+    oldest_day = f"year={oldest.year}/month={oldest.month}/day={oldest.day}"
+    paths = {oldest_day, *recent("", ["year", "month", "day"])}
+    return f"{landing_dir}/{{{','.join(sorted(paths))}}}"
 
 
 def _date_folders(instant: Column | str, zone: str) -> dict[str, Column]:

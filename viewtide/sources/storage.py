@@ -81,6 +81,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(path)]
 
 
+def visible_names(spark: SparkSession, folder: str) -> set[str]:
+    """Return the names inside a folder that Spark's readers do not pass over."""
+    return {name for name in list_names(spark, folder) if not name.startswith(("_", "."))}
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents, unless they exist."""
     file_system, path = _locate(spark, folder)

@@ -1,10 +1,12 @@
 """The tables and views that a refresh maintains."""
 
+from functools import partial
+
 from viewtide import schemas
 from viewtide.periods import Period
 from viewtide.sources.warehouse import POLL_DATE, Table
 
-BRONZE = Table("bronze", schemas.BRONZE, POLL_DATE)
+BRONZE = Table("bronze", {**schemas.BRONZE, **schemas.PROVENANCE}, POLL_DATE)
 SILVER = Table("silver", schemas.SILVER, POLL_DATE)
 
 # Gold also counts streams, so that platform totals never have to read silver.
@@ -38,16 +40,18 @@ _STREAMER_BOARD = {
 }
 _TOTALS = {"total_viewers": "bigint", "total_streams": "bigint", "unique_games": "bigint"}
 
-TOP_GAMES = {period: Table(f"top_games_{period.label}", _GAME_BOARD) for period in Period}
+_view = partial(Table, versioned=True)
+
+TOP_GAMES = {period: _view(f"top_games_{period.label}", _GAME_BOARD) for period in Period}
 TOP_STREAMERS = {
-    period: Table(f"top_streamers_{period.label}", _STREAMER_BOARD) for period in Period
+    period: _view(f"top_streamers_{period.label}", _STREAMER_BOARD) for period in Period
 }
 PERIOD_METRICS = {
-    period: Table(f"latest_stream_metrics_{period.label}", {**_TOTALS, "hours_watched": "bigint"})
+    period: _view(f"latest_stream_metrics_{period.label}", {**_TOTALS, "hours_watched": "bigint"})
     for period in Period
 }
-LATEST_METRICS = Table("latest_stream_metrics", _TOTALS)
-UNIQUE_STREAMERS = Table("unique_streamers", {"user_name": "string"})
+LATEST_METRICS = _view("latest_stream_metrics", _TOTALS)
+UNIQUE_STREAMERS = _view("unique_streamers", {"user_name": "string"})
 
 VIEWS = (
     *TOP_GAMES.values(),

@@ -1,22 +1,33 @@
 """A folder of Parquet tables."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from viewtide.schemas import Columns, ddl
 from viewtide.sources import storage
 
 POLL_DATE = {"poll_date": "date"}
 
+_OUTDATED = "_outdated_"
+_VERSION = "version"
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """The folder name, data columns and partition columns of a stored table."""
+    """The folder name, data columns and partition columns of a stored table.
+
+    A `versioned` table is written to a new folder each time it is replaced, and is read from the
+    newest complete one. Readers then never see it partly written, and running reads go on.
+    """
 
     name: str
     columns: Columns
     partitions: Columns | None = None
+    versioned: bool = False
 
     @property
     def partition_names(self) -> list[str]:
@@ -56,8 +67,7 @@ class Warehouse:
 
     def has_data(self, table: Table) -> bool:
         """Tell whether any data file or partition has been written to the table."""
-        names = storage.list_names(self.spark, self.path(table))
-        return any(not name.startswith(("_", ".")) for name in names)
+        return bool(storage.visible_names(self.spark, self.path(table)))
 
     def is_stream_sink(self, table: Table) -> bool:
         """Tell whether a streaming query appends to the table and keeps the list of its files."""
@@ -65,7 +75,23 @@ class Warehouse:
 
     def read(self, table: Table) -> DataFrame:
         """Return the table as it is now."""
-        return self.spark.read.schema(ddl(table.all_columns)).parquet(self.path(table))
+        if not table.versioned:
+            rows = self.spark.read.schema(ddl(table.all_columns)).parquet(self.path(table))
+            outdated = self._outdated_dates(table)
+            return rows.where(~F.col("poll_date").isin(outdated)) if outdated else rows
+        versions = self.published(table, _VERSION)
+        if not versions:
+            raise FileNotFoundError(f"{self.path(table)} has no complete version yet")
+        return self.read_published(table, _VERSION, versions[-1:])
+
+    def read_last_date(self, table: Table) -> DataFrame:
+        """Return the newest `poll_date` partition that has rows, found from the folders' names."""
+        rows = self.read(table)
+        for folder in sorted(storage.visible_names(self.spark, self.path(table)), reverse=True):
+            on_date = rows.where(F.col("poll_date") == F.lit(folder.split("=")[1]).try_cast("date"))
+            if not on_date.isEmpty():
+                return on_date
+        return rows.limit(0)
 
     def read_appended(self, table: Table) -> DataFrame:
         """Return an append-only table as a stream, which yields each row once."""
@@ -73,17 +99,43 @@ class Warehouse:
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self._overwrite(table, rows, "static")
+        if table.versioned:
+            self.publish(table, _VERSION, max(self.published(table, _VERSION), default=0) + 1, rows)
+        else:
+            self._overwrite(table, rows, "static")
 
-    def replace_partitions(self, table: Table, rows: DataFrame, *, regroup: bool = True) -> None:
+    def replace_partitions(self, table: Table, rows: DataFrame) -> None:
         """Replace the partitions that `rows` fall in, and leave the others alone.
 
         Regrouping gives few, evenly sized files and spreads a large partition over many tasks.
-        Rows that already come grouped by partition can do without that shuffle.
         """
-        if regroup:
-            rows = rows.hint("rebalance", *table.partition_names)
-        self._overwrite(table, rows, "dynamic")
+        self._overwrite(table, rows.hint("rebalance", *table.partition_names), "dynamic")
+
+    def replace_dates(self, table: Table, rows: DataFrame, dates: Iterable[date]) -> None:
+        """Replace the given `poll_date` partitions, also those that none of the rows fall in.
+
+        The files of such a date are marked as outdated, and `read` passes over them.
+        """
+        old_files = {day: self._files_on(table, day) for day in dates}
+        self.replace_partitions(table, rows)
+        for day, files in old_files.items():
+            if files and files & self._files_on(table, day):
+                storage.make_marker(self.spark, f"{self.path(table)}/{_OUTDATED}{day}_{min(files)}")
+
+    def publish(self, table: Table, kind: str, number: int, rows: DataFrame) -> None:
+        """Write rows to a numbered folder of the table, and then mark that folder as complete."""
+        self._write_folder(table, f"{kind}={number}", rows)
+        storage.make_marker(self.spark, f"{self.path(table)}/_complete_{kind}_{number}")
+
+    def published(self, table: Table, kind: str) -> list[int]:
+        """Return the numbers of the table's complete folders of one kind, in ascending order."""
+        marks = (name.rpartition("_") for name in storage.list_names(self.spark, self.path(table)))
+        return sorted(int(number) for prefix, _, number in marks if prefix == f"_complete_{kind}")
+
+    def read_published(self, table: Table, kind: str, numbers: Iterable[int]) -> DataFrame:
+        """Return the rows of some of the table's numbered folders."""
+        folders = (f"{self.path(table)}/{kind}={number}" for number in numbers)
+        return self.spark.read.schema(ddl(table.columns)).parquet(*folders)
 
     def register(self, *tables: Table) -> None:
         """Make tables, as they are now, available to `spark.sql` under their names."""
@@ -93,3 +145,16 @@ class Warehouse:
     def _overwrite(self, table: Table, rows: DataFrame, mode: str) -> None:
         writer = rows.select(*table.all_columns).write.option("partitionOverwriteMode", mode)
         writer.parquet(self.path(table), mode="overwrite", partitionBy=table.partition_names)
+
+    def _write_folder(self, table: Table, folder: str, rows: DataFrame) -> None:
+        rows.select(*table.columns).write.parquet(f"{self.path(table)}/{folder}", mode="overwrite")
+
+    def _files_on(self, table: Table, day: date | str) -> set[str]:
+        return storage.visible_names(self.spark, f"{self.path(table)}/poll_date={day}")
+
+    def _outdated_dates(self, table: Table) -> list[date]:
+        """A mark names one of its date's files, so it lapses when the date is written again."""
+        names = storage.list_names(self.spark, self.path(table))
+        marks = (name.split("_", 3)[2:] for name in names if name.startswith(_OUTDATED))
+        days = (day for day, file in marks if file in self._files_on(table, day))
+        return list(map(date.fromisoformat, days))

@@ -3,17 +3,18 @@
 Each step keeps its own progress and reads only what the step before it has newly appended.
 """
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewtide import schemas
 from viewtide.operators import cleaning, totals
 from viewtide.operators.cleaning import Rules, with_poll_date
+from viewtide.periods import as_utc
 from viewtide.session import run_together
 from viewtide.sources.files import stream_files
+from viewtide.sources.landing import files_since, without_taken_pages
 from viewtide.sources.tables import BRONZE, EXPECTATION_COUNTS, GOLD, SEEN_NAMES, SILVER
 from viewtide.sources.warehouse import Warehouse
 from viewtide.streaming import sinks
@@ -28,9 +29,17 @@ def refresh_bronze(
     ingest_days: int = cleaning.INGEST_DAYS,
     files_per_batch: int | None = None,
 ) -> None:
-    """Append newly landed rows to bronze, except those that are too old at `as_of`."""
-    landed = stream_files(warehouse.spark, landing_dir, schemas.BRONZE, files_per_batch)
-    recent = cleaning.to_bronze(landed, as_of, ingest_days)
+    """Append newly landed rows to bronze, except those that are too old at `as_of`.
+
+    Landing dates that are too old are not even listed. A poll that was landed anew counts once.
+    """
+    spark, first_date = warehouse.spark, as_utc(as_of).date() - timedelta(days=ingest_days)
+    files = files_since(spark, landing_dir, first_date)
+    landed = stream_files(spark, files, BRONZE.columns, files_per_batch)
+    recent = cleaning.to_bronze(landed, as_of, ingest_days, BRONZE.columns)
+    if warehouse.has_data(BRONZE):
+        taken = warehouse.read(BRONZE).where(F.col("poll_date") >= first_date)
+        recent = without_taken_pages(recent, taken)
     sinks.append_stream(with_poll_date(recent), warehouse, BRONZE)
 
 
