@@ -23,6 +23,7 @@ ARROW_TYPES = {
     "date": pa.date32(),
     "timestamp": pa.timestamp("us", "UTC"),
     "array<string>": pa.list_(pa.string()),
+    "map<string,string>": pa.map_(pa.string(), pa.string()),
 }
 
 
@@ -133,6 +134,13 @@ def data_files(folder: Path | str) -> dict[Path, int]:
     return {file: file.stat().st_mtime_ns for file in Path(folder).rglob("*.parquet")}
 
 
+def rows_written(folder: Path | str, job: Callable[[], object]) -> int:
+    """Run a job, and count the rows in the Parquet files that it leaves under a folder."""
+    before = data_files(folder).items()
+    job()
+    return sum(pq.read_metadata(file).num_rows for file, _ in data_files(folder).items() - before)
+
+
 def forget_last_commits(warehouse_root: Path | str) -> None:
     """Make each stream look as if it had died after writing its last batch, so that it replays."""
     for commits in Path(warehouse_root).glob("_progress/*/stream/commits"):

@@ -4,8 +4,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_same_table, rows_of, run_sql
+from viewtide import Period, Warehouse
 from viewtide.cli import main
 from viewtide.queries.sql import plain_sql
+from viewtide.sources.tables import TOP_GAMES
 
 CLOCK = ["--as-of", "2024-03-12T18:45:00-05:00"]
 
@@ -16,10 +18,13 @@ def test_land_refresh_dashboard_and_compact(spark, awkward_dir, tmp_path, capsys
     main(["refresh", landing, warehouse, *CLOCK], spark)
     main(["dashboard", warehouse, "--timescale", "Week", *CLOCK, "--output", page], spark)
     main(["reconcile", warehouse], spark)
-    main(["compact", landing, warehouse], spark)
+    main(["compact", landing, warehouse, "--output", str(tmp_path / "dates")], spark)
 
     printed = capsys.readouterr().out
-    assert all(word in printed for word in ("failed", "top_games_week", "true", "last_landed_at"))
+    assert all(word in printed for word in ("failed", "top_games_week", "true"))
+    dates = pq.read_table(tmp_path / "dates").to_pydict()
+    assert sum(dates["row_count"]) == len(run_sql(awkward_dir, plain_sql("land_poll_snapshots")))
+    assert all(dates["last_landed_at"])
     games = [row[1:] for row in rows_of(pq.read_table(page)) if row[0] == "games"]
     expected = run_sql(awkward_dir, plain_sql("pages_to_top_games")).drop_columns("game_id")
     assert sorted(games) == sorted(rows_of(expected))
@@ -39,7 +44,7 @@ def test_backfill_reads_both_layouts(spark, awkward_dir, tmp_path):
     gold = spark.read.parquet(str(tmp_path / "gold_game_metrics"))
     expected = run_sql(awkward_dir, plain_sql("backfill_game_metrics"))
     assert_same_table(gold.select(*expected.column_names), expected)
-    board = spark.read.parquet(str(tmp_path / "top_games_week"))
+    board = Warehouse(spark, str(tmp_path)).read(TOP_GAMES[Period.WEEK])
     assert_same_table(board, run_sql(awkward_dir, plain_sql("top_games", period="week")))
 
 

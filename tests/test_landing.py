@@ -1,17 +1,30 @@
 """Landing polls from stored pages, in one batch and from a stream."""
 
 import json
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import data_files, forget_last_commits, frame, sorted_rows, utc, write_file
-from viewtide import land_polls
-from viewtide.schemas import API_PAGE, SNAPSHOT
+from tests.support import (
+    data_files,
+    forget_last_commits,
+    frame,
+    rows_of,
+    sorted_rows,
+    utc,
+    write_file,
+)
+from viewtide import land_polls, refresh
+from viewtide.operators.audits import intake_ledger
+from viewtide.operators.pages import undeclared_values
+from viewtide.plans.refresh import reconcile
+from viewtide.schemas import API_PAGE, REFRESH_RUN, SNAPSHOT
 from viewtide.sources.files import read_files, stream_files
 from viewtide.sources.landing import LandingFolder
 from viewtide.streaming.assembly import POLL_STATES, assemble_polls
+from viewtide.streaming.compaction import HISTORY, compact_landing
 
 POLL = utc("2024-03-05 13:00:09.25")
 NEXT_POLL = utc("2024-03-05 13:15:00")
@@ -46,6 +59,64 @@ def test_poll_lands_as_gzip_in_a_dated_folder_with_all_its_fields(spark, landing
     assert json.loads(dict(row["other_fields"])["rating"]) == {"n": 1}
 
 
+def test_mistyped_and_new_values_reach_the_history_as_text(spark, warehouse, landing):
+    mistyped = {"viewer_count": "12", "is_mature": 1, "tags": ["x", 2], "tag_ids": "none"}
+    unknown = {"type": "live", "rating": {"z": [1.5, None], "a": "é"}, "blank": None, "title": None}
+    sound = {"viewer_count": 3, "tags": [], "tag_ids": ["t", None], "is_mature": False}
+    pages = [page(1, 7, cursor="c", **mistyped), page(2, "b", **unknown, **sound)]
+    start = datetime.now(UTC)
+    land_pages(spark, landing, pages)
+    compact_landing(warehouse, str(landing))
+
+    history = warehouse.read(HISTORY)
+    assert [row[1:] for row in sorted_rows(undeclared_values(history))] == [
+        ("b", "rating", '{"z":[1.5,null],"a":"é"}'),
+        ("b", "tag_ids", '["t",null]'),
+        ("b", "type", "live"),
+        (None, "id", "7"),
+        (None, "is_mature", "1"),
+        (None, "tag_ids", "none"),
+        (None, "tags", '["x",2]'),
+        (None, "viewer_count", "12"),
+    ]
+    clocks = enumerate([POLL, start, datetime.now(UTC)])
+    runs = [{"run_id": number, "run_at": clock, "succeeded": True} for number, clock in clocks]
+    ledger = intake_ledger(history, frame(spark, runs, REFRESH_RUN))
+    assert sorted_rows(ledger.select("run_id", "new_rows")) == [(0, 0), (1, 0), (2, 2)]
+
+
+@pytest.mark.parametrize("is_damaged_first", [False, True])
+def test_repaired_poll_counts_once(spark, warehouse, landing, monkeypatch, is_damaged_first):
+    monkeypatch.setattr("viewtide.sources.landing.PAGES_PER_FILE", 2)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    live = {"viewer_count": 5, "started_at": "2024-03-05"}
+    pages = [page(number, "a", "a", cursor="c", **live) for number in range(1, 11)] + [page(11)]
+
+    def take_in():
+        refresh(warehouse, str(landing), POLL, views=[])
+        compact_landing(warehouse, str(landing))
+        return rows_of(reconcile(warehouse).select("gold_viewers", "consistent"))[0]
+
+    land_pages(session, landing, pages)
+    lost_file = next(iter(data_files(landing)))
+    if is_damaged_first:
+        lost_file.unlink()
+    assert take_in()[1] != is_damaged_first
+    lost_file.unlink(missing_ok=True)
+    assert land_pages(session, landing, pages) == [("landed", 200, 20)]
+    assert take_in() == (100, True)
+    assert warehouse.read(HISTORY).count() == 20
+
+
+def test_reconciliation_catches_a_doubled_poll(spark, warehouse, landing):
+    land_pages(spark, landing, [page(1, "a")])
+    (file,) = data_files(landing)
+    file.with_name("copy.parquet").write_bytes(file.read_bytes())
+    refresh(warehouse, str(landing), POLL, views=[])
+    assert rows_of(reconcile(warehouse).select("miscounted_polls", "consistent")) == [(1, False)]
+
+
 def test_second_run_lands_only_what_is_missing(spark, landing):
     pages = [page(1, "a", "a"), page(2, "stray"), page(1, "b", cursor="c", poll=NEXT_POLL)]
     assert land_pages(spark, landing, pages) == [("landed", 200, 2), ("failed", 500, 0)]

@@ -17,12 +17,13 @@ from tests.support import (
     utc,
     write_file,
 )
-from viewtide import Period, backfill, refresh
+from viewtide import Dashboard, Period, backfill, refresh
+from viewtide.operators import totals
 from viewtide.operators.cleaning import strict_rules
 from viewtide.plans.refresh import dataset_report, reconcile
 from viewtide.sources import tables
 from viewtide.streaming import layers
-from viewtide.streaming.profiles import PROFILES, update_profiles
+from viewtide.streaming.profiles import read_profiles, update_profiles
 
 
 @pytest.fixture
@@ -81,7 +82,7 @@ def test_incremental_jobs_can_follow_the_stored_silver_table(warehouse, landing)
         write_file(landing / name, [golden.LATECOMER])
         refresh(warehouse, str(landing), golden.AS_OF, views=[])
         update_profiles(warehouse, warehouse.read_appended(tables.SILVER))
-    profiles = warehouse.read(PROFILES).select("user_name", "observations")
+    profiles = read_profiles(warehouse).select("user_name", "observations")
     assert dict(rows_of(profiles)) == {"Ann": 3, "andy": 2, "Bo": 2, "Flo": 1}
 
 
@@ -104,6 +105,79 @@ def test_rules_cutoff_and_poll_interval_can_be_changed(warehouse, landing):
     assert rows_of(warehouse.read(week)) == [(110, 5, 2, 110)]
 
 
+def test_file_is_judged_by_the_clock_of_the_refresh_that_meets_it(warehouse, landing):
+    refresh(warehouse, str(landing), golden.AS_OF, views=[])
+    fresh_only_at_first = snapshot(timestamp=utc("2024-01-25 09:00"))
+    write_file(landing / "late.parquet", [fresh_only_at_first, golden.LATECOMER])
+    refresh(warehouse, str(landing), golden.AS_OF + timedelta(days=3), views=[])
+    by_day = warehouse.read(tables.GOLD).groupBy(F.day("poll_date")).sum("total_viewer_count")
+    assert sorted_rows(by_day) == [(23, 8), (25, 40), (30, 76)]
+
+
+def test_landing_dates_before_the_cutoff_are_never_opened(warehouse, tmp_path):
+    landing = tmp_path / "landing"
+    for old in ("2023/month=12/day=31", "2024/month=1/day=31", "2024/month=2/day=25"):
+        (landing / f"year={old}").mkdir(parents=True)
+        # This file is corrupted on purpose: reading it would fail the refresh.
+        (landing / f"year={old}/rows.parquet").write_bytes(b"PAR1")
+    refresh(warehouse, str(landing), utc("2030-01-01"), views=[])
+
+    folders = ["year=2024/month=2/day=26", "year=2024/month=3/day=5", "year=2025", "by [hand], {1}"]
+    for count, folder in enumerate(folders, start=1):
+        write_file(landing / folder / "rows.parquet", [snapshot(timestamp=utc("2024-02-27"))])
+        os.utime(landing / folder / "rows.parquet", (1e9, 1e9))
+        layers.refresh_bronze(warehouse, str(landing), utc("2024-03-05"))
+        assert warehouse.read(tables.BRONZE).count() == count
+
+
+def test_latest_metrics_read_only_the_newest_date(warehouse, landing, monkeypatch, capsys):
+    latest_metrics = totals.latest_metrics
+
+    def explained(gold):
+        latest_metrics(gold).explain("formatted")
+        return latest_metrics(gold)
+
+    monkeypatch.setattr(totals, "latest_metrics", explained)
+    refresh(warehouse, str(landing), golden.AS_OF, views=[tables.LATEST_METRICS])
+    plan = capsys.readouterr().out
+    assert plan.count("ReadSchema") == plan.count(" = 2024-01-30)]") > 0
+
+
+def test_dashboard_keeps_its_rows_while_a_view_is_replaced(warehouse, landing, monkeypatch):
+    def die_halfway(table, folder, rows):
+        rows.limit(1).write.parquet(f"{warehouse.path(table)}/{folder}")
+        raise OSError("storage is unavailable")
+
+    views, dashboard = [tables.TOP_GAMES[Period.HOUR]], Dashboard(warehouse)
+    with pytest.raises(FileNotFoundError, match="no complete version"):
+        dashboard.top_games()
+    refresh(warehouse, str(landing), golden.AS_OF, views=views)
+    begun_earlier, old_rows = dashboard.top_games(), rows_of(dashboard.top_games())
+
+    write_file(landing / "late.parquet", [golden.LATECOMER])
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(warehouse, "_write_folder", die_halfway)
+        refresh(warehouse, str(landing), golden.AS_OF, views=views)
+    assert rows_of(dashboard.top_games()) == old_rows
+
+    refresh(warehouse, str(landing), golden.AS_OF, views=views)
+    assert rows_of(dashboard.top_games().select("hours_watched")) == [(9,), (9,), (1,)]
+    assert rows_of(begun_earlier) == old_rows != rows_of(dashboard.top_games())
+
+
+def test_backfill_clears_a_date_whose_rows_have_all_become_invalid(spark, warehouse):
+    first, second = utc("2020-01-01 12:00"), utc("2020-01-02 12:00")
+    rows = [snapshot(timestamp=first), snapshot(timestamp=second, viewer_count=1)] * 20
+    backfill(warehouse, frame(spark, rows).repartition(8))
+    assert len(data_files(warehouse.path(tables.SILVER))) == 2
+
+    gold = backfill(warehouse, frame(spark, [snapshot(timestamp=second, started_at="never")]))
+    assert rows_of(gold.select("timestamp", "total_viewer_count")) == [(first, 200)]
+    assert warehouse.read(tables.SILVER).count() == 20
+    assert rows_of(warehouse.read_last_date(tables.GOLD)) == rows_of(gold)
+    assert backfill(warehouse, frame(spark, rows)).count() == 2
+
+
 def test_backfill_replaces_only_the_dates_it_covers(spark, warehouse):
     first, second = utc("2020-01-01 12:00"), utc("2020-01-02 12:00")
     backfill(warehouse, frame(spark, [snapshot(timestamp=first), snapshot(timestamp=second)]))

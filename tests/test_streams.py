@@ -12,6 +12,7 @@ from tests.support import (
     forget_last_commits,
     frame,
     rows_of,
+    rows_written,
     run_selected,
     run_sql,
     snapshot,
@@ -23,9 +24,16 @@ from tests.support import (
 from viewtide.queries.catalog import QUERIES
 from viewtide.queries.inputs import stream_clean
 from viewtide.queries.sql import plain_sql, with_common_tables
+from viewtide.schemas import SNAPSHOT
 from viewtide.streaming.compaction import HISTORY, compact_landing
-from viewtide.streaming.names import NAME_HISTORY, merge_names, update_name_history
-from viewtide.streaming.sessions import SESSIONS, merge_sessions, read_sessions
+from viewtide.streaming.names import merge_names, read_name_history, update_name_history
+from viewtide.streaming.profiles import PROFILE_CHANGES, read_profiles, update_profiles
+from viewtide.streaming.sessions import (
+    SESSION_CHANGES,
+    merge_sessions,
+    read_sessions,
+    update_sessions,
+)
 
 EXACT_JOBS = [
     "gold_game_metrics",
@@ -83,7 +91,7 @@ def test_late_row_joins_two_sessions_across_midnight(spark, warehouse):
 
     apart = [("old", "2024-03-01"), ("a", "2024-03-05 23:20"), ("b", "2024-03-06 00:40")]
     assert len(merge(0, *apart)) == 3
-    old_files = data_files(f"{warehouse.path(SESSIONS)}/end_date=2024-03-01")
+    old_files = data_files(warehouse.path(SESSION_CHANGES))
 
     just_too_late = "2024-03-06 01:20:00.000001"
     assert merge(1, ("a", "2024-03-06 00:00"), ("b", just_too_late)) == [
@@ -92,7 +100,7 @@ def test_late_row_joins_two_sessions_across_midnight(spark, warehouse):
         (utc(just_too_late), utc(just_too_late), 1, 1),
     ]
     assert old_files
-    assert old_files.items() <= data_files(warehouse.path(SESSIONS)).items()
+    assert old_files.items() <= data_files(warehouse.path(SESSION_CHANGES)).items()
 
 
 def test_late_name_splits_a_period_and_loads_can_be_repeated(spark, warehouse):
@@ -102,20 +110,27 @@ def test_late_name_splits_a_period_and_loads_can_be_repeated(spark, warehouse):
     nothing = frame(spark, [])
     for load_no, rows in [(0, steady), (1, late), (1, late), (0, steady), (2, late), (3, nothing)]:
         merge_names(warehouse, rows, load_no)
-    assert sorted_rows(warehouse.read(NAME_HISTORY)) == [
+    assert sorted_rows(read_name_history(warehouse)) == [
         ("u1", 1, "Ann", days[0], days[2]),
         ("u1", 2, "ann", days[2], days[3]),
         ("u1", 3, "Ann", days[3], None),
     ]
 
 
-def test_name_history_from_a_stream_equals_one_from_all_rows(spark, warehouse, tmp_path):
+def test_load_that_was_passed_over_is_refused(spark, warehouse):
+    merge_names(warehouse, frame(spark, [snapshot()]), 2)
+    with pytest.raises(ValueError, match="out of order"):
+        merge_names(warehouse, frame(spark, [snapshot(user_id="u2")]), 1)
+
+
+def test_streamed_name_history_equals_one_from_all_rows(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr("viewtide.streaming.changes.FOLDERS_PER_FOLD", 2)
     rows = awkward_tables()["stream_snapshots"]
     for part in range(3):
         data_dir = write_dataset(tmp_path / "in", {"stream_snapshots": rows[part::3]}, part)
         update_name_history(warehouse, stream_clean(spark, data_dir))
     expected = run_sql(data_dir, plain_sql("streamer_name_history"))
-    assert_same_table(warehouse.read(NAME_HISTORY), expected)
+    assert_same_table(read_name_history(warehouse), expected)
 
 
 def test_compaction_keeps_every_row_and_leaves_other_files_alone(spark, warehouse, tmp_path):
@@ -130,10 +145,62 @@ def test_compaction_keeps_every_row_and_leaves_other_files_alone(spark, warehous
     late = [snapshot(timestamp=utc("2024-03-05 12:00")), snapshot(timestamp=None)]
     write_file(landing / "late.parquet", late)
     landed = data_files(landing)
-    compact_landing(warehouse, str(landing))
+    assert rows_written(warehouse.root, lambda: compact_landing(warehouse, str(landing))) == 2
     forget_last_commits(warehouse.root)
     compact_landing(warehouse, str(landing))
 
-    assert_same_table(warehouse.read(HISTORY).drop("poll_date"), frame(spark, rows + late))
-    assert len(before.items() - data_files(warehouse.path(HISTORY)).items()) == len(late)
+    assert_same_table(warehouse.read(HISTORY).select(*SNAPSHOT), frame(spark, rows + late))
+    assert before.items() < data_files(warehouse.path(HISTORY)).items()
     assert data_files(landing) == landed
+
+
+def test_small_files_merge_and_a_lost_merge_is_repeated(warehouse, tmp_path):
+    def compact(number, row_count):
+        write_file(tmp_path / f"landing/{number}.parquet", [snapshot()] * row_count)
+        compact_landing(warehouse, str(tmp_path / "landing"))
+        return len(data_files(warehouse.path(HISTORY)))
+
+    assert [compact(*step) for step in enumerate([150, 95, 2, 3, 6])] == [1, 2, 3, 3, 3]
+    for file in data_files(warehouse.path(HISTORY)):
+        file.unlink()
+    forget_last_commits(warehouse.root)
+    compact_landing(warehouse, str(tmp_path / "landing"))
+    assert warehouse.read(HISTORY).count() == 256
+
+
+def test_compaction_fails_if_rows_go_missing(warehouse, tmp_path, monkeypatch):
+    replace = warehouse.replace_partitions
+    write_file(tmp_path / "landing/rows.parquet", [snapshot()] * 3)
+
+    def lose_rows(table, rows):
+        replace(table, rows.limit(2))
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="2 rows where 3"):
+        patch.setattr(warehouse, "replace_partitions", lose_rows)
+        compact_landing(warehouse, str(tmp_path / "landing"))
+    compact_landing(warehouse, str(tmp_path / "landing"))
+    assert warehouse.read(HISTORY).count() == 3
+
+
+@pytest.mark.parametrize(
+    ("update", "most_rows"), [(update_profiles, 1), (update_name_history, 4), (update_sessions, 2)]
+)
+def test_one_late_row_causes_few_rows_to_be_written(spark, warehouse, tmp_path, update, most_rows):
+    def deliver(part, rows):
+        data_dir = write_dataset(tmp_path / "in", {"stream_snapshots": rows}, part)
+        update(warehouse, stream_clean(spark, data_dir))
+
+    days = [utc("2024-01-01 12:00") + timedelta(days=number) for number in range(30)]
+    deliver(0, [snapshot(user_id=str(user), timestamp=day) for user in range(20) for day in days])
+    late = snapshot(user_id="3", user_name="Anna", timestamp=days[2] + timedelta(minutes=15))
+    assert 0 < rows_written(warehouse.root, lambda: deliver(1, [late])) <= most_rows
+
+
+def test_folded_profiles_are_read_from_few_files(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr("viewtide.streaming.changes.FOLDERS_PER_FOLD", 2)
+    for part in range(5):
+        data_dir = write_dataset(tmp_path / "in", {"stream_snapshots": [snapshot()]}, part)
+        update_profiles(warehouse, stream_clean(spark, data_dir))
+    assert warehouse.published(PROFILE_CHANGES, "fold2") == [3]
+    assert len(read_profiles(warehouse).inputFiles()) == 2
+    assert rows_of(read_profiles(warehouse).select("observations", "hours_watched")) == [(5, 13)]

@@ -9,7 +9,7 @@ from viewtide.operators import streamers
 from viewtide.periods import as_utc
 from viewtide.queries.inputs import read_clean
 from viewtide.sources.warehouse import Warehouse
-from viewtide.streaming.names import NAME_HISTORY, merge_names
+from viewtide.streaming.names import merge_names, read_name_history
 
 SECOND_LOAD_FROM = datetime(2024, 3, 8, tzinfo=UTC)
 
@@ -31,7 +31,7 @@ def streamer_name_history(
     landed_first = F.col("landed_at") < as_utc(second_load_from)
     merge_names(warehouse, rows.where(landed_first), load_no=0)
     merge_names(warehouse, rows.where(~landed_first), load_no=1)
-    return warehouse.read(NAME_HISTORY)
+    return read_name_history(warehouse)
 
 
 def streamer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:

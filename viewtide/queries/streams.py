@@ -70,4 +70,4 @@ def stream_streamer_profiles(
     """Keep one profile per streamer, with the latest name and lifetime totals."""
     warehouse = Warehouse(spark, out_dir)
     profiles.update_profiles(warehouse, stream_clean(spark, data_dir))
-    return warehouse.read(profiles.PROFILES).drop("named_at", "viewer_sum", "bucket")
+    return profiles.read_profiles(warehouse)

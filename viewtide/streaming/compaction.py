@@ -1,17 +1,34 @@
-"""Folding the many small landed files into a history table with few files per date."""
+"""Folding the many small landed files into a history table with few files per date.
 
-from functools import partial
+A date's rows lie in a few tiers, of which tier n holds fewer than 10^n. New rows join the smallest
+tier that fits them. If it overflows, its old rows move up to the next in the same way. So a late
+row does not cause its whole date to be rewritten.
+"""
 
-from pyspark.sql import DataFrame
+import datetime
+from collections.abc import Collection, Mapping
+from functools import partial, reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtide import schemas
 from viewtide.operators.cleaning import with_poll_date
 from viewtide.sources.files import stream_files
+from viewtide.sources.landing import without_taken_pages
 from viewtide.sources.warehouse import POLL_DATE, Table, Warehouse
 from viewtide.streaming import sinks
 
-HISTORY = Table("snapshot_history", schemas.SNAPSHOT, POLL_DATE)
+HISTORY = Table(
+    "snapshot_history", {**schemas.LANDED, "batch_id": "bigint"}, {**POLL_DATE, "tier": "int"}
+)
+
+Date = datetime.date | None
+Tier = tuple[Date, int]
+
+# The tier that arriving rows are said to come from.
+_ARRIVING = 0
 
 
 def compact_landing(
@@ -19,9 +36,10 @@ def compact_landing(
 ) -> None:
     """Fold every row of the files not yet compacted into the history.
 
-    Only dates that receive rows are rewritten. The landed files stay as they are.
+    All landed columns are kept, and a poll that was landed anew counts once. The landed files, and
+    the dates that receive no rows, stay as they are.
     """
-    landed = stream_files(warehouse.spark, landing_dir, HISTORY.columns, files_per_batch)
+    landed = stream_files(warehouse.spark, landing_dir, schemas.LANDED, files_per_batch)
     sinks.for_each_batch(with_poll_date(landed), warehouse, HISTORY, partial(_fold_in, warehouse))
 
 
@@ -40,13 +58,60 @@ def history_summary(warehouse: Warehouse) -> DataFrame:
 
 
 def _fold_in(warehouse: Warehouse, landed: DataFrame, batch_id: int) -> None:
-    """Rewrite the batch's dates, and fail the batch unless their row counts add up."""
-    landed_rows = dict(landed.groupBy("poll_date").count().collect())
-    touched = sinks.in_partitions("poll_date", set(landed_rows))
-    stored = sinks.rows_before_batch(warehouse, HISTORY, batch_id, touched)
-    warehouse.replace_partitions(HISTORY, landed if stored is None else stored.unionByName(landed))
-
-    expected = sum(landed_rows.values()) + (0 if stored is None else stored.count())
-    written = warehouse.read(HISTORY).where(touched).count()
+    """Merge a batch with its dates' small tiers, and fail it unless the row counts add up."""
+    labels = {"batch_id": F.lit(batch_id).cast("bigint"), "tier": F.lit(_ARRIVING)}
+    rows = _not_compacted(warehouse, landed, batch_id).withColumns(labels)
+    sizes = _tier_sizes(rows)
+    on_dates = sinks.in_partitions("poll_date", {date for date, _ in sizes})
+    touched = _destinations(sizes | _tier_sizes(warehouse.read(HISTORY).where(on_dates)))
+
+    # A repeated batch gets the rows that its first attempt saved, and so makes the same moves.
+    stored = sinks.rows_before_batch(warehouse, HISTORY, batch_id, _in_tiers(touched))
+    if stored is not None:
+        rows, sizes = rows.unionByName(stored), sizes | _tier_sizes(stored)
+    moves = _destinations(sizes)
+    to_each = (
+        F.when(_in_tiers([tier for tier in moves if moves[tier] == number]), number)
+        for number in set(moves.values())
+    )
+    warehouse.replace_partitions(HISTORY, rows.withColumn("tier", F.coalesce(*to_each, "tier")))
+
+    rewritten = _in_tiers([(date, number) for (date, _), number in moves.items()])
+    written, expected = warehouse.read(HISTORY).where(rewritten).count(), sum(sizes.values())
     if written != expected:
         raise RuntimeError(f"Compaction wrote {written} rows where {expected} were expected")
+
+
+def _not_compacted(warehouse: Warehouse, landed: DataFrame, batch_id: int) -> DataFrame:
+    """Drop the pages of earlier batches. After a failure, some are only in the saved copy."""
+    saved = sinks.saved_rows(warehouse, HISTORY)
+    if saved is None and not warehouse.has_data(HISTORY):
+        return landed
+    known = warehouse.read(HISTORY) if saved is None else warehouse.read(HISTORY).unionByName(saved)
+    is_earlier = (F.col("batch_id") < batch_id) & sinks.same_partitions(landed, "poll_date")
+    return without_taken_pages(landed, known.where(is_earlier))
+
+
+def _destinations(sizes: Mapping[Tier, int]) -> dict[Tier, int]:
+    """Tell to which tier the arriving rows go, and the rows of every tier that they disturb."""
+    moves = {}
+    for date in [date for date, number in sizes if number == _ARRIVING]:
+        moving, target = _ARRIVING, len(str(sizes[date, _ARRIVING]))
+        while sizes[date, moving] + sizes.get((date, target), 0) >= 10**target:
+            moves[date, moving] = target
+            moving, target = target, target + 1
+        moves[date, moving] = moves[date, target] = target
+    return moves
+
+
+def _tier_sizes(rows: DataFrame) -> dict[Tier, int]:
+    counted = rows.groupBy("poll_date", "tier").count().collect()
+    return {(date, number): size for date, number, size in counted}
+
+
+def _in_tiers(tiers: Collection[Tier]) -> Column:
+    def in_tier(wanted: int) -> Column:
+        dates = {date for date, number in tiers if number == wanted}
+        return (F.col("tier") == wanted) & sinks.in_partitions("poll_date", dates)
+
+    return reduce(or_, map(in_tier, {number for _, number in tiers}), F.lit(False))

@@ -2,21 +2,24 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtide.functions.instants import utc_date
 from viewtide.operators.cleaning import with_poll_date
 from viewtide.operators.streamers import name_sightings, name_versions
+from viewtide.sources.storage import broadcast_if_small
 from viewtide.sources.warehouse import POLL_DATE, Table, Warehouse
 from viewtide.streaming import sinks
+from viewtide.streaming.changes import ChangeTable
 
 NAME_SIGHTINGS = Table(
     "name_sightings",
     {"user_id": "string", "timestamp": "timestamp", "user_name": "string"},
     {**POLL_DATE, "load_no": "bigint"},
 )
-NAME_HISTORY = Table(
+# A load stores all the periods of just those streamers whose periods it changes.
+NAME_CHANGES = Table(
     "name_history",
     {
         "user_id": "string",
@@ -24,6 +27,7 @@ NAME_HISTORY = Table(
         "user_name": "string",
         "valid_from": "timestamp",
         "valid_to": "timestamp",
+        "load_no": "bigint",
     },
 )
 
@@ -31,31 +35,57 @@ NAME_HISTORY = Table(
 def update_name_history(warehouse: Warehouse, silver: DataFrame) -> None:
     """Merge what has arrived on a stream of clean rows, taking each batch as a load."""
     rows = silver.select(*NAME_SIGHTINGS.columns)
-    sinks.for_each_batch(rows, warehouse, NAME_HISTORY, partial(merge_names, warehouse))
+    sinks.for_each_batch(rows, warehouse, NAME_CHANGES, partial(merge_names, warehouse))
+
+
+def read_name_history(warehouse: Warehouse) -> DataFrame:
+    """Return every streamer's numbered periods under one name."""
+    return _HISTORY.read(warehouse).drop("load_no")
 
 
 def merge_names(warehouse: Warehouse, silver: DataFrame, load_no: int) -> None:
     """Merge a load of clean rows into the history. Merging a load again changes nothing.
 
-    Loads are numbered upward, and one that failed must be repeated before the next.
+    Loads are numbered upward, and one that failed must be repeated before the next. A new load
+    with a number below the newest raises ValueError.
 
     A late row can split a period in two, and where the old name resumes cannot be told from the
-    periods alone, so single sightings are kept as well. Periods that began before the load's first
-    date still begin there; only the sightings from that date on are read again.
+    periods alone, so single sightings are kept as well. They are read again only for streamers
+    whose periods the load contradicts, and only from that moment on.
     """
-    if load_no < sinks.newest_batch(warehouse, NAME_HISTORY):
+    if not _HISTORY.is_due(warehouse, load_no):
         return
-    arrived = with_poll_date(name_sightings(silver)).withColumn("load_no", F.lit(load_no))
+    this_load = F.lit(load_no).cast("bigint")
+    arrived = with_poll_date(name_sightings(silver)).withColumn("load_no", this_load)
     warehouse.replace_partitions(NAME_SIGHTINGS, arrived)
 
-    stored = warehouse.read(NAME_SIGHTINGS)
-    dates = stored.where(F.col("load_no") == load_no).select(F.min("poll_date"))
-    first_date = F.lit(dates.first()[0])
-    sightings = stored.where(F.col("poll_date") >= first_date).select(*NAME_SIGHTINGS.columns)
-
-    settled = first_date.isNull() | (utc_date("valid_from") < first_date)
-    earlier = sinks.rows_before_batch(warehouse, NAME_HISTORY, load_no, settled)
-    if earlier is not None:
-        starts = earlier.select("user_id", F.col("valid_from").alias("timestamp"), "user_name")
-        sightings = sightings.unionByName(starts)
-    warehouse.replace(NAME_HISTORY, name_versions(sightings))
+    sightings, periods = warehouse.read(NAME_SIGHTINGS), read_name_history(warehouse)
+    changed = _first_contradictions(sightings.where(F.col("load_no") == load_no), periods)
+    first_date = F.lit(changed.select(utc_date(F.min("since"))).first()[0])
+    recent = sightings.where(F.col("poll_date") >= first_date).join(changed, "user_id")
+    starts = periods.withColumnRenamed("valid_from", "timestamp").join(changed, "user_id")
+    is_settled = F.col("timestamp") < F.col("since")
+    settled = starts.where(is_settled).select(*NAME_SIGHTINGS.columns)
+    revised = name_versions(settled.union(recent.where(~is_settled).select(*settled.columns)))
+    _HISTORY.append(warehouse, revised.withColumn("load_no", this_load), load_no)
+
+
+def _first_contradictions(sightings: DataFrame, periods: DataFrame) -> DataFrame:
+    """Return as `since` when each streamer is first seen under another name than is stored."""
+    starts = periods.select(
+        "user_id", F.col("valid_from").alias("timestamp"), F.col("user_name").alias("stored_name")
+    )
+    events = starts.unionByName(sightings, allowMissingColumns=True)
+    in_time = Window.partitionBy("user_id").orderBy("timestamp", F.asc_nulls_last("stored_name"))
+    compared = events.withColumn("expected", F.last("stored_name", ignorenulls=True).over(in_time))
+    differs = F.col("user_name").isNotNull() & ~F.col("user_name").eqNullSafe(F.col("expected"))
+    firsts = compared.where(differs).groupBy("user_id").agg(F.min("timestamp").alias("since"))
+    return broadcast_if_small(firsts)
+
+
+def _of_newest_load(periods: DataFrame) -> DataFrame:
+    newest = F.max("load_no").over(Window.partitionBy("user_id"))
+    return periods.withColumn("newest", newest).where("load_no = newest").drop("newest")
+
+
+_HISTORY = ChangeTable(NAME_CHANGES, _of_newest_load)

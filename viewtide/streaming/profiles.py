@@ -6,12 +6,9 @@ from pyspark.sql import functions as F
 from viewtide.functions.measures import hours_watched
 from viewtide.sources.warehouse import Table, Warehouse
 from viewtide.streaming import sinks
+from viewtide.streaming.changes import ChangeTable
 
-# Streamers are hashed into buckets, and a batch rewrites only the buckets it has streamers for.
-# This is part of the stored layout: changing it means rebuilding the table.
-_BUCKETS = 16
-
-PROFILES = Table(
+PROFILE_CHANGES = Table(
     "streamer_profiles",
     {
         "user_id": "string",
@@ -22,20 +19,30 @@ PROFILES = Table(
         "observations": "bigint",
         "max_viewers": "bigint",
         "viewer_sum": "bigint",
-        "hours_watched": "bigint",
     },
-    {"bucket": "int"},
 )
 
 
 def update_profiles(warehouse: Warehouse, silver: DataFrame) -> None:
     """Insert new streamers and update known ones.
 
-    A profile remembers when its name was last seen, so an old row that comes late cannot rename it.
+    A batch writes one row for each of its own streamers. A profile remembers when its name was last
+    seen, so an old row that comes late cannot rename it.
     """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        _PROFILES.append(warehouse, _summarize(batch), batch_id)
+
     known = silver.where(F.col("user_id").isNotNull())
     rows = known.select("user_id", "user_name", "timestamp", "viewer_count")
-    sinks.merge_stream(rows, warehouse, PROFILES, _summarize, _combine)
+    sinks.for_each_batch(rows, warehouse, PROFILE_CHANGES, write)
+
+
+def read_profiles(warehouse: Warehouse) -> DataFrame:
+    """Return one row per streamer."""
+    profiles = _PROFILES.read(warehouse)
+    hours = hours_watched(F.col("viewer_sum"))
+    return profiles.withColumn("hours_watched", hours).drop("named_at", "viewer_sum")
 
 
 def _summarize(batch: DataFrame) -> DataFrame:
@@ -60,6 +67,7 @@ def _combine(profiles: DataFrame) -> DataFrame:
         F.sum("observations").alias("observations"),
         F.max("max_viewers").alias("max_viewers"),
         F.sum("viewer_sum").alias("viewer_sum"),
-        hours_watched(F.sum("viewer_sum")).alias("hours_watched"),
-        F.pmod(F.xxhash64("user_id"), F.lit(_BUCKETS)).cast("int").alias("bucket"),
     )
+
+
+_PROFILES = ChangeTable(PROFILE_CHANGES, _combine)

@@ -1,8 +1,7 @@
 """Streamers' on-air sessions, which outlast reconnects and a missed poll.
 
-Besides the sessions, one row is stored per session and broadcast, so that broadcasts stay exactly
-countable when sessions join. Both tables are partitioned by the date a session ends. New rows
-cannot reach a session that ended well before them, so a batch leaves older dates alone.
+A session is stored as one row per broadcast, so that broadcasts stay exactly countable when
+sessions join. A batch withdraws just the sessions that its rows touch, and adds what they become.
 """
 
 from datetime import timedelta
@@ -11,26 +10,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtide.functions.instants import floor_to, micros, shift, utc_date
-from viewtide.session import run_together
-from viewtide.sources.storage import checkpointed
+from viewtide.sources.storage import broadcast_if_small, checkpointed
 from viewtide.sources.warehouse import Table, Warehouse
 from viewtide.streaming import sinks
+from viewtide.streaming.changes import ChangeTable
 
 SESSION_GAP = timedelta(minutes=40)
 
 _SPAN = {"user_id": "string", "first_seen": "timestamp", "last_seen": "timestamp"}
-_END_DATE = {"end_date": "date"}
+_BROADCAST = {**_SPAN, "stream_id": "string", "observations": "bigint", "peak_viewers": "bigint"}
 
-SESSION_BROADCASTS = Table(
-    "session_broadcasts",
-    {**_SPAN, "stream_id": "string", "observations": "bigint", "peak_viewers": "bigint"},
-    _END_DATE,
-)
-SESSIONS = Table(
-    "streamer_sessions",
-    {**_SPAN, "observations": "bigint", "broadcasts": "bigint", "peak_viewers": "bigint"},
-    _END_DATE,
-)
+# `sign` is 1 for a row that is added and -1 for one that is withdrawn. The statistics on
+# `end_date` let a batch skip the files of sessions that ended long before it.
+SESSION_CHANGES = Table("session_changes", {**_BROADCAST, "end_date": "date", "sign": "bigint"})
+
+_SESSIONS = ChangeTable(SESSION_CHANGES, lambda rows: sinks.adding("sign")(rows).where("sign != 0"))
 
 
 def update_sessions(warehouse: Warehouse, silver: DataFrame, gap: timedelta = SESSION_GAP) -> None:
@@ -41,44 +35,47 @@ def update_sessions(warehouse: Warehouse, silver: DataFrame, gap: timedelta = SE
 
     known = silver.where(F.col("user_id").isNotNull())
     rows = known.select("user_id", "stream_id", "timestamp", "viewer_count")
-    sinks.for_each_batch(rows, warehouse, SESSIONS, write)
+    sinks.for_each_batch(rows, warehouse, SESSION_CHANGES, write)
 
 
 def read_sessions(warehouse: Warehouse) -> DataFrame:
     """Return the stored sessions, those still open included."""
-    return warehouse.read(SESSIONS).dropna(subset="user_id").drop("end_date")
+    broadcasts = _SESSIONS.read(warehouse)
+    return broadcasts.groupBy(*_SPAN).agg(
+        F.sum("observations").alias("observations"),
+        F.count("stream_id").alias("broadcasts"),
+        F.max("peak_viewers").alias("peak_viewers"),
+    )
 
 
 def merge_sessions(
     warehouse: Warehouse, batch: DataFrame, batch_id: int, gap: timedelta = SESSION_GAP
 ) -> None:
     """Start, extend and join stored sessions with one batch of rows."""
-    spans = checkpointed(_broadcast_spans(batch, gap))
-    reach = spans.select(utc_date(shift(F.min("first_seen"), -gap))).first()[0]
-    if reach is None:
+    if not _SESSIONS.is_due(warehouse, batch_id):
         return
-    in_reach = F.col("end_date") >= reach
-    stored = sinks.rows_before_batch(warehouse, SESSION_BROADCASTS, batch_id, in_reach)
-    if stored is not None:
-        spans = spans.unionByName(stored.drop("end_date"))
-
-    broadcasts = checkpointed(_stitch(spans, gap).withColumn("end_date", utc_date("last_seen")))
-    if stored is not None:
-        # A partition is replaced only if it receives a row. Should all of a date's sessions now end
-        # later, the date gets one blank row, which readers skip.
-        had_rows, has_rows = (rows.select("end_date").distinct() for rows in (stored, broadcasts))
-        broadcasts = broadcasts.unionByName(had_rows.subtract(has_rows), allowMissingColumns=True)
-
-    sessions = broadcasts.groupBy(*_SPAN, "end_date").agg(
-        F.sum("observations").alias("observations"),
-        F.count("stream_id").alias("broadcasts"),
-        F.max("peak_viewers").alias("peak_viewers"),
+    spans = checkpointed(_broadcast_spans(batch, gap))
+    old = spans.limit(0)
+    if warehouse.has_data(SESSION_CHANGES):
+        old = checkpointed(_in_reach(_SESSIONS.read(warehouse), spans, gap))
+    added = _stitch(spans.union(old), gap).withColumn("sign", F.lit(1))
+    changes = added.unionByName(old.withColumn("sign", F.lit(-1)))
+    dated = changes.withColumn("end_date", utc_date("last_seen"))
+    _SESSIONS.append(warehouse, _SESSIONS.combine(dated), batch_id)
+
+
+def _in_reach(stored: DataFrame, spans: DataFrame, gap: timedelta) -> DataFrame:
+    """Keep the stored sessions that come within `gap` of their streamer's new spans of some day."""
+    reaches = broadcast_if_small(
+        spans.groupBy(F.col("user_id").alias("streamer"), utc_date("last_seen").alias("day")).agg(
+            shift(F.min("first_seen"), -gap).alias("since"),
+            shift(F.max("last_seen"), gap).alias("until"),
+        )
     )
-    writes = [
-        lambda: warehouse.replace_partitions(SESSION_BROADCASTS, broadcasts),
-        lambda: warehouse.replace_partitions(SESSIONS, sessions),
-    ]
-    run_together(warehouse.spark, writes)
+    first_date = F.lit(reaches.select(utc_date(F.min("since"))).first()[0])
+    overlaps = F.expr("user_id = streamer AND last_seen >= since AND first_seen <= until")
+    recent = stored.where(F.col("end_date") >= first_date)
+    return recent.join(reaches, overlaps, "left_semi").select(*_BROADCAST)
 
 
 def _broadcast_spans(rows: DataFrame, gap: timedelta) -> DataFrame:
@@ -90,7 +87,7 @@ def _broadcast_spans(rows: DataFrame, gap: timedelta) -> DataFrame:
         F.count("*").alias("observations"),
         F.max("viewer_count").alias("peak_viewers"),
     )
-    return spans.select(*SESSION_BROADCASTS.columns)
+    return spans.select(*_BROADCAST)
 
 
 def _stitch(spans: DataFrame, gap: timedelta) -> DataFrame:

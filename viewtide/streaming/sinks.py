@@ -96,6 +96,12 @@ def rows_before_batch(
         if warehouse.has_data(table):
             warehouse.replace(saved, warehouse.read(table).where(wanted))
         storage.make_marker(warehouse.spark, f"{warehouse.path(saved)}/{_BATCH_MARKER}{batch_id}")
+    return saved_rows(warehouse, table)
+
+
+def saved_rows(warehouse: Warehouse, table: Table) -> DataFrame | None:
+    """Return the rows that were last copied aside from a table, if any."""
+    saved = _saved_copy(table)
     return warehouse.read(saved) if warehouse.has_data(saved) else None
 
 
