@@ -15,6 +15,7 @@ from viewtide.sources.files import read_files
 from viewtide.sources.landing import LandingFolder, landing_key
 from viewtide.sources.warehouse import Warehouse
 from viewtide.streaming.assembly import POLL_STATES, assemble_polls
+from viewtide.streaming.compaction import HISTORY, compact_landing
 
 STOPPED_AT = datetime(2024, 3, 10, 8, tzinfo=UTC)
 
@@ -79,5 +80,16 @@ def union_snapshot_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.select(*both.drop(*last).columns, *last)
 
 
+def preserve_api_values(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Land and compact all sound polls, then list the values that no declared column can hold."""
+    warehouse = Warehouse(spark, out_dir)
+    landing = LandingFolder(warehouse.landing_dir)
+    land_missing_polls(read_table(spark, data_dir, "api_pages"), landing)
+    compact_landing(warehouse, landing.path)
+    return pages.undeclared_values(warehouse.read(HISTORY))
+
+
 def _distinct_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "api_pages").dropDuplicates(pages.PAGE_KEY)

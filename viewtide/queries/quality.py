@@ -4,8 +4,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewtide.operators import audits, cleaning, corrections
+from viewtide.operators import audits, cleaning, corrections, drift
 from viewtide.plans.quarantine import QUARANTINE, screen_snapshots
+from viewtide.queries.ingest import union_snapshot_batches
 from viewtide.queries.inputs import AS_OF, SNAPSHOTS, read_clean
 from viewtide.sources.datasets import read_table
 from viewtide.sources.warehouse import Warehouse
@@ -53,3 +54,8 @@ def refresh_intake_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 def corrected_game_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far repeated rows and missed or doubled polls distort each game's hours."""
     return corrections.corrected_game_hours(read_clean(spark, data_dir))
+
+
+def snapshot_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile the landed columns day by day, and measure how far their values shift."""
+    return drift.value_drift(union_snapshot_batches(spark, data_dir))
