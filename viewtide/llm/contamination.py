@@ -101,9 +101,10 @@ def _report(
     scanned = written(_scan(texts.withColumn("digest", text_digest("text")), item_marks))
 
     item_fingerprints = broadcast_if_small(item_marks.select("fingerprint").distinct())
-    hits = scanned.select("digest", F.inline("marks")).join(item_fingerprints, "fingerprint")
+    marks = scanned.select("digest", F.inline("marks")).distinct()
+    hits = marks.join(item_fingerprints, "fingerprint")
     item_windows = _extend(item_marks).select("window", "item_id").distinct()
-    shared = _extend(hits.distinct()).join(broadcast_if_small(item_windows), "window")
+    shared = _extend(hits).join(broadcast_if_small(item_windows), "window")
     found = broadcast_if_small(_spans_and_items(written(shared.drop("window"))))
 
     spans, item_ids = (F.coalesce(name, F.array()) for name in ("spans", "item_ids"))
