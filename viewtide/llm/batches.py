@@ -18,6 +18,7 @@ from viewtide.sources.storage import scratch_folder, write_bytes
 SLICE_BYTES = 4 * 1024 * 1024
 SLICE_ROWS = 4096
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ARCHIVE = "viewtide.zip"
 _shipping = threading.Lock()
 
@@ -56,8 +57,15 @@ def map_batches(
     process: Callable[[Iterable[pa.RecordBatch]], Iterable[pa.RecordBatch]],
     schema: StructType | str,
 ) -> DataFrame:
-    """Apply `mapInArrow`, after making sure that the executors can import this library."""
-    _ship_library(rows.sparkSession)
+    """Apply `mapInArrow`, after making sure that the executors can import this library.
+
+    Unless the session sets its own limit, Arrow batches are made as small as a slice. Spark's
+    default is 16 times that, and both the JVM and Python hold several copies of a batch.
+    """
+    spark = rows.sparkSession
+    _ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
     return rows.mapInArrow(process, schema)
 
 
