@@ -75,9 +75,10 @@ class TfIdf:
     @classmethod
     def learn(cls, texts: DataFrame, length: int, log_base: float) -> "TfIdf":
         """Count shingles over every `text`, and broadcast one factor per counter: 16 MB."""
-        frequencies = np.maximum(document_frequencies(texts, length), 1)
-        rarity = np.log(np.maximum(texts.count() / frequencies, 1), dtype=np.float32)
-        idf = 1 + rarity / np.float32(np.log(log_base))
+        text_count = max(texts.count(), 1)
+        idf = document_frequencies(texts, length)
+        for part in idf.reshape(-1, _COUNTERS_PER_ROW):
+            part[:] = 1 + np.log(text_count / part.clip(1, text_count)) / np.log(log_base)
         return cls(length, texts.sparkSession.sparkContext.broadcast(idf))
 
     def weigh(self, texts: pa.Array) -> Shingles:
@@ -96,9 +97,9 @@ def document_frequencies(texts: DataFrame, length: int) -> np.ndarray:
     """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(COUNTERS, np.int64)
+        counts = np.zeros(COUNTERS, np.uint32)
         for piece in slices(batches, ["text"], SHINGLE_SLICE_BYTES):
-            np.add.at(counts, Shingles.of(piece["text"], length).counters, 1)
+            np.add.at(counts, Shingles.of(piece["text"], length).counters, np.uint32(1))
         return _counter_rows(counts)
 
     def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,7 +112,7 @@ def document_frequencies(texts: DataFrame, length: int) -> np.ndarray:
     parts = map_batches(texts.select("text"), count, schema)
     parts = parts.repartition("start", F.crc32("counts") % _ADDERS_PER_ROW)
     totals = map_batches(map_batches(parts, add_up, schema).repartition("start"), add_up, schema)
-    frequencies = np.zeros(COUNTERS, np.int64)
+    frequencies = np.zeros(COUNTERS, np.float32)
     for start, counts in _read_counter_rows(totals.toArrow().to_batches()):
         frequencies[start : start + _COUNTERS_PER_ROW] = counts
     return frequencies
