@@ -56,8 +56,9 @@ def near_duplicate_classes(
     twice as much as one that is in all. A small base would let a very large group of copies make
     its own shingles so light that its members no longer look alike.
 
-    Null counts as the empty text. A text without words matches only its exact copies. Rows with
-    the same id are one document, rows without an id are left out, and other columns are ignored.
+    Null counts as the empty text. A text without words matches only its exact copies. An id
+    with several texts gets the smallest of their classes, rows without an id are left out, and
+    other columns are ignored.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
@@ -66,19 +67,18 @@ def near_duplicate_classes(
     weighting = TfIdf.learn(texts, shingle_words, idf_base)
     sketches = written(_sketches(texts, weighting, bands, band_samples))
 
-    copies, originals = _split_off_copies(sketches)
-    members = written(_bucket_members(originals))
+    traced = _with_originals(sketches)
+    members = written(_bucket_members(traced.where(F.col("id") == F.col("original"))))
     comparer = _Comparer(written(_only(texts, members).distinct()), weighting, threshold)
     others = members.where(F.col("id") != F.col("centre"))
     links = comparer.links(others.select("centre", "id").toDF("source", "target"))
-    classes = connected_components(copies.unionByName(links))
+    classes = connected_components(links)
     classes = _join_remaining(classes, _unsettled(others, classes), comparer)
 
-    return _with_classes(sketches.select("id").distinct(), classes).select(
-        F.col("id").alias(id_col),
-        "class_id",
-        (F.col("id") != F.col("class_id")).alias("is_duplicate"),
-    )
+    copies = _with_classes(traced.select("id", "original").toDF("copy", "id"), classes)
+    smallest = F.min("class_id")
+    found = copies.groupBy("copy").agg(smallest, F.col("copy") != smallest)
+    return found.toDF(id_col, "class_id", "is_duplicate")
 
 
 def drop_near_duplicates(
@@ -138,7 +138,7 @@ class _Comparer:
         """
         texts = written(_only(self.texts, ids))
         weighting, threshold = self.weighting, self.threshold * (1 - 1e-6)
-        counted = document_frequencies(texts, weighting.length).astype(np.float32)
+        counted = document_frequencies(texts, weighting.length)
         frequencies = texts.sparkSession.sparkContext.broadcast(counted)
 
         def list_rarest(slice_texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
@@ -179,16 +179,14 @@ def _sketches(texts: DataFrame, weighting: TfIdf, bands: int, band_samples: int)
     return with_computed(digested, ["text"], columns, sketch, **_SLICING)
 
 
-def _split_off_copies(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Return links to exact copies from the first document with their text, and all the rest."""
+def _with_originals(sketches: DataFrame) -> DataFrame:
+    """Add `original`, the smallest id that has exactly the same text."""
     by_text = sketches.groupBy("digest").agg(
-        F.min("id").alias("source"), F.count("*").alias("size")
+        F.min("id").alias("original"), F.count("*").alias("size")
     )
-    firsts = broadcast_if_small(by_text.where(F.col("size") > 1).drop("size"))
-    marked = sketches.join(firsts, "digest", "left")
-    is_copy = F.coalesce(F.col("source") != F.col("id"), F.lit(False))
-    copies = marked.where(is_copy).select("source", F.col("id").alias("target"))
-    return copies, marked.where(~is_copy)
+    copied = broadcast_if_small(by_text.where(F.col("size") > 1).drop("size"))
+    traced = sketches.join(copied, "digest", "left")
+    return traced.withColumn("original", F.coalesce("original", "id"))
 
 
 def _bucket_members(sketches: DataFrame) -> DataFrame:
@@ -223,13 +221,21 @@ def _join_remaining(classes: DataFrame, unsettled: DataFrame, comparer: _Compare
         marked = written(_mark_seekers(_with_classes(entries, classes), wave_size))
         links = written(comparer.links(_possible_pairs(marked)))
         if not links.isEmpty():
-            classes = connected_components(links.union(classes))
+            classes = _merged(classes, links)
         waiting = marked.where(~F.col("seeks"))
         if waiting.where("is_stray").isEmpty():
             return classes
         entries, wave_size = waiting.select(*entries.columns), wave_size * _WAVE_GROWTH
 
 
+def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """Join the classes that links connect. The graph search sees only those, each as one node."""
+    for end in links.columns:
+        links = _relabelled(links, end, classes)
+    mergers = connected_components(links)
+    return written(mergers.unionByName(_relabelled(classes, "component", mergers)).distinct())
+
+
 def _mark_seekers(entries: DataFrame, wave_size: int) -> DataFrame:
     """Drop entries that can have no partner, and let about `wave_size` per shingle seek one."""
     by_class = entries.groupBy("shingle", "class_id").agg(
@@ -264,8 +270,13 @@ def _possible_pairs(marked: DataFrame) -> DataFrame:
 
 
 def _with_classes(rows: DataFrame, classes: DataFrame) -> DataFrame:
-    labelled = rows.join(classes.toDF("id", "class_id"), "id", "left")
-    return labelled.withColumn("class_id", F.coalesce("class_id", "id"))
+    return _relabelled(rows.withColumn("class_id", F.col("id")), "class_id", classes)
+
+
+def _relabelled(rows: DataFrame, column: str, classes: DataFrame) -> DataFrame:
+    """Replace the ids in a column by their classes. An id without links is its own class."""
+    labelled = rows.join(classes.toDF(column, "label"), column, "left")
+    return labelled.withColumn(column, F.coalesce("label", column)).drop("label")
 
 
 def _only(texts: DataFrame, wanted: DataFrame) -> DataFrame:
