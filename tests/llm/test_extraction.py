@@ -38,9 +38,11 @@ def own_text(markup):
         ("<div class=story><p>intro<table><tr><td>1<td>2<tr><td>3</table></div>", "intro\n1\n2\n3"),
         ("<nav>only</nav><footer>furniture</footer>", ""),
         (f"<![if x]>a<![<b>&#{'9' * 5000};", "a\N{REPLACEMENT CHARACTER}"),
+        ("<p>a<noscript><p>enable scripts</p></noscript> b < c<!-- never <b>closed", "a b < c"),
+        ("cut" + "<a " * 200_000, "cut"),
         ("<div>" * 5000 + "deep", "deep"),
     ],
-    ids=range(14),
+    ids=range(16),
 )
 def test_one_page(markup, text):
     assert own_text(markup) == text

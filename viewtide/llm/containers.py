@@ -38,6 +38,7 @@ _INCIDENTAL = re.compile(r"(?:has|is|no|with|tag|category)[-_]|(?:active|even|od
 # Numbers that tell one page from another. Those of grid columns tell elements apart, and stay.
 _SERIAL = re.compile(r"(?<!col)(?<!col-..)[-_]\d+|\d{3,}")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_TAG_START = re.compile(r"<[A-Za-z/!?]")
 _OVERLONG_NUMBER = re.compile(r"&#[0-9]{100,};?")
 
 _PATH_CHARS = 400
@@ -114,7 +115,7 @@ class Page(HTMLParser):
         """Open an element, after closing those that cannot contain it."""
         if tag in ("html", "head", "body"):
             return
-        if tag in _BLOCKS and self._open_tags["p"]:
+        if tag in _BLOCKS and self._open_tags["p"] and not any(map(self._open_tags.get, _UNSHOWN)):
             self._close_through("p")
         while self._open[-1][0] in _ENDS.get(tag, ()):
             self._close_through(self._open[-1][0])
@@ -203,9 +204,14 @@ class Page(HTMLParser):
 
 
 def _parsable(html: str) -> str:
-    """Respell what Python's parser gives up on as what browsers take it for."""
-    comments_marked = html.removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<! [")
-    return _OVERLONG_NUMBER.sub("\N{REPLACEMENT CHARACTER}", comments_marked)
+    """Respell what Python's parser fails or stalls on as what browsers take it for.
+
+    A tag that the page's end cuts off is dropped, and an open comment runs to the end.
+    """
+    html = html.removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<! [")
+    if cut_off := _TAG_START.search(html, html.rfind(">") + 1):
+        html = html[: cut_off.start()]
+    return _OVERLONG_NUMBER.sub("\N{REPLACEMENT CHARACTER}", html) + "<!-- -->"
 
 
 def _names(attributes: dict[str, str | None]) -> list[str]:
