@@ -140,7 +140,9 @@ def _word_pattern(steps: list[Mapping]) -> regex.Pattern:
             {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
             {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
         ]:
-            return regex.compile(pattern)
+            compiled = regex.compile(pattern)
+            if not compiled.groups and not compiled.match(""):
+                return compiled
     raise ValueError(f"Unsupported pre-tokenizer: {steps}")
 
 
