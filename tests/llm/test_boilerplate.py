@@ -51,3 +51,5 @@ def test_repeated_rows_are_pages_of_their_own_and_no_rows_give_none(spark):
     for count in (0, 5):
         pages = table(spark, "documents", [(1, "same", None, "a")] * count)
         assert rows_of(drop_boilerplate_lines(pages)) == [(1, "", None, "a", None, 1)] * count
+        spared = drop_boilerplate_lines(pages, copies_count_once=True)
+        assert rows_of(spared) == [(1, "same", None, "a", None, 0)] * count

@@ -12,7 +12,7 @@ PLANTED = [
     (21, "", "xx", "site"),
     (22, "12 34", "xx", "site"),
     (23, "λόγος", None, "site"),
-    (30, CLEAN[0][1], "xx", "elsewhere"),
+    *[(30, CLEAN[0][1], "xx", "site")] * 9,
     (31, f"{CLEAN[1][1]} more", "yy", None),
     (40, f"{prose('other', 50)} {ITEM}", "xx", "site"),
     *[(50, prose("long", 100_000, "yy"), None, None)] * 2,
@@ -29,7 +29,7 @@ def test_each_stage_removes_what_it_should(spark, tmp_path):
         gone = docs.select("doc_id").exceptAll(result.select("doc_id"))
         docs, removed[name] = result, [no for (no,) in sorted_rows(gone)]
 
-    assert list(removed.values()) == [[20, 21, 22, 23], [], [30, 31, 50], [40], []]
+    assert list(removed.values()) == [[20, 21, 22, 23], [], [*[30] * 9, 31, 50], [40], []]
     found = sorted_rows(docs)
     assert [row[:5] for row in found[:-1]] == [(*row, len(row[1])) for row in CLEAN]
     assert found[-1][2] == "yy"

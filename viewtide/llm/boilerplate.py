@@ -20,6 +20,7 @@ def drop_boilerplate_lines(
     text_col: str = "text",
     max_ratio: float = 0.01,
     min_pages: int = 5,
+    copies_count_once: bool = False,
 ) -> DataFrame:
     """Remove from each text the lines that are on more than `max_ratio` of its host's pages.
 
@@ -27,13 +28,20 @@ def drop_boilerplate_lines(
     per page, without the blanks around it, and is removed wherever it occurs on that host. A line
     exactly at the ratio stays, and so do blank lines. Other lines keep their order and spelling.
 
+    A page that is copied often enough loses all its lines. With `copies_count_once`, a host's pages
+    with the same lines count as one, which leaves such copies to document deduplication.
+
     Every row is a page and is kept, also a repeated row or one that loses all its lines. Null
     texts stay null, and pages without a host stay as they are. The result has the input's columns
     and `n_dropped`, the number of lines removed, which replaces an input column of that name.
     """
     host, text = F.col(host_col).cast("string"), F.col(text_col).cast("string")
     hosted = pages.select(host.alias("host"), text.alias("text")).dropna(subset="host")
-    boilerplate = broadcast_if_small(_boilerplate(hosted, max_ratio, min_pages))
+    different = F.array_distinct(F.array_compact(_line_keys(F.col("text"))))
+    counted = hosted.select("host", different.alias("lines"))
+    if copies_count_once:
+        counted = counted.distinct()
+    boilerplate = broadcast_if_small(_boilerplate(counted, max_ratio, min_pages))
 
     lines = hosted.withColumn("page", _page_key(F.col("host"), F.col("text"))).select(
         "host", "page", F.posexplode(_line_keys(F.col("text"))).alias("place", "line")
@@ -53,11 +61,11 @@ def drop_boilerplate_lines(
     return marked.withColumns(cleaned).drop(page, places, split)
 
 
-def _boilerplate(hosted: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
+def _boilerplate(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
     """Return the `host` and `line` key of every line that is too common on its host."""
-    totals = hosted.groupBy("host").agg(F.count("*").alias("host_pages"))
-    different = F.array_distinct(F.array_compact(_line_keys(F.col("text"))))
-    lines = hosted.select("host", F.explode(different).alias("line"))
+    totals = pages.groupBy("host").agg(F.count("*").alias("host_pages"))
+    # An inner explode would make Spark add a filter for empty pages, which splits each text again.
+    lines = pages.select("host", F.explode_outer("lines").alias("line")).dropna()
     counts = lines.groupBy("host", "line").agg(F.count("*").alias("pages"))
     frequent = counts.where(F.col("pages") >= min_pages).join(broadcast_if_small(totals), "host")
     return frequent.where(F.col("pages") / F.col("host_pages") > max_ratio).select("host", "line")
