@@ -37,9 +37,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that are too common in a source, and count `n_chars` again.
 
-    Every document stays. One without a text or a source keeps its text as it is.
+    Every document stays. One without a text or a source keeps its text as it is. Copies count once,
+    or a document that is copied often would be emptied before the next stage can keep one of them.
     """
-    cleaned = drop_boilerplate_lines(docs.select(*DOCUMENT_COLUMNS))
+    cleaned = drop_boilerplate_lines(docs.select(*DOCUMENT_COLUMNS), copies_count_once=True)
     return cleaned.withColumn("n_chars", F.length("text").cast("bigint")).select(*DOCUMENT_COLUMNS)
 
 
