@@ -77,7 +77,7 @@ def test_empty_tables(spark, model):
 
 def test_model_is_bounded_and_ignores_copies_and_order(spark, model, monkeypatch):
     crowded = table(spark, "documents", LABELLED[::-1] + LABELLED[:1] * 500).repartition(5)
-    assert np.array_equal(learn_languages(crowded)["xx"].moves, model["xx"].moves)
+    assert learn_languages(crowded) == model
     assert learn_languages(crowded, sample_bytes=300)["xx"].text_bytes < 520
     monkeypatch.setattr(languages, "MODEL_LIMIT_BYTES", 1000)
     with pytest.raises(ValueError, match="too many languages"):

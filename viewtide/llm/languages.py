@@ -7,7 +7,9 @@ between individual sequences", 1993). The language that needs the fewest wins.
 """
 
 import string
+import zlib
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -16,12 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtide.llm.batches import places_in, utf8_buffer, with_computed
-from viewtide.llm.sampling import gather_passages, sample_texts
+from viewtide.llm.sampling import gather_passages, sample_per_label
 from viewtide.llm.words import SPACE, folding
 from viewtide.sources.storage import checkpointed
 
 UNDETERMINED = "und"
-MODEL_LIMIT_BYTES = 512 * 1024 * 1024
+MODEL_LIMIT_BYTES = 128 * 1024 * 1024
 
 # Texts are parsed in blocks of this many bytes, side by side. No phrase spans two blocks.
 BLOCK_BYTES = 256
@@ -36,11 +38,18 @@ _UNSEEN_COST = 2.0
 
 @dataclass(frozen=True)
 class Automaton:
-    """The suffix automaton of a training text: rows of state, byte and next state, from state 0."""
+    """The suffix automaton of a training text, compressed for its way to the executors."""
 
-    moves: np.ndarray
+    packed: bytes
     text_bytes: int
 
+    @cached_property
+    def moves(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The state, byte and next state of every move. Parsing starts in state 0."""
+        numbers = np.frombuffer(zlib.decompress(self.packed), np.int32)
+        steps, symbols, targets = numbers.reshape(3, -1)
+        return steps.cumsum(dtype=np.int32), symbols.astype(np.uint8), targets.copy()
+
     def count_phrases(self, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Parse each column of `blocks`, and count its matched phrases and its unseen bytes."""
         table, column_of, unseen_column = self._parsing_table()
@@ -57,7 +66,7 @@ class Automaton:
 
         An entry is twice the offset of the next state's row, plus one if a phrase begins.
         """
-        states, symbols, targets = self.moves.T
+        states, symbols, targets = self.moves
         alphabet = symbols[states == 0]
         unseen_column, width = len(alphabet), len(alphabet) + 2
         column_of = np.full(256, unseen_column, np.int32)
@@ -90,17 +99,16 @@ def learn_languages(
     labelled = docs.select(
         F.col(label_col).cast("string").alias("label"), F.col(text_col).cast("string").alias("text")
     ).where(F.col("label").isNotNull() & F.col("text").rlike(_LETTER))
-    passages = gather_passages(sample_texts(labelled, sample_docs), _PASSAGE_CHARS, sample_bytes)
+    sample = sample_per_label(labelled, "text", sample_docs)
+    passages = gather_passages(sample, _PASSAGE_CHARS, sample_bytes)
     training = passages.select("label", F.array_join("passages", " ").alias("text"))
 
-    columns = {"moves": "binary", "text_bytes": "bigint"}
+    columns = {"packed": "binary", "text_bytes": "bigint"}
     built = checkpointed(with_computed(training, ["text"], columns, _build, keep_inputs=False))
-    if (built.select(F.sum(F.length("moves"))).first()[0] or 0) > MODEL_LIMIT_BYTES:
+    if (built.select(F.sum(F.length("packed"))).first()[0] or 0) > MODEL_LIMIT_BYTES:
         raise ValueError("There are too many languages for this sample_bytes; lower it")
-    return {
-        label: Automaton(np.frombuffer(moves, np.int32).reshape(-1, 3), text_bytes)
-        for label, moves, text_bytes in sorted(built.collect())
-    }
+    languages = sorted(built.collect())
+    return {label: Automaton(bytes(packed), text_bytes) for label, packed, text_bytes in languages}
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
@@ -143,13 +151,15 @@ def suffix_automaton(text: bytes) -> Automaton:
                 moves[state][byte] = split
                 state = suffix[state]
     listed = ((state, *move) for state, own in enumerate(moves) for move in own.items())
-    return Automaton(np.fromiter(listed, (np.int32, 3)), len(text))
+    numbers = np.fromiter(listed, (np.int32, 3)).T
+    numbers[0] = np.diff(numbers[0], prepend=0)
+    return Automaton(zlib.compress(numbers.tobytes(), level=1), len(text))
 
 
 def _build(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     letters, lengths = _letters(texts)
     automata = (suffix_automaton(own.tobytes()) for own in np.split(letters, lengths.cumsum()[:-1]))
-    return pa.array([automaton.moves.tobytes() for automaton in automata], pa.binary()), lengths
+    return pa.array([automaton.packed for automaton in automata], pa.binary()), lengths
 
 
 def _identify(texts: pa.Array, model: LanguageModel) -> tuple[pa.Array, np.ndarray]:

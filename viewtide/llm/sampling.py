@@ -1,6 +1,6 @@
 """Bounded, repeatable samples of labelled text, for fitting the classifiers.
 
-A sample depends only on which texts have which labels, not on ids, row order or partitioning.
+A sample depends only on which values have which labels, not on row order or partitioning.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -12,18 +12,18 @@ from viewtide.sources.storage import broadcast_if_small
 _OVERDRAW = 2
 
 
-def sample_texts(labelled: DataFrame, size: int) -> DataFrame:
-    """Draw up to `size` different `text` values per `label`, numbered from 1 in `place`.
+def sample_per_label(labelled: DataFrame, column: str, size: int) -> DataFrame:
+    """Draw up to `size` different values of a column per `label`, numbered from 1 in `place`.
 
     Rows are thinned out where they are read, so that about twice the sample is shuffled, however
     many rows or copies a label has.
     """
     chances = labelled.groupBy("label").agg(
-        (_OVERDRAW * size / F.approx_count_distinct("text")).alias("chance")
+        (_OVERDRAW * size / F.approx_count_distinct(column)).alias("chance")
     )
     drawn = labelled.join(broadcast_if_small(chances), "label")
-    drawn = drawn.where(hash_share("text") < F.col("chance")).select("label", "text").distinct()
-    place = F.row_number().over(Window.partitionBy("label").orderBy(hash_share("text"), "text"))
+    drawn = drawn.where(hash_share(column) < F.col("chance")).select("label", column).distinct()
+    place = F.row_number().over(Window.partitionBy("label").orderBy(hash_share(column), column))
     return drawn.withColumn("place", place).where(F.col("place") <= size)
 
 
