@@ -3,7 +3,15 @@
 import numpy as np
 import pytest
 
-from tests.llm.support import ODD_TEXTS, documents, prose, read_rows, with_clashes, write_corpus
+from tests.llm.support import (
+    ODD_TEXTS,
+    documents,
+    prose,
+    read_rows,
+    table,
+    with_clashes,
+    write_corpus,
+)
 from tests.support import rows_of, sorted_rows
 from viewtide.llm.quality import learn_quality, score_quality
 from viewtide.llm.queries import quality_scores
@@ -18,8 +26,9 @@ TEXTS = [(prose(no, 150), 1) if no % 4 else (junk(no, 150), 0) for no in range(1
 
 
 def learn(spark, rows):
-    labelled = spark.createDataFrame(rows, "text string, quality int")
-    return learn_quality(with_clashes(labelled, "label place chance"))
+    docs = documents(spark, [text for text, _ in rows])
+    labels = table(spark, "labels", enumerate(label for _, label in rows))
+    return learn_quality(*(with_clashes(own, "id label place chance") for own in (docs, labels)))
 
 
 def scores(spark, model, texts):

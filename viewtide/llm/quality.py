@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtide.llm.batches import utf8_values, with_computed
-from viewtide.llm.sampling import gather_passages, sample_texts
+from viewtide.llm.sampling import gather_passages, sample_per_label
 from viewtide.sources.storage import written
 
 BAD, GOOD = 0, 1
@@ -41,25 +41,32 @@ class QualityModel:
 
 def learn_quality(
     docs: DataFrame,
+    labels: DataFrame,
     *,
+    id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "quality",
     sample_docs: int = 2000,
     sample_bytes: int = 4 * 1024 * 1024,
     dictionary_bytes: int = 512 * 1024,
 ) -> QualityModel:
-    """Fit a model on up to `sample_docs` different texts of each label, 0 (bad) and 1 (good).
+    """Fit a model on up to `sample_docs` documents of each label, 0 (bad) and 1 (good).
 
-    Half of them calibrate the score. The other half supplies up to `sample_bytes` per label for
-    the dictionaries. Rows with another label or no text are left out. With too few texts to
-    calibrate on both labels, every score is the smoothed share of good rows: a half for no rows.
+    Half of their different texts calibrate the score. The other half supplies up to `sample_bytes`
+    per label for the dictionaries. Other labels, null ids and documents without text are left out.
+    With too few texts to calibrate on both labels, every score is the smoothed share of good
+    labels, which is a half if there are none.
     """
-    label, text = F.col(label_col).try_cast("int"), F.col(text_col).cast("string")
-    usable = docs.where(label.isin(BAD, GOOD) & (text != ""))
-    labelled = usable.select(label.alias("label"), text.alias("text"))
-    counted = dict(labelled.groupBy("label").count().collect())
+    marked = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
+    marked = marked.where(F.col("label").isin(BAD, GOOD)).dropna()
+    counted = dict(marked.groupBy("label").count().collect())
     row_counts = np.array([counted.get(BAD, 0), counted.get(GOOD, 0)])
-    sample = written(sample_texts(labelled, sample_docs))
+
+    # The ids are drawn first. They are at most twice `sample_docs`, so no text is shuffled to join.
+    drawn = F.broadcast(sample_per_label(marked, "id", sample_docs))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    labelled = written(texts.where(F.col("text") != "").join(drawn, "id").select("label", "text"))
+    sample = sample_per_label(labelled, "text", sample_docs)
     calibrates = F.col("place") % 2 == 0
 
     def train(lists: pa.Array) -> list[pa.Array]:

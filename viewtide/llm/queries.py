@@ -22,7 +22,7 @@ from viewtide.llm.quality import learn_quality, score_quality
 from viewtide.llm.sharding import Shards, reshard, row_size
 from viewtide.llm.vocabulary import Vocabulary
 from viewtide.sources.datasets import table_path
-from viewtide.sources.storage import broadcast_if_small, scratch_folder
+from viewtide.sources.storage import scratch_folder
 
 SHARD_COUNT = 24
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -117,8 +117,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the quality of every document, from the labels of those not held out."""
     docs = read_corpus_table(spark, data_dir)
     texts = docs.select("doc_id", is_held_out().alias("held_out"), "text")
-    labels = read_corpus_table(spark, data_dir, "labels").select("doc_id", "quality")
-    model = learn_quality(texts.join(broadcast_if_small(labels.where(~is_held_out())), "doc_id"))
+    model = learn_quality(docs, read_corpus_table(spark, data_dir, "labels").where(~is_held_out()))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return score_quality(texts, model).select("doc_id", "held_out", "score", predicted)
 
