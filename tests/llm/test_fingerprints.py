@@ -1,15 +1,13 @@
 """Fingerprints follow the multiset of paragraphs, and can be edited without the text."""
 
 import struct
-from hashlib import sha256, shake_128
-from random import Random
+from hashlib import shake_128
 
 import pytest
 
-from tests.llm.support import ODD_TEXTS, documents, prose, with_clashes, write_corpus
+from tests.llm.support import ODD_TEXTS, documents, with_clashes, write_corpus
 from tests.support import sorted_rows
 from viewtide.llm.fingerprints import LANES, apply_edits, with_fingerprints, with_likeness
-from viewtide.llm.neighbours import with_next_value
 from viewtide.llm.queries import document_fingerprints
 
 
@@ -54,25 +52,7 @@ def test_likeness_estimates_the_share_of_common_paragraphs(spark):
     assert found == [1, pytest.approx(0.7, abs=0.15), pytest.approx(0, abs=0.25), 0, 1]
 
 
-@pytest.mark.parametrize("count", [1, 2, 2000])
-def test_next_value_wraps_around_however_ids_are_spread(spark, count):
-    random = Random(count)
-    ids = sorted({random.getrandbits(random.choice([12, 64])) - 2**63 for _ in range(count)})
-    rows = spark.createDataFrame([(no, str(no)) for no in ids], ["range", "id"]).repartition(3)
-    expected = [(no, str(no), str(ids[(place + 1) % len(ids)])) for place, no in enumerate(ids)]
-    assert sorted_rows(with_next_value(rows, "range", "id")) == expected
-
-
-def test_query_splices_each_document_with_the_next(spark, tmp_path):
-    given = [*ODD_TEXTS, lines(range(40)), prose(1, 3), prose(1, 3)]
-    data_dir = write_corpus(tmp_path, documents=[(7 * no, text) for no, text in enumerate(given)])
-    texts = [text or "" for text in given]
-    expected = []
-    for no, (text, following) in enumerate(zip(texts, texts[1:] + texts[:1], strict=True)):
-        edited = text[: len(text) - len(text) // 2] + following[: len(text) // 2]
-        digest = sha256(edited.encode()).hexdigest()
-        expected.append((7 * no, len(text), digest, *map(plain_fingerprint, (text, edited))))
-    found = sorted_rows(document_fingerprints(spark, data_dir))
-    assert [row[:5] for row in found] == expected
-    assert found[-2][-1] == 1
-    assert document_fingerprints(spark, write_corpus(tmp_path / "empty")).count() == 0
+@pytest.mark.parametrize("texts", [[], ODD_TEXTS])
+def test_query_fingerprints_every_document(spark, tmp_path, texts):
+    found = document_fingerprints(spark, write_corpus(tmp_path, documents=enumerate(texts)))
+    assert sorted_rows(found) == list(enumerate(map(plain_fingerprint, texts)))

@@ -21,6 +21,17 @@ def url_host(url: Column | str) -> Column:
     return F.nullif(F.lower(F.regexp_extract(url, _URL_HOST, 1)), F.lit(""))
 
 
+def last_not_above(ascending: Column, value: Column) -> Column:
+    """Find by binary search the position of the last element that is at most the value, or 0."""
+
+    def advance(position: Column, power: Column) -> Column:
+        ahead = position + F.call_function("shiftleft", F.lit(1), power)
+        return F.when(F.get(ascending, ahead) <= value, ahead).otherwise(position)
+
+    powers = F.sequence(F.floor(F.log2(F.array_size(ascending))).cast("int"), F.lit(0))
+    return F.aggregate(powers, F.lit(0), advance)
+
+
 def unused_name(rows: DataFrame, wanted: str) -> str:
     """Return a name for a working column that none of the caller's columns has."""
     taken = {name.lower() for name in rows.columns}

@@ -17,7 +17,6 @@ from viewtide.llm.extraction import extract_main_text
 from viewtide.llm.fingerprints import with_fingerprints
 from viewtide.llm.languages import identify_languages, learn_languages
 from viewtide.llm.near_duplicates import near_duplicate_classes
-from viewtide.llm.neighbours import with_next_value
 from viewtide.llm.quality import learn_quality, score_quality
 from viewtide.llm.sharding import Shards, reshard, row_size
 from viewtide.llm.vocabulary import Vocabulary
@@ -75,24 +74,9 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprint every document, and compare it with the next one and with a splice of the two.
-
-    The splice has the start of the next document in place of this one's second half. The two
-    likenesses show how far fingerprints tell an edited text from an unrelated one.
-    """
-    docs = read_corpus_table(spark, data_dir).fillna("", "text")
-    half = F.floor(F.length("text") / 2)
-    edited = F.concat(F.left("text", F.length("text") - half), F.left("next", half))
-    versions = with_next_value(docs, "doc_id", "text").withColumn("edited", edited)
-    return with_fingerprints(versions, compared_with=["edited", "next"]).select(
-        "doc_id",
-        _n_chars(),
-        F.sha2("edited", 256).alias("edited_sha256"),
-        "fingerprint",
-        "edited_fingerprint",
-        "near_edited",
-        "near_next",
-    )
+    """Give every document a fingerprint that does not depend on the order of its paragraphs."""
+    texts = read_corpus_table(spark, data_dir).select("doc_id", "text")
+    return with_fingerprints(texts).drop("text")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
