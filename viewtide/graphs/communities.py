@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtide.functions.measures import sum_or_zero
+from viewtide.operators.skew import salted_join
 from viewtide.sources.storage import broadcast_if_small, written
 
 # Sums of fractions differ by up to this much from run to run, so a smaller rise is no rise.
@@ -40,7 +41,8 @@ def communities(edges: DataFrame) -> DataFrame:
     if modularity < 0:
         labels = labels.withColumn("community", F.lit(""))
     names = labels.groupBy("community").agg(F.min("node").alias("name"), F.count("*").alias("size"))
-    return labels.join(names, "community").select("node", F.col("name").alias("community"), "size")
+    named = salted_join(labels, names, "community", spread_by="node")
+    return named.select("node", F.col("name").alias("community"), "size")
 
 
 def _singletons(graph: DataFrame) -> DataFrame:
@@ -68,9 +70,8 @@ def _choices(graph: DataFrame, members: DataFrame, total: int) -> DataFrame:
     the edges of a hub can be split among tasks.
     """
     volumes = members.groupBy("community").agg(F.sum("degree").alias("volume"))
-    placed = broadcast_if_small(
-        members.join(volumes, "community").select("node", "degree", F.struct("volume", "community"))
-    )
+    sized = salted_join(members, volumes, "community", spread_by="node")
+    placed = broadcast_if_small(sized.select("node", "degree", F.struct("volume", "community")))
     is_loop = F.col("node") == F.col("target")
     options = (
         graph.withColumnRenamed("source", "node")
