@@ -18,6 +18,7 @@ def test_land_refresh_dashboard_and_compact(spark, awkward_dir, tmp_path, capsys
     main(["refresh", landing, warehouse, *CLOCK], spark)
     main(["dashboard", warehouse, "--timescale", "Week", *CLOCK, "--output", page], spark)
     main(["reconcile", warehouse], spark)
+    main(["compact", landing, warehouse, "--since", "2024-03-12"], spark)
     main(["compact", landing, warehouse, "--output", str(tmp_path / "dates")], spark)
 
     printed = capsys.readouterr().out

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.support import (
     data_files,
@@ -109,6 +110,17 @@ def test_repaired_poll_counts_once(spark, warehouse, landing, monkeypatch, is_da
     assert warehouse.read(HISTORY).count() == 20
 
 
+def test_refresh_that_failed_on_a_damaged_file_goes_on_after_the_repair(spark, warehouse, landing):
+    land_pages(spark, landing, [page(1, "a")])
+    # The damage is made up for the test.
+    next(iter(data_files(landing))).write_bytes(b"PAR1")
+    with pytest.raises(StreamingQueryException):
+        refresh(warehouse, str(landing), POLL, views=[])
+    land_pages(spark, landing, [page(1, "a")])
+    refresh(warehouse, str(landing), POLL, views=[])
+    assert rows_of(reconcile(warehouse).select("bronze_rows", "consistent")) == [(1, True)]
+
+
 def test_reconciliation_catches_a_doubled_poll(spark, warehouse, landing):
     land_pages(spark, landing, [page(1, "a")])
     (file,) = data_files(landing)

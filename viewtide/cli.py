@@ -2,7 +2,7 @@
 
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
@@ -83,7 +83,7 @@ def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
 def _compact(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fold newly landed files into the history table."""
     warehouse = Warehouse(spark, args.warehouse)
-    compact_landing(warehouse, args.landing, args.files_per_batch)
+    compact_landing(warehouse, args.landing, args.files_per_batch, args.since)
     return history_summary(warehouse).orderBy(F.desc("poll_date"))
 
 
@@ -145,6 +145,7 @@ def _parser() -> ArgumentParser:
     options.add_argument("--as-of", **instant, help="the clock, by default now")
 
     options = command("compact", _compact, "landing", "warehouse")
+    options.add_argument("--since", type=date.fromisoformat, help="skip the folders of older polls")
     options.add_argument("--files-per-batch", **batching)
 
     options = command("dashboard", _dashboard, "warehouse")

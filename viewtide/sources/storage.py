@@ -1,5 +1,7 @@
 """The cluster's shared file system: scratch folders, durable checkpoints and small file tasks."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from contextlib import closing
@@ -15,7 +17,7 @@ _BYTES_PER_FIELD = 16
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named in `spark.checkpoint.dir`, which every executor can reach.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder until it exits.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -23,6 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="viewtide-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

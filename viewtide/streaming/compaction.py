@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from viewtide import schemas
 from viewtide.operators.cleaning import with_poll_date
 from viewtide.sources.files import stream_files
-from viewtide.sources.landing import without_taken_pages
+from viewtide.sources.landing import files_since, without_taken_pages
 from viewtide.sources.warehouse import POLL_DATE, Table, Warehouse
 from viewtide.streaming import sinks
 
@@ -32,14 +32,16 @@ _ARRIVING = 0
 
 
 def compact_landing(
-    warehouse: Warehouse, landing_dir: str, files_per_batch: int | None = None
+    warehouse: Warehouse, landing_dir: str, files_per_batch: int | None = None, since: Date = None
 ) -> None:
     """Fold every row of the files not yet compacted into the history.
 
     All landed columns are kept, and a poll that was landed anew counts once. The landed files, and
-    the dates that receive no rows, stay as they are.
+    the dates that receive no rows, stay as they are. With `since`, the folders of earlier polls are
+    not listed, and a late file in them waits for a run without it.
     """
-    landed = stream_files(warehouse.spark, landing_dir, schemas.LANDED, files_per_batch)
+    files = files_since(warehouse.spark, landing_dir, since) if since else landing_dir
+    landed = stream_files(warehouse.spark, files, schemas.LANDED, files_per_batch)
     sinks.for_each_batch(with_poll_date(landed), warehouse, HISTORY, partial(_fold_in, warehouse))
 
 

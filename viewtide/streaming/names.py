@@ -20,7 +20,7 @@ NAME_SIGHTINGS = Table(
 )
 # A load stores all the periods of just those streamers whose periods it changes.
 NAME_CHANGES = Table(
-    "name_history",
+    "name_changes",
     {
         "user_id": "string",
         "version": "int",

@@ -9,7 +9,7 @@ from viewtide.streaming import sinks
 from viewtide.streaming.changes import ChangeTable
 
 PROFILE_CHANGES = Table(
-    "streamer_profiles",
+    "profile_changes",
     {
         "user_id": "string",
         "user_name": "string",
