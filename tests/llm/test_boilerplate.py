@@ -25,7 +25,7 @@ def test_ratio_is_per_host_and_per_page(spark, capsys):
         *[(None, "menu", "menu", 0)] * 2,
     ]
     rows = [(no, text, None, host) for no, (host, text, *_) in enumerate(before_and_after)]
-    pages = with_clashes(table(spark, "documents", rows), "host line page places split N_Dropped")
+    pages = with_clashes(table(spark, "documents", rows), "host keys site unwanted kept N_Dropped")
     cleaned = drop_boilerplate_lines(pages, max_ratio=0.5, min_pages=2)
 
     found = sorted_rows(cleaned.select("doc_id", "text", "n_dropped"))
@@ -47,6 +47,13 @@ def test_odd_rows_and_copies_match_sql_without_broadcasts(spark, tmp_path, monke
     assert_matches_sql(spark, write_corpus(tmp_path, documents=rows))
 
 
+def test_long_pages_of_nothing_but_boilerplate(spark):
+    shared = "".join(f"line {no}\n" for no in range(65_536))
+    pages = table(spark, "documents", [(no, f"{shared}own {no}", None, "a") for no in range(5)])
+    found = sorted_rows(drop_boilerplate_lines(pages).select("text", "n_dropped"))
+    assert found == [(f"own {no}", 65_536) for no in range(5)]
+
+
 def test_repeated_rows_are_pages_of_their_own_and_no_rows_give_none(spark):
     for count in (0, 5):
         pages = table(spark, "documents", [(1, "same", None, "a")] * count)

@@ -1,14 +1,15 @@
 """Removing the lines that a site repeats on many of its pages.
 
-All work stays in Spark's own functions. Only hashes of lines are shuffled to count them, and no
-step gathers a site's pages or lines in one task.
+All work stays in Spark's own functions. Only hashes of lines are shuffled to count them. A site's
+list of boilerplate does not grow with its pages: it has at most 1 / `max_ratio` times as many lines
+as its average page. The lists are broadcast if they measure small, and then no text is shuffled.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewtide.llm.columns import text_digest, unused_name
-from viewtide.sources.storage import broadcast_if_small
+from viewtide.llm.columns import last_not_above, unused_name
+from viewtide.sources.storage import broadcast_if_small, checkpointed
 
 _PADDING = " \t\r"
 
@@ -35,48 +36,48 @@ def drop_boilerplate_lines(
     texts stay null, and pages without a host stay as they are. The result has the input's columns
     and `n_dropped`, the number of lines removed, which replaces an input column of that name.
     """
-    host, text = F.col(host_col).cast("string"), F.col(text_col).cast("string")
-    hosted = pages.select(host.alias("host"), text.alias("text")).dropna(subset="host")
-    different = F.array_distinct(F.array_compact(_line_keys(F.col("text"))))
-    counted = hosted.select("host", different.alias("lines"))
+    if max_ratio <= 0:
+        raise ValueError("max_ratio must be above 0")
+    host, text = F.col(host_col), F.col(text_col).cast("string")
+    lines = F.split(text, "\n")
+    keys = F.array_distinct(F.array_compact(F.transform(lines, _line_key)))
+    counted = pages.where(host.isNotNull()).select(host.alias("host"), keys.alias("keys"))
     if copies_count_once:
         counted = counted.distinct()
-    boilerplate = broadcast_if_small(_boilerplate(counted, max_ratio, min_pages))
 
-    lines = hosted.withColumn("page", _page_key(F.col("host"), F.col("text"))).select(
-        "host", "page", F.posexplode(_line_keys(F.col("text"))).alias("place", "line")
-    )
-    page, places, split = (unused_name(pages, name) for name in ("page", "places", "split"))
-    removals = lines.join(boilerplate, ["host", "line"], "left_semi").select("page", "place")
-    removals = removals.distinct().groupBy("page").agg(F.collect_list("place")).toDF(page, places)
-    marked = pages.join(broadcast_if_small(removals), _page_key(host, text) == F.col(page), "left")
-
-    marked = marked.withColumn(split, F.when(F.col(places).isNotNull(), F.split(text, "\n")))
-    staying = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), places)
-    rebuilt = F.array_join(F.transform(staying, lambda place: F.get(split, place)), "\n")
+    site, unwanted, kept = (unused_name(pages, name) for name in ("site", "unwanted", "kept"))
+    lists = broadcast_if_small(_boilerplate(counted, max_ratio, min_pages).toDF(site, unwanted))
+    staying = F.filter(lines, lambda line: ~_is_among(F.col(unwanted), _line_key(line)))
+    listed = pages.join(lists, host == F.col(site), "left")
+    judged = listed.withColumn(kept, F.when(F.col(unwanted).isNotNull(), staying))
     cleaned = {
-        text_col: F.when(F.col(places).isNull(), text).otherwise(rebuilt),
-        "n_dropped": F.coalesce(F.array_size(places), F.lit(0)).cast("bigint"),
+        text_col: F.coalesce(F.array_join(kept, "\n"), text),
+        "n_dropped": F.coalesce(F.array_size(lines) - F.array_size(kept), F.lit(0)).cast("bigint"),
     }
-    return marked.withColumns(cleaned).drop(page, places, split)
+    return judged.withColumns(cleaned).drop(site, unwanted, kept)
 
 
 def _boilerplate(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
-    """Return the `host` and `line` key of every line that is too common on its host."""
+    """List for each `host`, in ascending order, the keys of the lines that are too common on it."""
     totals = pages.groupBy("host").agg(F.count("*").alias("host_pages"))
     # An inner explode would make Spark add a filter for empty pages, which splits each text again.
-    lines = pages.select("host", F.explode_outer("lines").alias("line")).dropna()
-    counts = lines.groupBy("host", "line").agg(F.count("*").alias("pages"))
+    lines = pages.select("host", F.explode_outer("keys").alias("key")).dropna()
+    counts = lines.groupBy("host", "key").agg(F.count("*").alias("pages"))
     frequent = counts.where(F.col("pages") >= min_pages).join(broadcast_if_small(totals), "host")
-    return frequent.where(F.col("pages") / F.col("host_pages") > max_ratio).select("host", "line")
+    # Stored first, because Spark would not split a hot host's join if its group came right after.
+    common = checkpointed(frequent.where(F.col("pages") / F.col("host_pages") > max_ratio))
+    return common.groupBy("host").agg(F.sort_array(F.collect_list("key")))
 
 
-def _line_keys(text: Column) -> Column:
-    """Hash each line of a text. Blank lines get null."""
-    trimmed = F.transform(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(_PADDING)))
-    return F.transform(trimmed, lambda line: F.when(line != "", F.xxhash64(line)))
+def _line_key(line: Column) -> Column:
+    """Hash a line without the blanks around it. A blank line gets null."""
+    trimmed = F.btrim(line, F.lit(_PADDING))
+    return F.when(trimmed != "", F.xxhash64(trimmed))
 
 
-def _page_key(host: Column, text: Column) -> Column:
-    """Equal texts on one host lose the same lines, so pages need no id of their own."""
-    return F.concat(text_digest(text), host.cast("binary"))
+def _is_among(ascending: Column, key: Column) -> Column:
+    """Search by halves, so that a long page stays cheap. In an array, the key is computed once."""
+    return F.exists(
+        F.array_compact(F.array(key)),
+        lambda own: F.get(ascending, last_not_above(ascending, own)) == own,
+    )
