@@ -66,7 +66,14 @@ def map_batches(
     _ship_library(spark)
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
-    return rows.mapInArrow(process, schema)
+
+    def process_and_release(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from process(batches)
+        # Workers are reused, and would keep the peak memory of every operator that they have run.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    return rows.mapInArrow(process_and_release, schema)
 
 
 def slices(
