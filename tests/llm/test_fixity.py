@@ -2,7 +2,9 @@
 
 import base64
 import gzip
-from hashlib import sha1
+import tracemalloc
+from hashlib import sha1, sha256
+from io import SEEK_CUR, BytesIO
 from itertools import accumulate
 
 import pytest
@@ -12,11 +14,12 @@ from tests.support import rows_of, sorted_rows
 from viewtide.llm.fixity import (
     RANGE_BYTES,
     audit_replicas,
+    hash_replicas,
     merkle_trees,
     read_replicas,
     suspect_records,
 )
-from viewtide.llm.warc import split_archive
+from viewtide.llm.warc import CHUNK_BYTES, split_archive, stored_digest
 
 
 def record(number, text=None):
@@ -48,12 +51,45 @@ def audit(spark, rows, replicas="abc"):
 def test_pieces_cover_the_file_and_resume_after_damage(store):
     parts = [store(record(0, "")), flipped(store(record(1))), store(record(2, "WARC/1.0\r\n" * 9))]
     parts += [b"junk", store(record(3, "long " * 500_000)), store(record(4))[:-9]]
-    pieces = list(split_archive(b"".join(parts)))
+    pieces = list(split_archive(BytesIO(b"".join(parts))))
     assert [piece.end for piece in pieces] == list(accumulate(map(len, parts)))
     ids = [piece.fields and piece.fields["warc-record-id"] for piece in pieces]
     assert ids == ["<0>", None, "<2>", None, "<3>", None]
 
 
+@pytest.mark.parametrize("store", [bytes, lambda plain: gzip.compress(plain, 0, mtime=0)])
+def test_chunks_may_end_anywhere_in_a_record(store):
+    for shift in range(CHUNK_BYTES - 200, CHUNK_BYTES + 10):
+        padded = record(2).replace(b"\r\n", b"\r\nPad: " + b"x" * shift + b"\r\n", 1)
+        parts = [b"?" * shift, store(record(1, "x" * shift)), store(padded), store(record(3))]
+        file = BytesIO(b"".join(parts))
+        found = [(bool(piece.fields), stored_digest(file, piece)) for piece in split_archive(file)]
+        assert found == [(place > 0, sha256(part).digest()) for place, part in enumerate(parts)]
+
+
+@pytest.mark.parametrize("store", [bytes, zipped])
+def test_a_large_record_is_never_held_whole(store):
+    length = 128 * 1024 * 1024
+    file = BytesIO(store(record(1, "x" * length)))
+    tracemalloc.start()
+    (piece,) = split_archive(file)
+    stored_digest(file, piece)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert piece.fields["content-length"] == str(length)
+    assert peak < 4 * 1024 * 1024
+
+
+def test_damage_is_located_in_a_file_of_over_two_gigabytes(spark, tmp_path):
+    length = 2**31 + 5
+    with open(tmp_path / "video.warc", "wb") as sparse:
+        sparse.write(f"WARC/1.1\r\nContent-Length: {length}\r\n\r\n".encode())
+        offset = sparse.seek(length, SEEK_CUR) + sparse.write(b"\r\n\r\n")
+        sparse.write(flipped(record(1)) + record(2))
+    report = audit_replicas(hash_replicas(spark, {"only": str(tmp_path)}), ["only"])
+    assert rows_of(report.select("status", "offset", "n_records")) == [("corrupt", offset, 2)]
+
+
 def test_each_kind_of_damage_is_named(spark):
     one, two, three = (record(number) for number in (1, 2, 3))
     in_replica_a = {
@@ -92,12 +128,14 @@ def test_ties_shared_damage_and_empty_input(spark):
 def test_only_the_damaged_branch_of_stored_files_is_descended(spark, tmp_path):
     members = [zipped(record(number)) for number in range(3000)]
     damaged = [*members[:2000], flipped(members[2000]), *members[2001:]]
-    folders = {"good": tmp_path / "site one", "bad": tmp_path / "site two"}
+    folders = {"good": tmp_path / "site one", "bad": tmp_path / "site%20two"}
     for folder, content in zip(folders.values(), (members, damaged), strict=True):
         (folder / "2024").mkdir(parents=True)
         (folder / "2024/crawl.warc.gz").write_bytes(b"".join(content))
         (folder / "notes.txt").write_text(str(folder))
-    trees = merkle_trees(read_replicas(spark, {name: f"{own}/" for name, own in folders.items()}))
+    locations = {name: f"{own}/" for name, own in folders.items()}
+    trees = hash_replicas(spark, locations)
+    assert sorted_rows(trees) == sorted_rows(merkle_trees(read_replicas(spark, locations)))
 
     offset = sum(map(len, members[:2000]))
     assert set(rows_of(suspect_records(trees, 2).select("parent"))) == {(offset // RANGE_BYTES,)}

@@ -7,29 +7,47 @@ the archive. Trees are small and can be built next to each replica, then stored
 """
 
 import hashlib
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from functools import reduce
-from itertools import groupby
-from typing import NamedTuple
+from functools import cache, reduce
+from io import BufferedReader, BytesIO
+from itertools import islice
+from typing import BinaryIO, NamedTuple
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from viewtide.llm.batches import map_batches
-from viewtide.llm.warc import split_archive
+from viewtide.llm.batches import SLICE_ROWS, map_batches
+from viewtide.llm.warc import split_archive, stored_digest
 from viewtide.sources.storage import broadcast_if_small, qualified, scratch_folder
 
 RANGE_BYTES = 32 * 1024
 FAN_OUT = 16
-# Level 0 has the records, and level 1 the narrowest ranges. A root spans 2 GB.
+# Level 0 has the records, and level 1 the narrowest ranges. A root has a child per 128 MB.
 ROOT_LEVEL = 5
 
-TREE_COLUMNS = """replica string, file string, level int, node bigint, parent bigint, digest binary,
-    length bigint, n_records bigint, n_damaged bigint, record_id string, repeat int, uri string"""
+_BUFFER_BYTES = 4 * 1024 * 1024
+_TREE_SCHEMA = pa.schema(
+    {
+        "replica": pa.string(),
+        "file": pa.string(),
+        "level": pa.int32(),
+        "node": pa.int64(),
+        "parent": pa.int64(),
+        "digest": pa.binary(),
+        "length": pa.int64(),
+        "n_records": pa.int64(),
+        "n_damaged": pa.int64(),
+        "record_id": pa.string(),
+        "repeat": pa.int32(),
+        "uri": pa.string(),
+    }
+)
 
 
 class _Node(NamedTuple):
@@ -47,11 +65,33 @@ class _Node(NamedTuple):
     uri: str | None = None
 
 
+def hash_replicas(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
+    """Build the trees of the WARC files under each replica's folder, named by their relative paths.
+
+    Spark lists the files and deals them out by size. Tasks stream them through Arrow's file systems
+    (local, HDFS, S3, GCS and Azure) and keep only the present file's record ids, so files and
+    records may have any size. Spark passes over empty files, so those count as missing.
+    """
+    uris = {replica: _arrow_uri(qualified(spark, folder)) for replica, folder in folders.items()}
+
+    def hash_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        locate = cache(FileSystem.from_uri)
+        for batch in batches:
+            for replica, name in zip(*batch.to_pydict().values(), strict=True):
+                file_system, folder = locate(uris[replica])
+                stored = file_system.open_input_file(f"{folder}/{name}")
+                with BufferedReader(stored, _BUFFER_BYTES) as file:
+                    yield from _tree_batches(replica, name, file)
+
+    names = read_replicas(spark, folders).select("replica", "file")
+    return map_batches(names, hash_files, from_arrow_schema(_TREE_SCHEMA))
+
+
 def read_replicas(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
     """Read the WARC files under each replica's folder, as `replica`, relative `file` and `content`.
 
-    A task holds one file at a time, of at most 2 GB; the format advises 1 GB. Spark passes over
-    empty files, so those count as missing.
+    With `merkle_trees`, this serves storage that only Spark can open. A task then holds a whole
+    file, of at most 2 GB, so prefer `hash_replicas` elsewhere.
     """
 
     def read(replica: str, folder: str) -> DataFrame:
@@ -68,17 +108,14 @@ def merkle_trees(archives: DataFrame) -> DataFrame:
 
     Rows with a null in these columns are left out, and other columns are ignored.
     """
-    schema = StructType.fromDDL(TREE_COLUMNS)
-    row_type = pa.struct(to_arrow_schema(schema))
 
     def hash_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for replica, file, content in zip(*batch.columns, strict=True):
-                name = (replica.as_py(), file.as_py())
-                rows = [(*name, *node) for node in _tree(content.as_py())]
-                yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
+            for replica, name, content in zip(*batch.columns, strict=True):
+                yield from _tree_batches(replica.as_py(), name.as_py(), BytesIO(content.as_py()))
 
-    return map_batches(archives.select("replica", "file", "content").dropna(), hash_files, schema)
+    contents = archives.select("replica", "file", "content").dropna()
+    return map_batches(contents, hash_files, from_arrow_schema(_TREE_SCHEMA))
 
 
 def audit_replicas(trees: DataFrame, replicas: Sequence[str]) -> DataFrame:
@@ -180,20 +217,22 @@ def _each_of(replicas: Sequence[str]) -> Column:
     return F.explode(F.lit(list(replicas)).cast("array<string>"))
 
 
-def _tree(content: bytes) -> Iterator[_Node]:
-    nodes = list(_leaves(content))
-    for level in range(1, ROOT_LEVEL + 1):
-        yield from nodes
-        families = groupby(nodes, key=lambda child: child.parent)
-        nodes = [_branch(level, number, list(children)) for number, children in families]
-    yield from nodes or [_branch(ROOT_LEVEL, 0, [])]
+def _arrow_uri(location: str) -> str:
+    """Respell a Hadoop path, which is not escaped and has a scheme of its own for S3."""
+    return quote(re.sub("^s3a:", "s3:", location), safe=":/@")
+
 
+def _tree_batches(replica: str, name: str, file: BinaryIO) -> Iterator[pa.RecordBatch]:
+    nodes = reduce(_with_branches, range(1, ROOT_LEVEL + 1), _leaves(file))
+    while rows := [(replica, name, *node) for node in islice(nodes, SLICE_ROWS)]:
+        yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_TREE_SCHEMA)))
 
-def _leaves(content: bytes) -> Iterator[_Node]:
+
+def _leaves(file: BinaryIO) -> Iterator[_Node]:
     uses: Counter[str | None] = Counter()
-    for offset, end, fields in split_archive(content):
-        digest = hashlib.sha256(memoryview(content)[offset:end]).digest()
-        place = (0, offset, offset // RANGE_BYTES, digest, end - offset)
+    for piece in split_archive(file):
+        offset, end, fields = piece
+        place = (0, offset, offset // RANGE_BYTES, stored_digest(file, piece), end - offset)
         if fields is None:
             yield _Node(*place, n_records=0, n_damaged=1)
         else:
@@ -202,12 +241,27 @@ def _leaves(content: bytes) -> Iterator[_Node]:
             uses[record_id] += 1
 
 
+def _with_branches(nodes: Iterator[_Node], level: int) -> Iterator[_Node]:
+    """Pass lower nodes on, and add each node of this level as soon as its children are complete."""
+    number, children = 0, []
+    for node in nodes:
+        yield node
+        if node.level == level - 1:
+            if children and node.parent != number:
+                yield _branch(level, number, children)
+                children = []
+            number = node.parent
+            children.append(node)
+    if children or level == ROOT_LEVEL:
+        yield _branch(level, number, children)
+
+
 def _branch(level: int, number: int, children: list[_Node]) -> _Node:
     in_order = b"".join(child.node.to_bytes(8) + child.digest for child in children)
     return _Node(
         level,
         number,
-        number // FAN_OUT,
+        number // FAN_OUT if level < ROOT_LEVEL - 1 else 0,
         hashlib.sha256(bytes([level]) + in_order).digest(),
         sum(child.length for child in children),
         sum(child.n_records for child in children),

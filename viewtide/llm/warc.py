@@ -1,84 +1,138 @@
-"""Finding the records in a WARC file (ISO 28500), plain or with one gzip member per record."""
+"""Finding the records in a WARC file (ISO 28500), plain or with one gzip member per record.
+
+Files and records are read in chunks, so memory depends on the size of neither.
+"""
 
 import base64
 import hashlib
 import re
 import zlib
 from collections.abc import Iterator
-from typing import NamedTuple
+from io import SEEK_END
+from itertools import chain
+from typing import BinaryIO, NamedTuple
+
+CHUNK_BYTES = 8 * 1024
 
-_GZIP = b"\x1f\x8b\x08"
-_RECORD_START = re.compile(rb"\x1f\x8b\x08|WARC/\d\.\d+\r\n")
+_GZIP, _PLAIN = b"\x1f\x8b\x08", b"WARC/"
+_RECORD_START = re.compile(_GZIP + b"|" + _PLAIN)
 _HEADER = re.compile(rb"WARC/\d\.\d+\r\n((?:[^\r\n]+\r\n)+)\r\n")
 _RECORD_END = b"\r\n\r\n"
 _HEADER_LIMIT_BYTES = 1024 * 1024
-_READ_BYTES = 16 * 1024
+_INFLATED_BYTES = 256 * 1024
 _DIGESTS = {"md5", "sha1", "sha256", "sha512"}
 
+Fields = dict[str, str]
+
 
 class Piece(NamedTuple):
     """A stretch of a file: a sound record with its header `fields`, or damage, which has none."""
 
     offset: int
     end: int
-    fields: dict[str, str] | None
+    fields: Fields | None
 
 
-def split_archive(content: bytes) -> Iterator[Piece]:
+def split_archive(file: BinaryIO) -> Iterator[Piece]:
     """Cut a file into pieces that cover every byte. After damage, find the next sound record.
 
     A record is sound if it has its stated length and passes its gzip checksum and block digest,
-    where it has them. Field names are in lower case.
+    where it has them. Field names are in lower case. The caller may read the file between pieces.
     """
     covered = position = 0
-    while start := _RECORD_START.search(content, position):
-        read = _read_member if start[0] == _GZIP else _read_record
-        record = read(content, start.start())
+    size = file.seek(0, SEEK_END)
+    while position < size:
+        start = _RECORD_START.search(next(_chunks(file, position), b""))
+        if start is None:
+            position += CHUNK_BYTES - len(_PLAIN)
+            continue
+        read = _read_member if start[0] == _GZIP else _read_plain
+        record = read(file, position + start.start())
         if record is None:
-            position = start.end()
+            position += start.end()
             continue
         if record.offset > covered:
             yield Piece(covered, record.offset, None)
         yield record
         covered = position = record.end
-    if covered < len(content):
-        yield Piece(covered, len(content), None)
+    if covered < size:
+        yield Piece(covered, size, None)
+
+
+def stored_digest(file: BinaryIO, piece: Piece) -> bytes:
+    """Return the SHA-256 of a piece's bytes as they lie in the file."""
+    digest = hashlib.sha256()
+    file.seek(piece.offset)
+    for position in range(piece.offset, piece.end, CHUNK_BYTES):
+        digest.update(file.read(min(CHUNK_BYTES, piece.end - position)))
+    return digest.digest()
+
 
+def _chunks(file: BinaryIO, offset: int) -> Iterator[bytes]:
+    file.seek(offset)
+    while chunk := file.read(CHUNK_BYTES):
+        yield chunk
 
-def _read_member(content: bytes, offset: int) -> Piece | None:
-    inflater, inflated, position = zlib.decompressobj(wbits=31), bytearray(), offset
+
+def _read_plain(file: BinaryIO, offset: int) -> Piece | None:
+    record = _read_record(_chunks(file, offset))
+    return record and Piece(offset, offset + record.end, record.fields)
+
+
+def _read_member(file: BinaryIO, offset: int) -> Piece | None:
+    inflater = zlib.decompressobj(wbits=31)
+
+    def inflate() -> Iterator[bytes]:
+        file.seek(offset)
+        while not inflater.eof and (stored := inflater.unconsumed_tail or file.read(CHUNK_BYTES)):
+            yield inflater.decompress(stored, _INFLATED_BYTES)
+
+    inflated = inflate()
     try:
-        while not inflater.eof and position < len(content):
-            stored = content[position : position + _READ_BYTES]
-            inflated += inflater.decompress(stored)
-            position += len(stored)
+        record = _read_record(inflated)
+        # The checksum comes last, and may lie in a later chunk than the record's end.
+        is_whole = record and (inflater.eof or any(inflater.eof for _ in inflated))
     except zlib.error:
         return None
-    record = _read_record(inflated, 0) if inflater.eof else None
-    return record and Piece(offset, position - len(inflater.unused_data), record.fields)
+    end = file.tell() - len(inflater.unused_data)
+    return Piece(offset, end, record.fields) if is_whole else None
 
 
-def _read_record(content: bytes | bytearray, offset: int) -> Piece | None:
-    header = _HEADER.match(content, offset, offset + _HEADER_LIMIT_BYTES)
+def _read_record(chunks: Iterator[bytes]) -> Piece | None:
+    """Return the record with which the chunks begin, if it is sound."""
+    head = b""
+    for chunk in chunks:
+        head += chunk
+        if _RECORD_END in head[-len(chunk) - len(_RECORD_END) :] or len(head) > _HEADER_LIMIT_BYTES:
+            break
+    header = _HEADER.match(head, 0, _HEADER_LIMIT_BYTES)
     if header is None:
         return None
     lines = (line.partition(":") for line in header[1].decode(errors="replace").split("\r\n"))
     fields = {name.lower(): value.strip() for name, colon, value in lines if colon}
     if not re.fullmatch(r"[0-9]{1,18}", fields.get("content-length", "")):
         return None
-    block_end = header.end() + int(fields["content-length"])
-    if not content.startswith(_RECORD_END, block_end):
+    length, rest = int(fields["content-length"]), chain([head[header.end() :]], chunks)
+    if not _is_sound_block(rest, length, fields.get("warc-block-digest", "")):
         return None
-    block = memoryview(content)[header.end() : block_end]
-    is_sound = _has_digest(block, fields.get("warc-block-digest", ""))
-    return Piece(offset, block_end + len(_RECORD_END), fields) if is_sound else None
+    return Piece(0, header.end() + length + len(_RECORD_END), fields)
+
+
+def _is_sound_block(chunks: Iterator[bytes], length: int, labelled_digest: str) -> bool:
+    """Check a block's end, and its digest in base 32 or hex unless that is missing or unknown."""
+    algorithm, _, stated = labelled_digest.lower().partition(":")
+    digest = hashlib.new(algorithm) if algorithm in _DIGESTS else None
+    after = b""
+    for chunk in chunks:
+        if digest:
+            digest.update(chunk[:length])
+        after += chunk[length : length + len(_RECORD_END)]
+        length = max(length - len(chunk), 0)
+        if len(after) >= len(_RECORD_END):
+            break
+    return after.startswith(_RECORD_END) and (not digest or _spells(stated, digest.digest()))
 
 
-def _has_digest(block: memoryview, labelled: str) -> bool:
-    """Check a digest in base 32 or hex. A missing one, or one of an unknown kind, passes."""
-    algorithm, _, stated = labelled.lower().partition(":")
-    if algorithm not in _DIGESTS:
-        return True
-    digest = hashlib.new(algorithm, block).digest()
+def _spells(stated: str, digest: bytes) -> bool:
     in_base_32 = base64.b32encode(digest).decode().lower()
     return stated.rstrip("=") in (digest.hex(), in_base_32.rstrip("="))
