@@ -3,12 +3,14 @@
 All work stays in Spark's own functions. Only hashes of lines are shuffled to count them. A site's
 list of boilerplate does not grow with its pages: it has at most 1 / `max_ratio` times as many lines
 as its average page. The lists are broadcast if they measure small, and then no text is shuffled.
+Otherwise the pages of large sites are salted, so that many tasks share them.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtide.llm.columns import last_not_above, unused_name
+from viewtide.llm.lookups import join_lookup
 from viewtide.sources.storage import broadcast_if_small, checkpointed
 
 _PADDING = " \t\r"
@@ -46,15 +48,15 @@ def drop_boilerplate_lines(
         counted = counted.distinct()
 
     site, unwanted, kept = (unused_name(pages, name) for name in ("site", "unwanted", "kept"))
-    lists = broadcast_if_small(_boilerplate(counted, max_ratio, min_pages).toDF(site, unwanted))
+    lists = _boilerplate(counted, max_ratio, min_pages).toDF(site, unwanted)
     staying = F.filter(lines, lambda line: ~_is_among(F.col(unwanted), _line_key(line)))
-    listed = pages.join(lists, host == F.col(site), "left")
+    listed = join_lookup(pages, host, lists)
     judged = listed.withColumn(kept, F.when(F.col(unwanted).isNotNull(), staying))
     cleaned = {
         text_col: F.coalesce(F.array_join(kept, "\n"), text),
         "n_dropped": F.coalesce(F.array_size(lines) - F.array_size(kept), F.lit(0)).cast("bigint"),
     }
-    return judged.withColumns(cleaned).drop(site, unwanted, kept)
+    return judged.withColumns(cleaned).drop(unwanted, kept)
 
 
 def _boilerplate(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:

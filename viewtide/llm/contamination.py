@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from viewtide.llm.batches import places_in, with_computed
 from viewtide.llm.columns import text_digest, unused_name
+from viewtide.llm.lookups import join_lookup
 from viewtide.llm.words import Words, gram_hashes, scramble
 from viewtide.sources.storage import broadcast_if_small, written
 
@@ -68,7 +69,7 @@ def drop_contaminated(
     report = _report(docs.select(text.alias("text")), benchmark, window_words, min_percent)
     digest = unused_name(docs, "digest")
     unwanted = report.where("contaminated").select(F.col("digest").alias(digest)).distinct()
-    return docs.join(broadcast_if_small(unwanted), text_digest(text) == F.col(digest), "left_anti")
+    return join_lookup(docs, text_digest(text), unwanted, "left_anti")
 
 
 def winnow(
@@ -105,13 +106,14 @@ def _report(
     hits = marks.join(item_fingerprints, "fingerprint")
     item_windows = _extend(item_marks).select("window", "item_id").distinct()
     shared = _extend(hits).join(broadcast_if_small(item_windows), "window")
-    found = broadcast_if_small(_spans_and_items(written(shared.drop("window"))))
+    found = _spans_and_items(written(shared.drop("window"))).withColumnRenamed("digest", "hit")
 
     spans, item_ids = (F.coalesce(name, F.array()) for name in ("spans", "item_ids"))
     zero = F.lit(0).cast("bigint")
     n_hit = F.aggregate(spans, zero, lambda total, span: total + span["end"] - span["start"])
-    return scanned.join(found, "digest", "left").select(
-        *scanned.drop("marks").columns,
+    counted = scanned.drop("marks")
+    return join_lookup(counted, F.col("digest"), found).select(
+        *counted.columns,
         n_hit.alias("n_hit"),
         spans.alias("spans"),
         item_ids.alias("item_ids"),

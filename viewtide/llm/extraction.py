@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from viewtide.llm.batches import with_computed
 from viewtide.llm.columns import unused_name, url_host
 from viewtide.llm.containers import Page
+from viewtide.llm.lookups import join_lookup
 from viewtide.sources.storage import broadcast_if_small, written
 
 
@@ -59,14 +60,14 @@ def extract_main_text(
         consensus = consensus_paths(pages, url_col=url_col, html_col=html_col)
     host, paths = unused_name(pages, "host"), unused_name(pages, "paths")
     winners = consensus.select(F.col("host").alias(host), F.array_join("paths", " ").alias(paths))
-    guided = pages.join(broadcast_if_small(winners), url_host(url_col) == F.col(host), "left")
+    guided = join_lookup(pages, url_host(url_col), winners)
 
     def extract(htmls: pa.Array, path_lists: pa.Array) -> list[pa.Array]:
         found = map(_extract, htmls.to_pylist(), path_lists.to_pylist())
         return [pa.array(column, pa.string()) for column in zip(*found, strict=True)]
 
     columns = {"text": "string", "path": "string"}
-    return with_computed(guided.drop(host), [html_col, paths], columns, extract, keep_inputs=False)
+    return with_computed(guided, [html_col, paths], columns, extract, keep_inputs=False)
 
 
 def _extract(html: str | None, winning_paths: str | None) -> tuple[str, str | None]:

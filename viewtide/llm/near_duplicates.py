@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from viewtide.graphs.components import connected_components
 from viewtide.llm.batches import as_lists, bounds_of, with_computed
 from viewtide.llm.columns import hash_share, text_digest, unused_name
+from viewtide.llm.lookups import join_lookup
 from viewtide.llm.shingles import (
     SHINGLE_SLICE_BYTES,
     TfIdf,
@@ -184,8 +185,8 @@ def _with_originals(sketches: DataFrame) -> DataFrame:
     by_text = sketches.groupBy("digest").agg(
         F.min("id").alias("original"), F.count("*").alias("size")
     )
-    copied = broadcast_if_small(by_text.where(F.col("size") > 1).drop("size"))
-    traced = sketches.join(copied, "digest", "left")
+    copied = by_text.where(F.col("size") > 1).select(F.col("digest").alias("copied"), "original")
+    traced = join_lookup(sketches, F.col("digest"), copied)
     return traced.withColumn("original", F.coalesce("original", "id"))
 
 
