@@ -5,6 +5,9 @@ the stage before it kept. All but the last return the columns of `documents` and
 An empty table passes through every stage as an empty table.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +17,8 @@ from viewtide.llm.contamination import drop_contaminated
 from viewtide.llm.languages import identify_languages, learn_languages
 from viewtide.llm.near_duplicates import drop_near_duplicates
 from viewtide.llm.queries import read_corpus_table, read_vocabulary
-from viewtide.sources.storage import written
+from viewtide.llm.stages import run_stages, stage_report
+from viewtide.session import build_session
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -83,9 +87,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`, keeping each result as Parquet in the shared folder."""
-    docs = read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = written(stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to `documents`, keeping each result as Parquet in the shared folder.
+
+    With a `work_dir` the results stay there, and a stopped run goes on after its last whole stage.
+    """
+    *_, tokens = run_stages(spark, STAGES, sf_dir, work_dir).values()
+    return tokens
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Write a dataset's tokens to a new folder, and print what each stage has left."""
+    parser = ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("data_dir", help="the folder with `documents` and `benchmark`")
+    parser.add_argument("output", help="the new folder for the tokenized documents")
+    parser.add_argument("--work-dir", help="keep each stage's result here, and resume from there")
+    args = parser.parse_args(argv)
+    results = run_stages(spark or build_session(), STAGES, args.data_dir, args.work_dir)
+    *_, tokens = results.values()
+    tokens.write.parquet(args.output)
+    stage_report(results).show(truncate=False)
+
+
+if __name__ == "__main__":
+    main()
