@@ -1,6 +1,6 @@
 """Every stage's decisions take effect, and clean documents reach the end."""
 
-from corpus_pipeline import DOCUMENT_COLUMNS, STAGES, run
+from corpus_pipeline import DOCUMENT_COLUMNS, STAGES, main, run
 from tests.llm.support import prose, table, with_clashes, write_corpus
 from tests.support import rows_of, sorted_rows
 from viewtide.sources.storage import written
@@ -40,6 +40,11 @@ def test_empty_table_passes_through(spark, tmp_path):
     assert rows_of(run(spark, write_corpus(tmp_path))) == []
 
 
-def test_sample_keeps_most_documents_and_no_copies(spark, sample_dir):
-    texts = rows_of(run(spark, sample_dir).select("text"))
+def test_sample_keeps_most_documents_and_no_copies(spark, sample_dir, tmp_path, capsys):
+    output, work_dir = str(tmp_path / "tokens"), str(tmp_path / "work")
+    texts = rows_of(run(spark, sample_dir, work_dir).select("text"))
     assert 850 < len(set(texts)) == len(texts) < 950
+
+    main([sample_dir, output, "--work-dir", work_dir], spark)
+    assert sorted(rows_of(spark.read.parquet(output).select("text"))) == sorted(texts)
+    assert f"|bpe_encoding|{len(texts)}|" in capsys.readouterr().out.replace(" ", "")
