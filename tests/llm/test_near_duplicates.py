@@ -9,9 +9,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.support import documents, prose, table, with_clashes
+from tests.llm.support import ODD_TEXTS, documents, prose, table, with_clashes
 from tests.support import rows_of, sorted_rows
-from viewtide.llm import near_duplicates
+from viewtide.llm import near_duplicates, shingles
 from viewtide.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from viewtide.llm.shingles import Shingles, weighted_jaccard, weighted_samples
 from viewtide.sources import storage
@@ -25,10 +25,10 @@ def edited(text, seed, edits):
 
 
 def plain_classes(texts):
-    def shingles(words):
+    def count_runs(words):
         return Counter(tuple(words[start : start + 5]) for start in range(max(len(words) - 4, 1)))
 
-    counted = [shingles(text.lower().split()) for text in texts]
+    counted = [count_runs(text.lower().split()) for text in texts]
     frequency = Counter(shingle for own in counted for shingle in own)
     idf = {key: 1 + math.log(len(texts) / count, 10_000) for key, count in frequency.items()}
     weights = [Counter({key: count * idf[key] for key, count in own.items()}) for own in counted]
@@ -53,6 +53,22 @@ def test_samples_agree_as_often_as_the_weighted_jaccard_similarity_says():
     assert np.allclose(agreement, exact, atol=0.025)
 
 
+@pytest.mark.parametrize("bar", [1e-9, 1.0, shingles._BAR_IN_MEANS])
+def test_samples_are_those_of_trying_every_shingle(monkeypatch, bar):
+    texts = [*ODD_TEXTS, "la " * 5000 + "di", *(prose(size, size) for size in range(1, 900, 9))]
+    counted = Shingles.of(pa.array(texts), 5)
+    factors = np.random.default_rng(1).lognormal(size=len(counted.keys))
+    weighted = Shingles(counted.keys, counted.weights * factors, len(texts))
+    monkeypatch.setattr(shingles, "_BAR_IN_MEANS", math.inf)
+    expected = weighted_samples(weighted, 125)
+    monkeypatch.setattr(shingles, "_BAR_IN_MEANS", bar)
+    assert np.array_equal(weighted_samples(weighted, 125), expected)
+
+
+def test_texts_without_words_have_no_samples():
+    assert weighted_samples(Shingles.of(pa.array([None, "", "?"]), 5), 4).shape == (4, 0)
+
+
 @pytest.mark.parametrize("is_large", [False, True])
 def test_classes_equal_brute_force_on_drifting_copies(spark, monkeypatch, is_large):
     if is_large:

@@ -21,6 +21,12 @@ _COUNTERS_PER_ROW = 2**14
 _ADDERS_PER_ROW = 16
 _HASH_BITS = 64 - (SLICE_ROWS - 1).bit_length()
 
+# Scales the product of two 32-bit numbers to just below one.
+_BELOW_ONE = np.float32(2.0**-62 * (1 - 2.0**-20))
+# A text's smallest `a` is exponential with a mean of 1 / weight. One in 1,100 is above this bar.
+_BAR_IN_MEANS = 7.0
+_ROUNDING_MARGIN = 1e-3
+
 
 @dataclass(frozen=True)
 class Shingles:
@@ -124,28 +130,10 @@ def weighted_samples(shingles: Shingles, count: int) -> np.ndarray:
     Two texts agree in a row with a probability equal to their weighted Jaccard similarity. The
     letters follow Ioffe, "Improved consistent sampling, weighted minhash and L1 sketching" (2010).
     """
-    hashes, log_weights = shingles.hashes, np.log(shingles.weights, dtype=np.float32)
-    sizes = np.bincount(shingles.owners)
-    sizes = sizes[sizes > 0]
-    firsts = bounds_of(sizes)[:-1]
-
     # A shingle's five random numbers for a sample are its five seeds times the sample's factors.
     constants = scramble(np.arange(1, 5 * count + 6, dtype=np.uint64)).reshape(-1, 5, 1)
-    seeds = scramble(hashes + constants[0]).astype(np.int32) | 1
-    factors = constants[1:].astype(np.int32) | 1
-    below_one = np.float32(2.0**-62 * (1 - 2.0**-20))
-
-    samples = np.empty((count, len(sizes)), np.uint64)
-    for sample, factor in zip(samples, factors, strict=True):
-        uniform = (seeds * factor).astype(np.float32)
-        r, c = -np.log(np.abs(uniform[0:2] * uniform[2:4]) * below_one)
-        beta = uniform[4] * np.float32(2.0**-32) + np.float32(0.5)
-        t = np.floor(log_weights / r + beta)
-        log_a = np.log(c) - r * (t - beta + 1)
-        lowest = np.flatnonzero(log_a == np.repeat(np.minimum.reduceat(log_a, firsts), sizes))
-        chosen = lowest[np.searchsorted(lowest, firsts)]
-        sample[:] = hashes[chosen] + (t[chosen].astype(np.int64).view(np.uint64) << _HASH_BITS)
-    return samples
+    sampler = _Sampler(shingles, scramble(shingles.hashes + constants[0]).astype(np.int32) | 1)
+    return np.stack([sampler.draw(factors) for factors in constants[1:].astype(np.int32) | 1])
 
 
 def weighted_jaccard(left: Shingles, right: Shingles) -> np.ndarray:
@@ -160,6 +148,56 @@ def weighted_jaccard(left: Shingles, right: Shingles) -> np.ndarray:
     return np.divide(shared, either, out=np.zeros_like(shared), where=either > 0)
 
 
+class _Sampler:
+    """Finds each text's shingle with the smallest `a`, taking logarithms for few of them.
+
+    `a` is at least exp(-r) * (1 - exp(-c)) / weight, and both powers are plain products of random
+    numbers. Only shingles for which that is below their text's bar contend. If the best of them is
+    not below the bar itself, all of that text's shingles do, so the bar never changes a sample.
+    """
+
+    def __init__(self, shingles: Shingles, seeds: np.ndarray) -> None:
+        self.seeds, self.hashes = seeds, shingles.hashes
+        self.log_weights = np.log(shingles.weights, dtype=np.float32)
+        is_first = np.diff(shingles.owners, prepend=-1) != 0
+        self.firsts, self.texts = np.flatnonzero(is_first), is_first.cumsum() - 1
+        bars = _BAR_IN_MEANS / np.add.reduceat(shingles.weights, self.firsts)
+        self.log_bars = np.log(bars) - _ROUNDING_MARGIN
+        self.limits = (bars[self.texts] * shingles.weights).astype(np.float32)
+        # No text may be left without a contender.
+        self.limits[self.firsts] = np.inf
+
+    def draw(self, factors: np.ndarray) -> np.ndarray:
+        """Return one sample of each text."""
+        uniform = (self.seeds[:4] * factors[:4]).astype(np.float32)
+        powers = uniform[:2]
+        powers *= uniform[2:]
+        np.abs(powers, out=powers)
+        powers *= _BELOW_ONE
+        contends = powers[0] * (1 - powers[1]) < self.limits
+        samples, log_a = self._best(np.flatnonzero(contends), powers, factors[4])
+        if (missed := log_a > self.log_bars).any():
+            contends |= missed[self.texts]
+            samples, _ = self._best(np.flatnonzero(contends), powers, factors[4])
+        return samples
+
+    def _best(
+        self, among: np.ndarray, powers: np.ndarray, beta_factor: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Return each text's sample from among these shingles, and the logarithm of its `a`."""
+        r, c = -np.log(powers.take(among, axis=1))
+        uniform = (self.seeds[4].take(among) * beta_factor).astype(np.float32)
+        beta = uniform * np.float32(2.0**-32) + np.float32(0.5)
+        t = np.floor(self.log_weights.take(among) / r + beta)
+        log_a = np.log(c) - r * (t - beta + 1)
+        firsts = among.searchsorted(self.firsts)
+        lowest = np.minimum.reduceat(log_a, firsts)
+        tied = np.flatnonzero(log_a == lowest.take(self.texts.take(among)))
+        chosen = tied[tied.searchsorted(firsts)]
+        levels = t[chosen].astype(np.int64).view(np.uint64)
+        return self.hashes[among[chosen]] + (levels << _HASH_BITS), lowest
+
+
 def _counter_rows(counts: np.ndarray) -> Iterator[pa.RecordBatch]:
     for start in range(0, COUNTERS, _COUNTERS_PER_ROW):
         own = counts[start : start + _COUNTERS_PER_ROW]
