@@ -4,7 +4,8 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,10 @@ from pyspark.sql import functions as F
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 _BYTES_PER_FIELD = 16
 
+OPEN_FILES = 32
+ROW_GROUP_BYTES = 16 * 1024 * 1024
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named in `spark.checkpoint.dir`, which every executor can reach.
@@ -58,6 +63,24 @@ def written(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(table)
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[dict[str, int]]:
+    """Let tasks write to several partitions at once, and give the options for such a writer.
+
+    By default a task first sorts all its rows by partition, and holds them uncompressed to do so.
+    Here it holds one compressed row group per open file, and sorts only the rows that are left once
+    it has `OPEN_FILES` of them. A session that sets its own number of files keeps it.
+    """
+    is_unset = spark.conf.get(_OPEN_FILES_SETTING, None) is None
+    if is_unset:
+        spark.conf.set(_OPEN_FILES_SETTING, OPEN_FILES)
+    try:
+        yield {"parquet.block.size": ROW_GROUP_BYTES}
+    finally:
+        if is_unset:
+            spark.conf.unset(_OPEN_FILES_SETTING)
+
+
 def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Compute a lookup table, and mark it for broadcast if it measures small.
 
