@@ -109,7 +109,9 @@ class Warehouse:
 
         Regrouping gives few, evenly sized files and spreads a large partition over many tasks.
         """
-        self._overwrite(table, rows.hint("rebalance", *table.partition_names), "dynamic")
+        regrouped = rows.hint("rebalance", *table.partition_names)
+        with storage.unsorted_writes(rows.sparkSession) as options:
+            self._overwrite(table, regrouped, "dynamic", **options)
 
     def replace_dates(self, table: Table, rows: DataFrame, dates: Iterable[date]) -> None:
         """Replace the given `poll_date` partitions, also those that none of the rows fall in.
@@ -142,8 +144,9 @@ class Warehouse:
         for table in tables:
             self.read(table).createOrReplaceTempView(table.name)
 
-    def _overwrite(self, table: Table, rows: DataFrame, mode: str) -> None:
-        writer = rows.select(*table.all_columns).write.option("partitionOverwriteMode", mode)
+    def _overwrite(self, table: Table, rows: DataFrame, mode: str, **options: int) -> None:
+        writer = rows.select(*table.all_columns).write
+        writer = writer.options(partitionOverwriteMode=mode, **options)
         writer.parquet(self.path(table), mode="overwrite", partitionBy=table.partition_names)
 
     def _write_folder(self, table: Table, folder: str, rows: DataFrame) -> None:
