@@ -13,6 +13,7 @@ WRITING_QUERIES = [
     "bronze_ingest",
     "gold_game_metrics",
     "refresh_all_datasets",
+    "refresh_without_new_data",
 ]
 
 
