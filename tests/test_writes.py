@@ -14,6 +14,7 @@ WRITING_QUERIES = [
     "gold_game_metrics",
     "refresh_all_datasets",
     "refresh_without_new_data",
+    "silver_clean",
 ]
 
 
