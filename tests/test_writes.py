@@ -6,7 +6,7 @@ from tests.events import assert_writes_without_sorting
 from tests.support import data_files, sorted_rows
 from viewtide.queries.catalog import QUERIES
 from viewtide.sources import storage
-from viewtide.sources.warehouse import Table
+from viewtide.sources.warehouse import Table, Warehouse
 
 SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 WRITING_QUERIES = [
@@ -28,10 +28,9 @@ def test_the_session_keeps_its_own_number_of_open_files(spark, own):
     session = spark.newSession()
     if own:
         session.conf.set(SETTING, own)
-    with pytest.raises(OSError), storage.unsorted_writes(session):
-        assert session.conf.get(SETTING) == (own or str(storage.OPEN_FILES))
-        raise OSError
-    assert session.conf.get(SETTING, None) == own
+    table = Table("parts", {"id": "bigint"}, {"part": "bigint"})
+    Warehouse(session).replace_partitions(table, session.range(4).selectExpr("id", "id AS part"))
+    assert session.conf.get(SETTING) == (own or str(storage.OPEN_FILES))
 
 
 def test_more_partitions_than_open_files_still_get_one_whole_file_each(spark, warehouse):

@@ -4,8 +4,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -63,22 +62,19 @@ def written(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(table)
 
 
-@contextmanager
-def unsorted_writes(spark: SparkSession) -> Iterator[dict[str, int]]:
+def unsorted_writes(spark: SparkSession) -> dict[str, int]:
     """Let tasks write to several partitions at once, and give the options for such a writer.
 
     By default a task first sorts all its rows by partition, and holds them uncompressed to do so.
     Here it holds one compressed row group per open file, and sorts only the rows that are left once
     it has `OPEN_FILES` of them. A session that sets its own number of files keeps it.
+
+    The number stays set in the session: Spark reads it both to plan a write and to run it, so
+    taking it back would fail any write that another thread has just planned.
     """
-    is_unset = spark.conf.get(_OPEN_FILES_SETTING, None) is None
-    if is_unset:
+    if spark.conf.get(_OPEN_FILES_SETTING, None) is None:
         spark.conf.set(_OPEN_FILES_SETTING, OPEN_FILES)
-    try:
-        yield {"parquet.block.size": ROW_GROUP_BYTES}
-    finally:
-        if is_unset:
-            spark.conf.unset(_OPEN_FILES_SETTING)
+    return {"parquet.block.size": ROW_GROUP_BYTES}
 
 
 def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:

@@ -109,9 +109,8 @@ class Warehouse:
 
         Regrouping gives few, evenly sized files and spreads a large partition over many tasks.
         """
-        regrouped = rows.hint("rebalance", *table.partition_names)
-        with storage.unsorted_writes(rows.sparkSession) as options:
-            self._overwrite(table, regrouped, "dynamic", **options)
+        options = storage.unsorted_writes(rows.sparkSession)
+        self._overwrite(table, rows.hint("rebalance", *table.partition_names), "dynamic", **options)
 
     def replace_dates(self, table: Table, rows: DataFrame, dates: Iterable[date]) -> None:
         """Replace the given `poll_date` partitions, also those that none of the rows fall in.

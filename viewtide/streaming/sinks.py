@@ -25,9 +25,8 @@ _BATCH_MARKER = "_batch_"
 def append_stream(rows: DataFrame, warehouse: Warehouse, table: Table) -> None:
     """Append the rows that have arrived to a table, then stop."""
     writer = rows.select(*table.all_columns).writeStream.partitionBy(*table.partition_names)
-    writer = writer.format("parquet").option("path", warehouse.path(table))
-    with storage.unsorted_writes(rows.sparkSession) as options:
-        _drain(writer.options(**options), warehouse, table)
+    writer = writer.options(**storage.unsorted_writes(rows.sparkSession))
+    _drain(writer.format("parquet").option("path", warehouse.path(table)), warehouse, table)
 
 
 def for_each_batch(
