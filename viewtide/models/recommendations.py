@@ -4,14 +4,12 @@ The model is a matrix factorization for implicit feedback (Hu, Koren and Volinsk
 every pair of streamer and game. No pairs of games are formed, so none has to be left out.
 """
 
-from functools import reduce
-
-from pyspark.ml.recommendation import ALS, ALSModel
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewtide.models.scoring import best_games
 from viewtide.operators.games import plays
-from viewtide.operators.ordering import top_rows
 from viewtide.sources.storage import broadcast_if_small, checkpointed
 
 SUGGESTIONS = 10
@@ -49,9 +47,10 @@ def recommend_games(
     blocks = max(streamers.rdd.getNumPartitions(), 1)
     model = learner.setNumBlocks(blocks).fit(pairs.withColumn("rating", F.lit(1.0)))
 
-    unplayed = _offers(model, streamers, suggestions).join(pairs, ["user", "item"], "left_anti")
-    named = unplayed.join(games, "item").join(streamers, "user")
-    best = top_rows(named, suggestions, [F.desc("rating"), "game_id"], per=["user_id"])
+    careers = pairs.groupBy("user").agg(F.collect_list("item").alias("played"))
+    tastes = model.userFactors.toDF("user", "features").join(careers, "user")
+    traits = model.itemFactors.toDF("item", "features").join(games, "item")
+    best = best_games(tastes.join(streamers, "user"), traits, suggestions)
     return best.selectExpr("user_id", "position", "game_id", "double(rating) AS score")
 
 
@@ -60,16 +59,3 @@ def _numbered(played: DataFrame, key: str, number: str) -> DataFrame:
     group = F.pmod(F.hash(key), F.lit(_NUMBERING_GROUPS))
     place = F.row_number().over(Window.partitionBy(group).orderBy(key))
     return played.groupBy(key).count().withColumn(number, place * _NUMBERING_GROUPS + group)
-
-
-def _offers(model: ALSModel, streamers: DataFrame, suggestions: int) -> DataFrame:
-    """Score all games, and keep so many for each streamer that a full list of new ones is left.
-
-    Streamers are served in a few bands, so that one who plays everything lengthens no other list.
-    """
-    digits = F.length(F.col("count").cast("string"))
-    lists = (
-        model.recommendForUserSubset(streamers.where(digits == band), suggestions + 10**band)
-        for (band,) in streamers.select(digits).distinct().collect()
-    )
-    return reduce(DataFrame.union, lists).select("user", F.inline("recommendations"))
