@@ -143,3 +143,17 @@ def test_only_the_damaged_branch_of_stored_files_is_descended(spark, tmp_path):
     assert (bad.file, bad.offset, bad.length) == ("2024/crawl.warc.gz", offset, len(members[2000]))
     assert (bad.n_records, good.n_records, good.status) == (2999, 3000, "intact")
     assert bad.root != good.root
+
+
+def test_small_files_share_tasks_and_large_ones_do_not(spark, tmp_path, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "8m")
+    cores = spark.sparkContext.defaultParallelism
+    for number in range(6 * cores):
+        (tmp_path / f"{number}.warc").write_bytes(record(number))
+    trees = hash_replicas(session, {"only": str(tmp_path)})
+    assert trees.rdd.getNumPartitions() == cores
+    assert trees.where("level = 0").count() == 6 * cores
+
+    monkeypatch.setattr("viewtide.llm.fixity._TASK_BYTES", 100)
+    assert hash_replicas(session, {"only": str(tmp_path)}).rdd.getNumPartitions() == 6 * cores

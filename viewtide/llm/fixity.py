@@ -32,6 +32,8 @@ FAN_OUT = 16
 ROOT_LEVEL = 5
 
 _BUFFER_BYTES = 4 * 1024 * 1024
+_TASK_BYTES = 64 * 1024 * 1024
+_TASK_FILES = 1024
 _TREE_SCHEMA = pa.schema(
     {
         "replica": pa.string(),
@@ -68,7 +70,7 @@ class _Node(NamedTuple):
 def hash_replicas(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
     """Build the trees of the WARC files under each replica's folder, named by their relative paths.
 
-    Spark lists the files and deals them out by size. Tasks stream them through Arrow's file systems
+    Spark lists the files and deals them out in turn. Tasks stream them through Arrow's file systems
     (local, HDFS, S3, GCS and Azure) and keep only the present file's record ids, so files and
     records may have any size. Spark passes over empty files, so those count as missing.
     """
@@ -83,7 +85,7 @@ def hash_replicas(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
                 with BufferedReader(stored, _BUFFER_BYTES) as file:
                     yield from _tree_batches(replica, name, file)
 
-    names = read_replicas(spark, folders).select("replica", "file")
+    names = _dealt_names(_stored_files(spark, folders))
     return map_batches(names, hash_files, from_arrow_schema(_TREE_SCHEMA))
 
 
@@ -93,14 +95,7 @@ def read_replicas(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
     With `merkle_trees`, this serves storage that only Spark can open. A task then holds a whole
     file, of at most 2 GB, so prefer `hash_replicas` elsewhere.
     """
-
-    def read(replica: str, folder: str) -> DataFrame:
-        reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-        files = reader.option("pathGlobFilter", "*.{warc,warc.gz}").load(folder)
-        relative = F.substr("path", F.lit(len(qualified(spark, folder)) + 2))
-        return files.select(F.lit(replica).alias("replica"), relative.alias("file"), "content")
-
-    return reduce(DataFrame.union, (read(*named) for named in folders.items()))
+    return _stored_files(spark, folders).select("replica", "file", "content")
 
 
 def merkle_trees(archives: DataFrame) -> DataFrame:
@@ -217,6 +212,29 @@ def _each_of(replicas: Sequence[str]) -> Column:
     return F.explode(F.lit(list(replicas)).cast("array<string>"))
 
 
+def _stored_files(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
+    def read(replica: str, folder: str) -> DataFrame:
+        reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+        files = reader.option("pathGlobFilter", "*.{warc,warc.gz}").load(folder)
+        relative = F.substr("path", F.lit(len(qualified(spark, folder)) + 2))
+        return files.withColumns({"replica": F.lit(replica), "file": relative})
+
+    return reduce(DataFrame.union, (read(*named) for named in folders.items()))
+
+
+def _dealt_names(files: DataFrame) -> DataFrame:
+    """Spread the files' names over as many tasks as their real sizes call for.
+
+    Spark's scan counts 4 MB extra for each file. Small files would so make many short tasks, each
+    of which has to start Python and writes its own Parquet file for every level of the trees.
+    """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    listed = files.select("replica", "file", "length").coalesce(cores)
+    count, size = listed.select(F.count("*"), F.sum("length")).first()
+    tasks = max(min(cores, count), (size or 0) // _TASK_BYTES, count // _TASK_FILES)
+    return listed.select("replica", "file").repartition(min(tasks, count) or 1)
+
+
 def _arrow_uri(location: str) -> str:
     """Respell a Hadoop path, which is not escaped and has a scheme of its own for S3."""
     return quote(re.sub("^s3a:", "s3:", location), safe=":/@")

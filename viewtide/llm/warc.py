@@ -134,5 +134,5 @@ def _is_sound_block(chunks: Iterator[bytes], length: int, labelled_digest: str)
 
 
 def _spells(stated: str, digest: bytes) -> bool:
-    in_base_32 = base64.b32encode(digest).decode().lower()
-    return stated.rstrip("=") in (digest.hex(), in_base_32.rstrip("="))
+    stated = stated.rstrip("=")
+    return stated == digest.hex() or stated == base64.b32encode(digest).decode().lower().rstrip("=")
