@@ -28,6 +28,12 @@ def finished_tasks(spark: SparkSession, folder: Path, job: Callable[[], object])
     return [event for event in events if event["Event"] == "SparkListenerTaskEnd"]
 
 
+def rows_read(spark: SparkSession, folder: Path, job: Callable[[], object]) -> int:
+    """Run a job, and count the rows that its tasks read from files."""
+    tasks = finished_tasks(spark, folder, job)
+    return sum(task["Task Metrics"]["Input Metrics"]["Records Read"] for task in tasks)
+
+
 def assert_writes_without_sorting(
     spark: SparkSession, folder: Path, job: Callable[[], object]
 ) -> None:

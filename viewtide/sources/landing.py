@@ -21,7 +21,8 @@ from viewtide.sources.storage import broadcast_if_small, list_names, visible_nam
 # A poll is written in runs of this many pages, so a long poll is shared among tasks.
 PAGES_PER_FILE = 2000
 
-_PAGE = ["timestamp", "page_no"]
+PAGE = ["timestamp", "page_no"]
+
 _PATTERN_SYNTAX = re.compile(r"[\\*\[\]{},]")
 
 
@@ -87,14 +88,18 @@ class LandingFolder:
         writer.parquet(self.path, mode="overwrite", partitionBy=list(folders), compression="gzip")
 
 
+def taken_pages(stored: DataFrame) -> DataFrame:
+    """Compute the pages that stored rows came from, as a lookup that several joins can share."""
+    return broadcast_if_small(stored.select(*PAGE).dropna().distinct())
+
+
 def without_taken_pages(landed: DataFrame, taken: DataFrame) -> DataFrame:
-    """Drop the landed rows of the pages that the `taken` rows came from.
+    """Drop the landed rows of the `taken` pages, as `taken_pages` lists them.
 
     A damaged poll is landed again under new file names, so a reader may meet a page twice. Rows
     are not compared by value, since repeats count, and rows that name no page always stay.
     """
-    pages = broadcast_if_small(taken.select(*_PAGE).dropna().distinct())
-    return landed.join(pages, _PAGE, "left_anti")
+    return landed.join(taken, PAGE, "left_anti")
 
 
 def files_since(spark: SparkSession, landing_dir: str, first_date: date) -> str:

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from viewtide import schemas
 from viewtide.operators.cleaning import with_poll_date
 from viewtide.sources.files import stream_files
-from viewtide.sources.landing import files_since, without_taken_pages
+from viewtide.sources.landing import PAGE, files_since, taken_pages, without_taken_pages
+from viewtide.sources.storage import checkpointed
 from viewtide.sources.warehouse import POLL_DATE, Table, Warehouse
 from viewtide.streaming import sinks
 
@@ -62,15 +63,18 @@ def history_summary(warehouse: Warehouse) -> DataFrame:
 def _fold_in(warehouse: Warehouse, landed: DataFrame, batch_id: int) -> None:
     """Merge a batch with its dates' small tiers, and fail it unless the row counts add up."""
     labels = {"batch_id": F.lit(batch_id).cast("bigint"), "tier": F.lit(_ARRIVING)}
-    rows = _not_compacted(warehouse, landed, batch_id).withColumns(labels)
-    sizes = _tier_sizes(rows)
-    on_dates = sinks.in_partitions("poll_date", {date for date, _ in sizes})
-    touched = _destinations(sizes | _tier_sizes(warehouse.read(HISTORY).where(on_dates)))
+    rows, sizes = _not_compacted(warehouse, landed.withColumns(labels), batch_id)
+    is_new_merge = warehouse.has_data(HISTORY) and batch_id > sinks.newest_batch(warehouse, HISTORY)
+    if is_new_merge:
+        sizes = _with_disturbed_tiers(sizes, warehouse.read(HISTORY))
+    touched = _destinations(sizes)
 
     # A repeated batch gets the rows that its first attempt saved, and so makes the same moves.
     stored = sinks.rows_before_batch(warehouse, HISTORY, batch_id, _in_tiers(touched))
     if stored is not None:
-        rows, sizes = rows.unionByName(stored), sizes | _tier_sizes(stored)
+        rows = rows.unionByName(stored)
+        if not is_new_merge:
+            sizes |= _tier_sizes(stored)
     moves = _destinations(sizes)
     to_each = (
         F.when(_in_tiers([tier for tier in moves if moves[tier] == number]), number)
@@ -84,14 +88,32 @@ def _fold_in(warehouse: Warehouse, landed: DataFrame, batch_id: int) -> None:
         raise RuntimeError(f"Compaction wrote {written} rows where {expected} were expected")
 
 
-def _not_compacted(warehouse: Warehouse, landed: DataFrame, batch_id: int) -> DataFrame:
-    """Drop the pages of earlier batches. After a failure, some are only in the saved copy."""
+def _not_compacted(
+    warehouse: Warehouse, landed: DataFrame, batch_id: int
+) -> tuple[DataFrame, dict[Tier, int]]:
+    """Drop the pages of earlier batches, and count the rows that are left.
+
+    After a failure, some of those pages are only in the saved copy.
+    """
     saved = sinks.saved_rows(warehouse, HISTORY)
     if saved is None and not warehouse.has_data(HISTORY):
-        return landed
+        return landed, _tier_sizes(landed)
     known = warehouse.read(HISTORY) if saved is None else warehouse.read(HISTORY).unionByName(saved)
-    is_earlier = (F.col("batch_id") < batch_id) & sinks.same_partitions(landed, "poll_date")
-    return without_taken_pages(landed, known.where(is_earlier))
+
+    # Every pass over a batch reads all its columns, so dates and sizes come from one summary.
+    pages = checkpointed(landed.groupBy("poll_date", "tier", *PAGE).count())
+    on_dates = sinks.same_partitions(pages.dropna(subset=PAGE), "poll_date")
+    taken = taken_pages(known.where((F.col("batch_id") < batch_id) & on_dates))
+    sizes = _tier_sizes(without_taken_pages(pages, taken), weight="count")
+    return without_taken_pages(landed, taken), sizes
+
+
+def _with_disturbed_tiers(arriving: Mapping[Tier, int], history: DataFrame) -> dict[Tier, int]:
+    """Add the sizes of the tiers that rows move to. A higher one is read only after an overflow."""
+    sizes = dict(arriving)
+    while uncounted := _destinations(sizes).keys() - sizes.keys():
+        sizes |= dict.fromkeys(uncounted, 0) | _tier_sizes(history.where(_in_tiers(uncounted)))
+    return sizes
 
 
 def _destinations(sizes: Mapping[Tier, int]) -> dict[Tier, int]:
@@ -106,8 +128,9 @@ def _destinations(sizes: Mapping[Tier, int]) -> dict[Tier, int]:
     return moves
 
 
-def _tier_sizes(rows: DataFrame) -> dict[Tier, int]:
-    counted = rows.groupBy("poll_date", "tier").count().collect()
+def _tier_sizes(rows: DataFrame, weight: str | None = None) -> dict[Tier, int]:
+    total = F.sum(weight) if weight else F.count("*")
+    counted = rows.groupBy("poll_date", "tier").agg(total).collect()
     return {(date, number): size for date, number, size in counted}
 
 

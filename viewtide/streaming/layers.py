@@ -14,7 +14,7 @@ from viewtide.operators.cleaning import Rules, with_poll_date
 from viewtide.periods import as_utc
 from viewtide.session import run_together
 from viewtide.sources.files import stream_files
-from viewtide.sources.landing import files_since, without_taken_pages
+from viewtide.sources.landing import files_since, taken_pages, without_taken_pages
 from viewtide.sources.tables import BRONZE, EXPECTATION_COUNTS, GOLD, SEEN_NAMES, SILVER
 from viewtide.sources.warehouse import Warehouse
 from viewtide.streaming import sinks
@@ -39,7 +39,7 @@ def refresh_bronze(
     recent = cleaning.to_bronze(landed, as_of, ingest_days, BRONZE.columns)
     if warehouse.has_data(BRONZE):
         taken = warehouse.read(BRONZE).where(F.col("poll_date") >= first_date)
-        recent = without_taken_pages(recent, taken)
+        recent = without_taken_pages(recent, taken_pages(taken))
     sinks.append_stream(with_poll_date(recent), warehouse, BRONZE)
 
 
