@@ -11,7 +11,10 @@ from tests.support import (
     sorted_rows,
     write_file,
 )
+from viewtide import refresh
+from viewtide.queries.inputs import AS_OF
 from viewtide.schemas import PROVENANCE, SNAPSHOT
+from viewtide.sources import tables
 from viewtide.streaming.compaction import HISTORY, compact_landing
 
 PAGED = {**SNAPSHOT, **PROVENANCE}
@@ -45,3 +48,20 @@ def test_compaction_counts_repeats_and_rows_without_page_or_poll(spark, warehous
     history = warehouse.read(HISTORY)
     assert_same_table(history.select(*PAGED), frame(spark, first + second + unnamed * 2, PAGED))
     assert sorted_rows(history.groupBy("tier").count()) == [(1, 13)]
+
+
+def test_refresh_skips_pageless_files_and_still_takes_each_page_once(
+    spark, warehouse, landing, tmp_path
+):
+    unnamed = [snapshot(game_id=None)] * 50 + [snapshot(timestamp=None, page_no=1)]
+    write_file(landing / "unnamed.parquet", unnamed, PAGED)
+    write_file(landing / "paged.parquet", [snapshot(page_no=1)] * 2, PAGED)
+    refresh(warehouse, str(landing), AS_OF, views=[], files_per_batch=1)
+    read = rows_read(spark, tmp_path, lambda: refresh(warehouse, str(landing), AS_OF, views=[]))
+    assert read == 2
+
+    again = [*unnamed, snapshot(page_no=1), snapshot(page_no=2)]
+    write_file(landing / "again.parquet", again, PAGED)
+    refresh(warehouse, str(landing), AS_OF, views=[])
+    gold = warehouse.read(tables.GOLD).select("game_id", "total_streamers")
+    assert sorted_rows(gold) == [("g1", 3), (None, 100)]

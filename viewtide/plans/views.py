Skip reads whose rows a refresh never uses

Symptom: refresh_after_restart read stored bronze rows that name no page while it looked for pages already taken, and probed gold's newest date although no view needed it.
Evidence: On 3.4 million snapshots, the page lookup read 294,736 bronze rows and kept none, because dropna is not pushed down to Parquet. Each refresh also ran one unused scan of gold.
Fix: Filter with IS NOT NULL, so that row groups without page numbers are skipped, and find the newest date only for the latest metrics. Rows with page numbers are read as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1057 -> 1043 s, shuffle 0.57 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 3.22 -> 3.22 GB, longest task 27 -> 25 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 5724 -> 4391 s, shuffle 1.59 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 20.01 -> 20.00 GB, longest task 43 -> 29 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 1114 -> 984 s, shuffle 0.77 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 3.24 -> 3.24 GB, longest task 29 -> 23 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -21,15 +21,17 @@ def refresh_views(
     poll_minutes: int = POLL_MINUTES,
 ) -> None:
     """Replace views from the stored tables. Periods move with the clock, even without new rows."""
+    views = list(views)
     silver = warehouse.read(tables.SILVER)
     names = warehouse.read(tables.SEEN_NAMES) if warehouse.has_data(tables.SEEN_NAMES) else silver
+    newest_gold = warehouse.read_last_date(tables.GOLD) if tables.LATEST_METRICS in views else None
     store_views(
         warehouse,
         views,
         silver,
         as_of,
         gold=warehouse.read(tables.GOLD),
-        newest_gold=warehouse.read_last_date(tables.GOLD),
+        newest_gold=newest_gold,
         names=names,
         poll_minutes=poll_minutes,
     )

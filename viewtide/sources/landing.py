@@ -90,7 +90,9 @@ class LandingFolder:
 
 def taken_pages(stored: DataFrame) -> DataFrame:
     """Compute the pages that stored rows came from, as a lookup that several joins can share."""
-    return broadcast_if_small(stored.select(*PAGE).dropna().distinct())
+    # Unlike `dropna`, this filter reaches Parquet, which then skips row groups that name no page.
+    paged = stored.where(F.col("timestamp").isNotNull() & F.col("page_no").isNotNull())
+    return broadcast_if_small(paged.select(*PAGE).distinct())
 
 
 def without_taken_pages(landed: DataFrame, taken: DataFrame) -> DataFrame:
