@@ -1,5 +1,7 @@
 """Jobs read no rows that they can do without, and odd rows fare no differently for it."""
 
+from datetime import timedelta
+
 import pytest
 
 from tests.events import rows_read
@@ -11,7 +13,8 @@ from tests.support import (
     sorted_rows,
     write_file,
 )
-from viewtide import refresh
+from viewtide import Period, refresh
+from viewtide.plans.views import store_views
 from viewtide.queries.inputs import AS_OF
 from viewtide.schemas import PROVENANCE, SNAPSHOT
 from viewtide.sources import tables
@@ -65,3 +68,40 @@ def test_refresh_skips_pageless_files_and_still_takes_each_page_once(
     refresh(warehouse, str(landing), AS_OF, views=[])
     gold = warehouse.read(tables.GOLD).select("game_id", "total_streamers")
     assert sorted_rows(gold) == [("g1", 3), (None, 100)]
+
+
+def test_periods_share_their_scans_and_are_ranked_apart(spark, warehouse, landing, tmp_path):
+    day, week = Period.DAY.start(AS_OF), Period.WEEK.start(AS_OF)
+    unknown = dict.fromkeys(["game_id", "game_name", "user_id", "user_name", "viewer_count"])
+    rows = [
+        *[snapshot(timestamp=day)] * 2,
+        snapshot(timestamp=day, **unknown),
+        snapshot(timestamp=week, game_id="g2", user_id="u2", viewer_count=20),
+        snapshot(timestamp=week - timedelta(microseconds=1)),
+    ]
+    write_file(landing / "rows.parquet", rows)
+    silver = spark.read.parquet(str(landing))
+    views = [*tables.TOP_GAMES.values(), *tables.PERIOD_METRICS.values()]
+    read = rows_read(spark, tmp_path, lambda: store_views(warehouse, views, silver, AS_OF))
+    store_views(warehouse, tables.TOP_STREAMERS.values(), silver, AS_OF)
+
+    def stored(family):
+        return [sorted_rows(warehouse.read(view)) for view in family.values()]
+
+    totals = stored(tables.PERIOD_METRICS)
+    assert totals == [[(None, 0, 0, None)], [(20, 3, 1, 5)], [(40, 4, 2, 10)]]
+    assert stored(tables.TOP_GAMES) == [
+        [],
+        [("g1", "Chess", 5, 20, 2, 1, 1), (None, None, None, None, 0, 2, 2)],
+        [
+            ("g1", "Chess", 5, 20, 2, 1, 1),
+            ("g2", "Chess", 5, 20, 1, 1, 1),
+            (None, None, None, None, 0, 2, 2),
+        ],
+    ]
+    assert stored(tables.TOP_STREAMERS) == [
+        [],
+        [("u1", "Ann", 10, 5, 1, 1), (None, None, None, None, 2, 2)],
+        [("u1", "Ann", 10, 5, 1, 2), ("u2", "Ann", 20, 5, 1, 1), (None, None, None, None, 2, 3)],
+    ]
+    assert read == 2 * len(rows)

@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -51,36 +52,46 @@ STREAMERS = Subject(
 
 
 def top_games(
-    gold: DataFrame, period: Period, as_of: datetime, poll_minutes: int = POLL_MINUTES
+    gold: DataFrame, period: Period | None, as_of: datetime, poll_minutes: int = POLL_MINUTES
 ) -> DataFrame:
     """Rank every game of a period by hours watched and by its largest audience at one poll.
 
-    A game is an id together with a name, so a rename splits it.
+    A game is an id together with a name, so a rename splits it. Without a period, one scan gives
+    the boards of all three, labelled in `period`.
     """
-    games = (
-        trailing(gold, period, as_of)
-        .groupBy("game_id", "game_name")
-        .agg(
-            hours_watched(F.sum("total_viewer_count"), poll_minutes).alias("hours_watched"),
-            F.max("total_viewer_count").alias("max_viewer_count"),
-            F.max("total_streamers").alias("max_streamers_count"),
-        )
+    rows = trailing(gold, period, as_of) if period else in_each_period(gold, as_of)
+    per = [] if period else ["period"]
+    games = rows.groupBy(*per, "game_id", "game_name").agg(
+        hours_watched(F.sum("total_viewer_count"), poll_minutes).alias("hours_watched"),
+        F.max("total_viewer_count").alias("max_viewer_count"),
+        F.max("total_streamers").alias("max_streamers_count"),
     )
     ranks = {"rank_by_hours_watched": "hours_watched", "rank_by_max_viewer": "max_viewer_count"}
-    return with_dense_ranks(games, ranks)
+    return with_dense_ranks(games, ranks, per)
 
 
 def top_streamers(
-    silver: DataFrame, period: Period, as_of: datetime, poll_minutes: int = POLL_MINUTES
+    silver: DataFrame, period: Period | None, as_of: datetime, poll_minutes: int = POLL_MINUTES
 ) -> DataFrame:
-    """Rank every streamer of a period by hours watched and by peak viewers."""
+    """Rank every streamer of a period by hours watched and by peak viewers.
+
+    Without a period, the boards of all three are ranked together and labelled in `period`. Each
+    still reads its own dates: in a shared scan, a task would hold a streamer up to three times.
+    """
+    if period:
+        rows, per = trailing(silver, period, as_of), []
+    else:
+        parts = (trailing(silver, p, as_of).withColumn("period", F.lit(p.label)) for p in Period)
+        rows, per = reduce(DataFrame.unionByName, parts), ["period"]
     ranks = {"rank_by_hours_watched": "hours_watched", "rank_by_max_viewers": "max_viewers"}
-    return with_dense_ranks(streamer_totals(trailing(silver, period, as_of), poll_minutes), ranks)
+    return with_dense_ranks(streamer_totals(rows, poll_minutes, per), ranks, per)
 
 
-def streamer_totals(silver: DataFrame, poll_minutes: int = POLL_MINUTES) -> DataFrame:
+def streamer_totals(
+    silver: DataFrame, poll_minutes: int = POLL_MINUTES, per: Sequence[str] = ()
+) -> DataFrame:
     """Return peak viewers and hours watched per user id and name, so a rename splits a streamer."""
-    return silver.groupBy("user_id", "user_name").agg(
+    return silver.groupBy(*per, "user_id", "user_name").agg(
         F.max("viewer_count").alias("max_viewers"),
         hours_watched(F.sum("viewer_count"), poll_minutes).alias("hours_watched"),
     )

@@ -9,20 +9,24 @@ from viewtide.functions.instants import utc_date
 from viewtide.sources.storage import broadcast_if_small, checkpointed
 
 
-def with_dense_ranks(rows: DataFrame, ranks: Mapping[str, str]) -> DataFrame:
+def with_dense_ranks(
+    rows: DataFrame, ranks: Mapping[str, str], per: Sequence[str] = ()
+) -> DataFrame:
     """Add a rank column for each integer measure in `ranks`, which maps new names to measures.
 
     Ranks descend from 1; ties share a rank, there are no gaps, and nulls come last. Only the
     distinct values are sorted, then joined back. There are few of them at any scale: integers whose
-    sizes add up to T take at most 2√T + 1 different values.
+    sizes add up to T take at most 2√T + 1 different values. Each `per` group is ranked on its own.
     """
     rows = checkpointed(rows)
-    values = rows.unpivot([], list(ranks.values()), "measure", "_value").distinct()
-    place = F.row_number().over(Window.partitionBy("measure").orderBy(F.desc("_value")))
+    values = rows.unpivot(list(per), list(ranks.values()), "measure", "_value").distinct()
+    place = F.row_number().over(Window.partitionBy(*per, "measure").orderBy(F.desc("_value")))
     places = broadcast_if_small(values.withColumn("place", place))
     for rank, measure in ranks.items():
-        own = places.where(F.col("measure") == measure).select("_value", F.col("place").alias(rank))
-        rows = rows.join(own, F.col(measure).eqNullSafe(F.col("_value")), "left").drop("_value")
+        keys = {**{f"_per_{name}": name for name in per}, "_value": measure}
+        own = places.where(F.col("measure") == measure).drop("measure").toDF(*keys, rank)
+        same_keys = [F.col(name).eqNullSafe(F.col(key)) for key, name in keys.items()]
+        rows = rows.join(own, same_keys, "left").drop(*keys)
     return rows
 
 

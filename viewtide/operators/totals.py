@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtide.functions.measures import POLL_MINUTES, hours_watched, sum_or_zero
-from viewtide.operators.filters import latest_snapshot, trailing
+from viewtide.operators.filters import in_each_period, latest_snapshot, trailing
 from viewtide.periods import Period
 
 # The dashboard's headline cards, left to right, and the total that each one shows.
@@ -42,13 +42,20 @@ def latest_metrics(gold: DataFrame) -> DataFrame:
 
 
 def period_metrics(
-    gold: DataFrame, period: Period, as_of: datetime, poll_minutes: int = POLL_MINUTES
+    gold: DataFrame, period: Period | None, as_of: datetime, poll_minutes: int = POLL_MINUTES
 ) -> DataFrame:
     """Return one row with a period's totals and hours watched.
 
     Viewers and streams are summed over all polls, so a stream counts once per poll that saw it.
+    Without a period, one scan gives a row for each of the three, labelled in `period`.
     """
-    totals = platform_totals(trailing(gold, period, as_of))
+    if period:
+        totals = platform_totals(trailing(gold, period, as_of))
+    else:
+        # A row of nulls adds nothing to a period, and gives an empty period its row.
+        blanks = gold.sparkSession.tvf.explode(F.lit([p.label for p in Period])).toDF("period")
+        rows = in_each_period(gold, as_of).unionByName(blanks, allowMissingColumns=True)
+        totals = platform_totals(rows, per=["period"])
     return totals.withColumn("hours_watched", hours_watched(F.col("total_viewers"), poll_minutes))
 
 

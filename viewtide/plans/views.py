@@ -1,16 +1,18 @@
 """The stored views: leaderboards and totals that are computed once and read many times."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from viewtide.functions.measures import POLL_MINUTES
 from viewtide.operators import leaderboards, totals
 from viewtide.periods import Period
 from viewtide.session import run_together
 from viewtide.sources import tables
+from viewtide.sources.storage import checkpointed
 from viewtide.sources.warehouse import Table, Warehouse
 
 
@@ -51,7 +53,8 @@ def store_views(
     """Compute views side by side, all under one clock, and replace the stored ones.
 
     `gold` and `names` are summaries of `silver`, and `newest_gold` is a part of gold that holds its
-    newest poll. Where they are at hand, they save reading history.
+    newest poll. Where they are at hand, they save reading history. A view that is wanted for all
+    three periods is computed once for them, and then stored as three.
     """
     gold = totals.game_metrics(silver) if gold is None else gold
     newest_gold = gold if newest_gold is None else newest_gold
@@ -71,4 +74,21 @@ def store_views(
     def store(view: Table) -> None:
         warehouse.replace(view, definitions[view]())
 
-    run_together(warehouse.spark, (partial(store, view) for view in views))
+    def store_periods(family: Mapping[Period, Table], compute: Callable[[], DataFrame]) -> None:
+        rows = compute()
+        parts = ((view, rows.where(F.col("period") == p.label)) for p, view in family.items())
+        run_together(warehouse.spark, (partial(warehouse.replace, *part) for part in parts))
+
+    # Ranking keeps a board's rows anyway, so only the totals need a checkpoint here.
+    every_period = (None, as_of, poll_minutes)
+    families = [
+        (tables.TOP_GAMES, partial(leaderboards.top_games, gold, *every_period)),
+        (tables.TOP_STREAMERS, partial(leaderboards.top_streamers, silver, *every_period)),
+        (tables.PERIOD_METRICS, lambda: checkpointed(totals.period_metrics(gold, *every_period))),
+    ]
+    jobs, single_views = [], list(views)
+    for family, compute in families:
+        if all(view in single_views for view in family.values()):
+            jobs.append(partial(store_periods, family, compute))
+            single_views = [view for view in single_views if view not in family.values()]
+    run_together(warehouse.spark, jobs + [partial(store, view) for view in single_views])
